@@ -32,9 +32,10 @@ WITH declared (entity, names, types) AS (
 compared AS (
     SELECT *, [
         names[i] FOR i IN range(1, len(fields) + 1) IF NOT CASE types[i]
-            WHEN 'BIGINT' THEN fields[i] ~ '-?\d+' AND try_cast(fields[i] AS BIGINT) IS NOT NULL
-            WHEN 'DOUBLE' THEN fields[i] ~ '-?\d+(\.\d+)?'
-            WHEN 'DATE' THEN fields[i] ~ '\d{4}-\d\d-\d\d' AND fields[i] >= '0001'
+            WHEN 'BIGINT' THEN regexp_full_match(fields[i], '-?\d+')
+                AND try_cast(fields[i] AS BIGINT) IS NOT NULL
+            WHEN 'DOUBLE' THEN regexp_full_match(fields[i], '-?\d+(\.\d+)?')
+            WHEN 'DATE' THEN regexp_full_match(fields[i], '\d{4}-\d\d-\d\d') AND fields[i] >= '0001'
                 AND try_cast(fields[i] AS DATE) IS NOT NULL
         END AND fields[i] IS NOT NULL
     ] AS bad_columns

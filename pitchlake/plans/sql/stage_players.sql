@@ -13,7 +13,8 @@ SELECT
     coalesce(market_value_in_eur, 0) AS market_value_in_eur,
     CASE
         WHEN contract_expiration_date IS NULL THEN TIMESTAMP '2099-12-31 23:59:59'
-        WHEN trim(contract_expiration_date, ' ') ~ '\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):\d\d:\d\d)?'
+        WHEN regexp_full_match(trim(contract_expiration_date, ' '),
+                '\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):\d\d:\d\d)?')
             THEN try_cast(contract_expiration_date AS TIMESTAMP)
     END AS contract_expiration_date
 FROM kept_players

@@ -38,7 +38,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_measuring(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measuring(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize rows, and take aggregates over them in the same pass."""
     observation = Observation()
     stored = materialize(rows.observe(observation, *exprs(**measures)))

@@ -1,0 +1,31 @@
+"""All jobs by name. A job is a public function of `(spark, data_dir)` in one of these modules."""
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from pitchlake.models import jobs as models
+from pitchlake.plans import jobs as plans
+from pitchlake.quality import jobs as quality
+from pitchlake.quality import previews
+from pitchlake.reports import extracts
+from pitchlake.reports import jobs as reports
+from pitchlake.streaming import jobs as streaming
+
+JOBS: dict[str, Callable[..., DataFrame]] = {
+    name: member
+    for module in (plans, quality, previews, reports, extracts, models, streaming)
+    for name, member in vars(module).items()
+    if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+}
+
+
+def purpose(name: str) -> str:
+    """What a job does, in one line."""
+    return inspect.getdoc(JOBS[name]).splitlines()[0]
+
+
+def writes_tables(name: str) -> bool:
+    """Whether a job writes to the lake itself, rather than only returning rows."""
+    return "output_dir" in inspect.signature(JOBS[name]).parameters

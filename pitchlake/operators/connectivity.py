@@ -10,7 +10,7 @@ from pitchlake.operators.rows import union_all
 from pitchlake.scratch import materialize, materialize_measuring
 
 # Finished levels of a search are gathered into one table this often, to keep the final plan small.
-_LEVELS_PER_TABLE = 32
+LEVELS_PER_TABLE = 32
 
 
 def connected_components(memberships: DataFrame, member: str, group: str) -> DataFrame:
@@ -71,6 +71,6 @@ def hops_from(
         )
         if not measured["members"]:
             return union_all(levels)
-        if len(levels) > _LEVELS_PER_TABLE:
+        if len(levels) > LEVELS_PER_TABLE:
             levels = [materialize(union_all(levels[:-1])), levels[-1]]
         levels.append(frontier)

@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from uuid import uuid4
@@ -82,6 +82,16 @@ def analytics_steps(lake: Lake) -> list[Step]:
     ]
 
 
+def choose(
+    steps: Iterable[Step], layers: Collection[str] = LAYERS, tables: Collection[str] | None = None
+) -> list[Step]:
+    """The steps of some layers and, if `tables` are named, only theirs."""
+    chosen = [s for s in steps if s.layer in layers and (not tables or s.table_name in tables)]
+    if unknown := sorted(set(tables or ()) - {step.table_name for step in chosen}):
+        raise ValueError(f"the layers {list(layers)} have no tables {unknown}")
+    return chosen
+
+
 class RefreshError(RuntimeError):
     """Some steps failed. Those that need their tables were skipped; all others are published."""
 

@@ -65,3 +65,10 @@ class Lake:
     def rejects(self, entity: Entity, kind: str) -> CsvTable:
         """Whole raw rows that were set aside, in a form that can be replayed."""
         return self.errors(entity.name, kind, entity.schema)
+
+    def superseded(self) -> list[str]:
+        """The folders of all earlier table versions, which a retention job may expire."""
+        subjects = files.list_names(self.spark, self.path("errors"))
+        areas = [*LAYERS, "state", *(f"errors/{subject}" for subject in subjects)]
+        tables = [table for area in areas for table in self.published(area).values()]
+        return [folder for table in tables for folder in table.superseded()]

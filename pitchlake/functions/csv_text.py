@@ -6,9 +6,13 @@ character, and so is a backslash. Spark's CSV reader silently mends broken quoti
 these expressions exist. Their quantifiers are possessive, so they take linear time on any text.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pitchlake.functions.typed_text import SAFE_FORMS, matches_sql
+
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _BARE_FIELD = r'(?:[^",][^,]*+)?+'
 _FIELD = rf'(?>"{_QUOTED_TEXT}"|{_BARE_FIELD})'
@@ -20,12 +24,18 @@ _UNCLOSED_LAST_FIELD = rf'(?:"{_FIELD_END}|{_BARE_FIELD},)*+"{_QUOTED_TEXT}\z'
 
 def well_quoted_sql(record: str) -> str:
     """SQL for whether every opening quote of a record closes at the end of its field."""
-    return rf"{record} RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z'"
+    return matches_sql(record, f"{_FIELD}(?:,{_FIELD})*+")
+
+
+def plainly_valid_sql(record: str, types: Iterable[str]) -> str:
+    """SQL that vouches for nearly every valid record in one match, and for no invalid one."""
+    fields = (f"(?:{SAFE_FORMS[kind]})?+" if kind in SAFE_FORMS else _FIELD for kind in types)
+    return matches_sql(record, ",".join(fields))
 
 
-def split_fields(record: str) -> Column:
-    """The unquoted fields of a record as an array; null if its quoting is broken."""
-    return F.expr(f"""
+def fields_sql(record: str) -> str:
+    """SQL for the unquoted fields of a record as an array; null if its quoting is broken."""
+    return f"""
         CASE
             WHEN NOT contains({record}, '"') THEN split({record}, ',')
             WHEN {well_quoted_sql(record)} THEN transform(
@@ -34,7 +44,7 @@ def split_fields(record: str) -> Column:
                     startswith(field, '"'),
                     replace(substr(field, 2, length(field) - 2), r'""', '"'),
                     field))
-        END""")
+        END"""
 
 
 def ends_inside_quotes(line: str, starts_inside: bool) -> Column:

@@ -1,6 +1,7 @@
 """Shorthand for writing named columns as Spark SQL expressions."""
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,19 @@ def column_list(names: Iterable[str]) -> str:
     return ", ".join(map(quoted, names))
 
 
+def literal(value: str | int | float | date | Iterable) -> str:
+    """A value in the form that is safe inside SQL text. Collections become arrays."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(value, float):
+        return f"{value}D"
+    if isinstance(value, date):
+        return f"DATE '{value}'"
+    if isinstance(value, Iterable):
+        return f"array({', '.join(map(literal, value))})"
+    return str(value)
+
+
 def exprs(**named: str | Column) -> list[Column]:
     """Named columns for `select` or `agg`: `exprs(games="count(*)", goals="sum(goals)")`."""
     return [

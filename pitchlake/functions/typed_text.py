@@ -9,18 +9,41 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.expressions import quoted
 
-_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?"
+_YEAR = r"(?!0000)[0-9]{4}"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_DAY = rf"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}"
 _DAY_LENGTH = len("yyyy-MM-dd")
 
+# Month and day of every date but 29 February.
+_DAYS_OF_EVERY_YEAR = (
+    r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])",
+    r"(?:0[13-9]|1[0-2])-(?:29|30)",
+    r"(?:0[13578]|1[02])-31",
+)
+_SAFE_DAY = rf"{_YEAR}-(?:{'|'.join(_DAYS_OF_EVERY_YEAR)})"
+
 # The written form of every type but string.
 FORMS = {
     "bigint": r"-?[0-9]+",
-    "double": r"-?[0-9]+(?:\.[0-9]+)?",
+    "double": _DECIMAL,
     "date": _DAY,
     "timestamp": rf"{_DAY}(?: {_TIME})?",
 }
 
+# Narrower forms that cannot be out of range, so that no cast is needed to tell that they are valid.
+SAFE_FORMS = {
+    "bigint": r"-?[0-9]{1,18}",
+    "double": _DECIMAL,
+    "date": _SAFE_DAY,
+    "timestamp": rf"{_SAFE_DAY}(?: {_TIME})?",
+}
+
+
+def matches_sql(text: str, form: str) -> str:
+    """SQL for whether the whole text has the form."""
+    return rf"{text} RLIKE r'\A{form}\z'"
+
 
 def cast_sql(text: str, data_type: str) -> str:
     """SQL that converts well-formed text. Times are UTC, whatever the session's time zone."""
@@ -31,7 +54,7 @@ def cast_sql(text: str, data_type: str) -> str:
 
 def parse_sql(text: str, data_type: str) -> str:
     """SQL for the value that the text spells; null if it is ill-formed or out of range."""
-    return rf"if({text} RLIKE r'\A{FORMS[data_type]}\z', {cast_sql(text, data_type)}, NULL)"
+    return f"if({matches_sql(text, FORMS[data_type])}, {cast_sql(text, data_type)}, NULL)"
 
 
 def utc_timestamp(text: str) -> Column:

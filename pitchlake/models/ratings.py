@@ -2,65 +2,71 @@
 
 from pyspark.sql import DataFrame
 
-from pitchlake.functions.expressions import exprs
+from pitchlake.functions.expressions import exprs, literal
 from pitchlake.operators.joins import lookup
+from pitchlake.operators.rows import sized_for
 from pitchlake.operators.sparse_systems import solve_dominant
 from pitchlake.reports.results import club_results
 from pitchlake.scratch import materialize, materialize_measuring
 
 ELO_START, ELO_STEP, ELO_SPREAD = 1500, 32, 400
 
-_MONTHS_PER_QUERY = 4
+# Colley's method starts every club with one imagined win and one imagined defeat.
+_IMAGINED_GAMES = 2
+
+_MONTHS_PER_QUERY = 6
 
 
 def elo_ratings(games: DataFrame) -> DataFrame:
     """Each club's final and highest Elo rating, updated at the end of every month.
 
     A month's games all use the ratings from its start, and a club moves by the mean surprise of its
-    results. So months follow one another, but the games of a month are rated in parallel.
+    results. So months follow one another, but the games of a month are rated in parallel. They are
+    stored in order of month, which lets each month's scan skip the others.
     """
     meetings, measured = materialize_measuring(
         club_results(games)
-        .groupBy(*exprs(month="year(date) * 100 + month(date)"), "club_id", "opponent_id")
+        .groupBy(*exprs(month="string(trunc(date, 'month'))"), "club_id", "opponent_id")
         .agg(*exprs(games="count(*)", score="sum(signum(goals_for - goals_against) + 1) / 2"))
-        .repartitionByRange("month", "club_id", "opponent_id"),
+        .orderBy("month", "club_id", "opponent_id"),
         months="sort_array(collect_set(month))",
+        rows="count(*)",
     )
     clubs = materialize(meetings.groupBy("club_id").agg(*exprs(games="sum(games)")))
     # Every month each club also meets itself in no games, which carries idle clubs along.
-    idling = clubs.selectExpr("club_id", "club_id AS opponent_id", "0L AS games", "0D AS score")
+    idling = clubs.selectExpr("'any' AS month", "club_id", "club_id", "0L AS games", "0D AS score")
+    calendar = sized_for(meetings.union(idling), measured["rows"])
     ratings = clubs.selectExpr("club_id", f"{ELO_START}D AS rating", f"{ELO_START}D AS peak_rating")
-    for month_no, month in enumerate(measured["months"], 1):
-        in_month = meetings.where(f"month = {month}").drop("month").unionByName(idling)
-        ratings = _rate_month(ratings, in_month)
-        if month_no % _MONTHS_PER_QUERY == 0:
-            ratings = materialize(ratings)
+    months = measured["months"]
+    for first in range(0, len(months), _MONTHS_PER_QUERY):
+        ratings = sized_for(ratings, measured["rows"])
+        for month in months[first : first + _MONTHS_PER_QUERY]:
+            ratings = _rate_month(ratings, calendar.where(f"month IN ({literal(month)}, 'any')"))
+        ratings = materialize(ratings)
     return clubs.join(ratings, "club_id")
 
 
 def _rate_month(ratings: DataFrame, meetings: DataFrame) -> DataFrame:
     """Bring both ratings of each pairing together, then hand the surprise back to both clubs."""
-
-    def of_first(column: str) -> str:
-        return f"max(if(club_id <= opponent_id, {column}, NULL))"
-
-    gap = f"max(if(club_id >= opponent_id, rating, NULL)) - {of_first('rating')}"
-    expected = f"max(games) / (1 + pow(10, ({gap}) / {ELO_SPREAD}))"
+    pairing = exprs(first="least(club_id, opponent_id)", second="greatest(club_id, opponent_id)")
+    first_score = "sum(if(club_id < opponent_id, score, 0))"
+    second_lead = "sum(if(club_id > opponent_id, rating, -rating))"
     pairings = (
         lookup(meetings, ratings, ["club_id"])
-        .groupBy(*exprs(first="least(club_id, opponent_id)", second="greatest(club_id, opponent_id)"))
+        .groupBy(*pairing)
         .agg(
             *exprs(
                 games="max(games)",
-                surprise=f"{of_first('score')} - {expected}",
+                surprise=f"{first_score} - max(games) / (1 + pow(10, {second_lead} / {ELO_SPREAD}))",
                 own_rating="max(if(club_id = opponent_id, rating, NULL))",
                 own_peak="max(if(club_id = opponent_id, peak_rating, NULL))",
             )
         )
     )
-    rating = f"max(own_rating) + {ELO_STEP} * coalesce(try_divide(sum(gain), sum(games)), 0)"
+    gain = "sum(if(club_id = first, surprise, -surprise))"
+    rating = f"max(own_rating) + {ELO_STEP} * {gain} / greatest(sum(games), 1)"
     return (
-        pairings.selectExpr("*", "stack(2, first, surprise, second, -surprise) AS (club_id, gain)")
+        pairings.selectExpr("*", "explode(array(first, second)) AS club_id")
         .groupBy("club_id")
         .agg(*exprs(rating=rating, peak_rating=f"greatest(max(own_peak), {rating})"))
     )
@@ -75,24 +81,23 @@ def strength_ratings(games: DataFrame) -> DataFrame:
     def club_season(club: str) -> str:
         return f"struct(season, {club} AS club_id)"
 
-    meetings = materialize(
-        club_results(games.where("season IS NOT NULL"))
-        .groupBy("season", "club_id", "opponent_id")
-        .agg(*exprs(games="count(*)", wins="count_if(outcome = 'W')", losses="count_if(outcome = 'L')"))
-    )
-    records = meetings.groupBy("season", "club_id").agg(
-        *exprs(games="sum(games)", wins="sum(wins)", losses="sum(losses)")
-    )
+    record = {
+        "games": "count(*)",
+        "wins": "count_if(outcome = 'W')",
+        "losses": "count_if(outcome = 'L')",
+    }
+    results = club_results(games.where("season IS NOT NULL"))
+    meetings = materialize(results.groupBy("season", "club_id", "opponent_id").agg(*exprs(**record)))
+    records = meetings.groupBy("season", "club_id").agg(*exprs(**{c: f"sum({c})" for c in record}))
     equations = records.select(
         *exprs(
             node=club_season("club_id"),
-            diagonal="2 + games",
-            total="1 + (wins - losses) / 2",
-            guess="0.5D",
+            diagonal=f"{_IMAGINED_GAMES} + games",
+            total=f"({_IMAGINED_GAMES} + wins - losses) / 2",
         )
     )
     links = meetings.select(
         *exprs(source=club_season("opponent_id"), target=club_season("club_id"), weight="games")
     )
-    ratings = solve_dominant(equations, links).selectExpr("node.*", "value AS rating")
-    return records.join(ratings, ["season", "club_id"])
+    ratings = solve_dominant(equations, links, margin=_IMAGINED_GAMES)
+    return records.join(ratings.selectExpr("node.*", "value AS rating"), ["season", "club_id"])

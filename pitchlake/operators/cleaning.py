@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 
 from pitchlake.entities import Entity
 from pitchlake.functions.expressions import quoted
-from pitchlake.operators.dedupe import keep_least
+from pitchlake.operators.dedupe import contested_rows, keep_least, surplus_rows
 
 
 def conform(rows: DataFrame, entity: Entity) -> DataFrame:
     """The entity's raw columns in their declared order and types."""
+    if rows.dtypes == list(entity.columns.items()):
+        return rows
     present = {name.lower() for name in rows.columns}
     if missing := [name for name in entity.columns if name.lower() not in present]:
         raise ValueError(f"the raw {entity.name} rows lack the columns {missing}")
@@ -50,6 +52,11 @@ def kept_rows(raw: DataFrame, entity: Entity, up_to: str | None = None) -> DataF
     return keep_least(complete, entity.key) if entity.key else complete
 
 
+def duplicate_rows(raw: DataFrame, entity: Entity) -> DataFrame:
+    """The complete rows that lose to another row of their key."""
+    return surplus_rows(contested_rows(complete_rows(raw, entity), entity.key), entity.key)
+
+
 def fill_defaults(rows: DataFrame, entity: Entity) -> DataFrame:
     """Replace nulls by the entity's defaults."""
     defaults = {name: value for name, value in entity.defaults.items() if name in rows.columns}

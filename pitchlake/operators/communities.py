@@ -5,98 +5,108 @@ community becomes one node and the moving starts again.
 """
 
 import math
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from pitchlake.functions.expressions import exprs
+from pitchlake.functions.expressions import exprs, literal
 from pitchlake.operators.joins import lookup, with_group_totals
+from pitchlake.operators.rows import sized_for
 from pitchlake.scratch import materialize, materialize_measuring
 
 # Only this share of the nodes moves at once; otherwise neighbours would keep swapping places.
-MOVING_PERCENT = 60
-MIN_GAIN = 0.003
+MOVING_PERCENT = 70
+MIN_GAIN = 0.005
 MAX_PASSES_WITHOUT_GAIN = 3
 
 
+class _Graph(NamedTuple):
+    """Edges in both directions, each with the `degree` of its source."""
+
+    edges: DataFrame
+    size: int
+    total_weight: float
+
+
 def modularity_communities(edges: DataFrame) -> DataFrame:
-    """Every `node` of undirected edges (`source`, `target`, positive `weight`) with its `community`.
+    """Each `node` of undirected edges (`source`, `target`, positive `weight`) and its `community`.
 
     A community is labelled by one of the nodes. The same edges always give the same result.
     """
-    graph, total = _condense(
-        edges.selectExpr("stack(2, source, target, target, source) AS (source, target)", "weight")
-    )
-    members = graph.where("source = target").selectExpr("source AS node", "source AS community")
-    while total and (moved := _move_nodes(graph, total)):
-        members = materialize(_relabel(members, "community", moved))
-        graph, _ = _condense(_relabel(_relabel(graph, "source", moved), "target", moved))
-    return members
+    both_ways = "stack(2, source, target, target, source) AS (source, target)"
+    graph = _condense(edges.selectExpr(both_ways, "weight"))
+    members = _each_on_its_own(graph).drop("degree")
+    while graph.size and (moved := _move_nodes(graph)):
+        members = _relabel(members, "community", moved)
+        graph = _condense(_relabel(_relabel(graph.edges, "source", moved), "target", moved))
+    return materialize(members)
 
 
-def _condense(edges: DataFrame) -> tuple[DataFrame, float | None]:
+def _condense(edges: DataFrame) -> _Graph:
     """Merge parallel edges, and give each node a loop through which it sees its own community."""
-    with_loops = edges.selectExpr("source", "stack(2, target, double(weight), source, 0D)")
-    merged = with_loops.toDF("source", "target", "weight").groupBy("source", "target")
-    graph, measured = materialize_measuring(merged.agg(*exprs(weight="sum(weight)")), total="sum(weight)")
-    return graph, measured["total"]
+    with_loop = "stack(2, target, double(weight), source, 0D) AS (target, weight)"
+    merged = edges.selectExpr("source", with_loop).groupBy("source", "target")
+    merged = merged.agg(*exprs(weight="sum(weight)"))
+    stored, measured = materialize_measuring(
+        with_group_totals(merged, ["source"], degree="sum(weight)"),
+        size="count(*)",
+        total_weight="sum(weight)",
+    )
+    return _Graph(sized_for(stored, measured["size"]), **measured)
+
+
+def _each_on_its_own(graph: _Graph) -> DataFrame:
+    loops = graph.edges.where("source = target")
+    return loops.selectExpr("source AS node", "degree", "source AS community")
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    relabelled = lookup(rows, labels.selectExpr(f"node AS {column}", "community AS _label"), [column])
-    return relabelled.drop(column).withColumnRenamed("_label", column)
+    labels = labels.selectExpr(f"node AS {column}", "community AS _label")
+    return lookup(rows, labels, [column]).drop(column).withColumnRenamed("_label", column)
 
 
-def _move_nodes(graph: DataFrame, total: float) -> DataFrame | None:
+def _move_nodes(graph: _Graph) -> DataFrame | None:
     """The best labelling that moves reach; none if it is no better than every node on its own."""
-    degrees = graph.groupBy(*exprs(node="source")).agg(*exprs(degree="sum(weight)"))
-    labels = degrees.selectExpr("*", "node AS community")
-    best, best_modularity, start_modularity = labels, -math.inf, None
-    pass_no = passes_without_gain = 0
-    while passes_without_gain < MAX_PASSES_WITHOUT_GAIN:
-        pass_no += 1
+    labels = best = _each_on_its_own(graph)
+    reached: list[float] = []
+    for pass_no in count():
         proposed, measured = materialize_measuring(
-            _propose_moves(graph, labels, total, pass_no),
+            _propose_moves(graph, labels, pass_no),
             modularity="sum(modularity)",
             possible_gain="sum(possible_gain)",
         )
-        modularity = measured["modularity"]
-        if start_modularity is None:
-            start_modularity = modularity
-        passes_without_gain = 0 if modularity >= best_modularity + MIN_GAIN else passes_without_gain + 1
-        if modularity > best_modularity:
-            best, best_modularity = labels, modularity
-        if measured["possible_gain"] < MIN_GAIN:
+        if measured["modularity"] > max(reached, default=-math.inf):
+            best = labels
+        reached.append(measured["modularity"])
+        recent_gain = max(reached) - max(reached[:-MAX_PASSES_WITHOUT_GAIN], default=-math.inf)
+        if min(recent_gain, measured["possible_gain"]) < MIN_GAIN:
             break
-        labels = proposed.select("node", "degree", "community")
-    return best if best_modularity >= start_modularity + MIN_GAIN else None
+        labels = sized_for(proposed.select("node", "degree", "community"), graph.size)
+    return best if max(reached) >= reached[0] + MIN_GAIN else None
 
 
-def _propose_moves(graph: DataFrame, labels: DataFrame, total: float, pass_no: int) -> DataFrame:
+def _propose_moves(graph: _Graph, labels: DataFrame, pass_no: int) -> DataFrame:
     """Each node's next community, and its share of the `modularity` of the present labelling."""
+    total = literal(graph.total_weight)
     placed = with_group_totals(labels, ["community"], volume="sum(degree)")
     ties = (
-        lookup(graph, placed.withColumnRenamed("node", "target"), ["target"])
-        .groupBy("source", "community", "volume")
+        lookup(graph.edges, placed.selectExpr("node AS target", "community", "volume"), ["target"])
+        .groupBy("source", "degree", "community", "volume")
         .agg(
             *exprs(
                 tie="sum(if(source != target, weight, 0))",
-                loop="sum(if(source = target, weight, NULL))",
+                tie_with_loop="sum(weight)",
+                is_own="any(source = target)",
             )
         )
+        .selectExpr("*", f"tie - degree * (volume - if(is_own, degree, 0)) / {total} AS fit")
     )
-    scored = lookup(ties, labels.selectExpr("node AS source", "degree"), ["source"]).select(
-        "*",
-        *exprs(
-            is_own="loop IS NOT NULL",
-            fit=f"tie - degree * (volume - if(loop IS NULL, 0, degree)) / {total!r}D",
-        ),
-    )
-    may_move = f"pmod(xxhash64(source, {pass_no}), 100) < {MOVING_PERCENT}"
-    own_share = f"(tie + loop - degree * volume / {total!r}D) / {total!r}D"
-    return scored.groupBy(*exprs(node="source"), "degree").agg(
+    may_move = f"pmod(xxhash64(source, 'pass {pass_no}'), 100) < {MOVING_PERCENT}"
+    return ties.groupBy(*exprs(node="source"), "degree").agg(
         *exprs(
             community=f"max(struct(is_own OR {may_move}, fit, is_own, community)).community",
-            modularity=f"sum({own_share})",
-            possible_gain=f"2 * (max(fit) - max(if(is_own, fit, NULL))) / {total!r}D",
+            modularity=f"sum(if(is_own, tie_with_loop - degree * volume / {total}, 0)) / {total}",
+            possible_gain=f"2 * (max(fit) - max(if(is_own, fit, NULL))) / {total}",
         )
     )

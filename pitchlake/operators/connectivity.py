@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.operators.joins import lookup, with_group_totals
-from pitchlake.operators.rows import union_all
-from pitchlake.scratch import materialize, materialize_measuring
+from pitchlake.operators.rows import sized_for, union_all
+from pitchlake.scratch import materialize, materialize_counting, materialize_measuring
 
 # Finished levels of a search are gathered into one table this often, to keep the final plan small.
 LEVELS_PER_TABLE = 32
@@ -31,9 +31,9 @@ def connected_components(memberships: DataFrame, member: str, group: str) -> Dat
         if measured == fingerprint:
             break
         fingerprint = measured
-        edges = _small_star(_large_star(edges))
+        edges = _small_star(_large_star(sized_for(edges, measured["edges"])))
     rooted = members.select("child").distinct().join(edges, "child", "left")
-    return rooted.select(F.col("child").alias(member), F.coalesce("parent", "child").alias("component"))
+    return rooted.select("child", F.coalesce("parent", "child")).toDF(member, "component")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -66,10 +66,8 @@ def hops_from(
         neighbours = lookup(memberships, groups, group, "left_semi").select(member).distinct()
         # Links are mutual, so a neighbour that is not new lies on one of the last two levels.
         new = neighbours.join(union_all(levels[-2:]), member, "left_anti")
-        frontier, measured = materialize_measuring(
-            new.withColumn("hops", F.lit(hops).cast("bigint")), members="count(*)"
-        )
-        if not measured["members"]:
+        frontier, found = materialize_counting(new.withColumn("hops", F.lit(hops).cast("bigint")))
+        if not found:
             return union_all(levels)
         if len(levels) > LEVELS_PER_TABLE:
             levels = [materialize(union_all(levels[:-1])), levels[-1]]

@@ -5,31 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.functions.expressions import column_list, exprs, quoted
-from pitchlake.operators.joins import lookup, with_keys, without_keys
-from pitchlake.operators.rows import repeat_rows
+from pitchlake.functions.expressions import column_list, quoted
+from pitchlake.operators.joins import lookup
 
-VERSION_NO = "_version_no"
-IS_COPY = "_is_copy"
 
-# Spark applies a rank limit of up to 1000 before the shuffle too, so no key can flood a task.
-RANKED_VERSIONS = 64
-
-
-def _least_first(rows: DataFrame, key: Sequence[str]) -> str:
-    compared = [name for name in rows.columns if name not in key] or key
+def least_first(columns: Sequence[str], key: Sequence[str]) -> str:
+    """The SQL sort order among the rows of a key: from left to right, with nulls last."""
+    compared = [name for name in columns if name not in key] or key
     return ", ".join(f"{quoted(name)} NULLS LAST" for name in compared)
 
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
-    """The first row of each key in a SQL sort order. Each task shuffles one row per key at most."""
-    place = F.expr(f"row_number() OVER (PARTITION BY {column_list(key)} ORDER BY {order})")
-    return rows.withColumn(VERSION_NO, place).where(f"{VERSION_NO} = 1").drop(VERSION_NO)
+    """The first row of each key in a SQL sort order.
+
+    Spark applies the limit before the shuffle too, so each task sends one row per key at most.
+    """
+    return _with_place(rows, key, order).where("_place = 1").drop("_place")
 
 
 def keep_least(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The least row of each key, comparing columns from left to right with nulls last."""
-    return keep_first(rows, key, _least_first(rows, key))
+    return keep_first(rows, key, least_first(rows.columns, key))
 
 
 def comparable_row(columns: Sequence[str]) -> Column:
@@ -38,39 +34,29 @@ def comparable_row(columns: Sequence[str]) -> Column:
     return F.expr(f"struct({', '.join(fields)})")
 
 
-def rank_versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The `RANKED_VERSIONS` least rows of each key, with `VERSION_NO` and `IS_COPY`.
-
-    Version 1 is the row that `keep_least` keeps, so one shuffle serves both the kept rows and
-    `surplus_versions`. `IS_COPY` tells whether a row equals version 1.
-    """
-    window = f"OVER (PARTITION BY {column_list(key)} ORDER BY {_least_first(rows, key)})"
-    ranks = {VERSION_NO: f"row_number() {window}", IS_COPY: f"rank() {window} = 1"}
-    return rows.select("*", *exprs(**ranks)).where(f"{VERSION_NO} <= {RANKED_VERSIONS}")
+def contested_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows whose key occurs more than once, and rarely one whose key only hashes alike."""
+    hashed = rows.withColumn("_key_hash", F.expr(f"xxhash64({column_list(key)})"))
+    repeated = hashed.groupBy("_key_hash").count().where("count > 1")
+    return lookup(hashed, repeated, ["_key_hash"], "left_semi").drop("_key_hash")
 
 
-def surplus_versions(
-    rows: DataFrame, key: Sequence[str], ranked: DataFrame, deepest: int | None
-) -> DataFrame:
-    """All rows that `keep_least` drops, with `IS_COPY`.
+def surplus_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows that `keep_least` drops. It saves sorting to pass only the `contested_rows`.
 
-    `ranked` comes from `rank_versions` and `deepest` is its greatest `VERSION_NO`. Keys with more
-    versions than were ranked are redone from `rows` by counting, which needs no sort per key.
+    A key's rows compete in one heat per input partition, and only the winners meet in a final. So
+    even a key that holds most of the table is never gathered in one task.
     """
-    surplus = ranked.where(f"{VERSION_NO} > 1").drop(VERSION_NO)
-    if deepest != RANKED_VERSIONS:
-        return surplus
-    crowded = ranked.where(f"{VERSION_NO} = {RANKED_VERSIONS}")
-    recounted = _surplus_by_counting(with_keys(rows, crowded, key), key)
-    return without_keys(surplus, crowded, key).unionByName(recounted)
-
-
-def _surplus_by_counting(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    whole_row = f"struct({column_list(rows.columns)})"
-    kept = keep_least(rows, key).select(*key, *exprs(_kept=whole_row))
-    versions = rows.groupBy(*rows.columns).agg(*exprs(_copies="count(*)"))
-    compared = lookup(versions, kept, key, null_safe=True).select(
-        *rows.columns,
-        *exprs(**{IS_COPY: f"{whole_row} = _kept"}, _copies=f"_copies - int({whole_row} = _kept)"),
+    order = least_first(rows.columns, key)
+    heats = _with_place(rows.withColumn("_heat", F.spark_partition_id()), [*key, "_heat"], order)
+    judged = heats.withColumn("_lost_heat", F.expr("if(_place > 1, _heat, NULL)"))
+    return (
+        _with_place(judged, [*key, "_lost_heat"], order)
+        .where("_lost_heat IS NOT NULL OR _place > 1")
+        .drop("_heat", "_lost_heat", "_place")
     )
-    return repeat_rows(compared, "_copies")
+
+
+def _with_place(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
+    place = F.expr(f"row_number() OVER (PARTITION BY {column_list(group)} ORDER BY {order})")
+    return rows.withColumn("_place", place)

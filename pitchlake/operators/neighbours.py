@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pitchlake.functions.expressions import exprs, quoted
 from pitchlake.operators import box_tree
 from pitchlake.operators.joins import lookup
-from pitchlake.scratch import materialize_measuring
+from pitchlake.scratch import materialize_counting
 
 SITES_PER_CELL = 2000
 
@@ -33,10 +33,10 @@ def nearest_neighbours(points: DataFrame, id_column: str, vector: str, count: in
     """
     points = points.select(*exprs(id=quoted(id_column), spot=quoted(vector)))
     copy_no = F.expr("row_number() OVER (PARTITION BY spot ORDER BY id)")
-    sites, measured = materialize_measuring(
-        points.withColumn("copy_no", copy_no).where(f"copy_no <= {count + 1}"), sites="count(*)"
+    sites, total = materialize_counting(
+        points.withColumn("copy_no", copy_no).where(f"copy_no <= {count + 1}")
     )
-    candidates = _search_cells(sites, measured["sites"], count + 1)
+    candidates = _search_cells(sites, total, count + 1)
     nearness = F.expr("row_number() OVER (PARTITION BY id ORDER BY distance, neighbour_id)")
     closest = (
         candidates.withColumn("nearness", nearness)
@@ -48,9 +48,8 @@ def nearest_neighbours(points: DataFrame, id_column: str, vector: str, count: in
     return (
         lookup(points, sites.join(closest, "id").select("spot", "closest"), ["spot"])
         .selectExpr("id", f"posexplode({others}) AS (place, other)")
-        .selectExpr(
-            f"id AS {quoted(id_column)}", "place + 1L AS place", "other.neighbour_id", "other.distance"
-        )
+        .selectExpr("id", "place + 1L AS place", "other.neighbour_id", "other.distance")
+        .withColumnRenamed("id", id_column)
     )
 
 
@@ -58,18 +57,18 @@ def _search_cells(sites: DataFrame, total: int, count: int) -> DataFrame:
     """For the first site of each spot, candidates that include its `count` nearest sites."""
     share = min(_SAMPLES_PER_CELL / SITES_PER_CELL, _MAX_SAMPLES / max(total, 1), 1.0)
     sample = np.array([row.spot for row in sites.select("spot").sample(share, seed=0).collect()])
-    cells = sites.sparkSession.sparkContext.broadcast(box_tree.BoxTree(sample, _SAMPLES_PER_CELL))
+    cells = box_tree.BoxTree(sample, _SAMPLES_PER_CELL)
 
     @F.pandas_udf("bigint")
     def cell_of(spots: pd.Series) -> pd.Series:
-        return pd.Series(cells.value.box_of(np.stack(spots)))
+        return pd.Series(cells.box_of(np.stack(spots)))
 
     def plan_visits(residents: pd.DataFrame) -> pd.DataFrame:
         visitors = residents.loc[residents["copy_no"] == 1, ["id", "spot"]]
         spots = np.stack(visitors["spot"])
         _, distances = box_tree.nearest(np.stack(residents["spot"]), spots, count)
         reach = distances[:, -1] if len(residents) >= count else np.full(len(spots), np.inf)
-        visitor, cell = cells.value.boxes_near(spots, reach)
+        visitor, cell = cells.boxes_near(spots, reach)
         return visitors.iloc[visitor].assign(cell=cell)
 
     def meet(present: pd.DataFrame) -> pd.DataFrame:
@@ -93,4 +92,6 @@ def _search_cells(sites: DataFrame, total: int, count: int) -> DataFrame:
         plan_visits, "id bigint, spot array<double>, cell bigint"
     )
     present = housed.unionByName(visits, allowMissingColumns=True)
-    return present.groupBy("cell").applyInPandas(meet, "id bigint, neighbour_id bigint, distance double")
+    return present.groupBy("cell").applyInPandas(
+        meet, "id bigint, neighbour_id bigint, distance double"
+    )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pitchlake.functions.expressions import column_list, exprs, quoted
 from pitchlake.operators.joins import join_null_safe, lookup
 from pitchlake.operators.rows import union_all
-from pitchlake.scratch import checkpoint, materialize, materialize_measuring
+from pitchlake.scratch import checkpoint, materialize, materialize_counting
 
 # A group is hot if it exceeds both this and the average size of a shuffle partition.
 MIN_HOT_ROWS = 20_000
@@ -42,10 +42,10 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Compute the rows, find the hot groups among them and slice these."""
-        rows, measured = materialize_measuring(rows, rows="count(*)")
+        rows, total = materialize_counting(rows)
         unsliced = rows.withColumn(_SLICE, F.lit(_UNSLICED))
         group = F.expr(f"xxhash64({column_list(keys)})")
-        hot_groups = _hot_groups(rows, group, measured["rows"])
+        hot_groups = _hot_groups(rows, group, total)
         if not hot_groups:
             return cls(keys, order, unsliced, has_hot_groups=False)
         is_hot = group.isin(hot_groups)

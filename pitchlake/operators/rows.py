@@ -1,14 +1,13 @@
-"""Stacking and repeating rows."""
+"""Putting rows together."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-COPIES_PER_CHUNK = 100_000
+ROWS_PER_TASK = 200_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -23,14 +22,9 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Dat
     return spark.createDataFrame(pa.table(columns), fields)
 
 
-def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
-    """Each row as often as its `copies` column says, with large counts shared between tasks."""
-    last_chunk = f"({copies} - 1) div {COPIES_PER_CHUNK}"
-    in_chunk = f"least({copies} - _chunk * {COPIES_PER_CHUNK}, {COPIES_PER_CHUNK})"
-    return (
-        rows.where(f"{copies} > 0")
-        .withColumn("_chunk", F.expr(f"explode(sequence(0, {last_chunk}))"))
-        .repartition(*rows.columns, "_chunk")
-        .withColumn("_copy", F.expr(f"explode(sequence(1, {in_chunk}))"))
-        .drop(copies, "_chunk", "_copy")
-    )
+def sized_for(rows: DataFrame, workload: int) -> DataFrame:
+    """The rows in no more partitions than a counted `workload` of rows keeps busy.
+
+    Loops use this, because they would pay for nearly empty tasks and shuffles in every pass.
+    """
+    return rows.coalesce(1 + workload // ROWS_PER_TASK)

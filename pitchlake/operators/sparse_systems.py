@@ -1,119 +1,132 @@
 """Large sparse linear systems, solved by sweeps of one join and one aggregation each.
 
-A system `x = constant + weights · x` is a table of (`source`, `target`, `weight`) rows, plus one
-row per node that points to itself and holds its `constant`. Through that row a node receives its
-own state, so a sweep reads the state only once and several sweeps fit into one query.
+A sweep evaluates `x = constant + weights · x`. The weights are (`source`, `target`, `weight`) rows,
+plus a weightless row from every node to itself. Through that row a node receives its own state, so
+a sweep reads the state only once and several sweeps fit into one query. The driver sees nothing
+but a few sums after each such query.
 """
 
 import math
 
 from pyspark.sql import DataFrame
 
-from pitchlake.functions.expressions import exprs
+from pitchlake.functions.expressions import exprs, literal
 from pitchlake.operators.joins import lookup
-from pitchlake.operators.rows import union_all
-from pitchlake.scratch import materialize, materialize_measuring
-
-SWEEPS_PER_CHECK = 8
-MAX_CHECKS = 500
-
-# Steps smaller than this are rounding noise, and sweeping on would not improve the solution.
-_NOISE = 1e-13
-
-
-def _system(links: DataFrame, nodes: DataFrame, constant: str, scale: str = "1D") -> DataFrame:
-    own_rows = nodes.selectExpr(
-        "node AS source", "node AS target", f"{constant} AS constant", f"{scale} AS scale"
-    )
-    return materialize(union_all([links.select("source", "target", "weight"), own_rows]))
+from pitchlake.operators.rows import sized_for, union_all
+from pitchlake.scratch import materialize, materialize_counting, materialize_measuring
+
+SWEEPS_PER_QUERY = 10
+MAX_QUERIES = 1000
+
+# Second-order Richardson sweeps with this momentum suit links that make up 95% of a diagonal.
+_MOMENTUM = 1.5
+
+# A relative tolerance cannot be met for a value of 0, so values count as at least this large.
+_NEGLIGIBLE = 1e-9
+
+
+class _System:
+    def __init__(self, links: DataFrame, nodes: DataFrame, momentum: float = 1.0):
+        own_rows = nodes.selectExpr("node AS source", "node AS target")
+        weights, self._size = materialize_counting(union_all([links, own_rows]))
+        self._weights = sized_for(weights, self._size)
+        own = {c: f"max(if(weight IS NULL, {c}, NULL))" for c in ("constant", "value", "previous")}
+        image = "sum(coalesce(weight * value, constant))"
+        self._advanced = exprs(
+            constant=own["constant"],
+            value=f"{own['previous']} + {literal(momentum)} * ({image} - {own['previous']})",
+            previous=own["value"],
+            shortfall=f"{image} - {own['value']}",
+        )
 
+    def improve(self, estimates: DataFrame) -> DataFrame:
+        """Sweep from each `node`'s `constant` and `value` to a better `value` and its `shortfall`."""
+        state = sized_for(estimates.selectExpr("*", "value AS previous"), self._size)
+        for _ in range(SWEEPS_PER_QUERY):
+            sent = lookup(self._weights, state.withColumnRenamed("node", "source"), ["source"])
+            state = sent.groupBy(*exprs(node="target")).agg(*self._advanced)
+        return state.selectExpr("node", "constant", "previous AS value", "shortfall")
 
-def _sweeps(
-    state: DataFrame, system: DataFrame, constant_factor: float = 1.0, momentum: float = 1.0
-) -> DataFrame:
-    """Advance `value` and `previous`; `step` is how far `previous` is from solving its equation."""
-    image = f"sum(coalesce(weight * value, constant * {constant_factor!r}D))"
-    current, before = (f"max(if(weight IS NULL, {name}, NULL))" for name in ("value", "previous"))
-    advanced = exprs(
-        value=f"{before} + {momentum!r}D * ({image} - {before})",
-        previous=current,
-        step=f"{image} - {current}",
-        scale="max(scale)",
-    )
-    for _ in range(SWEEPS_PER_CHECK):
-        sent = lookup(system, state.selectExpr("node AS source", "value", "previous"), ["source"])
-        state = sent.groupBy(*exprs(node="target")).agg(*advanced)
-    return state
 
-
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """The PageRank `score` of every `node` of edges (`source`, `target`, positive `weight`).
 
     Random jumps and nodes without outgoing edges add the same amount to every node. That amount
-    only scales the solution, so it need not be exact in every sweep and is corrected at the checks.
-    Sweeping stops when the spread of the last steps proves each score's relative error to be
-    within `tolerance`.
+    only scales the solution, so it is taken as 1 and the scores are normalised at the end. Each
+    score's relative error is within `tolerance`.
     """
-    edges = materialize(edges.groupBy("source", "target").agg(*exprs(weight="sum(weight)")))
-    ends = edges.selectExpr("stack(2, source, double(weight), target, 0D) AS (node, outgoing)")
-    nodes, measured = materialize_measuring(
-        ends.groupBy("node").agg(*exprs(outgoing="sum(outgoing)")), count="count(*)"
-    )
-    if not measured["count"]:
+    edges = materialize(edges.groupBy("source", "target").agg(*exprs(weight="sum(double(weight))")))
+    ends = edges.selectExpr("stack(2, source, weight, target, 0D) AS (node, outgoing)")
+    nodes, count = materialize_counting(ends.groupBy("node").agg(*exprs(outgoing="sum(outgoing)")))
+    if not count:
         return nodes.selectExpr("node", "0D AS score")
-    shares = lookup(edges, nodes.withColumnRenamed("node", "source"), ["source"])
-    system = _system(shares.selectExpr("source", "target", "weight / outgoing AS weight"), nodes, "1D")
-    state = nodes.selectExpr("node", "1D AS value", "1D AS previous")
-    jump = 1 - damping
-    for _ in range(MAX_CHECKS):
-        state, steps = materialize_measuring(
-            _sweeps(state, system, constant_factor=jump),
-            least="min(step)",
-            greatest="max(step)",
-            mean="avg(step)",
-            total="sum(previous)",
+    shares = lookup(edges, nodes.withColumnRenamed("node", "source"), ["source"]).selectExpr(
+        "source", "target", f"{literal(damping)} * weight / outgoing AS weight"
+    )
+    system = _System(shares, nodes)
+
+    # A relative shortfall adds up along the walks into a node, whose mean length has this bound.
+    walk_length = (1 + math.log(count / (1 - damping))) / (1 - damping)
+    state = nodes.selectExpr("node", "1D AS constant", "1D AS value")
+    for _ in range(MAX_QUERIES):
+        state, measured = materialize_measuring(
+            system.improve(state), worst="max(abs(shortfall) / value)", total="sum(value)"
         )
-        if steps["greatest"] - steps["least"] <= tolerance * (jump - steps["greatest"]):
-            return state.selectExpr("node", f"previous / {steps['total']!r}D AS score")
-        jump -= steps["mean"]
+        if measured["worst"] * walk_length <= tolerance:
+            return state.selectExpr("node", f"value / {literal(measured['total'])} AS score")
     raise RuntimeError("PageRank did not converge")
 
 
-def solve_dominant(equations: DataFrame, links: DataFrame, tolerance: float = 5e-4) -> DataFrame:
+def solve_dominant(
+    equations: DataFrame, links: DataFrame, margin: float, tolerance: float = 5e-4
+) -> DataFrame:
     """The `value` of every `node` in a symmetric, strictly diagonally dominant system.
 
-    Each row of `equations` (`node`, `diagonal`, `total`, `guess`) states that `diagonal` times the
-    node's value, less the weighted values that `links` (`source`, `target`, `weight`) bring to it,
-    equals `total`. Sweeps use the second-order Richardson method. No error exceeds the greatest
-    residual over the least margin of dominance (Varah, 1975), and sweeping stops when that bound is
-    within `tolerance` of even the smallest value.
+    Each row of `equations` (`node`, `diagonal`, `total`) states that `diagonal` times the node's
+    value, less the weighted values that `links` (`source`, `target`, `weight`) bring to it, equals
+    `total`. Every diagonal has to exceed the weights of its links by `margin` or more.
+
+    Sweeps alone crawl where a few nodes are tied mostly to each other, so they serve as the
+    preconditioner of conjugate gradients. No error exceeds the greatest residual over the margin
+    (Varah, 1975); the search ends when that is within `tolerance` of even the smallest value.
     """
     equations = materialize(equations)
-    diagonals = equations.selectExpr("node AS target", "diagonal")
-    scaled = lookup(links, diagonals, ["target"]).selectExpr(
+    scaled = lookup(links, equations.withColumnRenamed("node", "target"), ["target"]).selectExpr(
         "source", "target", "weight / diagonal AS weight"
     )
-    system = _system(scaled, equations, "total / diagonal", scale="double(diagonal)")
-    coupling = system.groupBy("target").agg(
-        *exprs(share="coalesce(sum(weight), 0)", diagonal="max(scale)")
+    system = _System(scaled, equations, _MOMENTUM)
+    # The `effect` of a step is what it takes off the residual.
+    state = equations.selectExpr(
+        "node", "diagonal", "0D AS solution", "total AS residual", "0D AS step", "0D AS step_effect"
     )
-    contraction, margin = coupling.selectExpr(
-        "sum(share * diagonal) / sum(diagonal)", "min((1 - share) * diagonal)"
-    ).first()
-    state = equations.selectExpr("node", "double(guess) AS value", "double(guess) AS previous")
-    if margin is None:
-        return state.drop("previous")
-    if margin <= 0:
-        raise ValueError("every diagonal must exceed the weights of its links")
-    momentum = 2 / (1 + math.sqrt(1 - contraction**2))
-    for _ in range(MAX_CHECKS):
-        state, measured = materialize_measuring(
-            _sweeps(state, system, momentum=momentum),
-            residual="max(abs(step) * scale)",
-            step="max(abs(step))",
-            smallest="min(abs(previous))",
+    for _ in range(MAX_QUERIES):
+        unsolved = state.selectExpr("node", "residual / diagonal AS constant", "0D AS value")
+        proposed = system.improve(unsolved).join(state, "node")
+        proposed, measured = materialize_measuring(
+            proposed.selectExpr("*", "residual - shortfall * diagonal AS effect"),
+            residual="coalesce(max(abs(shortfall) * diagonal), 0)",
+            smallest=f"greatest(min(abs(solution + value)), {literal(_NEGLIGIBLE)})",
+            slope="sum(value * residual)",
+            curvature="sum(value * effect)",
+            overlap="sum(value * step_effect)",
+            step_curvature="sum(step * step_effect)",
         )
-        is_proven = measured["residual"] / margin <= tolerance * measured["smallest"]
-        if is_proven or measured["step"] <= _NOISE:
-            return state.selectExpr("node", "previous AS value")
+        if measured["residual"] / margin <= tolerance * measured["smallest"]:
+            return proposed.selectExpr("node", "solution + value AS value")
+        state = _conjugate_step(proposed, measured)
     raise RuntimeError("the linear system did not converge")
+
+
+def _conjugate_step(proposed: DataFrame, sums: dict[str, float]) -> DataFrame:
+    """Move by the best mix of the proposed correction and the previous step."""
+    mix = -sums["overlap"] / sums["step_curvature"] if sums["step_curvature"] else 0.0
+    length = sums["slope"] / (sums["curvature"] + mix * sums["overlap"])
+    step = f"{literal(length)} * (value + {literal(mix)} * step)"
+    effect = f"{literal(length)} * (effect + {literal(mix)} * step_effect)"
+    moved = exprs(
+        solution=f"solution + {step}",
+        residual=f"residual - {effect}",
+        step=step,
+        step_effect=effect,
+    )
+    return proposed.select("node", "diagonal", *moved)

@@ -16,12 +16,7 @@ from pitchlake.operators.dedupe import keep_first
 from pitchlake.operators.joins import join_null_safe, with_keys, without_keys
 from pitchlake.plans.analytics import CLUBS_STATS, games_by_club, summarize_club_seasons
 from pitchlake.scratch import materialize, materialize_measuring
-from pitchlake.sources.csv_records import (
-    MALFORMED_SCHEMA,
-    check_entity,
-    malformed_records,
-    typed_rows,
-)
+from pitchlake.sources.csv_records import MALFORMED_SCHEMA, malformed_records, typed_rows
 from pitchlake.sources.lake import Lake
 from pitchlake.sources.tables import DELETED, PartitionedTable, Table
 
@@ -36,15 +31,14 @@ def accept_changes(lake: Lake, entity: Entity, records: DataFrame) -> DataFrame:
 
     Malformed records and rows with null keys go to the entity's errors folder instead.
     """
-    checked = check_entity(records, entity)
-    rows = typed_rows(checked, entity, keep=list(LINEAGE))
+    rows = typed_rows(records, entity, keep=list(LINEAGE))
     malformed = lake.errors(entity.name, "malformed_changes", MALFORMED_SCHEMA)
     null_keys = lake.rejects(entity, "null_key_changes")
     changes, *_ = concurrently(
         lake.spark,
         [
             lambda: materialize(to_stage_form(complete_rows(rows, entity), entity)),
-            lambda: malformed.replace(malformed_records(checked)),
+            lambda: malformed.replace(malformed_records(records, entity)),
             lambda: null_keys.replace(incomplete_rows(rows, entity).drop(*LINEAGE)),
         ],
     )

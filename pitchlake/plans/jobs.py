@@ -15,7 +15,8 @@ from pitchlake.entities import Entity
 from pitchlake.plans import analytics, export, incremental, refresh, user_sql
 from pitchlake.plans.load import publish_raw
 from pitchlake.plans.stage import publish_stage
-from pitchlake.sources.csv_records import detect_entity, read_records
+from pitchlake.sources.csv_records import read_records
+from pitchlake.sources.csv_schemas import detect_entity
 from pitchlake.sources.lake import Lake
 from pitchlake.sources.raw import read_raw, read_staged
 

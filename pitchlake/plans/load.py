@@ -6,12 +6,7 @@ from pyspark.sql import DataFrame
 
 from pitchlake.concurrency import concurrently
 from pitchlake.entities import Entity
-from pitchlake.sources.csv_records import (
-    MALFORMED_SCHEMA,
-    check_entity,
-    malformed_records,
-    typed_rows,
-)
+from pitchlake.sources.csv_records import MALFORMED_SCHEMA, malformed_records, typed_rows
 from pitchlake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -19,13 +14,12 @@ log = logging.getLogger(__name__)
 
 def publish_raw(lake: Lake, entity: Entity, records: DataFrame) -> int:
     """Replace an entity's raw table and its malformed records; return the number of the latter."""
-    checked = check_entity(records, entity)
     errors = lake.errors(entity.name, "malformed", MALFORMED_SCHEMA)
     loaded, malformed = concurrently(
         lake.spark,
         [
-            lambda: lake.raw(entity).replace(typed_rows(checked, entity)),
-            lambda: errors.replace(malformed_records(checked)),
+            lambda: lake.raw(entity).replace(typed_rows(records, entity)),
+            lambda: errors.replace(malformed_records(records, entity)),
         ],
     )
     log.info("%s: loaded %d rows, set aside %d malformed records", entity.name, loaded, malformed)

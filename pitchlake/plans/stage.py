@@ -3,13 +3,11 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
 from pitchlake.concurrency import concurrently
 from pitchlake.entities import Entity
-from pitchlake.functions.expressions import exprs
-from pitchlake.operators.cleaning import complete_rows, conform, incomplete_rows, to_stage_form
-from pitchlake.operators.dedupe import IS_COPY, VERSION_NO, rank_versions, surplus_versions
+from pitchlake.operators.cleaning import clean, conform, duplicate_rows, incomplete_rows
 from pitchlake.sources.lake import Lake
 
 NULL_KEYS, DUPLICATES = "null_keys", "duplicates"
@@ -23,7 +21,7 @@ class StageCounts:
 
     staged: int
     null_keys: int
-    duplicates: int
+    duplicates: int = 0
 
     @property
     def rejected(self) -> int:
@@ -32,34 +30,18 @@ class StageCounts:
 
 
 def publish_stage(lake: Lake, entity: Entity, raw: DataFrame) -> StageCounts:
-    """Replace an entity's stage table and its rejects, scanning the raw rows twice.
+    """Replace an entity's stage table and its rejects, counting the rows as they are written.
 
     Rejects are written even if there are none, so that a clean run retires those of the run before.
+    The three writes run side by side and share no cache, which would cost more than their scans.
     """
     raw = conform(raw, entity)
-    (staged, duplicates), null_keys = concurrently(
-        lake.spark,
-        [
-            lambda: _publish_complete(lake, entity, complete_rows(raw, entity)),
-            lambda: lake.rejects(entity, NULL_KEYS).replace(incomplete_rows(raw, entity)),
-        ],
-    )
-    counts = StageCounts(staged, null_keys, duplicates)
+    writes = [
+        lambda: lake.stage(entity).replace(clean(raw, entity)),
+        lambda: lake.rejects(entity, NULL_KEYS).replace(incomplete_rows(raw, entity)),
+    ]
+    if entity.key:
+        writes.append(lambda: lake.rejects(entity, DUPLICATES).replace(duplicate_rows(raw, entity)))
+    counts = StageCounts(*concurrently(lake.spark, writes))
     log.info("%s: %s", entity.name, counts)
     return counts
-
-
-def _publish_complete(lake: Lake, entity: Entity, rows: DataFrame) -> tuple[int, int]:
-    """Write the stage table and the duplicates from one shuffle, and count both."""
-    if not entity.key:
-        return lake.stage(entity).replace(to_stage_form(rows, entity)), 0
-    ranked = rank_versions(rows, entity.key).persist()
-    try:
-        versions = Observation()
-        observed = ranked.observe(versions, *exprs(deepest=f"max({VERSION_NO})"))
-        kept = observed.where(f"{VERSION_NO} = 1").drop(VERSION_NO, IS_COPY)
-        staged = lake.stage(entity).replace(to_stage_form(kept, entity))
-        surplus = surplus_versions(rows, entity.key, ranked, versions.get["deepest"])
-        return staged, lake.rejects(entity, DUPLICATES).replace(surplus.drop(IS_COPY))
-    finally:
-        ranked.unpersist()

@@ -4,6 +4,8 @@ Those that write take the lake's root as `output_dir`, and without it use a new
 `spark.checkpoint.dir`.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake.concurrency import concurrently
@@ -23,23 +25,23 @@ from pitchlake.operators.cleaning import clean, incomplete_rows
 from pitchlake.plans.stage import NULL_KEYS
 from pitchlake.quality import audits, profiles, rejects
 from pitchlake.scratch import materialize
-from pitchlake.sources import csv_records
+from pitchlake.sources.csv_records import MALFORMED_SCHEMA, malformed_records, read_records
+from pitchlake.sources.csv_schemas import detect_columns
 from pitchlake.sources.lake import Lake
 from pitchlake.sources.raw import read_raw, read_raw_tables, read_staged
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect every entity's column names and types from the delivered CSV text."""
-    return csv_records.detect_columns(csv_records.read_records(spark, data_dir))
+    return detect_columns(read_records(spark, data_dir))
 
 
 def csv_malformed_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store every CSV record that no load can take, and list its file, place and fault."""
-    checked = csv_records.check_records(csv_records.read_records(spark, data_dir))
-    errors = Lake(spark, output_dir).errors("deliveries", "malformed", csv_records.MALFORMED_SCHEMA)
-    errors.replace(csv_records.malformed_records(checked))
+    errors = Lake(spark, output_dir).errors("deliveries", "malformed", MALFORMED_SCHEMA)
+    errors.replace(malformed_records(read_records(spark, data_dir)))
     return errors.read().drop("delivered_on", "body")
 
 
@@ -109,9 +111,9 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the staged rows whose foreign keys match nothing."""
     linked = dict.fromkeys(e for link in audits.FOREIGN_KEYS for e in (link.entity, link.parent))
-    raw = read_raw_tables(spark, data_dir, list(linked))
     # Every foreign key is a required column, and those come first.
-    return audits.orphan_keys({e: clean(rows, e, up_to=e.required[-1]) for e, rows in raw.items()})
+    readers = [partial(read_staged, spark, data_dir, e, up_to=e.required[-1]) for e in linked]
+    return audits.orphan_keys(dict(zip(linked, concurrently(spark, readers), strict=True)))
 
 
 def transfer_name_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,16 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.entities import APPEARANCES, Entity
-from pitchlake.functions.expressions import exprs
+from pitchlake.functions.expressions import column_list, exprs, literal
 from pitchlake.operators.cleaning import (
     complete_rows,
     incomplete_rows,
     is_incomplete_sql,
     is_missing_sql,
 )
-from pitchlake.operators.dedupe import IS_COPY, VERSION_NO, rank_versions, surplus_versions
+from pitchlake.operators.dedupe import contested_rows, keep_least, surplus_rows
 from pitchlake.operators.joins import lookup, with_keys
-from pitchlake.scratch import materialize, materialize_measuring
+from pitchlake.scratch import materialize
 
 # An appearance id is its game id and its player id, joined by an underscore.
 _APPEARANCE_ID = r"\A([0-9]{1,18})_([0-9]{1,18})\z"
@@ -21,8 +21,8 @@ _APPEARANCE_ID = r"\A([0-9]{1,18})_([0-9]{1,18})\z"
 
 def null_key_rejects(raw: DataFrame, entity: Entity) -> DataFrame:
     """The raw rows that lack required values, with the names of those in `null_columns`."""
-    names = ", ".join(f"if({is_missing_sql(entity, c)}, {c!r}, NULL)" for c in entity.required)
-    listed = F.expr(f"concat_ws(',', array({names}))")
+    names = (f"if({is_missing_sql(entity, c)}, {literal(c)}, NULL)" for c in entity.required)
+    listed = F.concat_ws(",", *map(F.expr, names))
     return incomplete_rows(raw, entity).withColumn("null_columns", listed)
 
 
@@ -32,12 +32,12 @@ def duplicate_rejects(raw: DataFrame, entity: Entity) -> DataFrame:
     `reject_reason` is 'copy' if nothing is lost with the row, and 'conflict' if it differs from
     the one that is kept.
     """
-    rows = complete_rows(raw, entity)
-    losers, measured = materialize_measuring(
-        rank_versions(rows, entity.key).where(f"{VERSION_NO} > 1"), deepest=f"max({VERSION_NO})"
-    )
-    surplus = surplus_versions(rows, entity.key, losers, measured["deepest"])
-    return surplus.select(*raw.columns, *exprs(reject_reason=f"if({IS_COPY}, 'copy', 'conflict')"))
+    contested = contested_rows(complete_rows(raw, entity), entity.key)
+    whole_row = f"struct({column_list(raw.columns)})"
+    kept = keep_least(contested, entity.key).select(*entity.key, *exprs(_kept=whole_row))
+    compared = lookup(surplus_rows(contested, entity.key), kept, entity.key)
+    reason = f"if({whole_row} = _kept, 'copy', 'conflict')"
+    return compared.select(*raw.columns, *exprs(reject_reason=reason))
 
 
 def repair_appearances(rejects: DataFrame, games: DataFrame, lineups: DataFrame) -> DataFrame:

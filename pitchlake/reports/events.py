@@ -1,6 +1,6 @@
 """What happened within games: goals, assists and cards."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.entities import UNKNOWN_NUMBER, UNKNOWN_TEXT
@@ -9,7 +9,6 @@ from pitchlake.functions.ratios import ratio
 from pitchlake.operators.joins import lookup
 from pitchlake.operators.ordered import OrderedGroups
 from pitchlake.operators.rows import union_all
-from pitchlake.scratch import materialize
 
 
 def goal_timeline(events: DataFrame, games: DataFrame) -> DataFrame:
@@ -87,54 +86,74 @@ def assist_partnerships(events: DataFrame, places: int = 3) -> DataFrame:
 def plus_minus(lineups: DataFrame, events: DataFrame) -> DataFrame:
     """The goals scored and conceded while each player was on the pitch, in games with timed events.
 
-    A stint runs from kick-off or the player's entry to their substitution or red card. Goals are
-    tallied per minute first, so a stint meets at most one entry for each minute of play, however
-    many events share a game id.
+    A stint runs from kick-off or the player's entry to their substitution or red card. Its goals
+    are the running count at its end less that at its start, so stints are never paired with goals.
     """
-    timed = materialize(
-        events.where("event_minute IS NOT NULL").selectExpr(
-            "game_id", "club_id", "player_id", "event_type", "event_minute AS minute", "player_in_id"
+    timeline = _with_goals_so_far(events)
+    games = timeline.groupBy("game_id").agg(*_first_and_last("all_goals"))
+    sides = timeline.groupBy("game_id", "club_id").agg(*_first_and_last("club_goals"))
+    stints = lookup(_stints(lineups, timeline), games, ["game_id"])
+    stints = lookup(stints, sides, ["game_id", "club_id"], "left")
+
+    def in_stints(goals: str) -> str:
+        start = f"coalesce(if(starts, {goals}_at_kick_off, {goals}_at_entry), 0)"
+        return f"sum(greatest(coalesce({goals}_at_exit, {goals}_at_end) - {start}, 0))"
+
+    totals = stints.groupBy("player_id").agg(
+        *exprs(
+            stints="count(*)",
+            goals_for=in_stints("club_goals"),
+            goals_against=f"{in_stints('all_goals')} - {in_stints('club_goals')}",
         )
     )
-    goals = timed.where("event_type = 'goal'")
-    in_game = _tally_by_minute(timed, ["game_id"], "game_goals")
-    for_club = _tally_by_minute(goals, ["game_id", "club_id"], "club_goals")
-    stints = lookup(_stints(lineups, timed), in_game, ["game_id"])
-    stints = lookup(stints, for_club, ["game_id", "club_id"], "left")
-
-    def during_stint(tally: str) -> str:
-        within = "entry.minute > came_on AND (went_off IS NULL OR entry.minute <= went_off)"
-        add = f"(total, entry) -> total + if({within}, entry.goals, 0)"
-        return f"coalesce(aggregate({tally}, 0L, {add}), 0)"
-
-    seen = stints.select(
-        "player_id", *exprs(scored=during_stint("club_goals"), seen=during_stint("game_goals"))
+    return totals.withColumn("plus_minus", F.expr("goals_for - goals_against"))
+
+
+def _with_goals_so_far(events: DataFrame) -> DataFrame:
+    """Each timed event twice: with `all_goals` of the game so far, and with its `club_goals`.
+
+    Within a minute the goals come first, so they count for the player who leaves in it.
+    """
+    scoped = events.where("event_minute IS NOT NULL").selectExpr(
+        "*", "event_type != 'goal' AS follows_goals", "explode(array(club_id, NULL)) AS scope"
     )
-    totals = seen.groupBy("player_id").agg(
-        *exprs(stints="count(*)", goals_for="sum(scored)", goals_against="sum(seen) - sum(scored)")
+    in_time = ["event_minute", "follows_goals", "game_event_id"]
+    counted = OrderedGroups.of(scoped, ["game_id", "scope"], in_time)
+    return counted.running_sum(goals="int(event_type <=> 'goal')").rows.selectExpr(
+        "*",
+        "if(scope IS NULL, goals, NULL) AS all_goals",
+        "if(scope IS NULL, NULL, goals) AS club_goals",
     )
-    return totals.withColumn("plus_minus", F.expr("goals_for - goals_against"))
 
 
-def _tally_by_minute(events: DataFrame, keys: list[str], name: str) -> DataFrame:
-    minutes = events.groupBy(*keys, "minute").agg(*exprs(goals="count_if(event_type = 'goal')"))
-    tally = "collect_list(if(goals > 0, struct(minute, goals), NULL))"
-    return minutes.groupBy(*keys).agg(*exprs(**{name: tally}))
+def _first_and_last(goals: str) -> list[Column]:
+    scored = "event_type = 'goal' AND scope IS NULL"
+    return [
+        F.expr(f"count_if({scored} AND event_minute <= 0) AS {goals}_at_kick_off"),
+        F.expr(f"count_if({scored}) AS {goals}_at_end"),
+    ]
 
 
-def _stints(lineups: DataFrame, events: DataFrame) -> DataFrame:
-    side = ["game_id", "club_id"]
-    entries = events.where(f"event_type = 'substitution' AND player_in_id != {UNKNOWN_NUMBER}")
-    exits = events.where("event_type IN ('substitution', 'red')")
-    marks = union_all(
-        [
-            lineups.where("type = 'starter'").selectExpr(*side, "player_id", "true AS starts"),
-            entries.selectExpr(*side, "player_in_id AS player_id", "minute AS entry"),
-            exits.selectExpr(*side, "player_id", "minute AS exit"),
-        ]
+def _stints(lineups: DataFrame, timeline: DataFrame) -> DataFrame:
+    stint = ["game_id", "club_id", "player_id"]
+    entering = f"if(event_type = 'substitution', nullif(player_in_id, {UNKNOWN_NUMBER}), NULL)"
+    changes = timeline.where("event_type IN ('substitution', 'red')").selectExpr(
+        "game_id",
+        "club_id",
+        "all_goals",
+        "club_goals",
+        f"stack(2, {entering}, 'entry', player_id, 'exit') AS (player_id, moment)",
     )
+    starters = lineups.where("type = 'starter'").selectExpr(*stint, "'kick-off' AS moment")
+    # Running counts never fall, so the least is that of the earliest entry or exit.
+    counts = {
+        f"{goals}_at_{moment}": f"min(if(moment = '{moment}', {goals}, NULL))"
+        for goals in ("all_goals", "club_goals")
+        for moment in ("entry", "exit")
+    }
     return (
-        marks.groupBy(*side, "player_id")
-        .agg(*exprs(came_on="if(any(starts), 0, min(entry))", went_off="min(exit)"))
-        .where("came_on IS NOT NULL")
+        union_all([starters, changes.where("player_id IS NOT NULL")])
+        .groupBy(*stint)
+        .agg(*exprs(starts="any(moment = 'kick-off')", **counts))
+        .where("starts OR all_goals_at_entry IS NOT NULL")
     )

@@ -1,12 +1,18 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from pitchlake.functions.expressions import exprs
+from pitchlake.sources import files
+
+# The folders that `materialize` has made in this process. Nothing else is ever removed.
+_own_steps: list[str] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,7 +40,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, mode="errorifexists")
+    _own_steps.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -45,6 +52,12 @@ def materialize_measuring(rows: DataFrame, /, **measures: str) -> tuple[DataFram
     return stored, observation.get
 
 
+def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize rows, and count them in the same pass."""
+    stored, measured = materialize_measuring(rows, rows="count(*)")
+    return stored, measured["rows"]
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once, keeping their partitions and the order within each."""
     context = rows.sparkSession.sparkContext
@@ -52,3 +65,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return rows.checkpoint()
+
+
+@contextmanager
+def tidying_up(spark: SparkSession) -> Iterator[None]:
+    """Remove the copies that this process materializes during the block, when the block ends.
+
+    A job's result may still read such copies, so store it within the block.
+    """
+    first = len(_own_steps)
+    try:
+        yield
+    finally:
+        while len(_own_steps) > first:
+            storage, location = files.locate(spark, _own_steps.pop())
+            storage.delete(location, True)

@@ -1,17 +1,17 @@
-"""Delivered CSV records: checking them, typing them and detecting their schema.
+"""Delivered CSV records: typing those that can be loaded, and tracing those that cannot.
 
 A record is one row of a CSV file as unparsed text, together with where it came from
-(`RECORD_SCHEMA`). Record 0 of a file is its header.
+(`RECORD_SCHEMA`). Record 0 of a file is its header. Every other record is either among
+`typed_rows` or among `malformed_records`.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake.entities import ENTITIES, Entity
-from pitchlake.functions.csv_text import split_fields
-from pitchlake.functions.expressions import exprs, quoted
+from pitchlake.functions.csv_text import fields_sql, plainly_valid_sql
+from pitchlake.functions.expressions import literal, quoted
 from pitchlake.functions.typed_text import FORMS, cast_sql, parse_sql
 from pitchlake.sources import files
 from pitchlake.sources.csv_files import read_csv_files
@@ -22,10 +22,6 @@ RECORD_SCHEMA = (
 )
 MALFORMED_SCHEMA = f"{RECORD_SCHEMA}, reason string, column_name string"
 
-# Detection picks the first of these types that fits all values of a column.
-_DETECTED_TYPES = ("bigint", "double", "date", "timestamp")
-_MAX_DETECTED_DIGITS = 18
-
 
 def records_path(data_dir: str) -> str:
     """Where an input folder keeps its CSV records, if they come as a table."""
@@ -37,116 +33,70 @@ def read_records(spark: SparkSession, data_dir: str, entity: Entity | None = Non
     if not files.exists(spark, records_path(data_dir)):
         return read_csv_files(spark, data_dir, entity and entity.name)
     records = spark.read.schema(RECORD_SCHEMA).parquet(records_path(data_dir))
-    return records.where(F.col("entity") == entity.name) if entity else records
+    return records_of(records, entity.name) if entity else records
 
 
-def _computed_once(column: Column) -> Column:
-    """Keep the optimizer from copying an expensive expression into every filter that uses it."""
-    return F.explode(F.array(column))
+def records_of(records: DataFrame, entity_name: str) -> DataFrame:
+    """The records that were delivered for one entity."""
+    return records.where(f"entity = {literal(entity_name)}")
 
 
-def _per_entity(values: dict[str, Iterable[str]]) -> str:
-    """SQL that looks up the array of text that belongs to a record's entity."""
-    arrays = (f"{name!r}, array({', '.join(map(repr, texts))})" for name, texts in values.items())
-    return f"map({', '.join(arrays)})[entity]"
+def typed_rows(records: DataFrame, entity: Entity, keep: Sequence[str] = ()) -> DataFrame:
+    """An entity's loadable records as raw rows, followed by the record columns named in `keep`.
 
+    An empty field is null; all other text stays as it is.
+    """
+    is_loadable = f"{_plainly_valid_sql(entity)} OR {_fault_sql([entity])} IS NULL"
+    values = (
+        cast_sql(f"nullif(get(fields, {place}), '')", kind) + f" AS {quoted(name)}"
+        for place, (name, kind) in enumerate(entity.columns.items())
+    )
+    return (
+        records_of(records, entity.name)
+        .where(f"record_no != 0 AND ({is_loadable})")
+        .selectExpr(f"{fields_sql('body')} AS fields", *keep)
+        .selectExpr(*values, *keep)
+    )
 
-def check_records(records: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
-    """The data records with their `fields` and, if they cannot be loaded, the `reason` why.
+
+def malformed_records(records: DataFrame, entity: Entity | None = None) -> DataFrame:
+    """The records of one or all entities that cannot be loaded, in `MALFORMED_SCHEMA`.
 
     The reason is the first that applies of 'unknown_entity', 'bad_quoting', 'field_count' and
     'bad_value'; for the last, `column_name` is the leftmost column whose text is not of its type.
     """
-    types = _per_entity({entity.name: entity.columns.values() for entity in entities})
-    names = _per_entity({entity.name: entity.columns for entity in entities})
-    unreadable = " ".join(f"WHEN '{k}' THEN {parse_sql('field', k)} IS NULL" for k in FORMS)
-    is_bad = f"(field, kind) -> field != '' AND CASE kind {unreadable} ELSE false END"
-    first_bad = F.expr(f"array_position(zip_with(fields, {types}, {is_bad}), true)")
-    reason = f"""
-        CASE
-            WHEN {types} IS NULL THEN 'unknown_entity'
-            WHEN fields IS NULL THEN 'bad_quoting'
-            WHEN size(fields) != size({types}) THEN 'field_count'
-            WHEN _first_bad > 0 THEN 'bad_value'
-        END"""
-    bad_column = f"if(reason = 'bad_value', element_at({names}, int(_first_bad)), NULL)"
+    entities = [entity] if entity else ENTITIES
+    delivered = records_of(records, entity.name) if entity else records
     return (
-        records.where("record_no != 0")
-        .withColumn("fields", _computed_once(split_fields("body")))
-        .withColumn("_first_bad", _computed_once(first_bad))
-        .withColumn("reason", F.expr(reason))
-        .withColumn("column_name", F.expr(bad_column))
-        .drop("_first_bad")
+        delivered.where(f"record_no != 0 AND {_by_entity(entities, _plainly_valid_sql)} IS NOT TRUE")
+        .selectExpr("*", f"inline(array({_fault_sql(entities)})) AS (reason, column_name)")
+        .where("reason IS NOT NULL")
     )
 
 
-def check_entity(records: DataFrame, entity: Entity) -> DataFrame:
-    """`check_records` for the records of one entity."""
-    return check_records(records.where(F.col("entity") == entity.name), [entity])
-
-
-def malformed_records(checked: DataFrame) -> DataFrame:
-    """The checked records that cannot be loaded, in `MALFORMED_SCHEMA`."""
-    return checked.where("reason IS NOT NULL").drop("fields")
+def _plainly_valid_sql(entity: Entity) -> str:
+    return plainly_valid_sql("body", entity.columns.values())
 
 
-def typed_rows(checked: DataFrame, entity: Entity, keep: Sequence[str] = ()) -> DataFrame:
-    """An entity's loadable records as raw rows, followed by the record columns named in `keep`.
+def _by_entity(entities: Sequence[Entity], sql: Callable[[Entity], str]) -> str:
+    branches = (f"WHEN {literal(entity.name)} THEN {sql(entity)}" for entity in entities)
+    return f"CASE entity {' '.join(branches)} END"
 
-    An empty field is null; all other text stays as it is.
-    """
-    values = (
-        cast_sql(f"nullif(get(fields, {place}), '')", kind) + f" AS {quoted(name)}"
-        for place, (name, kind) in enumerate(entity.columns.items())
-    )
-    return checked.where(f"reason IS NULL AND entity = {entity.name!r}").selectExpr(*values, *keep)
 
+def _fault_sql(entities: Sequence[Entity]) -> str:
+    """SQL for the reason and column of a record's first fault, if it has one.
 
-def detect_columns(records: DataFrame) -> DataFrame:
-    """Each entity's column names, from its first header, and their types, from all of its data.
-
-    Records with broken quoting or another width than the header are ignored. Every value yields a
-    bit mask of the types it fits; the masks of a column are intersected before the shuffle.
+    This looks at every field, so it is kept for the few records that are not plainly valid.
     """
-    split = records.withColumn("fields", _computed_once(split_fields("body")))
-    split = split.where("fields IS NOT NULL")
-    place = ["entity", "width", "place"]
-
-    def one_row_per_field(rows: DataFrame, text: str) -> DataFrame:
-        fields = f"posexplode(fields) AS (place, {text})"
-        return rows.selectExpr("entity", "size(fields) AS width", fields)
-
-    first_headers = (
-        split.where("record_no = 0")
-        .groupBy("entity")
-        .agg(*exprs(fields="min_by(fields, record_id)"))
-    )
-    fits = {kind: f"{parse_sql('field', kind)} IS NOT NULL" for kind in _DETECTED_TYPES}
-    fits["bigint"] += f" AND length(replace(field, '-')) <= {_MAX_DETECTED_DIGITS}"
-    bits = {kind: 1 << bit for bit, kind in enumerate(_DETECTED_TYPES)}
-    mask = " + ".join(f"if({fits[kind]}, {bit}, 0)" for kind, bit in bits.items())
-    evidence = (
-        one_row_per_field(split.where("record_no != 0"), "field")
-        .where("field != ''")
-        .groupBy(*place)
-        .agg(*exprs(filled="count(*)", fitting=f"bit_and({mask})"))
-    )
-    first_fit = " ".join(f"WHEN (fitting & {bit}) != 0 THEN '{kind}'" for kind, bit in bits.items())
-    columns = one_row_per_field(first_headers, "column_name").join(evidence, place, "left")
-    return columns.selectExpr(
-        "entity",
-        "place + 1L AS field_no",
-        "column_name",
-        f"CASE {first_fit} ELSE 'string' END AS inferred_type",
-        "coalesce(filled, 0) AS filled_values",
-    )
-
-
-def detect_entity(records: DataFrame, name: str) -> Entity:
-    """An entity without cleaning rules, whose columns are detected from its records."""
-    detected = detect_columns(records.where(F.col("entity") == name))
-    header = sorted(detected.select("field_no", "column_name", "inferred_type").collect())
-    columns = {column: kind for _, column, kind in header}
-    if not header or len(columns) < len(header):
-        raise ValueError(f"the {name} files need a header with distinct column names")
-    return Entity(name, columns)
+    names = _by_entity(entities, lambda entity: literal(entity.columns.keys()))
+    types = _by_entity(entities, lambda entity: literal(entity.columns.values()))
+    unreadable = " ".join(f"WHEN '{k}' THEN {parse_sql('text', k)} IS NULL" for k in FORMS)
+    is_bad = f"(text, kind) -> text != '' AND CASE kind {unreadable} ELSE false END"
+    first_bad = f"int(array_position(zip_with(fields, {types}, {is_bad}), true))"
+    return f"""
+        transform(array({fields_sql("body")}), fields -> CASE
+            WHEN {types} IS NULL THEN struct('unknown_entity', NULL)
+            WHEN fields IS NULL THEN struct('bad_quoting', NULL)
+            WHEN size(fields) != size({types}) THEN struct('field_count', NULL)
+            WHEN {first_bad} > 0 THEN struct('bad_value', element_at({names}, {first_bad}))
+        END)[0]"""

@@ -2,29 +2,31 @@
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in its terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    storage, location = _locate(spark, path)
+    storage, location = locate(spark, path)
     return storage.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether an existing path is a folder."""
-    storage, location = _locate(spark, path)
+    storage, location = locate(spark, path)
     return storage.getFileStatus(location).isDirectory()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    storage, location = _locate(spark, folder)
+    storage, location = locate(spark, folder)
     if not storage.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in storage.listStatus(location))
@@ -32,14 +34,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents."""
-    storage, location = _locate(spark, folder)
+    storage, location = locate(spark, folder)
     if not storage.mkdirs(location):
         raise OSError(f"cannot create {folder}")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that appears whole or not at all."""
-    storage, location = _locate(spark, path)
+    storage, location = locate(spark, path)
     draft = location.suffix(f".{uuid4().hex}.draft")
     stream = storage.create(draft, False)
     try:
@@ -52,7 +54,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
-    storage, location = _locate(spark, path)
+    storage, location = locate(spark, path)
     stream = storage.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

@@ -1,4 +1,8 @@
-"""Input folders that hold the raw layer as `<entity>_raw.parquet` files or folders."""
+"""The tables that jobs start from.
+
+An input folder either holds raw tables as `<entity>_raw.parquet` files or folders, or is the root
+of a lake. Jobs on a lake read its published stage tables, and so do not clean anything again.
+"""
 
 from collections.abc import Sequence
 from functools import partial
@@ -8,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchlake.concurrency import concurrently
 from pitchlake.entities import Entity
 from pitchlake.operators.cleaning import clean, conform
+from pitchlake.sources.lake import Lake
 
 
 def raw_path(data_dir: str, entity: Entity) -> str:
@@ -17,6 +22,9 @@ def raw_path(data_dir: str, entity: Entity) -> str:
 
 def read_raw(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     """An entity's raw rows. Fails at once if a declared column is missing."""
+    published = Lake(spark, data_dir).raw(entity)
+    if published.exists():
+        return conform(published.read(), entity)
     return conform(spark.read.parquet(raw_path(data_dir, entity)), entity)
 
 
@@ -31,5 +39,9 @@ def read_raw_tables(
 def read_staged(
     spark: SparkSession, data_dir: str, entity: Entity, up_to: str | None = None
 ) -> DataFrame:
-    """The rows of an entity's stage table, cleaned on the fly; `up_to` is the last column read."""
+    """An entity's stage rows, as published or else cleaned on the fly, through column `up_to`."""
+    published = Lake(spark, data_dir).stage(entity)
+    if published.exists():
+        wanted = [name for name in entity.columns_up_to(up_to) if name not in entity.dropped]
+        return published.read().select(*wanted)
     return clean(read_raw(spark, data_dir, entity), entity, up_to)

@@ -1,0 +1,50 @@
+"""What a stream remembers of earlier batches, where a streaming aggregation cannot do it alone."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pitchlake.functions.expressions import column_list, exprs
+from pitchlake.operators.joins import join_null_safe
+from pitchlake.sources.tables import DELETED, Table
+
+# Every batch lists all folders of a history, so this many are gathered into one.
+MAX_HISTORY_FOLDERS = 64
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row in the batch where it first comes; for queries in update mode.
+
+    Unlike `dropDuplicates`, this merges copies before the shuffle.
+    """
+    batch_time = F.current_timestamp()
+    in_one_batch = (F.min(batch_time) == F.max(batch_time)).alias("_is_new")
+    return stream.groupBy(*stream.columns).agg(in_one_batch).where("_is_new").drop("_is_new")
+
+
+def remember(history: Table, batch: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
+    """Add a batch to a history; return the batch as stored, and all rows that came before it.
+
+    A repeated batch gets the same two answers. The planner knows the size of the stored batch, so
+    a join with a small one scans the history without shuffling it.
+    """
+    if not history.has(label) and len(history.folders()) >= MAX_HISTORY_FOLDERS:
+        history.compact()
+    history.append(batch, label)
+    *earlier, newest = history.folders()
+    reader = history.spark.read.schema(batch.schema)
+    return reader.parquet(newest), reader.parquet(*earlier)
+
+
+def add_to_totals(
+    totals: Table, amounts: DataFrame, key: Sequence[str], count: str, label: str
+) -> None:
+    """Add rows of amounts to their keys' stored totals. A key whose `count` falls to 0 is removed."""
+    measures = [name for name in amounts.columns if name not in key]
+    updated = amounts.groupBy(*key).agg(*exprs(**{name: f"sum({name})" for name in measures}))
+    if totals.exists():
+        stored = totals.read().select(*key, *exprs(stored=f"struct({column_list(measures)})"))
+        added = {name: f"{name} + coalesce(stored.{name}, 0)" for name in measures}
+        updated = join_null_safe(updated, stored, key, "left").select(*key, *exprs(**added))
+    totals.upsert(updated.withColumn(DELETED, F.col(count) == 0), key, label)

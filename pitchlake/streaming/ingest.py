@@ -12,12 +12,7 @@ from pitchlake.functions.expressions import exprs
 from pitchlake.operators.cleaning import complete_rows, incomplete_rows, to_stage_form
 from pitchlake.operators.dedupe import comparable_row
 from pitchlake.operators.rows import union_all
-from pitchlake.sources.csv_records import (
-    MALFORMED_SCHEMA,
-    check_records,
-    malformed_records,
-    typed_rows,
-)
+from pitchlake.sources.csv_records import MALFORMED_SCHEMA, malformed_records, typed_rows
 from pitchlake.sources.lake import Lake
 from pitchlake.sources.tables import Table
 from pitchlake.streaming.feeds import for_each_batch, upsert_updates
@@ -33,13 +28,17 @@ def load_records(lake: Lake, records: DataFrame) -> DataStreamWriter:
     """Append arriving CSV records to the raw tables, with their delivery date, or to the errors."""
 
     def store(batch: DataFrame, label: str) -> None:
-        checked = check_records(batch).persist()
+        def load(entity: Entity) -> None:
+            lake.raw(entity).append(typed_rows(batch, entity, keep=["delivered_on"]), label)
+
+        def set_aside() -> None:
+            _faulty_records(lake).append(malformed_records(batch), label)
+
+        batch.persist()
         try:
-            parts = {lake.raw(e): typed_rows(checked, e, keep=["delivered_on"]) for e in ENTITIES}
-            parts[_faulty_records(lake)] = malformed_records(checked)
-            concurrently(lake.spark, [partial(t.append, rows, label) for t, rows in parts.items()])
+            concurrently(lake.spark, [set_aside, *(partial(load, entity) for entity in ENTITIES)])
         finally:
-            checked.unpersist()
+            batch.unpersist()
 
     return for_each_batch(records, lake, "deliveries", store)
 

@@ -9,11 +9,11 @@ from pitchlake.functions.expressions import exprs
 from pitchlake.functions.seasons import season_of
 from pitchlake.operators.cleaning import complete_rows, fill_defaults, kept_rows
 from pitchlake.operators.dedupe import keep_least
-from pitchlake.operators.joins import with_keys
-from pitchlake.scratch import materialize
+from pitchlake.operators.joins import lookup, with_keys, without_keys
+from pitchlake.operators.rows import union_all
 from pitchlake.sources.lake import Lake
-from pitchlake.sources.tables import DELETED, Table
 from pitchlake.streaming.feeds import for_each_batch, upsert_updates
+from pitchlake.streaming.history import add_to_totals, first_arrivals, remember
 
 LATEST_VALUATIONS = "latest_valuations"
 ACTIVE_RUNS = "player_active_runs"
@@ -21,8 +21,7 @@ WEEKLY_EVENTS = "weekly_club_events"
 SCORER_ROLES = "scorer_roles"
 SEASON_TOTALS = "player_season_totals"
 
-_PLAYER_SEASON = ["player_id", "season"]
-_SUMMED = ("goals", "assists", "minutes_played")
+_SCORER = ["game_id", "player_id"]
 
 
 def latest_valuations(lake: Lake, valuations: DataFrame) -> DataStreamWriter:
@@ -77,7 +76,7 @@ def weekly_club_events(lake: Lake, events: DataFrame) -> DataStreamWriter:
             WHEN event_type = 'substitution' THEN 'substitutions'
         END"""
     counters = ("events", "goals", "cards", "substitutions")
-    weekly = (
+    counted_ids = (
         complete_rows(events, GAME_EVENTS)
         .where("date IS NOT NULL")
         .selectExpr(
@@ -87,67 +86,76 @@ def weekly_club_events(lake: Lake, events: DataFrame) -> DataStreamWriter:
             f"explode(array('events', {counter})) AS counter",
         )
         .where("counter IS NOT NULL")
-        .dropDuplicates()
-        .groupBy("club_id", "week_start")
-        .agg(*exprs(**{name: f"count_if(counter = '{name}')" for name in counters}))
     )
-    return upsert_updates(weekly, lake, lake.analytics(WEEKLY_EVENTS), ["club_id", "week_start"])
+    club_week = ["club_id", "week_start"]
+
+    def store(batch: DataFrame, label: str) -> None:
+        ones = batch.select(*club_week, *exprs(**{c: f"int(counter = '{c}')" for c in counters}))
+        add_to_totals(lake.analytics(WEEKLY_EVENTS), ones, club_week, "events", label)
+
+    return for_each_batch(first_arrivals(counted_ids), lake, WEEKLY_EVENTS, store, "update")
 
 
 def scorer_roles(lake: Lake, events: DataFrame, lineups: DataFrame) -> DataStreamWriter:
     """Every goal with the role and position in which its scorer was listed, whichever came first.
 
-    Copies are dropped before the join, where they would multiply, and again after it, where two
-    versions of a row can turn out the same.
+    A join of two streams would hold both for ever in the executors' state, and could not split a
+    hot key. Here they are kept in a table instead, and each batch is joined to that.
     """
-    scorer = ["game_id", "player_id"]
     goals = complete_rows(events, GAME_EVENTS).where("event_type = 'goal'")
-    goals = goals.select("game_event_id", *scorer, "club_id").dropDuplicates()
     listings = fill_defaults(complete_rows(lineups, GAME_LINEUPS), GAME_LINEUPS)
-    listings = listings.selectExpr(*scorer, "club_id AS listed_for", "type", "position")
-    matches = goals.join(listings.dropDuplicates(), scorer).selectExpr(
+    both = union_all(
+        [
+            goals.select(*_SCORER, "club_id", "game_event_id"),
+            listings.select(*_SCORER, "club_id", "type", "position"),
+        ]
+    )
+    roles = lake.analytics(SCORER_ROLES)
+
+    def store(batch: DataFrame, label: str) -> None:
+        arrived, earlier = remember(lake.state("goals_and_listings"), batch.distinct(), label)
+        found = _match(arrived, arrived.union(earlier)).union(_match(earlier, arrived)).distinct()
+        if roles.exists():
+            found = without_keys(found, with_keys(roles.read(), arrived, _SCORER), found.columns)
+        roles.append(found, label)
+
+    return for_each_batch(both, lake, SCORER_ROLES, store)
+
+
+def _match(with_goals: DataFrame, with_listings: DataFrame) -> DataFrame:
+    listings = with_listings.where("game_event_id IS NULL").selectExpr(
+        *_SCORER, "club_id AS listed_for", "type AS lineup_type", "position AS lineup_position"
+    )
+    return lookup(with_goals.where("game_event_id IS NOT NULL"), listings, _SCORER).selectExpr(
         "game_event_id",
-        *scorer,
-        "type AS lineup_type",
-        "position AS lineup_position",
+        *_SCORER,
+        "lineup_type",
+        "lineup_position",
         "club_id != listed_for AS own_goal",
     )
-    table = lake.analytics(SCORER_ROLES)
-    return for_each_batch(matches.dropDuplicates(), lake, SCORER_ROLES, table.append)
 
 
 def season_totals(lake: Lake, appearances: DataFrame) -> DataStreamWriter:
     """Each player's matches, goals, assists and minutes per season, every appearance once.
 
     A revision has to take back what its earlier version added, which a streaming aggregation cannot
-    do. So the counted versions are kept in a table. It is written after the totals: a batch that
-    is repeated in between still finds the versions that it started from.
+    do. So the versions are kept in a table, where each batch looks up what it replaces.
     """
-    totals, counted = lake.analytics(SEASON_TOTALS), lake.state("counted_appearances")
+    totals, key = lake.analytics(SEASON_TOTALS), APPEARANCES.key
 
     def store(batch: DataFrame, label: str) -> None:
-        arrived = materialize(kept_rows(batch, APPEARANCES))
-        before = materialize(_stored_for(counted, arrived, list(APPEARANCES.key)))
-        after = keep_least(before.unionByName(arrived), APPEARANCES.key)
+        versions = lake.state("appearance_versions")
+        arrived, earlier = remember(versions, kept_rows(batch, APPEARANCES), label)
+        before = keep_least(with_keys(earlier, arrived, key), key)
+        after = keep_least(before.unionByName(arrived), key)
         changes = _contributions(after, +1).unionByName(_contributions(before, -1))
-        sums = {name: f"sum({name})" for name in ("matches", *_SUMMED)}
-        updated = (
-            changes.unionByName(_stored_for(totals, changes, _PLAYER_SEASON))
-            .groupBy(*_PLAYER_SEASON)
-            .agg(*exprs(**sums, **{DELETED: "sum(matches) = 0"}))
-        )
-        totals.upsert(updated, _PLAYER_SEASON, label)
-        counted.upsert(after, APPEARANCES.key, label)
+        add_to_totals(totals, changes, ["player_id", "season"], "matches", label)
 
     return for_each_batch(appearances, lake, SEASON_TOTALS, store)
 
 
-def _stored_for(table: Table, rows: DataFrame, key: list[str]) -> DataFrame:
-    return with_keys(table.read(), rows, key) if table.exists() else rows.where("false")
-
-
 def _contributions(appearances: DataFrame, sign: int) -> DataFrame:
-    amounts = {name: f"{sign} * coalesce({name}, 0)" for name in _SUMMED}
+    amounts = {c: f"{sign} * coalesce({c}, 0)" for c in ("goals", "assists", "minutes_played")}
     return appearances.select(
         "player_id", *exprs(season=season_of("date"), matches=f"{sign}L", **amounts)
     )

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from pitchlake.operators import cooccurrence, dedupe, ordered, rows
+from pitchlake.operators import cooccurrence, ordered, rows
 from pitchlake.sources.lake import Lake
 from tests import samples
 from tests.support import settings
@@ -59,8 +59,7 @@ def lake(spark, tmp_path):
 def small_groups_are_hot(spark, monkeypatch):
     """Send a handful of rows down the paths that huge groups take."""
     monkeypatch.setattr(ordered, "MIN_HOT_ROWS", 2)
-    monkeypatch.setattr(dedupe, "RANKED_VERSIONS", 3)
-    monkeypatch.setattr(rows, "COPIES_PER_CHUNK", 2)
+    monkeypatch.setattr(rows, "ROWS_PER_TASK", 2)
     monkeypatch.setattr(cooccurrence, "MAX_DIRECT_SIZE", 4)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield

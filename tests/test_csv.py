@@ -2,7 +2,7 @@
 
 import gzip
 import random
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -14,11 +14,11 @@ from pitchlake.sources import csv_files
 from pitchlake.sources.csv_records import (
     MALFORMED_SCHEMA,
     RECORD_SCHEMA,
-    check_entity,
-    detect_entity,
+    malformed_records,
     read_records,
     typed_rows,
 )
+from pitchlake.sources.csv_schemas import detect_entity
 from tests.samples import csv_line
 from tests.support import assert_as_defined, assert_rows, defined_rows, query, rows_of, settings
 
@@ -35,10 +35,23 @@ def test_fields_keep_their_text(spark):
         '-1,"a,""b""\nc",2012-02-29,-0.5': (-1, 'a,"b"\nc', date(2012, 2, 29), -0.5),
         '"7", 5" tall\\,"",3': (7, ' 5" tall\\', None, 3.0),
         ",,,": (None, None, None, None),
+        "-9223372036854775808,,,": (-(2**63), None, None, None),
         '1,"' + '""' * 100_000 + '",,': (1, '"' * 100_000, None, None),
     }
-    checked = check_entity(records(spark, "header", *loaded), NOTES)
-    assert_rows(typed_rows(checked, NOTES), loaded.values())
+    assert_rows(typed_rows(records(spark, "header", *loaded), NOTES), loaded.values())
+
+
+def test_exactly_the_days_of_the_calendar_are_dates(spark):
+    years = (1900, 2011, 2012)
+    spelt = [f"{y}-{month:02}-{day:02}" for y in years for month in range(14) for day in range(33)]
+    days = {date(year, 1, 1) + timedelta(days) for year in years for days in range(366)}
+    real = {str(day): day for day in days if day.year in years}
+    delivered = records(spark, "header", *(f",,{text}," for text in spelt))
+    assert_rows(typed_rows(delivered, NOTES).select("day"), [(day,) for day in real.values()])
+    assert_rows(
+        malformed_records(delivered, NOTES).select("body"),
+        [(f",,{text},",) for text in spelt if text not in real],
+    )
 
 
 def test_every_record_is_loaded_or_set_aside_with_its_first_fault(spark, lake):
@@ -76,7 +89,7 @@ def test_a_detected_schema_loads_its_own_records(spark):
     entity = detect_entity(delivered, "notes")
     assert " ".join(entity.columns.values()) == "bigint double date timestamp string string"
     assert_rows(
-        typed_rows(check_entity(delivered, entity), entity).select("id", "big", "seen at"),
+        typed_rows(delivered, entity).select("id", "big", "seen at"),
         [(1, 1e18, datetime(2012, 1, 31)), (-2, 3.0, datetime(2012, 1, 31, 23))],
     )
     with pytest.raises(ValueError, match="header"):

@@ -13,13 +13,13 @@ from pitchlake.operators import connectivity, neighbours
 from pitchlake.operators.communities import modularity_communities
 from pitchlake.operators.connectivity import connected_components, hops_from
 from pitchlake.operators.cooccurrence import shared_groups
-from pitchlake.operators.dedupe import keep_least
+from pitchlake.operators.dedupe import contested_rows, keep_least, surplus_rows
 from pitchlake.operators.joins import join_either_side, with_group_totals, with_keys, without_keys
 from pitchlake.operators.neighbours import nearest_neighbours
 from pitchlake.operators.ordered import OrderedGroups, as_of_join, number_rows
 from pitchlake.operators.quantiles import exact_quantiles
 from pitchlake.operators.regression import cross_fitted_estimates
-from pitchlake.operators.rows import literal_rows, repeat_rows
+from pitchlake.operators.rows import literal_rows
 from pitchlake.operators.similar_text import close_pairs
 from tests.support import assert_rows, edit_distance, rows_of
 
@@ -43,9 +43,11 @@ def test_the_least_row_has_nulls_last_and_text_in_code_point_order(spark):
         assert_rows(kept, [(1, "b", 9), (2, "￮", 1), (3, None, None)])
 
 
-def test_rows_are_repeated_across_chunks(spark, either_path):
-    rows = literal_rows(spark, [("a", 5), ("b", 0), (None, 2)], "name string, copies bigint")
-    assert_rows(repeat_rows(rows, "copies"), [("a",)] * 5 + [(None,)] * 2)
+def test_kept_and_surplus_rows_add_up_however_a_key_is_spread(spark, rng, either_path):
+    rows = [(rng.choice([0, 0, no, no // 2]), rng.choice(["a", "b", None])) for no in range(200)]
+    frame = literal_rows(spark, rows, "k int, v string").repartition(7)
+    surplus = surplus_rows(contested_rows(frame, ["k"]), ["k"])
+    assert_rows(surplus.unionByName(keep_least(frame, ["k"])), rows)
 
 
 def test_joining_either_side_equals_a_join_with_or(spark, rng):

@@ -18,9 +18,9 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
     Unlike `dropDuplicates`, this merges copies before the shuffle.
     """
-    batch_time = F.current_timestamp()
-    in_one_batch = (F.min(batch_time) == F.max(batch_time)).alias("_is_new")
-    return stream.groupBy(*stream.columns).agg(in_one_batch).where("_is_new").drop("_is_new")
+    arrivals = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    compared = arrivals.agg(*exprs(_is_new="min(_batch_time) = max(_batch_time)"))
+    return compared.where("_is_new").drop("_is_new")
 
 
 def remember(history: Table, batch: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:

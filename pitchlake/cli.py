@@ -2,15 +2,16 @@
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from pathlib import Path
 
-from pitchlake.catalog import JOBS, purpose, writes_tables
 from pitchlake.plans import refresh, user_sql
+from pitchlake.registry import JOBS, purpose, writes_tables
+from pitchlake.scratch import tidying_up
 from pitchlake.session import get_session
-from pitchlake.sources.csv_records import read_records
-from pitchlake.sources.lake import LAYERS, RAW, Lake
+from pitchlake.sources.lake import LAYERS, Lake
 from pitchlake.sources.raw import read_raw
 
 
@@ -25,46 +26,62 @@ def main(argv: Sequence[str] | None = None) -> None:
         raise SystemExit(str(error)) from error
 
 
+@contextmanager
+def _open_lake(root: str) -> Iterator[Lake]:
+    spark = get_session()
+    with tidying_up(spark):
+        yield Lake(spark, root)
+
+
 def _refresh(arguments: argparse.Namespace) -> None:
     """Publish all layers in order, or only some layers or tables."""
-    lake = Lake(get_session(), arguments.output_dir)
-    layers = arguments.layer or LAYERS
-    if arguments.raw_tables:
-        steps = refresh.stage_steps(lake, partial(read_raw, lake.spark, arguments.data_dir))
-    else:
-        steps = refresh.stage_steps(lake)
-        if RAW in layers:
-            steps = refresh.raw_steps(lake, read_records(lake.spark, arguments.data_dir)) + steps
-    steps = refresh.choose(steps + refresh.analytics_steps(lake), layers, arguments.table)
-    run = refresh.Refresh(lake, arguments.refresh_id)
-    run.attempt(steps)
-    run.report(steps).show(len(steps), truncate=False)
+    with _open_lake(arguments.output_dir) as lake:
+        if arguments.raw_tables:
+            steps = refresh.stage_steps(lake, partial(read_raw, lake.spark, arguments.data_dir))
+        else:
+            steps = refresh.raw_steps(lake, arguments.data_dir) + refresh.stage_steps(lake)
+        steps += refresh.analytics_steps(lake)
+        try:
+            steps = refresh.choose(steps, arguments.layer or LAYERS, arguments.table)
+        except ValueError as error:
+            raise SystemExit(str(error)) from error
+        run = refresh.Refresh(lake, arguments.refresh_id)
+        run.attempt(steps)
+        run.report(steps).show(len(steps), truncate=False)
 
 
 def _run(arguments: argparse.Namespace) -> None:
     """Run one job. The rows of a job that writes nothing itself become an analytics table."""
-    lake = Lake(get_session(), arguments.output_dir)
-    job = partial(JOBS[arguments.job], lake.spark, arguments.data_dir)
-    if writes_tables(arguments.job):
-        job(lake.root).show()
-    else:
-        table = lake.analytics(arguments.job)
-        table.replace(job())
-        table.read().show()
+    with _open_lake(arguments.output_dir) as lake:
+        job = partial(JOBS[arguments.job], lake.spark, arguments.data_dir)
+        if writes_tables(arguments.job):
+            job(lake.root).show()
+        else:
+            table = lake.analytics(arguments.job)
+            table.replace(job())
+            table.read().show()
 
 
 def _sql(arguments: argparse.Namespace) -> None:
     """Publish the result of a SQL file over the stage tables as an analytics table."""
     statement = arguments.file.read_text(encoding="utf-8")
-    lake = Lake(get_session(), arguments.output_dir)
-    user_sql.publish_statement(lake, arguments.table, statement)
-    lake.analytics(arguments.table).read().show()
+    with _open_lake(arguments.output_dir) as lake:
+        user_sql.publish_statement(lake, arguments.table, statement)
+        lake.analytics(arguments.table).read().show()
+
+
+def _register(arguments: argparse.Namespace) -> None:
+    """Give the current tables names in Spark's catalog, such as analytics.clubs_stats."""
+    with _open_lake(arguments.output_dir) as lake:
+        for view in user_sql.register_in_catalog(lake, arguments.prefix):
+            print(view)
 
 
 def _superseded(arguments: argparse.Namespace) -> None:
     """List the folders of earlier table versions, for a retention job to expire."""
-    for folder in Lake(get_session(), arguments.output_dir).superseded():
-        print(folder)
+    with _open_lake(arguments.output_dir) as lake:
+        for folder in lake.superseded():
+            print(folder)
 
 
 def _jobs(_: argparse.Namespace) -> None:
@@ -82,20 +99,30 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    refreshing, running = add("refresh", _refresh), add("run", _run)
-    querying, listing = add("sql", _sql), add("superseded", _superseded)
-    add("jobs", _jobs)
-    running.add_argument("job", choices=JOBS, metavar="job", help="a name that `jobs` lists")
-    for subparser in (refreshing, running):
-        subparser.add_argument("data_dir", help="the input folder")
-    for subparser in (refreshing, running, querying, listing):
-        subparser.add_argument("output_dir", help="the root of the lake")
+    refreshing = add("refresh", _refresh)
+    refreshing.add_argument("data_dir", help="the input folder")
+    refreshing.add_argument("output_dir", help="the root of the lake")
     refreshing.add_argument("--layer", action="append", choices=LAYERS, help="only this layer")
     refreshing.add_argument("--table", action="append", help="only this table, such as games")
     refreshing.add_argument("--refresh-id", help="skip what earlier attempts with this id finished")
     refreshing.add_argument(
         "--raw-tables", action="store_true", help="the input holds raw tables and no CSV"
     )
+
+    running = add("run", _run)
+    running.add_argument("job", choices=JOBS, metavar="job", help="a name that `jobs` lists")
+    running.add_argument("data_dir", help="the input folder, which may be the lake itself")
+    running.add_argument("output_dir", help="the root of the lake")
+
+    querying = add("sql", _sql)
+    querying.add_argument("output_dir", help="the root of the lake")
     querying.add_argument("table", help="the name of the analytics table")
     querying.add_argument("file", type=Path, help="a file with one SELECT statement")
+
+    registering = add("register", _register)
+    registering.add_argument("output_dir", help="the root of the lake")
+    registering.add_argument("--prefix", default="", help="goes in front of the database names")
+
+    add("superseded", _superseded).add_argument("output_dir", help="the root of the lake")
+    add("jobs", _jobs)
     return parser

@@ -1,6 +1,6 @@
 """Shorthand for writing named columns as Spark SQL expressions."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -36,3 +36,8 @@ def exprs(**named: str | Column) -> list[Column]:
         F.expr(f"{value} AS {quoted(name)}") if isinstance(value, str) else value.alias(name)
         for name, value in named.items()
     ]
+
+
+def stack(rows: Sequence[str], names: str) -> Column:
+    """Several output rows for each input row: `stack(["a, b", "b, a"], "one, other")`."""
+    return F.expr(f"stack({len(rows)}, {', '.join(rows)}) AS ({names})")

@@ -1,4 +1,4 @@
-"""The ratings, networks and estimates over the raw tables in `data_dir`, cleaned on the fly."""
+"""The ratings, networks and estimates over `data_dir`: a lake, or a folder of raw tables."""
 
 from datetime import date
 

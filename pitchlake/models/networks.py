@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.functions.expressions import exprs
+from pitchlake.functions.expressions import exprs, stack
 from pitchlake.functions.text import folded
 from pitchlake.operators.communities import modularity_communities
 from pitchlake.operators.connectivity import connected_components, hops_from
@@ -47,26 +47,25 @@ def trading_communities(transfers: DataFrame, not_clubs: Sequence[str] = NOT_CLU
         .agg(*exprs(weight="count(*)"))
     )
     members = modularity_communities(trade).select("node", "community")
-    ends = trade.selectExpr("stack(2, source, target, target, source) AS (club_name, partner)", "weight")
+    ends = trade.select(stack(["source, target", "target, source"], "club_name, partner"), "weight")
     ends = lookup(ends, members.toDF("club_name", "label"), ["club_name"])
     ends = lookup(ends, members.toDF("partner", "partner_label"), ["partner"])
     clubs = ends.groupBy("club_name", "label").agg(
         *exprs(moves="sum(weight)", moves_inside="sum(if(label = partner_label, weight, 0))")
     )
-    named = with_group_totals(
-        clubs, ["label"], community="min(struct(-moves, club_name)).club_name", clubs="count(*)"
-    )
-    return named.selectExpr("club_name", "community", "clubs AS community_clubs", "moves", "moves_inside")
+    busiest = "min(struct(-moves, club_name)).club_name"
+    named = with_group_totals(clubs, ["label"], community=busiest, community_clubs="count(*)")
+    return named.select("club_name", "community", "community_clubs", "moves", "moves_inside")
 
 
 def alias_groups(raw_clubs: DataFrame, raw_transfers: DataFrame) -> DataFrame:
     """Club ids that are linked by shared names: renamed clubs, and namesakes.
 
-    Takes raw rows, because staging drops the club ids of transfers. A group is numbered by its least
-    id, and tells how many ids and names it has.
+    Takes raw rows, because staging drops the club ids of transfers. A group is numbered by its
+    least id, and tells how many ids and names it has.
     """
-    in_transfers = raw_transfers.selectExpr(
-        "stack(2, from_club_id, from_club_name, to_club_id, to_club_name) AS (club_id, name)"
+    in_transfers = raw_transfers.select(
+        stack(["from_club_id, from_club_name", "to_club_id, to_club_name"], "club_id, name")
     )
     aliases = materialize(
         in_transfers.unionByName(raw_clubs.select("club_id", "name"))
@@ -93,6 +92,6 @@ def teammate_separation(appearances: DataFrame) -> DataFrame:
     players, measured = materialize_measuring(
         memberships.groupBy("player_id").count(), source="min(struct(-count, player_id)).player_id"
     )
-    players = players.select("player_id", F.lit(measured["source"]).cast("bigint").alias("source_id"))
+    players = players.drop("count").withColumn("source_id", F.lit(measured["source"]).cast("long"))
     reached = hops_from(players.where("player_id = source_id"), memberships, "player_id", side)
     return players.join(reached.withColumnRenamed("hops", "degrees"), "player_id", "left")

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.functions.expressions import exprs
+from pitchlake.functions.expressions import exprs, literal
 from pitchlake.operators.joins import lookup
 from pitchlake.reports.results import club_results, decided_games
 from pitchlake.scratch import materialize
@@ -42,7 +42,7 @@ def outcome_probabilities(games: DataFrame, first_day: date) -> DataFrame:
         .withColumn("chances", vector_to_array("probability"))
         .selectExpr(
             "game_id",
-            f"array{OUTCOMES}[label] AS outcome",
+            f"{literal(OUTCOMES)}[label] AS outcome",
             *(
                 f"{_LEAST_CHANCE}D + {free_share}D * chances[{label}] AS p_{outcome}"
                 for label, outcome in enumerate(OUTCOMES)
@@ -52,8 +52,10 @@ def outcome_probabilities(games: DataFrame, first_day: date) -> DataFrame:
 
 
 def _examples(games: DataFrame) -> DataFrame:
+    """Each decided game's `label`, its place in `OUTCOMES`, and the `gap` in strength before it."""
     # A club has one row per day here, which bounds the window.
-    earlier = "OVER (PARTITION BY club_id ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    days_before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = f"OVER (PARTITION BY club_id ORDER BY date {days_before})"
     strength = f"coalesce(sum(margin) {earlier} / (sum(games) {earlier} + {PRIOR_GAMES}), 0)"
     strengths = (
         club_results(games)

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.functions.expressions import exprs
+from pitchlake.functions.expressions import exprs, literal
 from pitchlake.functions.seasons import DAYS_PER_YEAR
 from pitchlake.models.outcomes import PRIOR_GAMES
 from pitchlake.models.styles import MIN_MINUTES
@@ -34,6 +34,30 @@ _AGE_AND_POSITION = (
     "main_position = 'Attack'",
 )
 
+# Rates are diluted with imagined minutes, so that one lucky cameo does not make a star.
+_PERFORMANCE = (
+    "matches IS NULL",
+    "log1p(matches)",
+    "log1p(minutes)",
+    "log1p(recent_minutes)",
+    "least(minutes / matches, 120)",
+    f"90 * goals / (minutes + {MIN_MINUTES})",
+    f"90 * assists / (minutes + {MIN_MINUTES})",
+    "strength",
+    "past_strength",
+)
+
+# A fee follows the value quoted with the transfer, or else the last valuation, or else age alone.
+_WORTH = "coalesce(quoted, ln(valuation))"
+_VALUE_AT_THE_TIME = (
+    _WORTH,
+    f"{_WORTH} IS NULL",
+    "quoted IS NULL",
+    "ln(valuation) - quoted",
+    f"if({_WORTH} IS NULL, past_peak, 0)",
+    f"if({_WORTH} IS NULL, past_peak * past_peak, 0)",
+)
+
 
 def _with_years_past_peak(players: DataFrame, day: str) -> DataFrame:
     """Ages are held to the span of a career, so that a false birthday cannot tilt the fit."""
@@ -43,57 +67,53 @@ def _with_years_past_peak(players: DataFrame, day: str) -> DataFrame:
 
 
 def market_values(players: DataFrame, appearances: DataFrame, games: DataFrame) -> DataFrame:
-    """Every player's known value beside one estimated from age, position, play and clubs' results."""
+    """Every player's known value beside an estimate from age, position, play and clubs' results."""
+    clubs, today = _club_strengths(games)
+    employers = clubs.selectExpr("club_id AS current_club_id", "strength")
+    profiles = players.join(_careers(appearances, clubs, today), "player_id", "left")
+    profiles = lookup(profiles, employers, ["current_club_id"], "left")
+    profiles = _with_years_past_peak(profiles, literal(today)).withColumn(
+        "known_value", F.expr("if(market_value_in_eur > 0, market_value_in_eur, NULL)")
+    )
+    features = (*_AGE_AND_POSITION, *_PERFORMANCE)
+    estimates = cross_fitted_estimates(profiles, "ln(known_value)", features, fold_by="player_id")
+    return estimates.selectExpr("player_id", "known_value", "exp(estimate) AS estimated_value")
+
+
+def _club_strengths(games: DataFrame) -> tuple[DataFrame, date]:
+    """Each club's goal difference per game, and the day that the games reach up to.
+
+    That day is the mean of the clubs' last match days, which a few false dates hardly move.
+    """
+    records = exprs(
+        strength=f"sum(goals_for - goals_against) / (count(*) + {PRIOR_GAMES})",
+        last_game="max(date)",
+    )
     clubs, measured = materialize_measuring(
-        club_results(games)
-        .groupBy("club_id")
-        .agg(
-            *exprs(
-                strength=f"sum(goals_for - goals_against) / (count(*) + {PRIOR_GAMES})",
-                last_game="max(date)",
-            )
-        ),
-        latest="date_from_unix_date(int(avg(unix_date(last_game))))",
+        club_results(games).groupBy("club_id").agg(*records),
+        today="coalesce(date_from_unix_date(int(avg(unix_date(last_game)))), current_date())",
     )
-    today = f"DATE '{measured['latest'] or date.today()}'"
+    return clubs, measured["today"]
+
+
+def _careers(appearances: DataFrame, clubs: DataFrame, today: date) -> DataFrame:
+    """Each player's totals, and as `past_strength` that of the clubs they played for."""
     minutes = "greatest(minutes_played, 0)"
-    recency = f"exp(-abs(datediff({today}, date)) / {DAYS_PER_YEAR}D)"
-    stays = appearances.groupBy("player_id", *exprs(club_id="player_club_id")).agg(
-        *exprs(
-            matches="count(*)",
-            minutes=f"sum({minutes})",
-            recent_minutes=f"sum({minutes} * {recency})",
-            goals="sum(goals)",
-            assists="sum(assists)",
-        )
-    )
-    totals = {name: f"sum({name})" for name in stays.columns if not name.endswith("_id")}
-    careers = (
-        lookup(stays, clubs, ["club_id"], "left")
+    recency = f"exp(-abs(datediff({literal(today)}, date)) / {DAYS_PER_YEAR}D)"
+    measures = {
+        "matches": "count(*)",
+        "minutes": f"sum({minutes})",
+        "recent_minutes": f"sum({minutes} * {recency})",
+        "goals": "sum(goals)",
+        "assists": "sum(assists)",
+    }
+    stays = appearances.groupBy("player_id", *exprs(club_id="player_club_id"))
+    totals = {name: f"sum({name})" for name in measures}
+    return (
+        lookup(stays.agg(*exprs(**measures)), clubs, ["club_id"], "left")
         .groupBy("player_id")
         .agg(*exprs(**totals, past_strength="sum(strength * matches) / sum(matches)"))
     )
-    employers = clubs.selectExpr("club_id AS current_club_id", "strength")
-    profiles = lookup(players.join(careers, "player_id", "left"), employers, ["current_club_id"], "left")
-    known_value = "if(market_value_in_eur > 0, market_value_in_eur, NULL)"
-    features = (
-        *_AGE_AND_POSITION,
-        "matches IS NULL",
-        "log1p(matches)",
-        "log1p(minutes)",
-        "log1p(recent_minutes)",
-        "least(minutes / matches, 120)",
-        f"90 * goals / (minutes + {MIN_MINUTES})",
-        f"90 * assists / (minutes + {MIN_MINUTES})",
-        "strength",
-        "past_strength",
-    )
-    estimates = cross_fitted_estimates(
-        _with_years_past_peak(profiles, today), f"ln({known_value})", features, fold_by="player_id"
-    )
-    return estimates.selectExpr(
-        "player_id", f"{known_value} AS known_value", "exp(estimate) AS estimated_value"
-    )
 
 
 def transfer_fees(transfers: DataFrame, players: DataFrame, valuations: DataFrame) -> DataFrame:
@@ -102,21 +122,13 @@ def transfer_fees(transfers: DataFrame, players: DataFrame, valuations: DataFram
     All moves of a player are estimated without any of that player's fees, because a move may be
     reported twice with differently spelt clubs.
     """
-    moves = distinct_moves(transfers).where("transfer_fee != 0")
-    moves = moves.select(*MOVE, "transfer_fee", *exprs(quoted="ln(market_value_in_eur)"))
+    amounts = exprs(
+        known_fee="if(transfer_fee > 0, transfer_fee, NULL)", quoted="ln(market_value_in_eur)"
+    )
+    moves = distinct_moves(transfers).where("transfer_fee != 0").select(*MOVE, *amounts)
     valued = with_valuation(moves, "transfer_date", valuations.where("market_value_in_eur > 0"))
     born = players.select("player_id", "date_of_birth", "main_position")
     described = _with_years_past_peak(lookup(valued, born, ["player_id"], "left"), "transfer_date")
-    worth = "coalesce(quoted, ln(valuation))"
-    known_fee = "if(transfer_fee > 0, transfer_fee, NULL)"
-    features = (
-        *_AGE_AND_POSITION,
-        worth,
-        f"{worth} IS NULL",
-        "quoted IS NULL",
-        "ln(valuation) - quoted",
-        f"if({worth} IS NULL, past_peak, 0)",
-        f"if({worth} IS NULL, past_peak * past_peak, 0)",
-    )
-    estimates = cross_fitted_estimates(described, f"ln({known_fee})", features, fold_by="player_id")
-    return estimates.selectExpr(*MOVE, f"{known_fee} AS known_fee", "exp(estimate) AS estimated_fee")
+    features = (*_AGE_AND_POSITION, *_VALUE_AT_THE_TIME)
+    estimates = cross_fitted_estimates(described, "ln(known_fee)", features, fold_by="player_id")
+    return estimates.selectExpr(*MOVE, "known_fee", "exp(estimate) AS estimated_fee")

@@ -47,17 +47,20 @@ def elo_ratings(games: DataFrame) -> DataFrame:
 
 
 def _rate_month(ratings: DataFrame, meetings: DataFrame) -> DataFrame:
-    """Bring both ratings of each pairing together, then hand the surprise back to both clubs."""
+    """Bring both ratings of each pairing together, then hand the surprise back to both clubs.
+
+    This reads `ratings` once. Joining them for each side would double the plan with every month.
+    """
     pairing = exprs(first="least(club_id, opponent_id)", second="greatest(club_id, opponent_id)")
-    first_score = "sum(if(club_id < opponent_id, score, 0))"
     second_lead = "sum(if(club_id > opponent_id, rating, -rating))"
+    first_expected = f"max(games) / (1 + pow(10, {second_lead} / {ELO_SPREAD}))"
     pairings = (
         lookup(meetings, ratings, ["club_id"])
         .groupBy(*pairing)
         .agg(
             *exprs(
                 games="max(games)",
-                surprise=f"{first_score} - max(games) / (1 + pow(10, {second_lead} / {ELO_SPREAD}))",
+                surprise=f"sum(if(club_id < opponent_id, score, 0)) - {first_expected}",
                 own_rating="max(if(club_id = opponent_id, rating, NULL))",
                 own_peak="max(if(club_id = opponent_id, peak_rating, NULL))",
             )
@@ -87,7 +90,8 @@ def strength_ratings(games: DataFrame) -> DataFrame:
         "losses": "count_if(outcome = 'L')",
     }
     results = club_results(games.where("season IS NOT NULL"))
-    meetings = materialize(results.groupBy("season", "club_id", "opponent_id").agg(*exprs(**record)))
+    pairings = results.groupBy("season", "club_id", "opponent_id")
+    meetings = materialize(pairings.agg(*exprs(**record)))
     records = meetings.groupBy("season", "club_id").agg(*exprs(**{c: f"sum({c})" for c in record}))
     equations = records.select(
         *exprs(

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.functions.expressions import exprs
+from pitchlake.functions.expressions import exprs, literal
 from pitchlake.operators.joins import lookup
 from pitchlake.operators.neighbours import nearest_neighbours
 from pitchlake.scratch import materialize_measuring
@@ -21,7 +21,7 @@ _TRAITS = {
 
 
 def playing_styles(appearances: DataFrame) -> DataFrame:
-    """The career traits of players with `MIN_MINUTES` or more; `style` holds their standard scores."""
+    """The career traits of players with `MIN_MINUTES` or more, and standardised as `style`."""
     regulars = (
         appearances.where("minutes_played > 0")
         .groupBy("player_id")
@@ -32,7 +32,7 @@ def playing_styles(appearances: DataFrame) -> DataFrame:
     moments = {t: f"array(avg({t}), if(min({t}) < max({t}), stddev_pop({t}), 0))" for t in _TRAITS}
     regulars, measured = materialize_measuring(regulars, **moments)
     scores = (
-        f"({trait} - {mean!r}D) / {spread!r}D" if spread else "0D"
+        f"({trait} - {literal(mean)}) / {literal(spread)}" if spread else "0D"
         for trait, (mean, spread) in measured.items()
     )
     return regulars.withColumn("style", F.expr(f"array({', '.join(scores)})"))
@@ -49,8 +49,8 @@ def style_clusters(appearances: DataFrame, clusters: int = 6) -> DataFrame:
     styles, measured = materialize_measuring(players.groupBy("style").count(), styles="count(*)")
     if measured["styles"] <= clusters:
         # So few styles each get a cluster of their own.
-        numbered = styles.selectExpr("style", "row_number() OVER (ORDER BY style) - 1 AS cluster_no")
-        assigned = lookup(players, numbered, ["style"])
+        number = "row_number() OVER (ORDER BY style) - 1 AS cluster_no"
+        assigned = lookup(players, styles.selectExpr("style", number), ["style"])
     else:
         kmeans = KMeans(
             k=clusters,

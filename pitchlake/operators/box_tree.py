@@ -7,7 +7,7 @@ _QUERIES_PER_BLOCK = 2048
 
 
 class BoxTree:
-    """Space halved at the median of its widest axis, until boxes hold under `2 * leaf_size` points."""
+    """Space halved at the median of its widest axis, as long as halves have `leaf_size` points."""
 
     def __init__(self, points: np.ndarray, leaf_size: int):
         self.depth = max(len(points) // leaf_size, 1).bit_length() - 1

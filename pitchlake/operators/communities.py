@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from pitchlake.functions.expressions import exprs, literal
+from pitchlake.functions.expressions import exprs, literal, stack
 from pitchlake.operators.joins import lookup, with_group_totals
 from pitchlake.operators.rows import sized_for
 from pitchlake.scratch import materialize, materialize_measuring
@@ -34,8 +34,8 @@ def modularity_communities(edges: DataFrame) -> DataFrame:
 
     A community is labelled by one of the nodes. The same edges always give the same result.
     """
-    both_ways = "stack(2, source, target, target, source) AS (source, target)"
-    graph = _condense(edges.selectExpr(both_ways, "weight"))
+    both_ways = stack(["source, target", "target, source"], "source, target")
+    graph = _condense(edges.select(both_ways, "weight"))
     members = _each_on_its_own(graph).drop("degree")
     while graph.size and (moved := _move_nodes(graph)):
         members = _relabel(members, "community", moved)

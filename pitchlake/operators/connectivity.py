@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchlake.functions.expressions import stack
 from pitchlake.operators.joins import lookup, with_group_totals
 from pitchlake.operators.rows import sized_for, union_all
 from pitchlake.scratch import materialize, materialize_counting, materialize_measuring
@@ -38,7 +39,7 @@ def connected_components(memberships: DataFrame, member: str, group: str) -> Dat
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach every node's greater neighbours to the least node around it."""
-    both_ways = edges.selectExpr("stack(2, child, parent, parent, child) AS (node, neighbour)")
+    both_ways = edges.select(stack(["child, parent", "parent, child"], "node, neighbour"))
     around = with_group_totals(both_ways, ["node"], parent="least(min(neighbour), node)")
     return around.where("neighbour > node").selectExpr("neighbour AS child", "parent")
 

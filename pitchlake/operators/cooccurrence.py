@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.expressions import column_list, exprs, quoted
 from pitchlake.operators.joins import lookup
-from pitchlake.scratch import materialize, materialize_measuring
+from pitchlake.scratch import materialize, materialize_counting
 
 # Up to this size a group is paired directly, which gives each row a bounded number of partners.
 MAX_DIRECT_SIZE = 32
@@ -24,10 +24,8 @@ def shared_groups(
     group = list(group)
     members = materialize(memberships.select(*group, *exprs(member=quoted(member))))
     sizes = members.groupBy(*group).agg(*exprs(size="count(*)"))
-    oversized, measured = materialize_measuring(
-        sizes.where(f"size > {MAX_DIRECT_SIZE}"), groups="count(*)"
-    )
-    if not measured["groups"]:
+    oversized, oversized_count = materialize_counting(sizes.where(f"size > {MAX_DIRECT_SIZE}"))
+    if not oversized_count:
         return _pair_directly(members, group)
     direct = _pair_directly(members.join(oversized, group, "left_anti"), group)
     crowd = materialize(lookup(members.distinct(), oversized, group))

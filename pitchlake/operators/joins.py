@@ -41,7 +41,7 @@ def lookup(
 
 
 def with_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `wanted`, where null equals null."""
+    """The rows whose key occurs in `wanted`, which has few rows per key. Null equals null."""
     return lookup(rows, wanted.select(*key), key, "left_semi", null_safe=True)
 
 

@@ -13,7 +13,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.functions.expressions import column_list, exprs, quoted
+from pitchlake.functions.expressions import column_list, exprs, literal, quoted
 from pitchlake.operators.joins import join_null_safe, lookup
 from pitchlake.operators.rows import union_all
 from pitchlake.scratch import checkpoint, materialize, materialize_counting
@@ -25,6 +25,12 @@ _SLICE = "_slice"
 _UNSLICED = -1
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_EVERYTHING = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
+# Ways to combine a value from a row's own slice with the one carried in, which may be null.
+_ADD = "{own} + coalesce({carried}, 0)"
+_GREATER = "greatest({own}, {carried})"
+_PREFER_CARRIED = "coalesce({carried}, {own})"
 
 
 @dataclass(frozen=True)
@@ -61,20 +67,19 @@ class OrderedGroups:
 
     def sum(self, **terms: str) -> Self:
         """Sum each term over the whole group."""
-        everything = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-        return self._aggregate("sum", terms, "coalesce({carried}, {own})", everything, everything)
+        return self._aggregate("sum", terms, _PREFER_CARRIED, _EVERYTHING, _EVERYTHING)
 
     def running_sum(self, **terms: str) -> Self:
         """Sum each never-null term from the start of the group through the current row."""
-        return self._aggregate("sum", terms, "{own} + coalesce({carried}, 0)", _SO_FAR, _EARLIER)
+        return self._aggregate("sum", terms, _ADD, _SO_FAR, _EARLIER)
 
     def running_max(self, **terms: str) -> Self:
         """The greatest non-null value of each term up to and including the current row."""
-        return self._aggregate("max", terms, "greatest({own}, {carried})", _SO_FAR, _EARLIER)
+        return self._aggregate("max", terms, _GREATER, _SO_FAR, _EARLIER)
 
     def earlier_max(self, **terms: str) -> Self:
         """The greatest non-null value of each term before the current row."""
-        return self._aggregate("max", terms, "greatest({own}, {carried})", _EARLIER, _EARLIER)
+        return self._aggregate("max", terms, _GREATER, _EARLIER, _EARLIER)
 
     def rank(self, name: str) -> Self:
         """The row's place in its group. Ties share a place, and the next places are skipped."""
@@ -83,7 +88,7 @@ class OrderedGroups:
             return result
         sizes = self._per_slice(self._hot_rows(), _size="count(*)")
         carried = {name: f"sum(_size) {self._across_slices(_EARLIER)}"}
-        return result._carry_in(sizes, carried, "{own} + coalesce({carried}, 0)")
+        return result._carry_in(sizes, carried, _ADD)
 
     def preceding(self, name: str, value: str, count: int) -> Self:
         """An array of the never-null values of up to `count` rows before this one, oldest first."""
@@ -94,9 +99,9 @@ class OrderedGroups:
             return result
         backwards = ", ".join(f"{quoted(column)} DESC" for column in self.order)
         from_end = F.expr(f"row_number() {self._within_slice(order=backwards)}")
-        last_rows = self._hot_rows().withColumn("_from_end", from_end).where(f"_from_end <= {count}")
+        counted = self._hot_rows().withColumn("_from_end", from_end)
         in_order = f"sort_array(collect_list(struct(_from_end, {value} AS value)), false).value"
-        tails = self._per_slice(last_rows, _tail=in_order)
+        tails = self._per_slice(counted.where(f"_from_end <= {count}"), _tail=in_order)
         carried = {name: f"flatten(collect_list(_tail) {self._across_slices(frame)})"}
         joined = "concat(coalesce({carried}, array()), {own})"
         return result._carry_in(tails, carried, f"reverse(slice(reverse({joined}), 1, {count}))")
@@ -119,6 +124,7 @@ class OrderedGroups:
     def _aggregate(
         self, function: str, terms: dict[str, str], combine: str, row_frame: str, slice_frame: str
     ) -> Self:
+        """Apply an aggregate function over `row_frame` within slices, and `slice_frame` across."""
         totals = {name: f"{function}({term})" for name, term in terms.items()}
         own = {name: f"{total} {self._within_slice(row_frame)}" for name, total in totals.items()}
         result = self._with_columns(self.sliced, own)
@@ -192,21 +198,19 @@ def number_rows(
 
     Each partition numbers its own rows and adds the sizes of the partitions before it.
     """
-    capped = max_partitions and max_partitions < _shuffle_partitions(rows)
+    is_capped = max_partitions and max_partitions < _shuffle_partitions(rows)
+    partitions = [max_partitions] if is_capped else []
     # Equal rows stay as spread out as they came, instead of meeting in one range.
-    ranges = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(
-        *([max_partitions] if capped else []), *order, "_source"
-    )
     placed = checkpoint(
-        ranges.sortWithinPartitions(*order).select(
-            *rows.columns, *exprs(_range="spark_partition_id()", _id="monotonically_increasing_id()")
-        )
+        rows.withColumn("_source", F.spark_partition_id())
+        .repartitionByRange(*partitions, *order, "_source")
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
-    sizes = placed.groupBy("_range").agg(*exprs(size="count(*)", first_id="min(_id)")).collect()
-    shifts = [0] * (1 + max((row["_range"] for row in sizes), default=0))
+    ranges = placed.groupBy("_range").agg(*exprs(size="count(*)", first_id="min(_id)")).collect()
+    shifts = [0] * (1 + max((row["_range"] for row in ranges), default=0))
     next_number = 1
-    for range_no, size, first_id in sorted(sizes):
+    for range_no, size, first_id in sorted(ranges):
         shifts[range_no] = next_number - first_id
         next_number += size
-    shift = f"CAST(array({', '.join(map(str, shifts))}) AS ARRAY<BIGINT>)[_range]"
-    return placed.select(*exprs(**{name: f"_id + {shift}"}), *rows.columns)
+    return placed.select(*exprs(**{name: f"_id + {literal(shifts)}[_range]"}), *rows.columns)

@@ -5,18 +5,29 @@ depends on its rows only through their sums of products, so one aggregation fits
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from pitchlake.functions.expressions import exprs, quoted
+from pitchlake.operators.joins import lookup
+from pitchlake.operators.rows import literal_rows
 from pitchlake.scratch import materialize
 
 FOLDS = 5
 
 # The ridge penalty, as a number of imagined rows in which a feature has no effect.
 _PENALTY = 2.0
+_LEAST_VARIANCE = 1e-9
+
+
+class _Model(NamedTuple):
+    """A weight per term, and the range of the labels that they were learnt from."""
+
+    weights: list[float]
+    lowest: float
+    highest: float
 
 
 def cross_fitted_estimates(
@@ -27,41 +38,50 @@ def cross_fitted_estimates(
     `label` and `features` are SQL expressions. Rows with a null label are estimated but not learnt
     from, a null feature counts as 0, and rows with equal `fold_by` share a fold.
     """
-    terms = ", ".join(["1D", *(f"coalesce(double({feature}), 0)" for feature in features)])
-    width = len(features) + 1
-    fold = f"int(pmod(xxhash64({quoted(fold_by)}), {FOLDS}))"
-    prepared = materialize(
-        rows.select("*", *exprs(_fold=fold, _x=f"array({terms})", _y=f"double({label})"))
+    terms = ["1D", *(f"coalesce(double({feature}), 0)" for feature in features)]
+    prepared = exprs(
+        _fold=f"pmod(xxhash64({quoted(fold_by)}), {FOLDS})",
+        _terms=f"array({', '.join(terms)})",
+        _label=f"double({label})",
+    )
+    examples = materialize(rows.select("*", *prepared))
+    sums = _sums_of_products(examples, len(terms))
+    models = literal_rows(
+        rows.sparkSession,
+        [(own, *_fit([s for s in sums if s.fold != own], len(terms))) for own in range(FOLDS)],
+        "_fold bigint, _weights array<double>, _lowest double, _highest double",
     )
-    products = ", ".join(f"sum(term * {other})" for other in [*(f"_x[{j}]" for j in range(width)), "_y"])
+    linear = " + ".join(f"_terms[{no}] * _weights[{no}]" for no in range(len(terms)))
+    return lookup(examples, models, ["_fold"]).select(
+        *rows.columns, *exprs(estimate=f"least(greatest({linear}, _lowest), _highest)")
+    )
+
+
+def _sums_of_products(examples: DataFrame, width: int) -> list[Row]:
+    """One row per fold and term, with that term's products with every term and with the label."""
+    factors = [*(f"_terms[{no}]" for no in range(width)), "_label"]
+    products = ", ".join(f"sum(term * {factor})" for factor in factors)
     sums = (
-        prepared.where("_y IS NOT NULL")
-        .selectExpr("_fold AS fold", "_x", "_y", "posexplode(_x) AS (term_no, term)")
+        examples.where("_label IS NOT NULL")
+        .selectExpr("_fold AS fold", "_terms", "_label", "posexplode(_terms) AS (term_no, term)")
         .groupBy("fold", "term_no")
-        .agg(*exprs(products=f"array({products})", lowest="min(_y)", highest="max(_y)"))
-        .collect()
-    )
-    models = [_fit([row for row in sorted(sums) if row.fold != own], width) for own in range(FOLDS)]
-    listed = ", ".join(f"array({', '.join(f'{n!r}D' for n in model)})" for model in models)
-    linear = " + ".join(f"_x[{j}] * _model[{j}]" for j in range(width))
-    estimate = f"least(greatest({linear}, _model[{width}]), _model[{width + 1}])"
-    return prepared.withColumn("_model", F.expr(f"array({listed})[_fold]")).select(
-        *rows.columns, *exprs(estimate=estimate)
+        .agg(*exprs(products=f"array({products})", lowest="min(_label)", highest="max(_label)"))
     )
+    return sorted(sums.collect())
 
 
-def _fit(sums: list[Row], width: int) -> list[float]:
-    """The coefficients that the sums imply, followed by the lowest and the highest label."""
+def _fit(sums: list[Row], width: int) -> _Model:
+    """Solve the normal equations that the sums of some folds add up to."""
     if not sums:
-        return [0.0] * (width + 2)
+        return _Model([0.0] * width, 0.0, 0.0)
     totals = np.zeros((width, width + 1))
     for row in sums:
         totals[row.term_no] += row.products
     gram, moments = totals[:, :-1], totals[:, -1]
-    rows = gram[0, 0]
-    variances = np.diag(gram) / rows - (gram[0] / rows) ** 2
+    count = gram[0, 0]
+    variances = np.diag(gram) / count - (gram[0] / count) ** 2
     # Penalties follow the features' scales. A constant feature gets 1, and the intercept none.
-    penalties = _PENALTY * np.where(variances > 1e-9, variances, 1.0)
+    penalties = _PENALTY * np.where(variances > _LEAST_VARIANCE, variances, 1.0)
     penalties[0] = 0.0
-    coefficients = np.linalg.lstsq(gram + np.diag(penalties), moments)[0]
-    return [*coefficients.tolist(), min(r.lowest for r in sums), max(r.highest for r in sums)]
+    weights = np.linalg.lstsq(gram + np.diag(penalties), moments)[0]
+    return _Model(weights.tolist(), min(s.lowest for s in sums), max(s.highest for s in sums))

@@ -8,20 +8,28 @@ segments instead of one, so that a common first name alone makes no candidate.
 """
 
 from itertools import combinations, product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.functions.expressions import exprs, quoted
+from pitchlake.functions.expressions import exprs, literal, quoted
 from pitchlake.scratch import materialize
 
 _UNTOUCHED_SEGMENTS = 3
 
-# How much longer a text is than its partner, and each untouched segment's number and shift.
-_Alignment = tuple[int, tuple[int, ...], tuple[int, ...]]
 
+class _Alignment(NamedTuple):
+    """How much longer a text is than its partner, which segments it keeps, and how they moved."""
 
-def close_pairs(rows: DataFrame, id_column: str, block: str, text: str, max_edits: int) -> DataFrame:
+    growth: int
+    kept: tuple[int, ...]
+    shifts: tuple[int, ...]
+
+
+def close_pairs(
+    rows: DataFrame, id_column: str, block: str, text: str, max_edits: int
+) -> DataFrame:
     """All pairs of rows with the same non-null `block` and texts at most `max_edits` apart.
 
     Returns `first` and `second`, the smaller and the greater id, with the block and the `distance`.
@@ -46,9 +54,10 @@ def close_pairs(rows: DataFrame, id_column: str, block: str, text: str, max_edit
 
 
 def _close_spellings(spellings: DataFrame, max_edits: int) -> DataFrame:
+    """The pairs of different texts within a block, as `shorter` and `longer`, that are close."""
     segments = max_edits + _UNTOUCHED_SEGMENTS
     alignments = _alignments(segments, max_edits)
-    in_place = [(growth, kept, by) for growth, kept, by in alignments if not growth and not any(by)]
+    in_place = [way for way in alignments if not way.growth and not any(way.shifts)]
     shorter = _signatures(spellings, segments, in_place).withColumnRenamed("text", "shorter")
     longer = _signatures(spellings, segments, alignments).withColumnRenamed("text", "longer")
     return (
@@ -70,11 +79,13 @@ def _alignments(segments: int, max_edits: int) -> list[_Alignment]:
             changes = list(zip(edited, growths, strict=True))
             shifts = tuple(sum(by for place, by in changes if place < segment) for segment in kept)
             if sum(growths) >= 0:
-                found.add((sum(growths), kept, shifts))
+                found.add(_Alignment(sum(growths), kept, shifts))
     return sorted(found)
 
 
 def _signatures(spellings: DataFrame, segments: int, alignments: list[_Alignment]) -> DataFrame:
+    """Per text and alignment, a hash of the segments that it would share with such a partner."""
+
     def border(segment: str) -> str:
         return f"int(({segment}) * partner_length div {segments})"
 
@@ -82,7 +93,7 @@ def _signatures(spellings: DataFrame, segments: int, alignments: list[_Alignment
         start, end = border(f"kept[{index}]"), border(f"kept[{index}] + 1")
         return f"kept[{index}], substr(text, 1 + {start} + shifts[{index}], {end} - {start})"
 
-    listed = ", ".join(f"struct({growth}, array{kept}, array{by})" for growth, kept, by in alignments)
+    listed = ", ".join(f"struct({', '.join(map(literal, way))})" for way in alignments)
     pieces = ", ".join(map(untouched, range(_UNTOUCHED_SEGMENTS)))
     return (
         spellings.selectExpr("*", f"inline(array({listed})) AS (growth, kept, shifts)")

@@ -1,16 +1,13 @@
 """Large sparse linear systems, solved by sweeps of one join and one aggregation each.
 
-A sweep evaluates `x = constant + weights · x`. The weights are (`source`, `target`, `weight`) rows,
-plus a weightless row from every node to itself. Through that row a node receives its own state, so
-a sweep reads the state only once and several sweeps fit into one query. The driver sees nothing
-but a few sums after each such query.
+The unknowns stay in Spark throughout. Only a few sums come back, to decide when to stop.
 """
 
 import math
 
 from pyspark.sql import DataFrame
 
-from pitchlake.functions.expressions import exprs, literal
+from pitchlake.functions.expressions import exprs, literal, stack
 from pitchlake.operators.joins import lookup
 from pitchlake.operators.rows import sized_for, union_all
 from pitchlake.scratch import materialize, materialize_counting, materialize_measuring
@@ -25,26 +22,37 @@ _MOMENTUM = 1.5
 _NEGLIGIBLE = 1e-9
 
 
-class _System:
+class _Sweeper:
+    """Approaches the fixed point of `value = constant + the weighted values of linked nodes`.
+
+    Links are (`source`, `target`, `weight`) rows. Every node also gets a link to itself with a null
+    weight, through which it receives its own state. So a sweep reads the state only once, and the
+    plan of several sweeps grows in step with their number.
+    """
+
     def __init__(self, links: DataFrame, nodes: DataFrame, momentum: float = 1.0):
-        own_rows = nodes.selectExpr("node AS source", "node AS target")
-        weights, self._size = materialize_counting(union_all([links, own_rows]))
-        self._weights = sized_for(weights, self._size)
+        own_links = nodes.selectExpr("node AS source", "node AS target")
+        stored, self._size = materialize_counting(union_all([links, own_links]))
+        self._links = sized_for(stored, self._size)
         own = {c: f"max(if(weight IS NULL, {c}, NULL))" for c in ("constant", "value", "previous")}
-        image = "sum(coalesce(weight * value, constant))"
-        self._advanced = exprs(
+        due = "sum(coalesce(weight * value, constant))"
+        self._next_state = exprs(
             constant=own["constant"],
-            value=f"{own['previous']} + {literal(momentum)} * ({image} - {own['previous']})",
+            value=f"{own['previous']} + {literal(momentum)} * ({due} - {own['previous']})",
             previous=own["value"],
-            shortfall=f"{image} - {own['value']}",
+            shortfall=f"{due} - {own['value']}",
         )
 
     def improve(self, estimates: DataFrame) -> DataFrame:
-        """Sweep from each `node`'s `constant` and `value` to a better `value` and its `shortfall`."""
+        """Sweep from each `node`'s `constant` and `value` to a better value.
+
+        `shortfall` is how far that value still is below the right-hand side of its equation.
+        """
         state = sized_for(estimates.selectExpr("*", "value AS previous"), self._size)
         for _ in range(SWEEPS_PER_QUERY):
-            sent = lookup(self._weights, state.withColumnRenamed("node", "source"), ["source"])
-            state = sent.groupBy(*exprs(node="target")).agg(*self._advanced)
+            sent = lookup(self._links, state.withColumnRenamed("node", "source"), ["source"])
+            state = sent.groupBy(*exprs(node="target")).agg(*self._next_state)
+        # A shortfall is known one sweep late, so it belongs to the value before the last.
         return state.selectExpr("node", "constant", "previous AS value", "shortfall")
 
 
@@ -56,21 +64,21 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     score's relative error is within `tolerance`.
     """
     edges = materialize(edges.groupBy("source", "target").agg(*exprs(weight="sum(double(weight))")))
-    ends = edges.selectExpr("stack(2, source, weight, target, 0D) AS (node, outgoing)")
+    ends = edges.select(stack(["source, weight", "target, 0D"], "node, outgoing"))
     nodes, count = materialize_counting(ends.groupBy("node").agg(*exprs(outgoing="sum(outgoing)")))
     if not count:
         return nodes.selectExpr("node", "0D AS score")
     shares = lookup(edges, nodes.withColumnRenamed("node", "source"), ["source"]).selectExpr(
         "source", "target", f"{literal(damping)} * weight / outgoing AS weight"
     )
-    system = _System(shares, nodes)
+    sweeper = _Sweeper(shares, nodes)
 
     # A relative shortfall adds up along the walks into a node, whose mean length has this bound.
     walk_length = (1 + math.log(count / (1 - damping))) / (1 - damping)
     state = nodes.selectExpr("node", "1D AS constant", "1D AS value")
     for _ in range(MAX_QUERIES):
         state, measured = materialize_measuring(
-            system.improve(state), worst="max(abs(shortfall) / value)", total="sum(value)"
+            sweeper.improve(state), worst="max(abs(shortfall) / value)", total="sum(value)"
         )
         if measured["worst"] * walk_length <= tolerance:
             return state.selectExpr("node", f"value / {literal(measured['total'])} AS score")
@@ -94,34 +102,39 @@ def solve_dominant(
     scaled = lookup(links, equations.withColumnRenamed("node", "target"), ["target"]).selectExpr(
         "source", "target", "weight / diagonal AS weight"
     )
-    system = _System(scaled, equations, _MOMENTUM)
-    # The `effect` of a step is what it takes off the residual.
+    sweeper = _Sweeper(scaled, equations, _MOMENTUM)
     state = equations.selectExpr(
         "node", "diagonal", "0D AS solution", "total AS residual", "0D AS step", "0D AS step_effect"
     )
     for _ in range(MAX_QUERIES):
-        unsolved = state.selectExpr("node", "residual / diagonal AS constant", "0D AS value")
-        proposed = system.improve(unsolved).join(state, "node")
-        proposed, measured = materialize_measuring(
-            proposed.selectExpr("*", "residual - shortfall * diagonal AS effect"),
-            residual="coalesce(max(abs(shortfall) * diagonal), 0)",
-            smallest=f"greatest(min(abs(solution + value)), {literal(_NEGLIGIBLE)})",
-            slope="sum(value * residual)",
-            curvature="sum(value * effect)",
-            overlap="sum(value * step_effect)",
+        proposed, sums = materialize_measuring(
+            _propose_correction(state, sweeper),
+            worst="coalesce(max(abs(residual - effect)), 0)",
+            smallest=f"greatest(min(abs(solution + correction)), {literal(_NEGLIGIBLE)})",
+            slope="sum(correction * residual)",
+            curvature="sum(correction * effect)",
+            overlap="sum(correction * step_effect)",
             step_curvature="sum(step * step_effect)",
         )
-        if measured["residual"] / margin <= tolerance * measured["smallest"]:
-            return proposed.selectExpr("node", "solution + value AS value")
-        state = _conjugate_step(proposed, measured)
+        if sums["worst"] / margin <= tolerance * sums["smallest"]:
+            return proposed.selectExpr("node", "solution + correction AS value")
+        state = _conjugate_step(proposed, sums)
     raise RuntimeError("the linear system did not converge")
 
 
+def _propose_correction(state: DataFrame, sweeper: _Sweeper) -> DataFrame:
+    """Add a `correction` of the solution, and its `effect`: what it would take off the residual."""
+    unsolved = state.selectExpr("node", "residual / diagonal AS constant", "0D AS value")
+    return state.join(sweeper.improve(unsolved), "node").selectExpr(
+        *state.columns, "value AS correction", "residual - shortfall * diagonal AS effect"
+    )
+
+
 def _conjugate_step(proposed: DataFrame, sums: dict[str, float]) -> DataFrame:
     """Move by the best mix of the proposed correction and the previous step."""
     mix = -sums["overlap"] / sums["step_curvature"] if sums["step_curvature"] else 0.0
     length = sums["slope"] / (sums["curvature"] + mix * sums["overlap"])
-    step = f"{literal(length)} * (value + {literal(mix)} * step)"
+    step = f"{literal(length)} * (correction + {literal(mix)} * step)"
     effect = f"{literal(length)} * (effect + {literal(mix)} * step_effect)"
     moved = exprs(
         solution=f"solution + {step}",

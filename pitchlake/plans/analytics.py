@@ -56,10 +56,10 @@ def summarize_club_seasons(clubs: DataFrame, club_games: DataFrame) -> DataFrame
         "goals_conceded_as_home": "sum(if(away, home_goals, 0))",
         "total_goals_conceded": "sum(if(at_home, away_goals, home_goals))",
     }
-    for result, comparison in {"won": ">", "draw": "=", "lost": "<"}.items():
+    for result, sign in {"won": ">", "draw": "=", "lost": "<"}.items():
         measures |= {
-            f"matches_{result}_as_home": f"count_if(at_home AND home_goals {comparison} away_goals)",
-            f"matches_{result}_as_away": f"count_if(away AND away_goals {comparison} home_goals)",
+            f"matches_{result}_as_home": f"count_if(at_home AND home_goals {sign} away_goals)",
+            f"matches_{result}_as_away": f"count_if(away AND away_goals {sign} home_goals)",
         }
     seasons = sides.groupBy("club_id", "season").agg(*exprs(**measures))
     win_share = rounded_ratio("matches_won_as_home + matches_won_as_away", "total_matches")

@@ -4,7 +4,9 @@ A merged row remembers the delivery and record it came from (`LINEAGE`), and onl
 replaces it. So deliveries may be merged one by one or together, in any order, and again.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.concurrency import concurrently
@@ -17,34 +19,40 @@ from pitchlake.operators.joins import join_null_safe, with_keys, without_keys
 from pitchlake.plans.analytics import CLUBS_STATS, games_by_club, summarize_club_seasons
 from pitchlake.scratch import materialize, materialize_measuring
 from pitchlake.sources.csv_records import MALFORMED_SCHEMA, malformed_records, typed_rows
-from pitchlake.sources.lake import Lake
+from pitchlake.sources.lake import BY_SEASON, Lake
 from pitchlake.sources.tables import DELETED, PartitionedTable, Table
 
 LINEAGE = {"delivered_on": "date", "record_id": "bigint"}
 
-_LATEST_FIRST = "delivered_on DESC, record_id DESC"
 _CLUB_SEASON = ["club_id", "season"]
 
 
-def accept_changes(lake: Lake, entity: Entity, records: DataFrame) -> DataFrame:
-    """An entity's delivered rows in stage form, with their lineage.
-
-    Malformed records and rows with null keys go to the entity's errors folder instead.
-    """
+def delivered_changes(records: DataFrame, entity: Entity) -> DataFrame:
+    """An entity's loadable and complete records in stage form, with their lineage."""
     rows = typed_rows(records, entity, keep=list(LINEAGE))
+    return to_stage_form(complete_rows(rows, entity), entity)
+
+
+def accept_changes(lake: Lake, entity: Entity, records: DataFrame) -> DataFrame:
+    """The `delivered_changes`, after writing all other records to the entity's errors folder."""
     malformed = lake.errors(entity.name, "malformed_changes", MALFORMED_SCHEMA)
     null_keys = lake.rejects(entity, "null_key_changes")
     changes, *_ = concurrently(
         lake.spark,
         [
-            lambda: materialize(to_stage_form(complete_rows(rows, entity), entity)),
+            lambda: materialize(delivered_changes(records, entity)),
             lambda: malformed.replace(malformed_records(records, entity)),
-            lambda: null_keys.replace(incomplete_rows(rows, entity).drop(*LINEAGE)),
+            lambda: null_keys.replace(incomplete_rows(typed_rows(records, entity), entity)),
         ],
     )
     return changes
 
 
+def latest_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per key the change of the latest delivery, and within that delivery the last record."""
+    return keep_first(changes, key, "delivered_on DESC, record_id DESC")
+
+
 def _with_lineage(rows: DataFrame) -> DataFrame:
     """Rows of a full load have no lineage, which makes them older than every delivery."""
     missing = {name: kind for name, kind in LINEAGE.items() if name not in rows.columns}
@@ -52,13 +60,17 @@ def _with_lineage(rows: DataFrame) -> DataFrame:
 
 
 def _compare(changes: DataFrame, stored: DataFrame, key: list[str], *also: str) -> DataFrame:
-    """The latest change per key beside the `stored` row, if any, and whether it `is_newer`."""
+    """The latest change per key, and whether it `is_newer` than the stored row.
+
+    `stored` holds that row's lineage and its `also` columns, or is null for a new key. The table is
+    first narrowed to the changed keys, so that a small delivery does not shuffle it.
+    """
+    latest = latest_changes(changes, key)
+    affected = _with_lineage(stored).join(latest, key, "left_semi")
     lineage = f"struct({column_list(LINEAGE)})"
-    summary = f"struct({', '.join([f'{lineage} AS lineage', *also])})"
-    known = _with_lineage(stored).select(*key, *exprs(stored=summary))
-    is_newer = F.expr(f"coalesce({lineage} > stored.lineage, true)")
-    latest = keep_first(changes, key, _LATEST_FIRST)
-    return latest.join(known, key, "left").withColumn("is_newer", is_newer)
+    summary = F.struct(F.expr(lineage).alias("lineage"), *also)
+    compared = latest.join(affected.select(*key, summary.alias("stored")), key, "left")
+    return compared.withColumn("is_newer", F.expr(f"coalesce({lineage} > stored.lineage, true)"))
 
 
 def _apply(stored: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
@@ -124,9 +136,9 @@ class PlayerHistory:
     def merge(self, changes: DataFrame) -> None:
         """Close and open versions of the delivered players; nobody else's rows are written."""
         stored = self._states.read()
-        known = with_keys(stored, changes, ["player_id"])
+        known = with_keys(stored, changes.select("player_id").distinct(), ["player_id"])
         states = known.unionByName(changes.select(*stored.columns))
-        states = materialize(keep_first(states, ["player_id", "delivered_on"], _LATEST_FIRST))
+        states = materialize(latest_changes(states, ["player_id", "delivered_on"]))
         self._states.upsert(states, ["player_id"])
         self.versions.upsert(self._versions_of(states), ["player_id"])
 
@@ -155,7 +167,7 @@ class AppearancesBySeason:
         staged = {name: APPEARANCES.columns[name] for name in APPEARANCES.staged_columns}
         columns = staged | LINEAGE | {"season": "bigint"}
         schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-        path = lake.path("stage_by_season", "appearances_stage")
+        path = lake.path(BY_SEASON, "appearances_stage")
         self.table = PartitionedTable(lake.spark, path, schema, "season")
 
     def start(self, appearances: DataFrame) -> None:
@@ -170,30 +182,35 @@ class AppearancesBySeason:
         """
         before = self.table.read()
         changes = changes.withColumn("season", season_of("date"))
-        move = "struct(season, if(stored IS NULL, season, stored.season) AS former, is_newer)"
+        former = "if(stored IS NULL, season, stored.season)"
         compared, measured = materialize_measuring(
-            _compare(changes, before, ["appearance_id"], "season"), moves=f"collect_set({move})"
+            _compare(changes, before, ["appearance_id"], "season"),
+            moves=f"collect_set(struct(array({former}, season) AS seasons, is_newer))",
         )
-        touched = {season for move in measured["moves"] for season in move[:2]}
-        outdated = {season for move in measured["moves"] if move.is_newer for season in move[:2]}
+        moves = measured["moves"]
+        touched = {season for move in moves for season in move.seasons}
+        outdated = {season for move in moves if move.is_newer for season in move.seasons}
         if outdated:
             stored = before.where(_season_among(outdated))
             merged = _apply(stored, compared.where("is_newer"), ["appearance_id"])
             self.table.replace_partitions(merged, outdated)
-        counted = before.selectExpr("season", "false AS is_after", "goals").unionByName(
-            self.table.read().selectExpr("season", "true AS is_after", "goals")
-        )
-        return counted.groupBy("season").agg(
-            *exprs(
-                rows_before="count_if(NOT is_after)",
-                rows_after="count_if(is_after)",
-                goals_after="coalesce(sum(if(is_after, goals, 0)), 0)",
-                touched=_season_among(touched),
-            )
+        counts = _count_seasons(before, self.table.read())
+        return counts.withColumn("touched", F.coalesce(_season_among(touched), F.lit(False)))
+
+
+def _count_seasons(before: DataFrame, after: DataFrame) -> DataFrame:
+    both = before.selectExpr("season", "goals", "false AS is_after").union(
+        after.selectExpr("season", "goals", "true AS is_after")
+    )
+    return both.groupBy("season").agg(
+        *exprs(
+            rows_before="count_if(NOT is_after)",
+            rows_after="count_if(is_after)",
+            goals_after="coalesce(sum(if(is_after, goals, 0)), 0)",
         )
+    )
 
 
-def _season_among(seasons: set[int | None]) -> str:
-    years = ", ".join(str(season) for season in seasons if season is not None)
-    dated = f"season IN ({years})" if years else "false"
-    return f"if(season IS NULL, {None in seasons}, {dated})"
+def _season_among(seasons: set[int | None]) -> Column:
+    is_listed = F.col("season").isin(list(seasons - {None}))
+    return is_listed | F.isnull("season") if None in seasons else is_listed

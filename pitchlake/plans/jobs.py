@@ -2,9 +2,10 @@
 
 Every job reads from `data_dir`, writes to the lake at `output_dir` and returns what it published,
 as read back. Without `output_dir` it writes to a new folder below `spark.checkpoint.dir`.
+Analytics and merge jobs work on the lake's stage tables, and first stage any that are missing.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pitchlake.concurrency import concurrently
 from pitchlake.entities import Entity
 from pitchlake.plans import analytics, export, incremental, refresh, user_sql
 from pitchlake.plans.load import publish_raw
-from pitchlake.plans.stage import publish_stage
+from pitchlake.plans.stage import publish_stage, stage_if_missing
 from pitchlake.sources.csv_records import read_records
 from pitchlake.sources.csv_schemas import detect_entity
 from pitchlake.sources.lake import Lake
@@ -31,13 +32,8 @@ def _stage(lake: Lake, data_dir: str, entity: Entity) -> DataFrame:
     return lake.stage(entity).read()
 
 
-def _stage_if_missing(lake: Lake, data_dir: str, needed: Iterable[Entity]) -> None:
-    missing = [entity for entity in needed if not lake.stage(entity).exists()]
-    concurrently(lake.spark, [partial(_stage, lake, data_dir, entity) for entity in missing])
-
-
 def _analytics(lake: Lake, data_dir: str, table: analytics.AnalyticsTable) -> DataFrame:
-    _stage_if_missing(lake, data_dir, table.inputs)
+    stage_if_missing(lake, data_dir, table.inputs)
     table.publish(lake)
     return lake.analytics(table.name).read()
 
@@ -237,8 +233,7 @@ def sql_view_query(
 ) -> DataFrame:
     """Publish the result of SQL over the stage tables; by default, home advantage per season."""
     lake = Lake(spark, output_dir)
-    mentioned = [e for e in entities.ENTITIES if f"{e.name}_stage" in statement.lower()]
-    _stage_if_missing(lake, data_dir, mentioned)
+    stage_if_missing(lake, data_dir, user_sql.mentioned_entities(statement))
     user_sql.publish_statement(lake, table_name, statement)
     return lake.analytics(table_name).read()
 
@@ -256,7 +251,7 @@ def run_all_layers(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Take the CSV deliveries through all three layers, and report the 24 published tables."""
     lake = Lake(spark, output_dir)
     steps = [
-        *refresh.raw_steps(lake, read_records(spark, data_dir)),
+        *refresh.raw_steps(lake, data_dir),
         *refresh.stage_steps(lake),
         *refresh.analytics_steps(lake),
     ]
@@ -295,7 +290,7 @@ def upsert_stage_games(
 ) -> DataFrame:
     """Merge delivered games into the stage table, and tell each row's origin."""
     lake = Lake(spark, output_dir)
-    prepare = partial(_stage_if_missing, lake, data_dir, [entities.GAMES])
+    prepare = partial(stage_if_missing, lake, data_dir, [entities.GAMES])
     incremental.merge_games(lake, _changes(lake, data_dir, entities.GAMES, prepare))
     games = incremental.games_with_origin(lake.stage(entities.GAMES).read())
     return games.drop(*incremental.LINEAGE)

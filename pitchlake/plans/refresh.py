@@ -8,14 +8,16 @@ from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitchlake.concurrency import concurrently, settle
 from pitchlake.entities import ENTITIES, Entity
-from pitchlake.operators.rows import literal_rows
+from pitchlake.operators.rows import literal_rows, union_all
 from pitchlake.plans.analytics import ANALYTICS_TABLES, AnalyticsTable
 from pitchlake.plans.load import publish_raw
 from pitchlake.plans.stage import publish_stage
 from pitchlake.sources import files
+from pitchlake.sources.csv_records import read_records
 from pitchlake.sources.lake import ANALYTICS, LAYERS, RAW, STAGE, Lake
 from pitchlake.sources.tables import Table
 
@@ -42,12 +44,13 @@ class Step:
         return f"{self.layer}.{self.table_name}"
 
 
-def raw_steps(lake: Lake, records: DataFrame) -> list[Step]:
-    """The ten loads from delivered CSV records."""
-    return [
-        Step(RAW, entity.name, lake.raw(entity), partial(publish_raw, lake, entity, records))
-        for entity in ENTITIES
-    ]
+def raw_steps(lake: Lake, data_dir: str) -> list[Step]:
+    """The ten loads from the CSV deliveries in a folder."""
+
+    def run(entity: Entity) -> int:
+        return publish_raw(lake, entity, read_records(lake.spark, data_dir, entity))
+
+    return [Step(RAW, e.name, lake.raw(e), partial(run, e)) for e in ENTITIES]
 
 
 def stage_steps(lake: Lake, raw_rows: Callable[[Entity], DataFrame] | None = None) -> list[Step]:
@@ -89,6 +92,8 @@ def choose(
     chosen = [s for s in steps if s.layer in layers and (not tables or s.table_name in tables)]
     if unknown := sorted(set(tables or ()) - {step.table_name for step in chosen}):
         raise ValueError(f"the layers {list(layers)} have no tables {unknown}")
+    if not chosen:
+        raise ValueError(f"there is nothing to do in the layers {list(layers)}")
     return chosen
 
 
@@ -131,15 +136,19 @@ class Refresh:
         if failed:
             raise RefreshError(self.id, failed, skipped) from next(iter(failed.values()))
 
-    def report(self, steps: Iterable[Step]) -> DataFrame:
+    def report(self, steps: Sequence[Step]) -> DataFrame:
         """One row per finished step: its table's size as read back, its rejects and its attempt."""
 
-        def describe(step: Step) -> tuple:
-            record = json.loads(files.read_text(self.spark, self._record(step)))
-            rows = step.table.read().count()
-            return step.layer, step.table_name, rows, record["rejected_rows"], record["attempt"]
+        def step_name_per_row(step: Step) -> DataFrame:
+            return step.table.read().select(F.lit(step.name).alias("step"))
 
-        lines = concurrently(self.spark, [partial(describe, step) for step in steps])
+        tables = concurrently(self.spark, [partial(step_name_per_row, step) for step in steps])
+        sizes = dict(union_all(tables).groupBy("step").count().collect())
+        lines = []
+        for step in steps:
+            record = json.loads(files.read_text(self.spark, self._record(step)))
+            figures = sizes.get(step.name, 0), record["rejected_rows"], record["attempt"]
+            lines.append((step.layer, step.table_name, *figures))
         return literal_rows(self.spark, lines, REPORT_SCHEMA)
 
     def _begin_attempt(self) -> int:

@@ -1,35 +1,4 @@
-WITH declared (entity, names, types) AS (
-    SELECT 'appearances', list(column_name), list(column_type)
-    FROM (DESCRIBE appearances_raw)
-    UNION ALL
-    SELECT 'club_games', list(column_name), list(column_type)
-    FROM (DESCRIBE club_games_raw)
-    UNION ALL
-    SELECT 'clubs', list(column_name), list(column_type)
-    FROM (DESCRIBE clubs_raw)
-    UNION ALL
-    SELECT 'competitions', list(column_name), list(column_type)
-    FROM (DESCRIBE competitions_raw)
-    UNION ALL
-    SELECT 'game_events', list(column_name), list(column_type)
-    FROM (DESCRIBE game_events_raw)
-    UNION ALL
-    SELECT 'game_lineups', list(column_name), list(column_type)
-    FROM (DESCRIBE game_lineups_raw)
-    UNION ALL
-    SELECT 'games', list(column_name), list(column_type)
-    FROM (DESCRIBE games_raw)
-    UNION ALL
-    SELECT 'player_valuations', list(column_name), list(column_type)
-    FROM (DESCRIBE player_valuations_raw)
-    UNION ALL
-    SELECT 'players', list(column_name), list(column_type)
-    FROM (DESCRIBE players_raw)
-    UNION ALL
-    SELECT 'transfers', list(column_name), list(column_type)
-    FROM (DESCRIBE transfers_raw)
-),
-compared AS (
+WITH compared AS (
     SELECT *, [
         names[i] FOR i IN range(1, len(fields) + 1) IF NOT CASE types[i]
             WHEN 'BIGINT' THEN regexp_full_match(fields[i], '-?\d+')
@@ -40,7 +9,7 @@ compared AS (
         END AND fields[i] IS NOT NULL
     ] AS bad_columns
     FROM split_records
-    LEFT JOIN declared USING (entity)
+    LEFT JOIN declared_columns USING (entity)
     WHERE record_no <> 0
 )
 SELECT record_id, entity, file_name, delivered_on, record_no, fields,

@@ -1,17 +1,10 @@
-WITH changes AS (
-    SELECT *
-    FROM delivered_games
-    WHERE game_id IS NOT NULL AND competition_id IS NOT NULL AND date IS NOT NULL
-        AND home_club_id IS NOT NULL AND away_club_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY delivered_on DESC, record_id DESC) = 1
-)
 SELECT *, 'kept' AS origin
 FROM stage_games
-WHERE game_id NOT IN (SELECT game_id FROM changes)
+WHERE game_id NOT IN (SELECT game_id FROM latest_game_changes)
 UNION ALL
 SELECT game_id, competition_id, date, home_club_id, away_club_id, season, home_club_goals,
     away_club_goals, round_name, coalesce(home_club_manager_name, 'Unknown'),
     coalesce(away_club_manager_name, 'Unknown'), coalesce(stadium, 'Unknown'),
     coalesce(attendance, -1), coalesce(referee, 'Unknown'),
     if(game_id IN (SELECT game_id FROM stage_games), 'replaced', 'inserted')
-FROM changes
+FROM latest_game_changes

@@ -1,14 +1,18 @@
 """The stage layer: clean tables, with every rejected row kept beside them."""
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from pitchlake.concurrency import concurrently
 from pitchlake.entities import Entity
 from pitchlake.operators.cleaning import clean, conform, duplicate_rows, incomplete_rows
+from pitchlake.operators.joins import with_keys, without_keys
 from pitchlake.sources.lake import Lake
+from pitchlake.sources.raw import read_raw
 
 NULL_KEYS, DUPLICATES = "null_keys", "duplicates"
 
@@ -45,3 +49,22 @@ def publish_stage(lake: Lake, entity: Entity, raw: DataFrame) -> StageCounts:
     counts = StageCounts(*concurrently(lake.spark, writes))
     log.info("%s: %s", entity.name, counts)
     return counts
+
+
+def stage_if_missing(lake: Lake, data_dir: str, needed: Iterable[Entity]) -> None:
+    """Publish those stage tables that the lake lacks, from the raw tables in `data_dir`."""
+
+    def publish(entity: Entity) -> None:
+        if not lake.stage(entity).exists():
+            publish_stage(lake, entity, read_raw(lake.spark, data_dir, entity))
+
+    concurrently(lake.spark, [partial(publish, entity) for entity in needed])
+
+
+def replay_rejects(lake: Lake, entity: Entity, mended: DataFrame) -> None:
+    """Stage mended raw rows whose key is not staged yet. Replaying them again adds nothing."""
+    if not entity.key:
+        raise ValueError(f"{entity.name} has no key by which a replayed row could be recognised")
+    table = lake.stage(entity)
+    rows = clean(conform(mended, entity), entity)
+    table.append(without_keys(rows, with_keys(table.read(), rows, entity.key), entity.key))

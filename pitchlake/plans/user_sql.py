@@ -1,7 +1,10 @@
 """The lake for people who write SQL: tables of their own, and names in the catalog."""
 
+import re
+
 from pyspark.sql import DataFrame
 
+from pitchlake.entities import ENTITIES, Entity
 from pitchlake.functions.expressions import quoted
 from pitchlake.sources.lake import LAYERS, STAGE, Lake
 
@@ -23,6 +26,12 @@ HOME_ADVANTAGE = """
 """
 
 
+def mentioned_entities(statement: str) -> list[Entity]:
+    """The entities whose stage tables a statement names."""
+    words = set(re.findall(r"\w+", statement.lower()))
+    return [entity for entity in ENTITIES if f"{entity.name}_stage" in words]
+
+
 def query_stage(lake: Lake, statement: str) -> DataFrame:
     """Run SQL in which the lake's stage tables are temporary views, such as `games_stage`."""
     for name, table in lake.published(STAGE).items():

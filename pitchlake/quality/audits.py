@@ -18,11 +18,12 @@ from pitchlake.entities import (
     TRANSFERS,
     Entity,
 )
-from pitchlake.functions.expressions import exprs, quoted
+from pitchlake.functions.expressions import exprs, stack
 from pitchlake.functions.text import folded
-from pitchlake.operators.joins import lookup
+from pitchlake.operators.ordered import OrderedGroups
 from pitchlake.operators.rows import literal_rows, union_all
 from pitchlake.operators.similar_text import close_pairs
+from pitchlake.reports.transfers import MOVE
 
 
 class ForeignKey(NamedTuple):
@@ -61,27 +62,24 @@ def orphan_keys(
 
     Each table is read once for all its links, and only distinct values meet the parents.
     """
-    parents = list(dict.fromkeys(link.parent for link in links))
-
-    def mentions(entity: Entity) -> DataFrame:
-        own = [
-            f"{number}, {parents.index(link.parent)}, string({quoted(link.column)})"
-            for number, link in enumerate(links)
-            if link.entity is entity
-        ]
-        stacked = f"stack({len(own)}, {', '.join(own)}) AS (link_no, parent_no, value)"
-        return staged[entity].selectExpr(stacked)
-
-    mentioned = union_all(map(mentions, dict.fromkeys(link.entity for link in links)))
+    described = literal_rows(
+        staged[links[0].entity].sparkSession,
+        [(link.entity.name, link.column, link.parent.name) for link in links],
+        "entity string, column_name string, parent string",
+    )
+    mentioned = union_all(
+        _mentioned_values(staged[entity], [link for link in links if link.entity is entity])
+        for entity in dict.fromkeys(link.entity for link in links)
+    )
     listed = union_all(
-        staged[parent].selectExpr(f"{number} AS parent_no", f"string({parent.key[0]}) AS value")
-        for number, parent in enumerate(parents)
+        staged[parent].select(
+            *exprs(parent=F.lit(parent.name), value=f"string({parent.key[0]})", listed="true")
+        )
+        for parent in dict.fromkeys(link.parent for link in links)
     )
     counts = (
-        mentioned.groupBy("link_no", "parent_no", "value")
-        .count()
-        .join(listed.withColumn("listed", F.lit(True)), ["parent_no", "value"], "left")
-        .groupBy("link_no")
+        mentioned.join(listed, ["parent", "value"], "left")
+        .groupBy(*described.columns)
         .agg(
             *exprs(
                 checked_rows="sum(count)",
@@ -90,12 +88,23 @@ def orphan_keys(
             )
         )
     )
-    described = literal_rows(
-        counts.sparkSession,
-        [(no, link.entity.name, link.column, link.parent.name) for no, link in enumerate(links)],
-        "link_no int, entity string, column_name string, parent string",
+    return described.join(counts, described.columns, "left").fillna(0)
+
+
+def _mentioned_values(rows: DataFrame, links: Sequence[ForeignKey]) -> DataFrame:
+    """Each distinct `value` of one table's foreign keys, as text, with its `count` of rows."""
+    columns = [link.column for link in links]
+    counted = rows.groupingSets([[column] for column in columns], *columns).count()
+    mentions = (
+        F.struct(
+            F.lit(link.entity.name).alias("entity"),
+            F.lit(link.column).alias("column_name"),
+            F.lit(link.parent.name).alias("parent"),
+            F.col(link.column).cast("string").alias("value"),
+        )
+        for link in links
     )
-    return described.join(counts, "link_no", "left").drop("link_no").fillna(0)
+    return counted.select("count", F.inline(F.array(*mentions))).where("value IS NOT NULL")
 
 
 def club_name_matches(transfers: DataFrame, clubs: DataFrame) -> DataFrame:
@@ -127,6 +136,19 @@ def club_name_matches(transfers: DataFrame, clubs: DataFrame) -> DataFrame:
     )
 
 
+def chain_gaps(transfers: DataFrame) -> DataFrame:
+    """The moves whose seller is not the buyer of the player's previous move.
+
+    Either a transfer in between is missing or a club goes by two names. Case and outer spaces make
+    no gap. Moves of one day follow each other in the order of their club names.
+    """
+    moves = transfers.select(*MOVE).distinct()
+    careers = OrderedGroups.of(moves, MOVE[:1], MOVE[1:])
+    linked = careers.preceding("before", "struct(transfer_date, to_club_name)", 1).rows
+    followers = linked.selectExpr(*MOVE, "inline(before) AS (previous_date, previous_club_name)")
+    return followers.where(folded("previous_club_name") != folded("from_club_name"))
+
+
 def reconcile_scores(
     games: DataFrame, events: DataFrame, appearances: DataFrame, club_game_sides: DataFrame
 ) -> DataFrame:
@@ -136,11 +158,8 @@ def reconcile_scores(
     since own goals belong to nobody.
     """
     side = ["game_id", "club_id"]
-    sides = games.selectExpr(
-        "game_id",
-        "stack(2, 'home', home_club_id, home_club_goals, 'away', away_club_id, away_club_goals) "
-        "AS (side, club_id, score)",
-    )
+    both = ["'home', home_club_id, home_club_goals", "'away', away_club_id, away_club_goals"]
+    sides = games.select("game_id", stack(both, "side, club_id, score"))
     reported = events.groupBy(*side).agg(*exprs(goal_events="count_if(event_type = 'goal')"))
     covered = reported.groupBy("game_id").agg(*exprs(has_events="count(goal_events) > 0"))
     scored = appearances.groupBy("game_id", *exprs(club_id="player_club_id")).agg(
@@ -154,7 +173,7 @@ def reconcile_scores(
         .join(scored, side, "left")
         .join(listed, side, "left")
         .withColumn("event_goals", F.expr("if(has_events, coalesce(goal_events, 0), NULL)"))
-        .select("game_id", "side", "club_id", "score", "event_goals", "player_goals", "listed_goals")
+        .select(*sides.columns, "event_goals", "player_goals", "listed_goals")
         .withColumn("conflict", F.expr(f"coalesce({differs}, false)"))
     )
 

@@ -22,20 +22,34 @@ from pitchlake.entities import (
     TRANSFERS,
 )
 from pitchlake.operators.cleaning import clean, incomplete_rows
-from pitchlake.plans.stage import NULL_KEYS
-from pitchlake.quality import audits, profiles, rejects
+from pitchlake.plans.incremental import delivered_changes
+from pitchlake.plans.stage import NULL_KEYS, replay_rejects, stage_if_missing
+from pitchlake.quality import audits, deliveries, profiles, rejects
 from pitchlake.scratch import materialize
 from pitchlake.sources.csv_records import MALFORMED_SCHEMA, malformed_records, read_records
 from pitchlake.sources.csv_schemas import detect_columns
 from pitchlake.sources.lake import Lake
 from pitchlake.sources.raw import read_raw, read_raw_tables, read_staged
 
+REPAIRED, UNREPAIRED = "repaired", "unrepaired"
+
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect every entity's column names and types from the delivered CSV text."""
     return detect_columns(read_records(spark, data_dir))
 
 
+def delivery_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the header of every delivered file against the declared columns."""
+    return deliveries.header_audit(read_records(spark, data_dir))
+
+
+def game_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the values of staged games that the deliveries would overwrite, old beside new."""
+    changes = delivered_changes(read_records(spark, data_dir, GAMES), GAMES)
+    return deliveries.overwritten_values(read_staged(spark, data_dir, GAMES), changes, GAMES)
+
+
 def csv_malformed_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -81,11 +95,23 @@ def repair_rejected_appearances(
         return lake.rejects(APPEARANCES, kind).replace(outcome.where(condition).drop("repaired"))
 
     concurrently(
-        spark, [lambda: store("repaired", "repaired"), lambda: store("unrepaired", "NOT repaired")]
+        spark, [lambda: store(REPAIRED, "repaired"), lambda: store(UNREPAIRED, "NOT repaired")]
     )
     return outcome.select(*APPEARANCES.required, "repaired")
 
 
+def replay_repaired_appearances(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Repair quarantined appearances, and add those with a new id to the stage table."""
+    lake = Lake(spark, output_dir)
+    stage = partial(stage_if_missing, lake, data_dir, [APPEARANCES])
+    repair = partial(repair_rejected_appearances, spark, data_dir, lake.root)
+    concurrently(spark, [stage, repair])
+    replay_rejects(lake, APPEARANCES, lake.rejects(APPEARANCES, REPAIRED).read())
+    return lake.stage(APPEARANCES).read()
+
+
 def quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the raw rows of every entity that staging keeps and rejects."""
     return profiles.reject_counts(read_raw_tables(spark, data_dir, ENTITIES))
@@ -123,6 +149,11 @@ def transfer_name_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def transfer_chain_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find moves that start at another club than the player last joined."""
+    return audits.chain_gaps(read_staged(spark, data_dir, TRANSFERS))
+
+
 def score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every score against goal events, players' goals and the clubs' own reports."""
     return audits.reconcile_scores(

@@ -3,20 +3,19 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pitchlake.entities import Entity
-from pitchlake.functions.expressions import exprs, quoted
+from pitchlake.functions.expressions import exprs, literal, quoted, stack
 from pitchlake.functions.ratios import ratio
 from pitchlake.operators.cleaning import is_incomplete_sql, is_missing_sql, kept_rows
-from pitchlake.operators.rows import union_all
+from pitchlake.operators.rows import literal_rows, union_all
 
 # With this many counters a sketch miscounts an id by less than 0.1% of all values.
 _SKETCH_COUNTERS = 4096
 
 
 def reject_counts(raw: Mapping[Entity, DataFrame]) -> DataFrame:
-    """Per entity, how many raw rows staging keeps, rejects for null keys and drops as duplicates."""
+    """Per entity, the raw rows that staging keeps, rejects for null keys and drops as repeats."""
     counts = union_all(_reject_counts(rows, entity) for entity, rows in raw.items())
     return counts.select(
         "entity",
@@ -32,7 +31,7 @@ def _reject_counts(rows: DataFrame, entity: Entity) -> DataFrame:
     groups = rows.groupBy(*entity.key, *exprs(_incomplete=is_incomplete_sql(entity))).count()
     kept_per_group = "1" if entity.key else "count"
     return groups.selectExpr(
-        f"{entity.name!r} AS entity",
+        f"{literal(entity.name)} AS entity",
         "coalesce(sum(count), 0) AS raw_rows",
         "coalesce(sum(if(_incomplete, count, 0)), 0) AS null_key_rows",
         f"coalesce(sum(if(_incomplete, 0, {kept_per_group})), 0) AS stage_rows",
@@ -46,53 +45,56 @@ def column_profile(raw: Mapping[Entity, DataFrame]) -> DataFrame:
     """
     columns = [(entity, name) for entity in raw for name in entity.columns]
     cells = union_all(
-        _cells(rows, entity, first_number=[owner for owner, _ in columns].index(entity))
+        _cells(rows, {name: no for no, (owner, name) in enumerate(columns) if owner is entity})
         for entity, rows in raw.items()
     )
-    values = cells.groupBy("column_no", "number", "text").count()
-    # A weightless cell per column keeps the columns of an empty table in the profile.
-    every_column = cells.sparkSession.range(len(columns), numPartitions=1)
-    values = union_all([values, every_column.selectExpr("int(id) AS column_no", "0L AS count")])
-    described = ", ".join(
-        f"named_struct('entity', {entity.name!r}, 'name', {name!r}, "
-        f"'is_text', {entity.columns[name] == 'string'})"
-        for entity, name in columns
-    )
-    return (
-        values.groupBy("column_no")
+    figures = (
+        cells.groupBy("column_no", "number", "text")
+        .count()
+        .groupBy("column_no")
         .agg(
             *exprs(
                 row_count="sum(count)",
                 null_count="sum(if(number IS NULL AND text IS NULL, count, 0))",
                 distinct_count="count(number) + count(text)",
-                blanks="sum(if(trim(text) = '', count, 0))",
-                longest="bigint(max(length(text)))",
+                blank_count="sum(if(trim(text) = '', count, 0))",
+                max_length="bigint(max(length(text)))",
             )
         )
-        .withColumn("about", F.expr(f"array({described})[column_no]"))
-        .selectExpr(
-            "about.entity",
-            "about.name AS column_name",
-            "row_count",
-            "null_count",
-            "distinct_count",
-            "if(about.is_text, blanks, NULL) AS blank_count",
-            "if(about.is_text, longest, NULL) AS max_length",
-        )
     )
+    described = literal_rows(
+        cells.sparkSession,
+        [(no, e.name, name, e.columns[name] == "string") for no, (e, name) in enumerate(columns)],
+        "column_no int, entity string, column_name string, is_text boolean",
+    )
+    return described.join(figures, "column_no", "left").select(
+        "entity",
+        "column_name",
+        *exprs(
+            row_count="coalesce(row_count, 0)",
+            null_count="coalesce(null_count, 0)",
+            distinct_count="coalesce(distinct_count, 0)",
+            blank_count="if(is_text, coalesce(blank_count, 0), NULL)",
+            max_length="if(is_text, max_length, NULL)",
+        ),
+    )
+
+
+def _cells(rows: DataFrame, column_numbers: Mapping[str, int]) -> DataFrame:
+    """One row per cell. Its value is a `number` if it can be, as those count faster than `text`."""
 
+    def number_and_text(column: str, kind: str) -> str:
+        if kind == "bigint":
+            return f"{column}, string(NULL)"
+        if kind == "date":
+            return f"bigint(unix_date({column})), string(NULL)"
+        if kind == "double":
+            # Adding 0 turns -0.0 into 0.0, which it equals.
+            return f"bigint(NULL), string({column} + 0)"
+        return f"bigint(NULL), string({column})"
 
-def _cells(rows: DataFrame, entity: Entity, first_number: int) -> DataFrame:
-    """One row per cell, whose value is a `number` where that is possible and else `text`."""
-    as_number = {"bigint": "{}", "date": "unix_date({})"}
-    # Adding 0 turns -0.0 into 0.0, which it equals.
-    as_text = {"double": "{} + 0"}
-    cells = []
-    for column_no, (name, kind) in enumerate(entity.columns.items(), first_number):
-        number = as_number.get(kind, "NULL").format(quoted(name))
-        text = "NULL" if kind in as_number else as_text.get(kind, "{}").format(quoted(name))
-        cells.append(f"{column_no}, bigint({number}), string({text})")
-    return rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (column_no, number, text)")
+    cells = [f"{column_numbers[c]}, {number_and_text(quoted(c), kind)}" for c, kind in rows.dtypes]
+    return rows.select(stack(cells, "column_no, number, text"))
 
 
 def default_fills(raw: Mapping[Entity, DataFrame]) -> DataFrame:
@@ -102,14 +104,14 @@ def default_fills(raw: Mapping[Entity, DataFrame]) -> DataFrame:
 
 
 def _default_fills(rows: DataFrame, entity: Entity) -> DataFrame:
-    per_column = ", ".join(
-        f"{name!r}, count(*), count_if({is_missing_sql(entity, name)}), "
-        f"count_if({quoted(name)} = {default!r})"
+    per_column = [
+        f"{literal(name)}, count(*), count_if({is_missing_sql(entity, name)}), "
+        f"count_if({quoted(name)} = {literal(default)})"
         for name, default in entity.defaults.items()
-    )
-    figures = "column_name, stage_rows, filled_rows, lookalike_rows"
-    return kept_rows(rows, entity).selectExpr(
-        f"{entity.name!r} AS entity", f"stack({len(entity.defaults)}, {per_column}) AS ({figures})"
+    ]
+    return kept_rows(rows, entity).select(
+        *exprs(entity=literal(entity.name)),
+        stack(per_column, "column_name, stage_rows, filled_rows, lookalike_rows"),
     )
 
 
@@ -119,12 +121,13 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], min_share: float = 0.015)
     One scan feeds a frequent-items sketch of fixed size per column; no id is shuffled.
     """
     most = int(1 / min_share) + 1
-    sketches = ", ".join(
-        f"{name!r}, count({quoted(name)}), approx_top_k({quoted(name)}, {most}, {_SKETCH_COUNTERS})"
+    sketches = [
+        f"{literal(name)}, count({quoted(name)}), "
+        f"approx_top_k({quoted(name)}, {most}, {_SKETCH_COUNTERS})"
         for name in columns
-    )
+    ]
     return (
-        rows.selectExpr(f"stack({len(columns)}, {sketches}) AS (column_name, filled_rows, top)")
+        rows.select(stack(sketches, "column_name, filled_rows, top"))
         .selectExpr("column_name", "inline(top) AS (id, estimated_rows)", "filled_rows")
-        .where(f"id IS NOT NULL AND estimated_rows >= {min_share}D * filled_rows")
+        .where(f"id IS NOT NULL AND estimated_rows >= {literal(min_share)} * filled_rows")
     )

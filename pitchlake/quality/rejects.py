@@ -62,8 +62,9 @@ def repair_appearances(rejects: DataFrame, games: DataFrame, lineups: DataFrame)
         )
     )
     in_game = ["game_id", "player_id"]
+    without_club = identified.where("player_club_id IS NULL").select(*in_game).distinct()
     listed_clubs = (
-        with_keys(lineups, identified.where("player_club_id IS NULL"), in_game)
+        with_keys(lineups, without_club, in_game)
         .groupBy(*in_game)
         .agg(*exprs(listed_club="if(min(club_id) = max(club_id), min(club_id), NULL)"))
     )

@@ -8,7 +8,8 @@ cells AS (
     SELECT h.entity, field_no, coalesce(header[field_no], '') AS column_name,
         fields[field_no] AS cell
     FROM (SELECT *, unnest(range(1, len(header) + 1)) AS field_no FROM headers) h
-    LEFT JOIN split_records r ON r.entity = h.entity AND record_no <> 0 AND len(fields) = len(header)
+    LEFT JOIN split_records r
+        ON r.entity = h.entity AND record_no <> 0 AND len(fields) = len(header)
 ),
 judged AS (
     SELECT *, CASE WHEN cell IS NOT NULL

@@ -17,7 +17,8 @@ WITH links (entity, column_name, parent, checked_rows, orphans) AS (
     UNION ALL
     SELECT 'clubs', 'domestic_competition_id', 'competitions', count(*),
         list(c.domestic_competition_id) FILTER (p.competition_id IS NULL)
-    FROM stage_clubs c LEFT JOIN stage_competitions p ON p.competition_id = c.domestic_competition_id
+    FROM stage_clubs c
+    LEFT JOIN stage_competitions p ON p.competition_id = c.domestic_competition_id
     UNION ALL
     SELECT 'game_events', 'game_id', 'games', count(*),
         list(c.game_id) FILTER (p.game_id IS NULL)

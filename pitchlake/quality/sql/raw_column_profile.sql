@@ -20,7 +20,8 @@ WITH cells AS (
     SELECT 'games' AS entity, * FROM (SELECT COLUMNS(*)::VARCHAR FROM games_raw)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (*))
     UNION ALL
-    SELECT 'player_valuations' AS entity, * FROM (SELECT COLUMNS(*)::VARCHAR FROM player_valuations_raw)
+    SELECT 'player_valuations' AS entity, *
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM player_valuations_raw)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (*))
     UNION ALL
     SELECT 'players' AS entity, * FROM (SELECT COLUMNS(*)::VARCHAR FROM players_raw)

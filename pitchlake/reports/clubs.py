@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from pitchlake.entities import OPEN_ENDED, UNKNOWN_TEXT
-from pitchlake.functions.expressions import exprs
+from pitchlake.functions.expressions import exprs, literal
 from pitchlake.functions.seasons import DAYS_PER_YEAR
 from pitchlake.operators.ordered import OrderedGroups
 from pitchlake.reports.results import POINTS_FOR_DRAW, POINTS_FOR_WIN, club_results
@@ -17,7 +17,7 @@ def _by_club_in_time(results: DataFrame, *columns: str) -> OrderedGroups:
 
 
 def recent_form(games: DataFrame, length: int = 5) -> DataFrame:
-    """Each club's games, with the outcomes of the `length` games before each and the days of rest."""
+    """Each club's games, each with the days of rest and the `length` outcomes before it."""
     results = _by_club_in_time(club_results(games), "opponent_id", "outcome")
     points = (
         f"{POINTS_FOR_WIN}L * regexp_count(form, 'W') + {POINTS_FOR_DRAW} * regexp_count(form, 'D')"
@@ -63,7 +63,8 @@ def manager_spells(games: DataFrame) -> DataFrame:
     Games with an unknown manager are skipped; a manager who returns starts a new spell.
     """
     manager = "if(at_home, home_club_manager_name, away_club_manager_name) AS manager_name"
-    managed = club_results(games).selectExpr("*", manager).where(f"manager_name != '{UNKNOWN_TEXT}'")
+    results = club_results(games).selectExpr("*", manager)
+    managed = results.where(f"manager_name != {literal(UNKNOWN_TEXT)}")
     numbered = (
         _by_club_in_time(managed, "manager_name", "points")
         .preceding("before", "manager_name", 1)
@@ -102,12 +103,12 @@ def squad_profile(clubs: DataFrame, players: DataFrame, day: date) -> DataFrame:
     Staging turns unknown heights and values into 0, so only those above 0 count.
     """
     start = f"TIMESTAMP '{day} 00:00:00Z'"
-    end = f"timestamp(concat(string(add_months(DATE '{day}', 12)), ' 00:00:00Z'))"
+    end = f"timestamp(concat(string(add_months({literal(day)}, 12)), ' 00:00:00Z'))"
     expiry, open_ended = "contract_expiration_date", f"TIMESTAMP '{OPEN_ENDED}Z'"
     squads = players.groupBy(*exprs(club_id="current_club_id")).agg(
         *exprs(
             squad_size="count(*)",
-            avg_age=f"avg(datediff(DATE '{day}', date_of_birth)) / {DAYS_PER_YEAR}D",
+            avg_age=f"avg(datediff({literal(day)}, date_of_birth)) / {DAYS_PER_YEAR}D",
             avg_height="avg(if(height_in_cm > 0, height_in_cm, NULL))",
             squad_value="sum(greatest(market_value_in_eur, 0))",
             expiring_contracts=f"count_if({expiry} >= {start} AND {expiry} < {end})",

@@ -1,6 +1,6 @@
 """Competitions and their seasons: tables, scorers and totals."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake.functions.expressions import exprs
@@ -85,13 +85,15 @@ def top_scorers(appearances: DataFrame, places: int = 10) -> DataFrame:
     contenders.
     """
     totals = {name: f"coalesce(sum({name}), 0)" for name in ("goals", "assists", "minutes_played")}
-    in_order = "PARTITION BY competition_id, season ORDER BY goals DESC, assists DESC, minutes_played"
+    best_first = Window.partitionBy("competition_id", "season").orderBy(
+        F.desc("goals"), F.desc("assists"), "minutes_played"
+    )
     return (
         appearances.where("date IS NOT NULL")
         .groupBy("competition_id", *exprs(season=season_of("date")), "player_id")
         .agg(*exprs(**totals))
         .where("goals > 0")
-        .withColumn("place", F.expr(f"rank() OVER ({in_order})"))
+        .withColumn("place", F.rank().over(best_first))
         .where(f"place <= {places}")
         .selectExpr("competition_id", "season", "player_id", "bigint(place) AS place", *totals)
         .withColumn("goals_per_90", ratio("90 * goals", "minutes_played"))

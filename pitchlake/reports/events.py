@@ -1,6 +1,6 @@
 """What happened within games: goals, assists and cards."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.entities import UNKNOWN_NUMBER, UNKNOWN_TEXT
@@ -8,19 +8,18 @@ from pitchlake.functions.expressions import exprs
 from pitchlake.functions.ratios import ratio
 from pitchlake.operators.joins import lookup
 from pitchlake.operators.ordered import OrderedGroups
-from pitchlake.operators.rows import union_all
+from pitchlake.reports.results import POINTS_FOR_WIN, club_results
 
 
 def goal_timeline(events: DataFrame, games: DataFrame) -> DataFrame:
     """Each game's timed goals in order, with the running score and each goal's effect on it."""
     timed_goals = events.where("event_type = 'goal' AND event_minute IS NOT NULL")
-    opponents = games.where("home_club_id != away_club_id")
+    opponents = games.select("game_id", "home_club_id", "away_club_id")
     goals = (
-        lookup(timed_goals, opponents.select("game_id", "home_club_id", "away_club_id"), ["game_id"])
-        .where("club_id IN (home_club_id, away_club_id)")
-        .selectExpr(
-            "game_event_id", "game_id", "event_minute", "club_id", "club_id = home_club_id AS by_host"
-        )
+        lookup(timed_goals, opponents, ["game_id"])
+        .where("home_club_id != away_club_id AND club_id IN (home_club_id, away_club_id)")
+        .withColumn("by_host", F.expr("club_id = home_club_id"))
+        .select("game_event_id", "game_id", "event_minute", "club_id", "by_host")
     )
     timeline = OrderedGroups.of(goals, ["game_id"], ["event_minute", "game_event_id"])
     scores = timeline.running_sum(home_score="int(by_host)", away_score="int(NOT by_host)")
@@ -42,6 +41,35 @@ def goal_timeline(events: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
+def comebacks(events: DataFrame, games: DataFrame) -> DataFrame:
+    """Per club and season, the points won in games it trailed in and dropped in games it led.
+
+    Only games whose timed goals add up to the recorded score count, so goalless ones do not.
+    """
+    replayed = goal_timeline(events, games).groupBy("game_id")
+    courses = replayed.agg(
+        *exprs(
+            home_club_goals="max(home_score)",
+            away_club_goals="max(away_score)",
+            hosts_led="any(home_score > away_score)",
+            visitors_led="any(home_score < away_score)",
+        )
+    )
+    led, trailed = "if(at_home, hosts_led, visitors_led)", "if(at_home, visitors_led, hosts_led)"
+    return (
+        club_results(games.join(courses, ["game_id", "home_club_goals", "away_club_goals"]))
+        .groupBy("club_id", "season")
+        .agg(
+            *exprs(
+                games_trailed=f"count_if({trailed})",
+                points_rescued=f"sum(if({trailed}, points, 0))",
+                games_led=f"count_if({led})",
+                points_dropped=f"sum(if({led}, {POINTS_FOR_WIN} - points, 0))",
+            )
+        )
+    )
+
+
 def referee_card_rates(games: DataFrame, events: DataFrame) -> DataFrame:
     """Each known referee's cards per game, and the share of them shown to visitors.
 
@@ -50,7 +78,7 @@ def referee_card_rates(games: DataFrame, events: DataFrame) -> DataFrame:
     cards = events.groupBy("game_id", "club_id").agg(
         *exprs(yellow="count_if(event_type = 'yellow')", red="count_if(event_type = 'red')")
     )
-    refereed = games.where(f"referee != '{UNKNOWN_TEXT}'").select("game_id", "away_club_id", "referee")
+    refereed = games.where(F.col("referee") != UNKNOWN_TEXT)
     to_visitors = "sum(if(club_id = away_club_id, yellow + red, 0))"
     return (
         lookup(cards, refereed, ["game_id"])
@@ -68,7 +96,7 @@ def referee_card_rates(games: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def assist_partnerships(events: DataFrame, places: int = 3) -> DataFrame:
-    """Each club's most productive pairs of provider and scorer, and their share of assisted goals."""
+    """Each club's most productive pairs of provider and scorer, and their share of its assists."""
     assisted = f"event_type = 'goal' AND player_assist_id NOT IN ({UNKNOWN_NUMBER}, player_id)"
     partnerships = (
         events.where(assisted)
@@ -81,79 +109,3 @@ def assist_partnerships(events: DataFrame, places: int = 3) -> DataFrame:
     return best.join(totals, "club_id").selectExpr(
         *partnerships.columns, "goals / club_goals AS share", "bigint(place) AS place"
     )
-
-
-def plus_minus(lineups: DataFrame, events: DataFrame) -> DataFrame:
-    """The goals scored and conceded while each player was on the pitch, in games with timed events.
-
-    A stint runs from kick-off or the player's entry to their substitution or red card. Its goals
-    are the running count at its end less that at its start, so stints are never paired with goals.
-    """
-    timeline = _with_goals_so_far(events)
-    games = timeline.groupBy("game_id").agg(*_first_and_last("all_goals"))
-    sides = timeline.groupBy("game_id", "club_id").agg(*_first_and_last("club_goals"))
-    stints = lookup(_stints(lineups, timeline), games, ["game_id"])
-    stints = lookup(stints, sides, ["game_id", "club_id"], "left")
-
-    def in_stints(goals: str) -> str:
-        start = f"coalesce(if(starts, {goals}_at_kick_off, {goals}_at_entry), 0)"
-        return f"sum(greatest(coalesce({goals}_at_exit, {goals}_at_end) - {start}, 0))"
-
-    totals = stints.groupBy("player_id").agg(
-        *exprs(
-            stints="count(*)",
-            goals_for=in_stints("club_goals"),
-            goals_against=f"{in_stints('all_goals')} - {in_stints('club_goals')}",
-        )
-    )
-    return totals.withColumn("plus_minus", F.expr("goals_for - goals_against"))
-
-
-def _with_goals_so_far(events: DataFrame) -> DataFrame:
-    """Each timed event twice: with `all_goals` of the game so far, and with its `club_goals`.
-
-    Within a minute the goals come first, so they count for the player who leaves in it.
-    """
-    scoped = events.where("event_minute IS NOT NULL").selectExpr(
-        "*", "event_type != 'goal' AS follows_goals", "explode(array(club_id, NULL)) AS scope"
-    )
-    in_time = ["event_minute", "follows_goals", "game_event_id"]
-    counted = OrderedGroups.of(scoped, ["game_id", "scope"], in_time)
-    return counted.running_sum(goals="int(event_type <=> 'goal')").rows.selectExpr(
-        "*",
-        "if(scope IS NULL, goals, NULL) AS all_goals",
-        "if(scope IS NULL, NULL, goals) AS club_goals",
-    )
-
-
-def _first_and_last(goals: str) -> list[Column]:
-    scored = "event_type = 'goal' AND scope IS NULL"
-    return [
-        F.expr(f"count_if({scored} AND event_minute <= 0) AS {goals}_at_kick_off"),
-        F.expr(f"count_if({scored}) AS {goals}_at_end"),
-    ]
-
-
-def _stints(lineups: DataFrame, timeline: DataFrame) -> DataFrame:
-    stint = ["game_id", "club_id", "player_id"]
-    entering = f"if(event_type = 'substitution', nullif(player_in_id, {UNKNOWN_NUMBER}), NULL)"
-    changes = timeline.where("event_type IN ('substitution', 'red')").selectExpr(
-        "game_id",
-        "club_id",
-        "all_goals",
-        "club_goals",
-        f"stack(2, {entering}, 'entry', player_id, 'exit') AS (player_id, moment)",
-    )
-    starters = lineups.where("type = 'starter'").selectExpr(*stint, "'kick-off' AS moment")
-    # Running counts never fall, so the least is that of the earliest entry or exit.
-    counts = {
-        f"{goals}_at_{moment}": f"min(if(moment = '{moment}', {goals}, NULL))"
-        for goals in ("all_goals", "club_goals")
-        for moment in ("entry", "exit")
-    }
-    return (
-        union_all([starters, changes.where("player_id IS NOT NULL")])
-        .groupBy(*stint)
-        .agg(*exprs(starts="any(moment = 'kick-off')", **counts))
-        .where("starts OR all_goals_at_entry IS NOT NULL")
-    )

@@ -1,4 +1,4 @@
-"""The reports over the raw tables in `data_dir`, which are cleaned on the fly."""
+"""The reports over `data_dir`: a lake, or a folder of raw tables that are cleaned on the fly."""
 
 from datetime import date
 
@@ -15,7 +15,7 @@ from pitchlake.entities import (
     PLAYERS,
     TRANSFERS,
 )
-from pitchlake.reports import clubs, competitions, events, players, transfers, valuations
+from pitchlake.reports import clubs, competitions, events, players, stints, transfers, valuations
 from pitchlake.sources.lake import Lake
 from pitchlake.sources.raw import read_raw, read_staged
 
@@ -89,6 +89,14 @@ def goal_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def club_comebacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the points that each club won after trailing and dropped after leading, per season."""
+    return events.comebacks(
+        read_staged(spark, data_dir, GAME_EVENTS, up_to="event_minute"),
+        read_staged(spark, data_dir, GAMES, up_to="away_club_goals"),
+    )
+
+
 def referee_card_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare referees by the cards that they show."""
     return events.referee_card_rates(
@@ -106,7 +114,7 @@ def assist_partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_plus_minus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the goals scored and conceded while each player was on the pitch."""
-    return events.plus_minus(
+    return stints.plus_minus(
         read_staged(spark, data_dir, GAME_LINEUPS, up_to="type"),
         read_staged(spark, data_dir, GAME_EVENTS, up_to="player_in_id"),
     )

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from pitchlake.functions.expressions import exprs, literal, stack
+
 POINTS_FOR_WIN, POINTS_FOR_DRAW = 3, 1
 
 
@@ -19,24 +21,23 @@ def club_results(games: DataFrame) -> DataFrame:
     Adds `club_id`, `opponent_id`, `at_home`, `goals_for`, `goals_against`, `points` and `outcome`,
     which is 'W', 'D' or 'L'.
     """
-    both_sides = """
-        stack(2,
-            home_club_id, away_club_id, true, home_club_goals, away_club_goals,
-            away_club_id, home_club_id, false, away_club_goals, home_club_goals
-        ) AS (club_id, opponent_id, at_home, goals_for, goals_against)"""
-
-    def by_result(won: object, drawn: object, lost: object) -> str:
-        return (
-            f"CASE WHEN goals_for > goals_against THEN {won!r} "
-            f"WHEN goals_for = goals_against THEN {drawn!r} ELSE {lost!r} END"
-        )
-
-    return (
-        decided_games(games)
-        .selectExpr("*", both_sides)
-        .selectExpr(
-            "*",
-            f"{by_result('W', 'D', 'L')} AS outcome",
-            f"{by_result(POINTS_FOR_WIN, POINTS_FOR_DRAW, 0)} AS points",
-        )
+    both_sides = stack(
+        [
+            "home_club_id, away_club_id, true, home_club_goals, away_club_goals",
+            "away_club_id, home_club_id, false, away_club_goals, home_club_goals",
+        ],
+        "club_id, opponent_id, at_home, goals_for, goals_against",
+    )
+    result = exprs(
+        outcome=_by_result("W", "D", "L"), points=_by_result(POINTS_FOR_WIN, POINTS_FOR_DRAW, 0)
     )
+    return decided_games(games).select("*", both_sides).select("*", *result)
+
+
+def _by_result(won: str | int, drawn: str | int, lost: str | int) -> str:
+    return f"""
+        CASE
+            WHEN goals_for > goals_against THEN {literal(won)}
+            WHEN goals_for = goals_against THEN {literal(drawn)}
+            ELSE {literal(lost)}
+        END"""

@@ -92,25 +92,27 @@ def club_spells(transfers: DataFrame, appearances: DataFrame) -> DataFrame:
     timeline = OrderedGroups.of(
         union_all([moves, match_days]), ["player_id"], ["date", "is_match_day", "seller", "buyer"]
     ).running_sum(spell_no="int(NOT is_match_day)")
-    spell = ["player_id", "spell_no"]
-    arrivals = timeline.rows.where("NOT is_match_day").drop("appearances", "goals")
-    departures = arrivals.selectExpr(
-        "player_id", "spell_no - 1 AS spell_no", "struct(date, seller, fee) AS sale"
-    )
-    played = timeline.rows.groupBy(*spell).agg(
-        *exprs(appearances="coalesce(sum(appearances), 0)", goals="coalesce(sum(goals), 0)")
-    )
-    is_resale = "fee >= 0 AND sale.fee >= 0 AND sale.seller = buyer"
-    return (
-        arrivals.join(played, spell)
-        .join(departures, spell, "left")
-        .selectExpr(
-            *spell,
-            "buyer AS club_name",
-            "date AS start_date",
-            "sale.date AS end_date",
-            "appearances",
-            "goals",
-            f"if({is_resale}, sale.fee - fee, NULL) AS resale_profit",
+    closes = F.expr("explode(if(is_match_day, array(false), array(false, true)))")
+    stays = (
+        timeline.rows.withColumn("closes", closes)
+        .groupBy("player_id", *exprs(spell_no="spell_no - int(closes)"))
+        .agg(
+            *exprs(
+                arrival="max(if(is_match_day OR closes, NULL, struct(date, buyer, fee)))",
+                sale="max(if(closes, struct(date, seller, fee), NULL))",
+                appearances="coalesce(sum(appearances), 0)",
+                goals="coalesce(sum(goals), 0)",
+            )
         )
     )
+    is_resale = "arrival.fee >= 0 AND sale.fee >= 0 AND sale.seller = arrival.buyer"
+    return stays.where("spell_no > 0").selectExpr(
+        "player_id",
+        "spell_no",
+        "arrival.buyer AS club_name",
+        "arrival.date AS start_date",
+        "sale.date AS end_date",
+        "appearances",
+        "goals",
+        f"if({is_resale}, sale.fee - arrival.fee, NULL) AS resale_profit",
+    )

@@ -1,6 +1,7 @@
 """Market values: their history, and what players and teams were worth at a given time."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitchlake.functions.expressions import exprs
 from pitchlake.functions.ratios import ratio
@@ -53,17 +54,13 @@ def fees_against_valuations(transfers: DataFrame, valuations: DataFrame) -> Data
 
 def starting_side_values(lineups: DataFrame, games: DataFrame, valuations: DataFrame) -> DataFrame:
     """What every starting side was worth at the market values known on match day."""
-    starters = lineups.where("type = 'starter'").select("game_id", "club_id", "player_id").distinct()
-    dated = lookup(starters, games.select("game_id", "date"), ["game_id"])
-    return (
-        with_valuation(dated, "date", valuations)
-        .groupBy("game_id", "club_id", "date")
-        .agg(
-            *exprs(
-                starters="count(*)", valued_starters="count(valuation)", total_value="sum(valuation)"
-            )
-        )
+    starters = lineups.where("type = 'starter'").select("game_id", "club_id", "player_id")
+    dated = lookup(starters.distinct(), games.select("game_id", "date"), ["game_id"])
+    figures = exprs(
+        starters="count(*)", valued_starters="count(valuation)", total_value="sum(valuation)"
     )
+    valued = with_valuation(dated, "date", valuations)
+    return valued.groupBy("game_id", "club_id", "date").agg(*figures)
 
 
 def value_curve(valuations: DataFrame, players: DataFrame) -> DataFrame:
@@ -85,13 +82,13 @@ def league_value_quantiles(raw_valuations: DataFrame) -> DataFrame:
 
     Takes raw valuations, because staging drops the league.
     """
-    estimates = f"percentile_approx(market_value_in_eur, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})"
+    usable = "player_id IS NOT NULL AND date IS NOT NULL AND market_value_in_eur > 0"
     league_year = exprs(
         competition_id="player_club_domestic_competition_id", valuation_year="bigint(year(date))"
     )
-    percentiles = {name: f"{estimates}[{place}]" for place, name in enumerate(("p50", "p90", "p99"))}
+    estimates = F.percentile_approx("market_value_in_eur", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
     return (
-        raw_valuations.where("player_id IS NOT NULL AND date IS NOT NULL AND market_value_in_eur > 0")
+        raw_valuations.where(usable)
         .groupBy(*league_year)
-        .agg(*exprs(valuations="count(*)", **percentiles))
+        .agg(*exprs(valuations="count(*)", p50=estimates[0], p90=estimates[1], p99=estimates[2]))
     )

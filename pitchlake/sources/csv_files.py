@@ -4,23 +4,23 @@ Files are named `<entity>.csv` or `<entity>-<anything>.csv`. They were delivered
 their folder is named after, as in `2012-04-01/games-000.csv`, or else on the day they last changed.
 
 Spark's own reader gives a file with quoted line breaks to a single task, however large it is, and
-does not keep the text of a record. Here files are read line by line in parallel, and the lines of
-a record are put together again afterwards.
+does not keep the text of a record. Here files are read line by line in parallel, and the few
+records that span several lines are put together again afterwards.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitchlake.functions.csv_text import ends_inside_quotes, well_quoted_sql
 from pitchlake.functions.expressions import exprs
 from pitchlake.operators.joins import lookup
 from pitchlake.operators.ordered import OrderedGroups, number_rows
-from pitchlake.scratch import materialize
+from pitchlake.scratch import materialize, materialize_counting
 
 # A quote that stays open for longer than this counts as never closed.
 MAX_LINES_PER_RECORD = 10_000
 
-_LINE_NUMBER_BITS = 40
+# Spark numbers the rows of a partition with this many bits, and a block lies within one partition.
+_ROW_BITS = 33
 _FILE = ["entity", "file_name", "delivered_on"]
 
 
@@ -31,69 +31,90 @@ def read_csv_files(spark: SparkSession, folder: str, entity: str | None = None)
     file name and line. Blank lines are no records. Lines that do not add up to a well-quoted record
     stay apart, so a stray quote spoils its own line and not the ones after it.
     """
-    lines = _read_lines(spark, folder, entity)
-    records = _join_lines(_with_record_numbers(lines))
-    numbered_files = number_rows(lines.select("file_name").distinct(), ["file_name"], "file_no")
-    identified = lookup(records, numbered_files, ["file_name"]).selectExpr(
-        f"shiftleft(file_no, {_LINE_NUMBER_BITS}) + record_no AS record_id",
-        *_FILE,
-        "record_no",
-        "body",
-    )
-    return materialize(identified.sortWithinPartitions("entity"))
+    records = _number_lines(materialize(_read_lines(spark, folder, entity)))
+    parts, part_count = materialize_counting(_parts_of_long_records(records))
+    if part_count:
+        line = ["entity", "file_name", "line_no"]
+        joined = materialize(_join_parts(records.join(parts, line)))
+        records = records.join(parts, line, "left_anti").unionByName(joined)
+    return records.selectExpr(
+        "line_id AS record_id", *_FILE, "line_no AS record_no", f"{_unended_sql('line')} AS body"
+    ).where("body != ''")
 
 
 def _read_lines(spark: SparkSession, folder: str, entity: str | None) -> DataFrame:
+    """Every line with the `block` of its file that it starts in, and a `row_id` that counts up."""
     names = f"{{{entity},{entity}-*}}.csv*" if entity else "*.csv*"
     text = spark.read.text(folder, lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True)
-    folder_date = r"regexp_extract(_metadata.file_path, r'/(\d{4}-\d\d-\d\d)/[^/]*$')"
-    change_date = "date(_metadata.file_modification_time)"
     return text.select(
         *exprs(
-            entity="regexp_extract(_metadata.file_name, '^([^.-]*)')",
+            entity="substring_index(substring_index(_metadata.file_name, '.', 1), '-', 1)",
             file_name="_metadata.file_path",
-            delivered_on=f"coalesce(try_cast({folder_date} AS DATE), {change_date})",
+            changed_at="_metadata.file_modification_time",
             block="_metadata.file_block_start",
-            place_in_block="monotonically_increasing_id()",
+            row_id="monotonically_increasing_id()",
             line="value",
         )
     )
 
 
-def _with_record_numbers(lines: DataFrame) -> DataFrame:
-    """Add `line_no`, and as `record_no` the latest line that starts outside of quotes.
+def _number_lines(lines: DataFrame) -> DataFrame:
+    """Give each line its `line_no` in the file and a `line_id`, from the sizes of the blocks."""
+    block = ["file_name", "block"]
+    sizes = lines.groupBy(*block, "changed_at").agg(*exprs(size="count(*)", first="min(row_id)"))
+    folder_date = r"regexp_extract(file_name, r'/(\d{4}-\d\d-\d\d)/[^/]*$')"
+    blocks = number_rows(sizes, block, "block_no").select(
+        *block,
+        *exprs(
+            delivered_on=f"coalesce(try_cast({folder_date} AS DATE), date(changed_at))",
+            to_line_no="sum(size) OVER (PARTITION BY file_name ORDER BY block) - size - first",
+            to_line_id=f"shiftleft(block_no, {_ROW_BITS}) - first",
+        ),
+    )
+    return lookup(lines, materialize(blocks), block).selectExpr(
+        *_FILE, "row_id + to_line_no AS line_no", "row_id + to_line_id AS line_id", "line"
+    )
+
+
+def _parts_of_long_records(lines: DataFrame) -> DataFrame:
+    """The `line_no` of every line in a record of several lines, with the record's `first_line`.
 
     A line keeps the state 'inside quotes', flips it, or forces it regardless of what came before.
-    So the state is that of the last forcing line, flipped once for every flipping line since.
+    So the state is that of the last forcing line, flipped once for every flipping line since. Only
+    the numbers of such lines are sorted, and none of their text.
     """
-    effects = {
-        "opens": ends_inside_quotes("line", starts_inside=False),
-        "stays_open": ends_inside_quotes("line", starts_inside=True),
-    }
+    effects = exprs(
+        opens=ends_inside_quotes("line", starts_inside=False),
+        stays_open=ends_inside_quotes("line", starts_inside=True),
+    )
+    marks = lines.select("entity", "file_name", "line_no", *effects)
     flip = "int(opens AND NOT stays_open)"
-    forced = "if(opens = stays_open, struct(lines, flips + int(opens) AS parity), NULL)"
+    forced = "if(opens = stays_open, struct(line_no, flips + int(opens) AS parity), NULL)"
     starts_outside = f"(flips - {flip} + coalesce(forced.parity, 0)) % 2 = 0"
     scanned = (
-        OrderedGroups.of(lines.withColumns(effects), ["file_name"], ["block", "place_in_block"])
-        .running_sum(lines="1", flips=flip)
+        OrderedGroups.of(marks.where("opens OR NOT stays_open"), ["file_name"], ["line_no"])
+        .running_sum(flips=flip)
         .earlier_max(forced=forced)
-        .running_max(record_no=f"if({starts_outside}, lines - 1, NULL)")
+        .running_max(first_line=f"if({starts_outside}, line_no, NULL)")
+    )
+    is_long = f"line_no - first_line BETWEEN 1 AND {MAX_LINES_PER_RECORD - 1}"
+    return scanned.rows.where(f"NOT stays_open AND {is_long}").selectExpr(
+        "entity", "file_name", "first_line", "explode(sequence(first_line, line_no)) AS line_no"
     )
-    return scanned.rows.selectExpr(*_FILE, "record_no", "lines - 1 AS line_no", "line")
-
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    def without_line_end(text: str) -> str:
-        return rf"regexp_replace({text}, r'\r\z', '')"
 
-    bounded = f"if(line_no - record_no < {MAX_LINES_PER_RECORD}, record_no, line_no)"
-    joined = r"array_join(lines.line, '\n')"
-    stay_apart = f"size(lines) = 1 OR NOT {well_quoted_sql(without_line_end(joined))}"
-    as_one = f"array(struct(record_no AS line_no, {joined} AS line))"
+def _join_parts(parts: DataFrame) -> DataFrame:
+    """Join the lines that share a `first_line`, provided that the result is well quoted."""
+    text = r"array_join(parts.line, '\n')"
+    as_one = f"array(struct(parts[0].line_no, parts[0].line_id, {text} AS line))"
+    is_record = well_quoted_sql(_unended_sql(text))
     return (
-        lines.groupBy(*_FILE, *exprs(record_no=bounded))
-        .agg(*exprs(lines="sort_array(collect_list(struct(line_no, line)))"))
-        .selectExpr(*_FILE, f"inline(if({stay_apart}, lines, {as_one}))")
-        .selectExpr(*_FILE, "line_no AS record_no", f"{without_line_end('line')} AS body")
-        .where("body != ''")
+        parts.groupBy(*_FILE, "first_line")
+        .agg(*exprs(parts="sort_array(collect_list(struct(line_no, line_id, line)))"))
+        .selectExpr(*_FILE, f"inline(if({is_record}, {as_one}, parts))")
     )
+
+
+def _unended_sql(line: str) -> str:
+    """SQL for a line without the carriage return of a Windows line end."""
+    return rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"

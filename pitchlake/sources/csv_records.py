@@ -67,8 +67,9 @@ def malformed_records(records: DataFrame, entity: Entity | None = None) -> DataF
     """
     entities = [entity] if entity else ENTITIES
     delivered = records_of(records, entity.name) if entity else records
+    is_suspect = f"{_by_entity(entities, _plainly_valid_sql)} IS NOT TRUE"
     return (
-        delivered.where(f"record_no != 0 AND {_by_entity(entities, _plainly_valid_sql)} IS NOT TRUE")
+        delivered.where(f"record_no != 0 AND {is_suspect}")
         .selectExpr("*", f"inline(array({_fault_sql(entities)})) AS (reason, column_name)")
         .where("reason IS NOT NULL")
     )
@@ -86,7 +87,8 @@ def _by_entity(entities: Sequence[Entity], sql: Callable[[Entity], str]) -> str:
 def _fault_sql(entities: Sequence[Entity]) -> str:
     """SQL for the reason and column of a record's first fault, if it has one.
 
-    This looks at every field, so it is kept for the few records that are not plainly valid.
+    This looks at every field, so it is kept for the few records that are not plainly valid. The
+    `transform` of one element only gives `fields` a name, so that the record is split once.
     """
     names = _by_entity(entities, lambda entity: literal(entity.columns.keys()))
     types = _by_entity(entities, lambda entity: literal(entity.columns.values()))

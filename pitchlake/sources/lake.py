@@ -9,6 +9,7 @@ from pitchlake.sources.tables import CsvTable, Table
 
 RAW, STAGE, ANALYTICS = "raw", "stage", "analytics"
 LAYERS = (RAW, STAGE, ANALYTICS)
+BY_SEASON, ERRORS, STATE = "stage_by_season", "errors", "state"
 
 
 class Lake:
@@ -16,6 +17,7 @@ class Lake:
 
         raw/<entity>_raw         delivered records, typed but not cleaned
         stage/<entity>_stage     clean tables
+        stage_by_season/<name>   clean tables with one folder per season
         analytics/<name>         tables for dashboards
         errors/<entity>/<kind>   rejected rows, as CSV
         state/<name>             what incremental jobs and streams remember
@@ -56,11 +58,11 @@ class Lake:
 
     def state(self, name: str) -> Table:
         """A table that a job keeps for its own next run."""
-        return self.table("state", name)
+        return self.table(STATE, name)
 
     def errors(self, subject: str, kind: str, schema: str) -> CsvTable:
         """The rows of a subject, usually an entity, that were set aside for one kind of reason."""
-        return CsvTable(self.spark, self.path("errors", subject, kind), schema)
+        return CsvTable(self.spark, self.path(ERRORS, subject, kind), schema)
 
     def rejects(self, entity: Entity, kind: str) -> CsvTable:
         """Whole raw rows that were set aside, in a form that can be replayed."""
@@ -68,7 +70,7 @@ class Lake:
 
     def superseded(self) -> list[str]:
         """The folders of all earlier table versions, which a retention job may expire."""
-        subjects = files.list_names(self.spark, self.path("errors"))
-        areas = [*LAYERS, "state", *(f"errors/{subject}" for subject in subjects)]
+        subjects = files.list_names(self.spark, self.path(ERRORS))
+        areas = [*LAYERS, BY_SEASON, STATE, *(f"{ERRORS}/{subject}" for subject in subjects)]
         tables = [table for area in areas for table in self.published(area).values()]
         return [folder for table in tables for folder in table.superseded()]

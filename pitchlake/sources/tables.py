@@ -10,6 +10,7 @@ writer at a time.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from itertools import groupby
 from typing import NamedTuple
@@ -69,7 +70,11 @@ class Table:
         """The folders that only readers who started earlier can still need."""
         live = self._live_writes()
         newest = live[-1].number if live else 0
-        return [w.folder for w in self._writes() if w.number < newest and w not in live]
+        folders = [w.folder for w in self._writes() if w.number < newest and w not in live]
+        if any(write.kind == _PARTITIONS for write in live):
+            for name, versions in self._partition_versions().items():
+                folders += [f"{folder}/{name}" for folder in versions[:-1]]
+        return folders
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
@@ -141,6 +146,15 @@ class Table:
             return live
         raise FileNotFoundError(f"no table has been published at {self.path}")
 
+    def _partition_versions(self) -> dict[str, list[str]]:
+        """For each partition, such as `season=2011`, the folders that have it, oldest first."""
+        versions = defaultdict(list)
+        for write in self._published_writes():
+            for name in files.list_names(self.spark, write.folder):
+                if "=" in name:
+                    versions[name].append(write.folder)
+        return versions
+
     def _next_folder(self, kind: str, label: str) -> str:
         number = 1 + max((write.number for write in self._writes()), default=0)
         name = f"{number:08d}-{kind}" + (f"-{label}" if label else "")
@@ -171,6 +185,8 @@ class CsvTable(Table):
     _DIALECT = {
         "header": True,
         "escape": '"',
+        # Left at its default, this drops NUL characters from values that hold a quote.
+        "charToEscapeQuoteEscaping": '"',
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
@@ -209,17 +225,13 @@ class PartitionedTable(Table):
 
     def read(self) -> DataFrame:
         """Every partition from the newest write that has it."""
-        frames, seen = [], set()
-        for write in reversed(self._published_writes()):
-            names = {name for name in files.list_names(self.spark, write.folder) if "=" in name}
-            current = [f"{write.folder}/{name}" for name in sorted(names - seen)]
-            reader = self.spark.read.option("basePath", write.folder)
-            frames.append(reader.load(current, "parquet", self.schema))
-            seen |= names
-        return union_all(frames)
+        newest = {name: versions[-1] for name, versions in self._partition_versions().items()}
 
-    def _write(self, rows: DataFrame, folder: str, **options: int) -> int:
-        return super()._write(rows.hint("rebalance", self.column), folder, **options)
+        def current_part_of(folder: str) -> DataFrame:
+            paths = [f"{folder}/{name}" for name in newest if newest[name] == folder]
+            return self.spark.read.load(paths, "parquet", self.schema, basePath=folder)
+
+        return union_all(map(current_part_of, sorted(set(newest.values())) or self.folders()))
 
     def _save(self, writer: DataFrameWriter, folder: str) -> None:
         writer.mode("append").partitionBy(self.column).parquet(folder)

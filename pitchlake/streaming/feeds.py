@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pitchlake.sources import files
 from pitchlake.sources.lake import Lake
 from pitchlake.sources.tables import Table
+from pitchlake.streaming.history import upsert_batch
 
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 1000
@@ -62,13 +63,13 @@ def upsert_updates(
     """A query that upserts the changed rows of a streaming aggregation into a table."""
 
     def store(batch: DataFrame, label: str) -> None:
-        table.upsert(batch, key, label)
+        upsert_batch(table, batch, key, label)
 
     return for_each_batch(updates, lake, table.path.rpartition("/")[2], store, "update")
 
 
 def catch_up(*writers: DataStreamWriter) -> None:
-    """Process everything that has arrived, then stop. To run for good, `start()` a writer instead."""
+    """Process everything that has arrived, then stop. `start()` a writer to run it for good."""
     queries = []
     try:
         for writer in writers:

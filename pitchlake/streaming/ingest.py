@@ -46,7 +46,7 @@ def load_records(lake: Lake, records: DataFrame) -> DataStreamWriter:
 def delivery_accounts(lake: Lake) -> DataFrame:
     """Per entity and delivery date, the rows that `load_records` has stored and set aside."""
     outputs = [
-        lake.raw(entity).read().selectExpr(f"{entity.name!r} AS entity", "delivered_on")
+        lake.raw(entity).read().select(F.lit(entity.name).alias("entity"), "delivered_on")
         for entity in ENTITIES
     ]
     outputs.append(_faulty_records(lake).read().select("entity", "delivered_on", "reason"))
@@ -67,7 +67,8 @@ def stage_rows(lake: Lake, entity: Entity, raw: DataFrame) -> list[DataStreamWri
     least = versions.agg(F.min(comparable_row(compared)).alias("_row")).select("_row.*")
     staged = to_stage_form(least.select(*compared), entity)
     rejects = lake.rejects(entity, STREAMED_NULL_KEYS)
+    incomplete = incomplete_rows(raw, entity)
     return [
         upsert_updates(staged, lake, lake.stage(entity), entity.key),
-        for_each_batch(incomplete_rows(raw, entity), lake, f"{entity.name}_rejects", rejects.append),
+        for_each_batch(incomplete, lake, f"{entity.name}_rejects", rejects.append),
     ]

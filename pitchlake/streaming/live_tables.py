@@ -8,12 +8,12 @@ from pitchlake.entities import APPEARANCES, GAME_EVENTS, GAME_LINEUPS, PLAYER_VA
 from pitchlake.functions.expressions import exprs
 from pitchlake.functions.seasons import season_of
 from pitchlake.operators.cleaning import complete_rows, fill_defaults, kept_rows
-from pitchlake.operators.dedupe import keep_least
+from pitchlake.operators.dedupe import comparable_row
 from pitchlake.operators.joins import lookup, with_keys, without_keys
 from pitchlake.operators.rows import union_all
 from pitchlake.sources.lake import Lake
 from pitchlake.streaming.feeds import for_each_batch, upsert_updates
-from pitchlake.streaming.history import add_to_totals, first_arrivals, remember
+from pitchlake.streaming.history import add_to_totals, append_batch, first_arrivals, remember
 
 LATEST_VALUATIONS = "latest_valuations"
 ACTIVE_RUNS = "player_active_runs"
@@ -22,6 +22,7 @@ SCORER_ROLES = "scorer_roles"
 SEASON_TOTALS = "player_season_totals"
 
 _SCORER = ["game_id", "player_id"]
+_ROLE = {"lineup_type": "type", "lineup_position": "position"}
 
 
 def latest_valuations(lake: Lake, valuations: DataFrame) -> DataStreamWriter:
@@ -100,55 +101,65 @@ def scorer_roles(lake: Lake, events: DataFrame, lineups: DataFrame) -> DataStrea
     """Every goal with the role and position in which its scorer was listed, whichever came first.
 
     A join of two streams would hold both for ever in the executors' state, and could not split a
-    hot key. Here they are kept in a table instead, and each batch is joined to that.
+    hot key. Here they are kept in a table instead, and each batch matches its own scorers again.
     """
     goals = complete_rows(events, GAME_EVENTS).where("event_type = 'goal'")
     listings = fill_defaults(complete_rows(lineups, GAME_LINEUPS), GAME_LINEUPS)
     both = union_all(
         [
             goals.select(*_SCORER, "club_id", "game_event_id"),
-            listings.select(*_SCORER, "club_id", "type", "position"),
+            listings.select(*_SCORER, "club_id", *exprs(**_ROLE)),
         ]
     )
     roles = lake.analytics(SCORER_ROLES)
 
     def store(batch: DataFrame, label: str) -> None:
         arrived, earlier = remember(lake.state("goals_and_listings"), batch.distinct(), label)
-        found = _match(arrived, arrived.union(earlier)).union(_match(earlier, arrived)).distinct()
+        touched = arrived.select(*_SCORER).distinct()
+        found = _match_goals(arrived.union(with_keys(earlier, touched, _SCORER)))
         if roles.exists():
-            found = without_keys(found, with_keys(roles.read(), arrived, _SCORER), found.columns)
-        roles.append(found, label)
+            found = without_keys(found, with_keys(roles.read(), touched, _SCORER), found.columns)
+        append_batch(roles, found, label)
 
     return for_each_batch(both, lake, SCORER_ROLES, store)
 
 
-def _match(with_goals: DataFrame, with_listings: DataFrame) -> DataFrame:
-    listings = with_listings.where("game_event_id IS NULL").selectExpr(
-        *_SCORER, "club_id AS listed_for", "type AS lineup_type", "position AS lineup_position"
-    )
-    return lookup(with_goals.where("game_event_id IS NOT NULL"), listings, _SCORER).selectExpr(
-        "game_event_id",
-        *_SCORER,
-        "lineup_type",
-        "lineup_position",
-        "club_id != listed_for AS own_goal",
+def _match_goals(rows: DataFrame) -> DataFrame:
+    """The distinct matches among rows that are either goals or listings.
+
+    A placeholder scorer may be listed for any number of clubs. The least and the greatest of them
+    tell whether one differs from the goal's club, so a goal meets each role once, not each club.
+    """
+    goals = rows.where("game_event_id IS NOT NULL").drop(*_ROLE)
+    listings = rows.where("game_event_id IS NULL").drop("game_event_id").distinct()
+    clubs = listings.groupBy(*_SCORER, *_ROLE).agg(*exprs(low="min(club_id)", high="max(club_id)"))
+    for_own_club = lookup(goals, listings, [*_SCORER, "club_id"])
+    for_other_club = lookup(goals, clubs, _SCORER).where("club_id != low OR club_id != high")
+    match = ["game_event_id", *_SCORER, *_ROLE]
+    return (
+        for_own_club.selectExpr(*match, "false AS own_goal")
+        .union(for_other_club.selectExpr(*match, "true AS own_goal"))
+        .distinct()
     )
 
 
 def season_totals(lake: Lake, appearances: DataFrame) -> DataStreamWriter:
     """Each player's matches, goals, assists and minutes per season, every appearance once.
 
-    A revision has to take back what its earlier version added, which a streaming aggregation cannot
-    do. So the versions are kept in a table, where each batch looks up what it replaces.
+    Every arrival is added. Where it meets a version that was counted before, the loser of the two
+    is taken back. A streaming aggregation cannot do that, so the versions are kept in a table.
     """
     totals, key = lake.analytics(SEASON_TOTALS), APPEARANCES.key
 
     def store(batch: DataFrame, label: str) -> None:
         versions = lake.state("appearance_versions")
         arrived, earlier = remember(versions, kept_rows(batch, APPEARANCES), label)
-        before = keep_least(with_keys(earlier, arrived, key), key)
-        after = keep_least(before.unionByName(arrived), key)
-        changes = _contributions(after, +1).unionByName(_contributions(before, -1))
+        version = comparable_row(arrived.columns)
+        old = earlier.select(*key, version.alias("old"))
+        new = arrived.select(*key, version.alias("new"))
+        duels = lookup(old, new, key).groupBy(*key)
+        losers = duels.agg(*exprs(loser="greatest(min(old), min(new))")).select("loser.*")
+        changes = _contributions(arrived, +1).unionByName(_contributions(losers, -1))
         add_to_totals(totals, changes, ["player_id", "season"], "matches", label)
 
     return for_each_batch(appearances, lake, SEASON_TOTALS, store)

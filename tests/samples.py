@@ -88,6 +88,12 @@ _POOLS = {
         "",
     ],
 }
+_POOLS_BY_TYPE = {
+    "bigint": [-1, 0, 0, 1, 1, 2, 3],
+    "double": [0.5, 26.0],
+    "string": AWKWARD_TEXTS,
+    "date": _DAYS,
+}
 _ID_RANGES = {"game_id": 50, "club_id": 8, "opponent_id": 8, "player_id": 14}
 _ROWS = {"appearances": 500, "game_lineups": 900, "game_events": 600, "clubs": 16, "players": 30}
 _DAMAGE = [
@@ -127,13 +133,11 @@ def _value(rng, column, kind):
             return 1 if rng.random() < 0.25 else rng.randint(1, count)
     if column.endswith(("_in_id", "_assist_id")):
         return rng.randint(-1, 14)
-    if kind == "string":
-        return rng.choice(AWKWARD_TEXTS)
-    return rng.choice({"bigint": [-1, 0, 0, 1, 1, 2, 3], "double": [0.5, 26.0], "date": _DAYS}[kind])
+    return rng.choice(_POOLS_BY_TYPE[kind])
 
 
 def _row(rng, entity):
-    row = {name: _value(rng, f"{entity.name}.{name}", kind) for name, kind in entity.columns.items()}
+    row = {c: _value(rng, f"{entity.name}.{c}", kind) for c, kind in entity.columns.items()}
     if "game_id" in row and rng.random() < 0.9:
         hosts, guests = 1 + row["game_id"] % 3, 1 + row["game_id"] % 7
         either = rng.choice([hosts, guests])

@@ -1,7 +1,9 @@
+"""The command line, run in the tests' own session."""
+
 import pytest
 
 from pitchlake import cli
-from pitchlake.catalog import JOBS
+from pitchlake.registry import JOBS
 from tests.support import assert_as_defined, assert_rows
 
 
@@ -21,7 +23,8 @@ def test_one_table_goes_from_a_csv_file_to_a_table_defined_in_sql(lake, tmp_path
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     (inbox / "player_valuations.csv").write_text("a,b,c,d,e\n1,2012-01-31,500,,\n,2012-01-31,9,,\n")
-    (tmp_path / "total.sql").write_text("SELECT sum(market_value_in_eur) FROM player_valuations_stage")
+    statement = "SELECT sum(market_value_in_eur) FROM player_valuations_stage"
+    (tmp_path / "total.sql").write_text(statement)
     cli.main(["refresh", str(inbox), lake.root, "--table", "player_valuations"])
     cli.main(["sql", lake.root, "total", str(tmp_path / "total.sql")])
     assert_rows(lake.analytics("total").read(), [(500,)])
@@ -40,11 +43,24 @@ def test_a_layer_without_its_inputs_fails_with_a_message(lake, small_data):
         cli.main(["refresh", small_data, lake.root, "--layer", "analytics"])
 
 
-def test_raw_tables_can_be_staged_directly(lake, small_data):
+def test_an_unknown_table_fails_with_a_message(lake, small_data):
+    with pytest.raises(SystemExit, match="matches"):
+        cli.main(["refresh", small_data, lake.root, "--table", "matches"])
+
+
+def test_raw_tables_can_be_staged_directly_and_named_in_the_catalog(spark, lake, small_data):
     cli.main(["refresh", small_data, lake.root, "--raw-tables", "--table", "clubs"])
     assert_as_defined(lake.published("stage")["clubs_stage"].read(), small_data, "stage_clubs")
+    cli.main(["register", lake.root, "--prefix", "direct_"])
+    assert_as_defined(spark.table("direct_stage.clubs_stage"), small_data, "stage_clubs")
 
 
 def test_a_report_is_stored_as_an_analytics_table(lake, small_data):
     cli.main(["run", "head_to_head", small_data, lake.root])
     assert_as_defined(lake.analytics("head_to_head").read(), small_data, "head_to_head")
+
+
+def test_a_report_can_read_the_stage_tables_of_the_lake(lake, small_data):
+    cli.main(["run", "stage_games", small_data, lake.root])
+    cli.main(["run", "manager_spells", lake.root, lake.root])
+    assert_as_defined(lake.analytics("manager_spells").read(), small_data, "manager_spells")

@@ -20,7 +20,15 @@ from pitchlake.sources.csv_records import (
 )
 from pitchlake.sources.csv_schemas import detect_entity
 from tests.samples import csv_line
-from tests.support import assert_as_defined, assert_rows, defined_rows, query, rows_of, settings
+from tests.support import (
+    assert_as_defined,
+    assert_rows,
+    defined_rows,
+    physical_plan,
+    query,
+    rows_of,
+    settings,
+)
 
 NOTES = Entity("notes", {"no": "bigint", "text": "string", "day": "date", "share": "double"})
 
@@ -99,7 +107,8 @@ def test_a_detected_schema_loads_its_own_records(spark):
 def test_loading_without_a_schema_takes_every_record_of_the_right_width(spark, medium_data):
     checked = defined_rows(medium_data, "checked_records", "entity, reason, fields[2]")
     fitting = [(c,) for e, reason, c in checked if e == "games" and reason in (None, "bad_value")]
-    assert_rows(jobs.load_with_detected_schema(spark, medium_data).select("competition_id"), fitting)
+    loaded = jobs.load_with_detected_schema(spark, medium_data)
+    assert_rows(loaded.select("competition_id"), fitting)
 
 
 def test_a_folder_of_files_loads_like_the_records_table(spark, medium_data, tmp_path):
@@ -137,3 +146,14 @@ def test_an_unclosed_quote_spoils_only_its_own_line(spark, tmp_path, monkeypatch
     found = read_records(spark, str(tmp_path), NOTES)
     assert_rows(found.select("record_no", "body"), enumerate(lines))
     assert read_records(spark, str(tmp_path), GAME_EVENTS).isEmpty()
+
+
+def test_one_line_records_are_numbered_in_file_order_without_a_shuffle(spark, tmp_path):
+    lines = {name: [f"{no},{name}" for no in range(200)] for name in ("notes-b", "notes-a")}
+    for name, bodies in lines.items():
+        (tmp_path / f"{name}.csv").write_text("\n".join(bodies))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        found = read_records(spark, str(tmp_path))
+    assert "hashpartitioning" not in physical_plan(found)
+    in_order = found.orderBy("record_id").select("record_no", "body")
+    assert rows_of(in_order) == [*enumerate(lines["notes-a"]), *enumerate(lines["notes-b"])]

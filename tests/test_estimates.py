@@ -58,7 +58,7 @@ def test_seller_ranks_are_the_pagerank_fixed_point(spark, data):
 
 
 def check_communities(spark, data):
-    """Check the counts of every club; return the share of moves inside communities, and modularity."""
+    """Check every club's counts; return the share of moves inside communities, and modularity."""
     moves = defined_rows(data, "dedupe_transfers", "from_club_name, to_club_name")
     moves = [move for move in moves if move[0] != move[1] and not set(move) & set(NOT_CLUBS)]
     ends = moves + [move[::-1] for move in moves]
@@ -128,7 +128,7 @@ def test_rare_styles_get_clusters_beside_a_crowd_of_equals(spark, distinct):
     goals = [0] * 3000 + [1, 2, 3, 4, 5, 10**6][: distinct - 1]
     rows = [(str(no), 1, no, 1, "L1", None, count, 0, 0, 0, 450) for no, count in enumerate(goals)]
     clustered = styles.style_clusters(raw_rows(spark, APPEARANCES, *rows))
-    assert_rows(clustered.select("cluster_no").distinct(), [(no,) for no in range(min(distinct, 6))])
+    assert {row.cluster_no for row in clustered.collect()} == set(range(min(distinct, 6)))
 
 
 def decided_outcomes(data):
@@ -145,11 +145,20 @@ def test_every_later_game_gets_three_chances(spark, data):
     assert all(min(row[2:]) > 0 and sum(row[2:]) == pytest.approx(1) for row in rows)
 
 
+def relative_log_loss(spark, data):
+    """The model's log loss over that of always predicting the earlier games' shares."""
+    shares = Counter(outcome for _, later, outcome in decided_outcomes(data) if not later)
+    rows = models.match_outcome_model(spark, data).collect()
+    loss = np.mean([np.log(row[f"p_{row.outcome}"]) for row in rows])
+    return loss / np.mean([np.log(shares[row.outcome] / shares.total()) for row in rows])
+
+
 def test_outcome_chances_beat_the_historical_shares(spark, large_data):
-    shares = Counter(outcome for _, later, outcome in decided_outcomes(large_data) if not later)
-    rows = models.match_outcome_model(spark, large_data).collect()
-    loss = -np.mean([np.log(row[f"p_{row.outcome}"]) for row in rows])
-    assert loss <= 0.98 * -np.mean([np.log(shares[row.outcome] / shares.total()) for row in rows])
+    assert relative_log_loss(spark, large_data) <= 0.98
+
+
+def test_outcome_chances_do_not_overfit_a_few_games(spark, medium_data):
+    assert relative_log_loss(spark, medium_data) <= 1.05
 
 
 def test_outcome_chances_know_nothing_of_the_same_day_or_later(spark, messy_data):
@@ -157,10 +166,8 @@ def test_outcome_chances_know_nothing_of_the_same_day_or_later(spark, messy_data
     changed = "if(date >= '2011-07-04', home_club_goals + 9, home_club_goals) AS home_club_goals"
     altered = games.selectExpr(*(changed if c == "home_club_goals" else c for c in games.columns))
     until_then = games.where("date <= '2011-07-04'").select("game_id")
-    before, after = (
-        outcomes.outcome_probabilities(g, date(2011, 7, 1)).join(until_then, "game_id").drop("outcome")
-        for g in (games, altered)
-    )
+    chances = (outcomes.outcome_probabilities(g, date(2011, 7, 1)) for g in (games, altered))
+    before, after = (rows.join(until_then, "game_id").drop("outcome") for rows in chances)
     assert before.count() > 0
     assert_rows(after, rows_of(before))
 
@@ -228,7 +235,8 @@ def test_estimated_quantiles_are_close_in_rank(spark, data):
         values = groups[row[:2]]
         for share, estimate in zip((0.5, 0.9, 0.99), row[3:], strict=True):
             assert estimate in values
-            assert np.mean(values < estimate) - 0.005 <= share <= np.mean(values <= estimate) + 0.005
+            assert np.mean(values < estimate) - 0.005 <= share
+            assert share <= np.mean(values <= estimate) + 0.005
 
 
 def test_hot_keys_are_all_reported_and_cold_ones_are_not(spark, data):

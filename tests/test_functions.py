@@ -1,11 +1,15 @@
+"""Column expressions at their borders."""
+
 from datetime import date, datetime
 
+from pitchlake.functions.expressions import literal
 from pitchlake.functions.ratios import ratio, rounded_ratio
 from pitchlake.functions.seasons import season_label, season_of
 from pitchlake.functions.text import folded, full_name, strip_leading_comma
 from pitchlake.functions.typed_text import utc_timestamp
 from pitchlake.operators.rows import literal_rows
-from tests.support import assert_rows, settings
+from tests.samples import AWKWARD_TEXTS
+from tests.support import assert_rows, rows_of, settings
 
 
 def check(spark, schema, columns, cases):
@@ -38,7 +42,13 @@ def test_ratios_are_rounded_half_up_without_binary_error(spark):
 
 
 def test_a_ratio_needs_a_positive_denominator(spark):
-    check(spark, "a bigint, b bigint", [ratio("a", "b")], [(1, 4, 0.25), (1, 0, None), (1, -2, None)])
+    cases = [(1, 4, 0.25), (1, 0, None), (1, -2, None)]
+    check(spark, "a bigint, b bigint", [ratio("a", "b")], cases)
+
+
+def test_literals_come_back_from_sql_unchanged(spark):
+    values = (*AWKWARD_TEXTS, "it's", -7, 2**40, 0.1, 1e-300, date(2012, 2, 29), [[1], [2, 3]])
+    assert rows_of(spark.range(1).selectExpr(*map(literal, values))) == [values]
 
 
 def test_full_names_are_not_trimmed(spark):

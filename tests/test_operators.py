@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pitchlake.operators import connectivity, neighbours
+from pitchlake.operators import connectivity, neighbours, sparse_systems
 from pitchlake.operators.communities import modularity_communities
 from pitchlake.operators.connectivity import connected_components, hops_from
 from pitchlake.operators.cooccurrence import shared_groups
@@ -54,7 +54,8 @@ def test_joining_either_side_equals_a_join_with_or(spark, rng):
     sides = [1, 1, 2, 3, 9, None]
     games = [(no, rng.choice(sides), rng.choice(sides)) for no in range(80)]
     games = literal_rows(spark, games, "game int, home int, away int")
-    clubs = literal_rows(spark, [(1, "a"), (1, "b"), (2, "c"), (None, "d")], "club int, name string")
+    clubs = [(1, "a"), (1, "b"), (2, "c"), (None, "d")]
+    clubs = literal_rows(spark, clubs, "club int, name string")
     expected = clubs.join(games, F.expr("home = club OR away = club"))
     joined = join_either_side(games, "home", "away", clubs, "club")
     assert_rows(joined.select(expected.columns), rows_of(expected))
@@ -105,7 +106,8 @@ def test_ordered_groups_equal_plain_windows(timeline, either_path):
 
 def test_ties_share_a_rank_across_slices(timeline, either_path):
     ranked = OrderedGroups.of(timeline, ["k"], ["v"]).rank("place").rows
-    assert_rows(ranked, rows_of(timeline.selectExpr("*", "rank() OVER (PARTITION BY k ORDER BY v)")))
+    expected = timeline.selectExpr("*", "rank() OVER (PARTITION BY k ORDER BY v)")
+    assert_rows(ranked, rows_of(expected))
 
 
 def test_as_of_join_never_looks_ahead(spark, rng, either_path):
@@ -116,7 +118,8 @@ def test_as_of_join_never_looks_ahead(spark, rng, either_path):
         known = [(since, v) for (k, since), v in history.items() if k == key and since <= day]
         return max(known, default=(None, None))
 
-    entries = literal_rows(spark, [(*key, v) for key, v in history.items()], "k int, since int, v int")
+    entries = [(*key, v) for key, v in history.items()]
+    entries = literal_rows(spark, entries, "k int, since int, v int")
     joined = as_of_join(literal_rows(spark, facts, "k int, day int"), "day", entries, "since", "k")
     assert_rows(joined, [(*fact, *latest(*fact)) for fact in facts])
 
@@ -145,7 +148,7 @@ def test_frequent_pairs_keep_all_their_groups(spark, rng, either_path):
     groups = {no: rng.sample(range(14), size) for no, size in enumerate(sizes)}
     rows = [(no, member) for no, members in groups.items() for member in members]
     shared = shared_groups(literal_rows(spark, rows + rows[:4], "g int, m int"), ["g"], "m", 4)
-    pairs = Counter(pair for members in groups.values() for pair in combinations(sorted(members), 2))
+    pairs = Counter(pair for group in groups.values() for pair in combinations(sorted(group), 2))
     assert_rows(
         shared.groupBy("first", "second").count().where("count >= 4"),
         [(*pair, count) for pair, count in pairs.items() if count >= 4],
@@ -182,7 +185,8 @@ def test_components_follow_long_chains_and_large_groups(spark, rng):
     rows = [(member, f"link {no + end}") for no, member in enumerate(chain) for end in (0, 1)]
     rows += [(member, "crowd") for member in range(500, 600)] + [(7, "alone"), (7, "alone")]
     components = connected_components(literal_rows(spark, rows, "m int, g string"), "m", "g")
-    assert_rows(components, [(7, 7), *((m, 100) for m in chain), *((m, 500) for m in range(500, 600))])
+    parts = [7], chain, range(500, 600)
+    assert_rows(components, [(member, min(part)) for part in parts for member in part])
 
 
 def test_hops_take_the_shortest_way_and_leave_out_strangers(spark, monkeypatch):
@@ -198,12 +202,27 @@ def test_communities_are_the_planted_ones(spark):
     edges = [(a, b, 3) for clique in cliques for a, b in combinations(clique, 2)]
     edges += [(clique[0], (clique[-1] + 2) % 35, 1) for clique in cliques] + [(80, 81, 1)]
     found = defaultdict(set)
-    labelled = modularity_communities(literal_rows(spark, edges, "source int, target int, weight int"))
-    for node, community in rows_of(labelled.select("node", "community")):
+    graph = literal_rows(spark, edges, "source int, target int, weight int")
+    for node, community in rows_of(modularity_communities(graph).select("node", "community")):
         found[community].add(node)
     assert sorted(found.values(), key=min) == [*map(set, cliques), {80, 81}]
 
 
+def test_two_nodes_tied_mostly_to_each_other_are_solved_in_a_few_queries(spark, monkeypatch):
+    monkeypatch.setattr(sparse_systems, "MAX_QUERIES", 6)
+    weights = np.array([[0, 50_000, 0], [50_000, 0, 3], [0, 3, 0]])
+    diagonal, totals = 2 + weights.sum(axis=1), [401.0, -400.5, 2.5]
+    equations = list(zip(range(3), diagonal.tolist(), totals, strict=True))
+    links = [(*pair, int(weight)) for pair, weight in np.ndenumerate(weights) if weight]
+    solved = sparse_systems.solve_dominant(
+        literal_rows(spark, equations, "node int, diagonal int, total double"),
+        literal_rows(spark, links, "source int, target int, weight int"),
+        margin=2,
+    )
+    expected = np.linalg.solve(np.diag(diagonal) - weights, totals)
+    assert [value for _, value in sorted(rows_of(solved))] == pytest.approx(expected, rel=1e-3)
+
+
 @pytest.mark.parametrize("size", [0, 1, 4, 1500])
 def test_neighbours_are_those_of_brute_force(spark, monkeypatch, size):
     monkeypatch.setattr(neighbours, "SITES_PER_CELL", 40)

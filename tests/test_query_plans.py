@@ -4,10 +4,10 @@ import re
 
 import pytest
 
-from pitchlake.catalog import JOBS, writes_tables
 from pitchlake.entities import CLUBS, GAME_EVENTS, GAMES
 from pitchlake.operators.joins import lookup, with_group_totals
 from pitchlake.plans import analytics
+from pitchlake.registry import JOBS, writes_tables
 from pitchlake.reports import jobs as reports
 from pitchlake.sources.raw import read_staged
 from tests.support import physical_plan, settings
@@ -59,7 +59,8 @@ def test_reports_join_by_key_and_stay_in_the_jvm(spark, small_data, name):
     ids=["after grouping", "between groupings"],
 )
 def test_a_hot_join_key_is_split_over_tasks(spark, join):
-    facts = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, id, 0) AS k", "xxhash64(id) AS v")
+    ids = spark.range(60_000, numPartitions=8)
+    facts = ids.selectExpr("if(id % 3 = 0, id, 0) AS k", "xxhash64(id) AS v")
     with settings(spark, NO_BROADCAST | SMALL_SKEW):
         joined = join(facts)
         joined.collect()

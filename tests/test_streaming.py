@@ -6,13 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pitchlake.catalog import JOBS
-from pitchlake.entities import GAME_EVENTS
+from pitchlake.entities import GAME_EVENTS, GAME_LINEUPS
+from pitchlake.registry import JOBS
 from pitchlake.sources.tables import Table
-from pitchlake.streaming import jobs
+from pitchlake.streaming import history, jobs
 from pitchlake.streaming.feeds import MIN_BATCHES
 from pitchlake.streaming.ingest import STREAMED_NULL_KEYS
-from tests.support import assert_as_defined
+from tests.samples import write_table
+from tests.support import assert_as_defined, assert_rows
 
 STREAMS = [name for name, job in JOBS.items() if job.__module__ == jobs.__name__]
 
@@ -55,3 +56,19 @@ def test_a_single_file_comes_in_several_batches_and_only_once(spark, lake, messy
     assert len(lake.stage(GAME_EVENTS).folders()) == MIN_BATCHES
     quarantined = lake.rejects(GAME_EVENTS, STREAMED_NULL_KEYS).read()
     assert_as_defined(quarantined, messy_data, "reject_csv_roundtrip")
+
+
+@pytest.mark.parametrize("name", ["stream_player_season_totals", "stream_goals_with_lineups"])
+def test_gathering_the_folders_of_a_history_changes_no_result(spark, messy_data, monkeypatch, name):
+    monkeypatch.setattr(history, "MAX_FOLDERS", 2)
+    assert_as_defined(JOBS[name](spark, messy_data), messy_data, name)
+
+
+def test_a_scorer_listed_for_every_club_is_not_paired_with_each_of_them(spark, tmp_path):
+    clubs = range(50_000)
+    goals = [(str(club), 1, club, 7, "goal", *[None] * 5) for club in clubs]
+    listings = [(str(club), 1, club, 7, "starter", *[None] * 5) for club in clubs]
+    write_table(tmp_path / "game_events_raw.parquet", GAME_EVENTS.columns, goals)
+    write_table(tmp_path / "game_lineups_raw.parquet", GAME_LINEUPS.columns, listings)
+    roles = jobs.stream_goals_with_lineups(spark, str(tmp_path))
+    assert_rows(roles.groupBy("own_goal").count(), [(False, len(clubs)), (True, len(clubs))])

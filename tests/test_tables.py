@@ -1,11 +1,11 @@
+"""Stored tables: what readers see after whole, failed, repeated and partial writes."""
+
 import random
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 
 from pitchlake.operators.rows import literal_rows
-from pitchlake.scratch import shared_folder
 from pitchlake.sources import tables
 from pitchlake.sources.lake import Lake
 from pitchlake.sources.tables import DELETED, PartitionedTable
@@ -37,7 +37,8 @@ def test_replacing_leaves_earlier_readers_undisturbed(lake, pairs):
 def test_a_failed_write_stays_invisible(spark, lake, pairs):
     table = lake.analytics("t")
     table.replace(pairs((1, "old")))
-    failing = spark.range(8).selectExpr("id AS k", "if(id = 7, raise_error('disk full'), 'new') AS v")
+    last_fails = "if(id = 7, raise_error('disk full'), 'new') AS v"
+    failing = spark.range(8).selectExpr("id AS k", last_fails)
     with pytest.raises(Exception, match="disk full"):
         table.replace(failing, "second")
     assert not table.has("second")
@@ -79,6 +80,8 @@ def test_partitions_are_replaced_and_emptied_one_by_one(spark, tmp_path, pairs):
     table.replace(pairs((1, "a"), (2, "b"), (3, "c"), (None, "d")))
     table.replace_partitions(pairs((1, "x"), (5, "y")), [1, 2, 5, None])
     assert_rows(table.read(), [("x", 1), ("c", 3), ("y", 5)])
+    replaced = ["k=1", "k=2", "k=__HIVE_DEFAULT_PARTITION__"]
+    assert table.superseded() == [f"{table.folders()[0]}/{name}" for name in replaced]
 
 
 def test_csv_gives_back_every_text_as_it_was(spark, lake):
@@ -91,14 +94,3 @@ def test_csv_gives_back_every_text_as_it_was(spark, lake):
     table.replace(literal_rows(spark, rows, table.schema))
     assert_rows(table.read(), rows)
     assert all(file.read_bytes().startswith(b"a,b\n") for file in Path(lake.root).rglob("*.csv"))
-
-
-def session_with(master, folder):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": folder})
-
-
-def test_a_cluster_has_to_name_its_shared_folder():
-    assert shared_folder(session_with("yarn", "hdfs:///scratch")) == "hdfs:///scratch"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session_with("yarn", None))

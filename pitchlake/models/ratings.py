@@ -1,8 +1,9 @@
 """How strong clubs are, judged by whom they beat."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pitchlake.functions.expressions import exprs, literal
+from pitchlake.functions.expressions import exprs, literal, stack
 from pitchlake.operators.joins import lookup
 from pitchlake.operators.rows import sized_for
 from pitchlake.operators.sparse_systems import solve_dominant
@@ -15,6 +16,7 @@ ELO_START, ELO_STEP, ELO_SPREAD = 1500, 32, 400
 _IMAGINED_GAMES = 2
 
 _MONTHS_PER_QUERY = 6
+_EVERY_MONTH = "every"
 
 
 def elo_ratings(games: DataFrame) -> DataFrame:
@@ -25,27 +27,40 @@ def elo_ratings(games: DataFrame) -> DataFrame:
     stored in order of month, which lets each month's scan skip the others.
     """
     meetings, measured = materialize_measuring(
-        club_results(games)
-        .groupBy(*exprs(month="string(trunc(date, 'month'))"), "club_id", "opponent_id")
-        .agg(*exprs(games="count(*)", score="sum(signum(goals_for - goals_against) + 1) / 2"))
-        .orderBy("month", "club_id", "opponent_id"),
-        months="sort_array(collect_set(month))",
+        _monthly_meetings(games).orderBy("month", "club_id", "opponent_id"),
+        months=f"sort_array(collect_set(nullif(month, {literal(_EVERY_MONTH)})))",
         rows="count(*)",
     )
-    clubs = materialize(meetings.groupBy("club_id").agg(*exprs(games="sum(games)")))
-    # Every month each club also meets itself in no games, which carries idle clubs along.
-    idling = clubs.selectExpr("'any' AS month", "club_id", "club_id", "0L AS games", "0D AS score")
-    calendar = sized_for(meetings.union(idling), measured["rows"])
+    months, workload = measured["months"], measured["rows"]
+    clubs = meetings.where(F.col("month") == _EVERY_MONTH).select("club_id", "games")
+    calendar = meetings.withColumn("games", F.expr("if(club_id = opponent_id, 0, games)"))
+    calendar = sized_for(calendar, workload)
     ratings = clubs.selectExpr("club_id", f"{ELO_START}D AS rating", f"{ELO_START}D AS peak_rating")
-    months = measured["months"]
     for first in range(0, len(months), _MONTHS_PER_QUERY):
-        ratings = sized_for(ratings, measured["rows"])
+        ratings = sized_for(ratings, workload)
         for month in months[first : first + _MONTHS_PER_QUERY]:
-            ratings = _rate_month(ratings, calendar.where(f"month IN ({literal(month)}, 'any')"))
+            ratings = _rate_month(ratings, calendar.where(F.col("month").isin(month, _EVERY_MONTH)))
         ratings = materialize(ratings)
     return clubs.join(ratings, "club_id")
 
 
+def _monthly_meetings(games: DataFrame) -> DataFrame:
+    """Each club's `games` and `score` per `month` and opponent.
+
+    One more row per club holds its totals, as a meeting with itself that belongs to every month.
+    That row carries the club's rating along, also through months in which it does not play.
+    """
+    against_opponent = "string(trunc(date, 'month')), opponent_id"
+    with_itself = f"{literal(_EVERY_MONTH)}, club_id"
+    both = stack([against_opponent, with_itself], "month, opponent_id")
+    return (
+        club_results(games)
+        .select("club_id", "goals_for", "goals_against", both)
+        .groupBy("month", "club_id", "opponent_id")
+        .agg(*exprs(games="count(*)", score="sum(signum(goals_for - goals_against) + 1) / 2"))
+    )
+
+
 def _rate_month(ratings: DataFrame, meetings: DataFrame) -> DataFrame:
     """Bring both ratings of each pairing together, then hand the surprise back to both clubs.
 

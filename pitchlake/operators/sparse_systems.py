@@ -6,6 +6,7 @@ The unknowns stay in Spark throughout. Only a few sums come back, to decide when
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitchlake.functions.expressions import exprs, literal, stack
 from pitchlake.operators.joins import lookup
@@ -60,8 +61,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     """The PageRank `score` of every `node` of edges (`source`, `target`, positive `weight`).
 
     Random jumps and nodes without outgoing edges add the same amount to every node. That amount
-    only scales the solution, so it is taken as 1 and the scores are normalised at the end. Each
-    score's relative error is within `tolerance`.
+    only scales the solution, so each query sets it to suit the values reached so far, and scores
+    are normalised at the end. Each score's relative error is within `tolerance`.
     """
     edges = materialize(edges.groupBy("source", "target").agg(*exprs(weight="sum(double(weight))")))
     ends = edges.select(stack(["source, weight", "target, 0D"], "node, outgoing"))
@@ -78,10 +79,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     state = nodes.selectExpr("node", "1D AS constant", "1D AS value")
     for _ in range(MAX_QUERIES):
         state, measured = materialize_measuring(
-            sweeper.improve(state), worst="max(abs(shortfall) / value)", total="sum(value)"
+            sweeper.improve(state),
+            worst="max(abs(shortfall) / value)",
+            total="sum(value)",
+            suitable="avg(constant - shortfall)",
         )
         if measured["worst"] * walk_length <= tolerance:
             return state.selectExpr("node", f"value / {literal(measured['total'])} AS score")
+        state = state.withColumn("constant", F.lit(measured["suitable"]))
     raise RuntimeError("PageRank did not converge")
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,9 +14,10 @@ T = TypeVar("T")
 
 
 def settle(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[Future[T]]:
-    """Run all actions to their end, under the caller's job group, and return their outcomes."""
+    """Run all actions to their end, in the caller's job group and context; return the outcomes."""
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(MAX_THREADS) as pool:
-        return [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [pool.submit(copy_context().run, target) for target in targets]
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

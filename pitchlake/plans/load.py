@@ -6,19 +6,30 @@ from pyspark.sql import DataFrame
 
 from pitchlake.concurrency import concurrently
 from pitchlake.entities import Entity
-from pitchlake.sources.csv_records import MALFORMED_SCHEMA, malformed_records, typed_rows
+from pitchlake.sources.csv_records import (
+    MALFORMED_SCHEMA,
+    malformed_records,
+    records_of,
+    typed_rows,
+)
 from pitchlake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
 
 def publish_raw(lake: Lake, entity: Entity, records: DataFrame) -> int:
-    """Replace an entity's raw table and its malformed records; return the number of the latter."""
+    """Replace an entity's raw table and its malformed records; return the number of the latter.
+
+    A missing delivery never empties a table. To do that on purpose, deliver only a header.
+    """
+    table = lake.raw(entity)
+    if table.exists() and records_of(records, entity.name).isEmpty() and not table.read().isEmpty():
+        raise FileNotFoundError(f"nothing was delivered for {entity.name}")
     errors = lake.errors(entity.name, "malformed", MALFORMED_SCHEMA)
     loaded, malformed = concurrently(
         lake.spark,
         [
-            lambda: lake.raw(entity).replace(typed_rows(records, entity)),
+            lambda: table.replace(typed_rows(records, entity)),
             lambda: errors.replace(malformed_records(records, entity)),
         ],
     )

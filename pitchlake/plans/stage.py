@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -47,7 +47,7 @@ def publish_stage(lake: Lake, entity: Entity, raw: DataFrame) -> StageCounts:
     if entity.key:
         writes.append(lambda: lake.rejects(entity, DUPLICATES).replace(duplicate_rows(raw, entity)))
     counts = StageCounts(*concurrently(lake.spark, writes))
-    log.info("%s: %s", entity.name, counts)
+    log.info("%s: %d rows staged, %d with null keys, %d duplicates", entity.name, *astuple(counts))
     return counts
 
 

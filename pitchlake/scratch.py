@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -11,8 +12,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pitchlake.functions.expressions import exprs
 from pitchlake.sources import files
 
-# The folders that `materialize` has made in this process. Nothing else is ever removed.
-_own_steps: list[str] = []
+# The folders that `materialize` has made within `tidying_up`. Nothing else is ever removed.
+_own_copies: ContextVar[list[str]] = ContextVar("own_copies")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,7 +42,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.parquet(folder, mode="errorifexists")
-    _own_steps.append(folder)
+    _own_copies.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -69,14 +70,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def tidying_up(spark: SparkSession) -> Iterator[None]:
-    """Remove the copies that this process materializes during the block, when the block ends.
+    """Remove the copies that the block materializes, when it ends.
 
     A job's result may still read such copies, so store it within the block.
     """
-    first = len(_own_steps)
+    copies: list[str] = []
+    outer_scope = _own_copies.set(copies)
     try:
         yield
     finally:
-        while len(_own_steps) > first:
-            storage, location = files.locate(spark, _own_steps.pop())
+        _own_copies.reset(outer_scope)
+        for folder in copies:
+            storage, location = files.locate(spark, folder)
             storage.delete(location, True)

@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# A refresh compiles more than the 100 classes that Spark keeps, and would compile them again.
+STARTUP_SETTINGS = {"spark.sql.codegen.cache.maxEntries": "2000"}
+
 # No feed has a latest arrival time, so stream state only grows; RocksDB keeps it off the heap.
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -14,7 +17,7 @@ RECOMMENDED_SETTINGS = {
 
 def get_session() -> SparkSession:
     """The current or a new session, with the recommended settings that the cluster left open."""
-    spark = SparkSession.builder.appName("pitchlake").getOrCreate()
+    spark = SparkSession.builder.appName("pitchlake").config(map=STARTUP_SETTINGS).getOrCreate()
     for name, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

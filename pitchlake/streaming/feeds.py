@@ -6,6 +6,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from pitchlake.scratch import tidying_up
 from pitchlake.sources import files
 from pitchlake.sources.lake import Lake
 from pitchlake.sources.tables import Table
@@ -51,7 +52,8 @@ def for_each_batch(
 
     def labelled(batch: DataFrame, batch_no: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        store(batch, f"{query_id}-{batch_no}")
+        with tidying_up(lake.spark):
+            store(batch, f"{query_id}-{batch_no}")
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(labelled)
     return writer.option("checkpointLocation", lake.path("checkpoints", name))

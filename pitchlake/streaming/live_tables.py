@@ -11,6 +11,7 @@ from pitchlake.operators.cleaning import complete_rows, fill_defaults, kept_rows
 from pitchlake.operators.dedupe import comparable_row
 from pitchlake.operators.joins import lookup, with_keys, without_keys
 from pitchlake.operators.rows import union_all
+from pitchlake.scratch import materialize
 from pitchlake.sources.lake import Lake
 from pitchlake.streaming.feeds import for_each_batch, upsert_updates
 from pitchlake.streaming.history import add_to_totals, append_batch, first_arrivals, remember
@@ -114,31 +115,36 @@ def scorer_roles(lake: Lake, events: DataFrame, lineups: DataFrame) -> DataStrea
     roles = lake.analytics(SCORER_ROLES)
 
     def store(batch: DataFrame, label: str) -> None:
-        arrived, earlier = remember(lake.state("goals_and_listings"), batch.distinct(), label)
-        touched = arrived.select(*_SCORER).distinct()
-        found = _match_goals(arrived.union(with_keys(earlier, touched, _SCORER)))
+        arrived, earlier = remember(lake.state("goals_and_listings"), batch, label)
+        known, touched = arrived.union(earlier), arrived.select(*_SCORER).distinct()
+        scored = materialize(with_keys(known.where("game_event_id IS NOT NULL"), touched, _SCORER))
+        scorers = scored.select(*_SCORER).distinct()
+        listed = with_keys(known.where("game_event_id IS NULL"), scorers, _SCORER)
+        found = _match_goals(scored.drop(*_ROLE), listed)
         if roles.exists():
-            found = without_keys(found, with_keys(roles.read(), touched, _SCORER), found.columns)
+            found = without_keys(found, with_keys(roles.read(), scorers, _SCORER), found.columns)
         append_batch(roles, found, label)
 
     return for_each_batch(both, lake, SCORER_ROLES, store)
 
 
-def _match_goals(rows: DataFrame) -> DataFrame:
-    """The distinct matches among rows that are either goals or listings.
+def _match_goals(goals: DataFrame, listings: DataFrame) -> DataFrame:
+    """The distinct matches of goals and listings, each with whether it is an `own_goal`.
 
-    A placeholder scorer may be listed for any number of clubs. The least and the greatest of them
-    tell whether one differs from the goal's club, so a goal meets each role once, not each club.
+    A goal is matched in two scopes: with the listings for its own club, and with those for any
+    club, where the scope is null. There the least and the greatest club tell whether one differs
+    from the goal's. So a goal meets each role once, however many clubs list a placeholder scorer.
     """
-    goals = rows.where("game_event_id IS NOT NULL").drop(*_ROLE)
-    listings = rows.where("game_event_id IS NULL").drop("game_event_id").distinct()
-    clubs = listings.groupBy(*_SCORER, *_ROLE).agg(*exprs(low="min(club_id)", high="max(club_id)"))
-    for_own_club = lookup(goals, listings, [*_SCORER, "club_id"])
-    for_other_club = lookup(goals, clubs, _SCORER).where("club_id != low OR club_id != high")
-    match = ["game_event_id", *_SCORER, *_ROLE]
+    in_both_scopes = ["*", "explode(array(club_id, NULL)) AS scope"]
+    roles = (
+        listings.selectExpr(*in_both_scopes)
+        .groupBy(*_SCORER, "scope", *_ROLE)
+        .agg(*exprs(least_club="min(club_id)", greatest_club="max(club_id)"))
+    )
     return (
-        for_own_club.selectExpr(*match, "false AS own_goal")
-        .union(for_other_club.selectExpr(*match, "true AS own_goal"))
+        lookup(goals.selectExpr(*in_both_scopes), roles, [*_SCORER, "scope"], null_safe=True)
+        .where("scope IS NOT NULL OR club_id != least_club OR club_id != greatest_club")
+        .selectExpr("game_event_id", *_SCORER, *_ROLE, "scope IS NULL AS own_goal")
         .distinct()
     )
 

@@ -4,18 +4,20 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from pitchlake.operators import cooccurrence, ordered, rows
+from pitchlake.session import STARTUP_SETTINGS
 from pitchlake.sources.lake import Lake
 from tests import samples
-from tests.support import settings
+from tests.support import small_groups_treated_as_hot
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=STARTUP_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.buffer.pageSize", "1m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -56,10 +58,6 @@ def lake(spark, tmp_path):
 
 
 @pytest.fixture
-def small_groups_are_hot(spark, monkeypatch):
-    """Send a handful of rows down the paths that huge groups take."""
-    monkeypatch.setattr(ordered, "MIN_HOT_ROWS", 2)
-    monkeypatch.setattr(rows, "ROWS_PER_TASK", 2)
-    monkeypatch.setattr(cooccurrence, "MAX_DIRECT_SIZE", 4)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+def small_groups_are_hot(spark):
+    with small_groups_treated_as_hot(spark):
         yield

@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import pytest
 
 from pitchlake.definitions import definition
 from pitchlake.operators.rows import literal_rows
@@ -26,6 +27,17 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def small_groups_treated_as_hot(spark):
+    """Send a handful of rows down the paths that huge groups take."""
+    keep_partitions = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with pytest.MonkeyPatch.context() as patch, settings(spark, keep_partitions):
+        patch.setattr("pitchlake.operators.ordered.MIN_HOT_ROWS", 2)
+        patch.setattr("pitchlake.operators.rows.ROWS_PER_TASK", 2)
+        patch.setattr("pitchlake.operators.cooccurrence.MAX_DIRECT_SIZE", 4)
+        yield
+
+
 def raw_rows(spark, entity, *rows):
     """Raw rows from tuples of leading values; the remaining columns are null."""
     padded = [(*row, *[None] * (len(entity.columns) - len(row))) for row in rows]

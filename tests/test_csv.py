@@ -86,6 +86,15 @@ def test_every_record_is_loaded_or_set_aside_with_its_first_fault(spark, lake):
     assert_rows(lake.raw(NOTES).read(), [(2, "b", None, None)])
 
 
+def test_a_missing_delivery_keeps_the_table_and_a_bare_header_empties_it(spark, lake):
+    publish_raw(lake, NOTES, records(spark, "header", "1,a,,"))
+    with pytest.raises(FileNotFoundError, match="notes"):
+        publish_raw(lake, NOTES, records(spark))
+    assert_rows(lake.raw(NOTES).read(), [(1, "a", None, None)])
+    publish_raw(lake, NOTES, records(spark, "header"))
+    assert_rows(lake.raw(NOTES).read(), [])
+
+
 def test_a_detected_schema_loads_its_own_records(spark):
     delivered = records(
         spark,

@@ -1,11 +1,13 @@
 """Where intermediate results go, and which of them are removed."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
+from pitchlake.concurrency import concurrently
 from pitchlake.scratch import materialize, shared_folder, tidying_up
 
 
@@ -32,3 +34,14 @@ def test_tidying_up_removes_only_the_copies_made_within_the_block(spark, lake):
         lake.analytics("kept").replace(copy)
     assert earlier.exists() and not within.exists()
     assert lake.analytics("kept").read().count() == 5
+
+
+def test_tidying_up_follows_a_jobs_own_threads_and_spares_other_jobs(spark):
+    def copy():
+        return first_file(materialize(spark.range(3)))
+
+    with ThreadPoolExecutor(1) as other_job:
+        other_job.submit(copy).result()
+        with tidying_up(spark):
+            (own,), foreign = concurrently(spark, [copy]), other_job.submit(copy).result()
+    assert foreign.exists() and not own.exists()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from pitchlake.entities import Entity
 from pitchlake.functions.expressions import quoted
-from pitchlake.operators.dedupe import contested_rows, keep_least, surplus_rows
+from pitchlake.operators.dedupe import Contest, keep_least
 
 
 def conform(rows: DataFrame, entity: Entity) -> DataFrame:
@@ -54,7 +54,7 @@ def kept_rows(raw: DataFrame, entity: Entity, up_to: str | None = None) -> DataF
 
 def duplicate_rows(raw: DataFrame, entity: Entity) -> DataFrame:
     """The complete rows that lose to another row of their key."""
-    return surplus_rows(contested_rows(complete_rows(raw, entity), entity.key), entity.key)
+    return Contest.among(complete_rows(raw, entity), entity.key).losers()
 
 
 def fill_defaults(rows: DataFrame, entity: Entity) -> DataFrame:

@@ -1,12 +1,18 @@
 """Keeping one row per key, the same one on every run, and accounting for the others."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.expressions import column_list, quoted
 from pitchlake.operators.joins import lookup
+from pitchlake.scratch import materialize_measuring
+
+# A key with more rows than this is not sent to a single task.
+MIN_HOT_ROWS = 20_000
 
 
 def least_first(columns: Sequence[str], key: Sequence[str]) -> str:
@@ -34,27 +40,49 @@ def comparable_row(columns: Sequence[str]) -> Column:
     return F.expr(f"struct({', '.join(fields)})")
 
 
-def contested_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All rows whose key occurs more than once, and rarely one whose key only hashes alike."""
-    hashed = rows.withColumn("_key_hash", F.expr(f"xxhash64({column_list(key)})"))
-    repeated = hashed.groupBy("_key_hash").count().where("count > 1")
-    return lookup(hashed, repeated, ["_key_hash"], "left_semi").drop("_key_hash")
-
-
-def surplus_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows that `keep_least` drops. It saves sorting to pass only the `contested_rows`.
-
-    A key's rows compete in one heat per input partition, and only the winners meet in a final. So
-    even a key that holds most of the table is never gathered in one task.
-    """
-    order = least_first(rows.columns, key)
-    heats = _with_place(rows.withColumn("_heat", F.spark_partition_id()), [*key, "_heat"], order)
-    judged = heats.withColumn("_lost_heat", F.expr("if(_place > 1, _heat, NULL)"))
-    return (
-        _with_place(judged, [*key, "_lost_heat"], order)
-        .where("_lost_heat IS NOT NULL OR _place > 1")
-        .drop("_heat", "_lost_heat", "_place")
-    )
+@dataclass(frozen=True)
+class Contest:
+    """The rows whose key occurs more than once, and rarely one whose key only hashes alike."""
+
+    rows: DataFrame
+    key: Sequence[str]
+    has_hot_keys: bool
+
+    @classmethod
+    def among(cls, rows: DataFrame, key: Sequence[str]) -> Self:
+        """Find the repeated keys by shuffling only their hashes.
+
+        These are stored, so that Spark knows when they are few enough to spare the rows a shuffle.
+        """
+        hashed = rows.withColumn("_key_hash", F.expr(f"xxhash64({column_list(key)})"))
+        repeated, measured = materialize_measuring(
+            hashed.groupBy("_key_hash").count().where("count > 1"),
+            hot_keys=f"count_if(count > {MIN_HOT_ROWS})",
+        )
+        contested = lookup(hashed, repeated, ["_key_hash"], "left_semi").drop("_key_hash")
+        return cls(contested, key, has_hot_keys=measured["hot_keys"] > 0)
+
+    def winners(self) -> DataFrame:
+        """The rows that `keep_least` keeps."""
+        return keep_least(self.rows, self.key)
+
+    def losers(self) -> DataFrame:
+        """The rows that `keep_least` drops.
+
+        If a key is hot, rows first compete in one heat per input partition, and only the winners
+        meet in a final. So even a key that holds most of the table is never gathered in one task.
+        """
+        key, order = self.key, least_first(self.rows.columns, self.key)
+        if not self.has_hot_keys:
+            return _with_place(self.rows, key, order).where("_place > 1").drop("_place")
+        entrants = self.rows.withColumn("_heat", F.spark_partition_id())
+        heats = _with_place(entrants, [*key, "_heat"], order)
+        judged = heats.withColumn("_lost_heat", F.expr("if(_place > 1, _heat, NULL)"))
+        return (
+            _with_place(judged, [*key, "_lost_heat"], order)
+            .where("_lost_heat IS NOT NULL OR _place > 1")
+            .drop("_heat", "_lost_heat", "_place")
+        )
 
 
 def _with_place(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:

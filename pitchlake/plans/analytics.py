@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pitchlake.entities import APPEARANCES, CLUBS, COMPETITIONS, GAMES, PLAYERS, TRANSFERS, Entity
 from pitchlake.functions.expressions import exprs
 from pitchlake.functions.ratios import rounded_ratio
-from pitchlake.functions.seasons import season_label
+from pitchlake.functions.seasons import season_label, season_of
 from pitchlake.functions.text import full_name
 from pitchlake.operators.joins import either_side, lookup
 from pitchlake.scratch import materialize
@@ -122,11 +122,11 @@ def player_season_stats(appearances: DataFrame, clubs: DataFrame, players: DataF
     """
     sums = {measure: f"sum({measure})" for measure in _PLAYER_MEASURES}
     by_club_id = appearances.groupBy(
-        "player_id", *exprs(club_id="player_club_id", temporada=season_label("date"))
-    ).agg(*exprs(**sums, matches_played="count(*)"))
+        "player_id", *exprs(club_id="player_club_id", season=season_of("date"))
+    ).agg(*exprs(**sums, matches_played="count(*)", first_day="min(date)"))
     seasons = materialize(
         lookup(by_club_id, clubs.selectExpr("club_id", "name AS club"), ["club_id"])
-        .groupBy("player_id", "club", "temporada")
+        .groupBy("player_id", "club", *exprs(temporada=season_label("first_day")))
         .agg(*exprs(**sums, matches_played="sum(matches_played)"))
     )
     totals = {f"total_{measure}": total for measure, total in sums.items()}

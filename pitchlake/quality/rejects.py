@@ -11,7 +11,7 @@ from pitchlake.operators.cleaning import (
     is_incomplete_sql,
     is_missing_sql,
 )
-from pitchlake.operators.dedupe import contested_rows, keep_least, surplus_rows
+from pitchlake.operators.dedupe import Contest
 from pitchlake.operators.joins import lookup, with_keys
 from pitchlake.scratch import materialize
 
@@ -32,10 +32,10 @@ def duplicate_rejects(raw: DataFrame, entity: Entity) -> DataFrame:
     `reject_reason` is 'copy' if nothing is lost with the row, and 'conflict' if it differs from
     the one that is kept.
     """
-    contested = contested_rows(complete_rows(raw, entity), entity.key)
+    contest = Contest.among(complete_rows(raw, entity), entity.key)
     whole_row = f"struct({column_list(raw.columns)})"
-    kept = keep_least(contested, entity.key).select(*entity.key, *exprs(_kept=whole_row))
-    compared = lookup(surplus_rows(contested, entity.key), kept, entity.key)
+    kept = contest.winners().select(*entity.key, *exprs(_kept=whole_row))
+    compared = lookup(contest.losers(), kept, entity.key)
     reason = f"if({whole_row} = _kept, 'copy', 'conflict')"
     return compared.select(*raw.columns, *exprs(reject_reason=reason))
 

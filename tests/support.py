@@ -32,6 +32,7 @@ def small_groups_treated_as_hot(spark):
     """Send a handful of rows down the paths that huge groups take."""
     keep_partitions = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with pytest.MonkeyPatch.context() as patch, settings(spark, keep_partitions):
+        patch.setattr("pitchlake.operators.dedupe.MIN_HOT_ROWS", 2)
         patch.setattr("pitchlake.operators.ordered.MIN_HOT_ROWS", 2)
         patch.setattr("pitchlake.operators.rows.ROWS_PER_TASK", 2)
         patch.setattr("pitchlake.operators.cooccurrence.MAX_DIRECT_SIZE", 4)

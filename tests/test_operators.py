@@ -13,7 +13,7 @@ from pitchlake.operators import connectivity, neighbours, sparse_systems
 from pitchlake.operators.communities import modularity_communities
 from pitchlake.operators.connectivity import connected_components, hops_from
 from pitchlake.operators.cooccurrence import shared_groups
-from pitchlake.operators.dedupe import contested_rows, keep_least, surplus_rows
+from pitchlake.operators.dedupe import Contest, keep_least
 from pitchlake.operators.joins import join_either_side, with_group_totals, with_keys, without_keys
 from pitchlake.operators.neighbours import nearest_neighbours
 from pitchlake.operators.ordered import OrderedGroups, as_of_join, number_rows
@@ -46,8 +46,9 @@ def test_the_least_row_has_nulls_last_and_text_in_code_point_order(spark):
 def test_kept_and_surplus_rows_add_up_however_a_key_is_spread(spark, rng, either_path):
     rows = [(rng.choice([0, 0, no, no // 2]), rng.choice(["a", "b", None])) for no in range(200)]
     frame = literal_rows(spark, rows, "k int, v string").repartition(7)
-    surplus = surplus_rows(contested_rows(frame, ["k"]), ["k"])
-    assert_rows(surplus.unionByName(keep_least(frame, ["k"])), rows)
+    contest = Contest.among(frame, ["k"])
+    assert contest.has_hot_keys == (either_path == "hot")
+    assert_rows(contest.losers().unionByName(keep_least(frame, ["k"])), rows)
 
 
 def test_joining_either_side_equals_a_join_with_or(spark, rng):

@@ -1,8 +1,9 @@
 """Parquet tables as streams, and running streams into the lake exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,14 +11,13 @@ from pitchlake.scratch import tidying_up
 from pitchlake.sources import files
 from pitchlake.sources.lake import Lake
 from pitchlake.sources.tables import Table
-from pitchlake.streaming.history import upsert_batch
 
+# Some streams read their history in every batch, so a larger backlog gets larger batches, not more.
 MIN_BATCHES = 3
-MAX_FILES_PER_BATCH = 1000
 
 
 def open_feed(lake: Lake, path: str, schema: str) -> DataFrame:
-    """A stream of the Parquet files at a path, whose backlog comes in several bounded batches.
+    """A stream of the Parquet files at a path, whose backlog comes in several batches.
 
     A folder is watched in place. A single file is first cut into pieces within the lake, because
     a file is the smallest unit that a stream can take.
@@ -25,7 +25,7 @@ def open_feed(lake: Lake, path: str, schema: str) -> DataFrame:
     spark = lake.spark
     folder = path if files.is_folder(spark, path) else _cut_into_pieces(lake, path, schema)
     waiting = len(spark.read.schema(schema).parquet(folder).inputFiles())
-    per_batch = min(max(waiting // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
+    per_batch = max(waiting // MIN_BATCHES, 1)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(folder)
 
 
@@ -37,6 +37,21 @@ def _cut_into_pieces(lake: Lake, path: str, schema: str) -> str:
     return pieces.compact()
 
 
+def distinct_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch where it first comes.
+
+    `dropDuplicates` alone would send all copies of a row to one task, so each task thins out its
+    own copies before the shuffle.
+    """
+
+    def thin_out(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            equal_rows = pa.table(chunk).group_by(chunk.schema.names, use_threads=False)
+            yield from equal_rows.aggregate([]).cast(chunk.schema).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
+
+
 def for_each_batch(
     stream: DataFrame,
     lake: Lake,
@@ -65,7 +80,11 @@ def upsert_updates(
     """A query that upserts the changed rows of a streaming aggregation into a table."""
 
     def store(batch: DataFrame, label: str) -> None:
-        upsert_batch(table, batch, key, label)
+        if table.has(label):
+            # A repeated batch is computed all the same, because that is when Spark saves its state.
+            batch.write.save(format="noop", mode="overwrite")
+        else:
+            table.upsert(batch, key, label)
 
     return for_each_batch(updates, lake, table.path.rpartition("/")[2], store, "update")
 

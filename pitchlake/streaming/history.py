@@ -5,25 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.functions.expressions import column_list, exprs
-from pitchlake.operators.joins import join_null_safe
+from pitchlake.functions.expressions import exprs
+from pitchlake.operators.joins import with_keys
+from pitchlake.scratch import materialize
 from pitchlake.sources.tables import DELETED, Table
 
 # A table that every batch reads is gathered into one folder when it has this many.
 MAX_FOLDERS = 64
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row in the batch where it first comes; for queries in update mode.
-
-    Unlike `dropDuplicates`, this merges copies before the shuffle. Spark gives all rows of a batch
-    one time, and the same one again when it repeats the batch.
-    """
-    arrivals = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
-    compared = arrivals.agg(*exprs(_is_new="min(_batch_time) = max(_batch_time)"))
-    return compared.where("_is_new").drop("_is_new")
-
-
 def append_batch(table: Table, rows: DataFrame, label: str) -> None:
     """Append to a table that every batch reads, keeping the number of its folders bounded."""
     if not table.has(label) and len(table.folders()) >= MAX_FOLDERS:
@@ -31,17 +21,6 @@ def append_batch(table: Table, rows: DataFrame, label: str) -> None:
     table.append(rows, label)
 
 
-def upsert_batch(table: Table, rows: DataFrame, key: Sequence[str], label: str) -> None:
-    """Upsert the rows of a batch, once.
-
-    A repeated batch is computed all the same, because that is when Spark saves a stream's state.
-    """
-    if table.has(label):
-        rows.write.save(format="noop", mode="overwrite")
-    else:
-        table.upsert(rows, key, label)
-
-
 def remember(history: Table, batch: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
     """Add a batch to a history; return the batch as stored, and all rows that came before it.
 
@@ -58,10 +37,9 @@ def add_to_totals(
     totals: Table, amounts: DataFrame, key: Sequence[str], count: str, label: str
 ) -> None:
     """Add amounts to their keys' stored totals. A key whose `count` falls to 0 is removed."""
-    measures = [name for name in amounts.columns if name not in key]
-    updated = amounts.groupBy(*key).agg(*exprs(**{name: f"sum({name})" for name in measures}))
+    sums = exprs(**{name: f"sum({name})" for name in amounts.columns if name not in key})
+    updated = amounts.groupBy(*key).agg(*sums)
     if totals.exists():
-        stored = totals.read().select(*key, *exprs(stored=f"struct({column_list(measures)})"))
-        added = {name: f"{name} + coalesce(stored.{name}, 0)" for name in measures}
-        updated = join_null_safe(updated, stored, key, "left").select(*key, *exprs(**added))
-    upsert_batch(totals, updated.withColumn(DELETED, F.col(count) == 0), key, label)
+        added = materialize(updated)
+        updated = with_keys(totals.read(), added, key).unionByName(added).groupBy(*key).agg(*sums)
+    totals.upsert(updated.withColumn(DELETED, F.col(count) == 0), key, label)

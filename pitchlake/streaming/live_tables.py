@@ -13,8 +13,8 @@ from pitchlake.operators.joins import lookup, with_keys, without_keys
 from pitchlake.operators.rows import union_all
 from pitchlake.scratch import materialize
 from pitchlake.sources.lake import Lake
-from pitchlake.streaming.feeds import for_each_batch, upsert_updates
-from pitchlake.streaming.history import add_to_totals, append_batch, first_arrivals, remember
+from pitchlake.streaming.feeds import distinct_arrivals, for_each_batch, upsert_updates
+from pitchlake.streaming.history import add_to_totals, append_batch, remember
 
 LATEST_VALUATIONS = "latest_valuations"
 ACTIVE_RUNS = "player_active_runs"
@@ -70,32 +70,33 @@ def active_runs(lake: Lake, appearances: DataFrame, max_gap_days: int = 60) -> D
 
 
 def weekly_club_events(lake: Lake, events: DataFrame) -> DataStreamWriter:
-    """Each club's events, goals, cards and substitutions per calendar week, every id once."""
-    counter = """
+    """Each club's events, goals, cards and substitutions per calendar week, every id once.
+
+    Streams have no `count(DISTINCT)`, so an event is listed under each counter that it adds to, and
+    repeats are dropped from that list.
+    """
+    own_counter = """
         CASE
             WHEN event_type = 'goal' THEN 'goals'
             WHEN event_type IN ('yellow', 'red') THEN 'cards'
             WHEN event_type = 'substitution' THEN 'substitutions'
         END"""
-    counters = ("events", "goals", "cards", "substitutions")
-    counted_ids = (
+    listed = (
         complete_rows(events, GAME_EVENTS)
         .where("date IS NOT NULL")
         .selectExpr(
             "club_id",
             "date_sub(date, weekday(date)) AS week_start",
             "game_event_id",
-            f"explode(array('events', {counter})) AS counter",
+            f"explode(array('events', {own_counter})) AS counter",
         )
         .where("counter IS NOT NULL")
     )
     club_week = ["club_id", "week_start"]
-
-    def store(batch: DataFrame, label: str) -> None:
-        ones = batch.select(*club_week, *exprs(**{c: f"int(counter = '{c}')" for c in counters}))
-        add_to_totals(lake.analytics(WEEKLY_EVENTS), ones, club_week, "events", label)
-
-    return for_each_batch(first_arrivals(counted_ids), lake, WEEKLY_EVENTS, store, "update")
+    counters = ("events", "goals", "cards", "substitutions")
+    counts = {name: f"count_if(counter = '{name}')" for name in counters}
+    weeks = distinct_arrivals(listed).groupBy(*club_week).agg(*exprs(**counts))
+    return upsert_updates(weeks, lake, lake.analytics(WEEKLY_EVENTS), club_week)
 
 
 def scorer_roles(lake: Lake, events: DataFrame, lineups: DataFrame) -> DataStreamWriter:

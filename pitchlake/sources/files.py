@@ -24,6 +24,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return storage.getFileStatus(location).isDirectory()
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """The size and time of a file, which change when it is replaced."""
+    storage, location = locate(spark, path)
+    status = storage.getFileStatus(location)
+    return f"{status.getLen()}-{status.getModificationTime()}"
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     storage, location = locate(spark, folder)

@@ -13,7 +13,7 @@ from pitchlake.sources.lake import Lake
 from pitchlake.sources.tables import Table
 
 # Some streams read their history in every batch, so a larger backlog gets larger batches, not more.
-MIN_BATCHES = 3
+BACKLOG_BATCHES = 3
 
 
 def open_feed(lake: Lake, path: str, schema: str) -> DataFrame:
@@ -25,15 +25,18 @@ def open_feed(lake: Lake, path: str, schema: str) -> DataFrame:
     spark = lake.spark
     folder = path if files.is_folder(spark, path) else _cut_into_pieces(lake, path, schema)
     waiting = len(spark.read.schema(schema).parquet(folder).inputFiles())
-    per_batch = max(waiting // MIN_BATCHES, 1)
+    per_batch = max(ceil(waiting / BACKLOG_BATCHES), 1)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(folder)
 
 
 def _cut_into_pieces(lake: Lake, path: str, schema: str) -> str:
     pieces = lake.table("feeds", path.rpartition("/")[2])
+    source = files.fingerprint(lake.spark, path)
     if not pieces.exists():
         rows = lake.spark.read.schema(schema).parquet(path)
-        pieces.replace(rows, rows_per_file=ceil(rows.count() / MIN_BATCHES))
+        pieces.replace(rows, source, rows_per_file=ceil(rows.count() / BACKLOG_BATCHES))
+    elif not pieces.has(source):
+        raise ValueError(f"{path} has been replaced; a feed that grows has to be a folder")
     return pieces.compact()
 
 

@@ -10,7 +10,7 @@ from pitchlake.entities import GAME_EVENTS, GAME_LINEUPS
 from pitchlake.registry import JOBS
 from pitchlake.sources.tables import Table
 from pitchlake.streaming import history, jobs
-from pitchlake.streaming.feeds import MIN_BATCHES
+from pitchlake.streaming.feeds import BACKLOG_BATCHES
 from pitchlake.streaming.ingest import STREAMED_NULL_KEYS
 from tests.samples import write_table
 from tests.support import assert_as_defined, assert_rows
@@ -53,7 +53,7 @@ def test_a_failure_right_after_a_write_neither_loses_nor_doubles_rows(
 def test_a_single_file_comes_in_several_batches_and_only_once(spark, lake, messy_data):
     for _ in range(2):
         jobs.stream_stage_game_events(spark, messy_data, lake.root)
-    assert len(lake.stage(GAME_EVENTS).folders()) == MIN_BATCHES
+    assert len(lake.stage(GAME_EVENTS).folders()) == BACKLOG_BATCHES
     quarantined = lake.rejects(GAME_EVENTS, STREAMED_NULL_KEYS).read()
     assert_as_defined(quarantined, messy_data, "reject_csv_roundtrip")
 
@@ -72,3 +72,9 @@ def test_a_scorer_listed_for_every_club_is_not_paired_with_each_of_them(spark, t
     write_table(tmp_path / "game_lineups_raw.parquet", GAME_LINEUPS.columns, listings)
     roles = jobs.stream_goals_with_lineups(spark, str(tmp_path))
     assert_rows(roles.groupBy("own_goal").count(), [(False, len(clubs)), (True, len(clubs))])
+
+
+def test_a_replaced_single_file_is_refused_instead_of_ignored(spark, lake, messy_data, empty_data):
+    jobs.stream_latest_valuation(spark, empty_data, lake.root)
+    with pytest.raises(ValueError, match="replaced"):
+        jobs.stream_latest_valuation(spark, messy_data, lake.root)

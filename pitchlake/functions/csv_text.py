@@ -53,4 +53,4 @@ def ends_inside_quotes(line: str, starts_inside: bool) -> Column:
         pattern = rf"\A(?:{_QUOTED_TEXT}\z|{_FIELD_END}{_UNCLOSED_LAST_FIELD})"
     else:
         pattern = rf"\A{_UNCLOSED_LAST_FIELD}"
-    return F.expr(f"""if(contains({line}, '"'), {line} RLIKE r'{pattern}', {starts_inside})""")
+    return F.col(line).rlike(pattern)

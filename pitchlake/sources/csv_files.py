@@ -9,6 +9,7 @@ records that span several lines are put together again afterwards.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchlake.functions.csv_text import ends_inside_quotes, well_quoted_sql
 from pitchlake.functions.expressions import exprs
@@ -19,6 +20,9 @@ from pitchlake.scratch import materialize, materialize_counting
 # A quote that stays open for longer than this counts as never closed.
 MAX_LINES_PER_RECORD = 10_000
 
+# Neighbouring lines are compared in groups of this size. It affects speed only, never results.
+LINES_PER_STRETCH = 4000
+
 # Spark numbers the rows of a partition with this many bits, and a block lies within one partition.
 _ROW_BITS = 33
 _FILE = ["entity", "file_name", "delivered_on"]
@@ -76,23 +80,38 @@ def _number_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _parts_of_long_records(lines: DataFrame) -> DataFrame:
-    """The `line_no` of every line in a record of several lines, with the record's `first_line`.
+def _turning_lines(lines: DataFrame) -> DataFrame:
+    """The lines that may end in another state than they start in, inside quotes or outside.
 
-    A line keeps the state 'inside quotes', flips it, or forces it regardless of what came before.
-    So the state is that of the last forcing line, flipped once for every flipping line since. Only
-    the numbers of such lines are sorted, and none of their text.
+    `opens` tells whether a line ends inside if it starts outside, and `stays_open` if it starts
+    inside. A line with neither ends outside in any case, like most lines with a quoted field. Of a
+    run of those only the first can matter, so the others are left out, stretch by stretch.
     """
     effects = exprs(
         opens=ends_inside_quotes("line", starts_inside=False),
         stays_open=ends_inside_quotes("line", starts_inside=True),
     )
-    marks = lines.select("entity", "file_name", "line_no", *effects)
+    stretch = f"PARTITION BY file_name, line_no div {LINES_PER_STRETCH} ORDER BY line_no"
+    return (
+        lines.where(F.col("line").contains('"'))
+        .select("entity", "file_name", "line_no", *effects)
+        .withColumn("may_be_inside", F.expr(f"lag(opens OR stays_open, 1, true) OVER ({stretch})"))
+        .where("opens OR (may_be_inside AND NOT stays_open)")
+    )
+
+
+def _parts_of_long_records(lines: DataFrame) -> DataFrame:
+    """The `line_no` of every line in a record of several lines, with the record's `first_line`.
+
+    A turning line either flips the state 'inside quotes' or forces it, whatever came before. So the
+    state is that of the last forcing line, flipped once for every flipping line since. Only the
+    numbers of such lines are sorted, and none of their text.
+    """
     flip = "int(opens AND NOT stays_open)"
     forced = "if(opens = stays_open, struct(line_no, flips + int(opens) AS parity), NULL)"
     starts_outside = f"(flips - {flip} + coalesce(forced.parity, 0)) % 2 = 0"
     scanned = (
-        OrderedGroups.of(marks.where("opens OR NOT stays_open"), ["file_name"], ["line_no"])
+        OrderedGroups.of(_turning_lines(lines), ["file_name"], ["line_no"])
         .running_sum(flips=flip)
         .earlier_max(forced=forced)
         .running_max(first_line=f"if({starts_outside}, line_no, NULL)")

@@ -148,6 +148,15 @@ def test_records_are_found_across_the_splits_of_a_large_file(
     assert rows_of(found.select("entity", "delivered_on", "body")) == expected
 
 
+def test_long_records_are_found_among_quoted_lines_in_any_stretch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "LINES_PER_STRETCH", 7)
+    kinds = ['1,"a,b"'] * 6 + ["2,plain", '3,""', '4,"a\nb"', '5,"a\n""\nb\n","c\nd"']
+    bodies = random.Random(3).choices(kinds, k=300)
+    (tmp_path / "notes.csv").write_text("\n".join(bodies))
+    found = read_records(spark, str(tmp_path)).orderBy("record_id")
+    assert [record.body for record in found.collect()] == bodies
+
+
 def test_an_unclosed_quote_spoils_only_its_own_line(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_files, "MAX_LINES_PER_RECORD", 3)
     lines = ["header", '1,"open', '2,"fine"', '3,"open', "4,a", "5,a", "6,a", "7,a"]

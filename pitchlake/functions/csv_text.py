@@ -3,7 +3,7 @@
 Fields are separated by commas. A field that opens with a double quote may hold commas, line
 breaks and doubled quotes, and has to close at its end. Anywhere else a quote is an ordinary
 character, and so is a backslash. Spark's CSV reader silently mends broken quoting, which is why
-these expressions exist. Their quantifiers are possessive, so they take linear time on any text.
+these expressions exist. Their groups are possessive, so they take linear time on any text.
 """
 
 from collections.abc import Iterable
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.typed_text import SAFE_FORMS, matches_sql
 
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_BARE_FIELD = r'(?:[^",][^,]*+)?+'
+_QUOTED_TEXT = r'(?:[^"]+|"")*+'
+_BARE_FIELD = r'(?:[^",][^,]*)?+'
 _FIELD = rf'(?>"{_QUOTED_TEXT}"|{_BARE_FIELD})'
 
 # Finding the end of a record has to go on past broken quoting, so text may trail a closing quote.

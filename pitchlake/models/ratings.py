@@ -8,7 +8,7 @@ from pitchlake.operators.joins import lookup
 from pitchlake.operators.rows import sized_for
 from pitchlake.operators.sparse_systems import solve_dominant
 from pitchlake.reports.results import club_results
-from pitchlake.scratch import materialize, materialize_measuring
+from pitchlake.scratch import materialize
 
 ELO_START, ELO_STEP, ELO_SPREAD = 1500, 32, 400
 
@@ -26,12 +26,10 @@ def elo_ratings(games: DataFrame) -> DataFrame:
     results. So months follow one another, but the games of a month are rated in parallel. They are
     stored in order of month, which lets each month's scan skip the others.
     """
-    meetings, measured = materialize_measuring(
-        _monthly_meetings(games).orderBy("month", "club_id", "opponent_id"),
-        months=f"sort_array(collect_set(nullif(month, {literal(_EVERY_MONTH)})))",
-        rows="count(*)",
-    )
-    months, workload = measured["months"], measured["rows"]
+    meetings = materialize(_monthly_meetings(games).orderBy("month", "club_id", "opponent_id"))
+    rows_by_month = dict(meetings.groupBy("month").count().collect())
+    workload = rows_by_month.pop(_EVERY_MONTH, 0) + max(rows_by_month.values(), default=0)
+    months = sorted(rows_by_month)
     clubs = meetings.where(F.col("month") == _EVERY_MONTH).select("club_id", "games")
     calendar = meetings.withColumn("games", F.expr("if(club_id = opponent_id, 0, games)"))
     calendar = sized_for(calendar, workload)

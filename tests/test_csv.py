@@ -65,6 +65,7 @@ def test_exactly_the_days_of_the_calendar_are_dates(spark):
 def test_every_record_is_loaded_or_set_aside_with_its_first_fault(spark, lake):
     faults = {
         '1,"open,,': ("bad_quoting", None),
+        '1,"' + "never closed " * 20_000: ("bad_quoting", None),
         'x,"closed"early': ("bad_quoting", None),
         "x,a,": ("field_count", None),
         "": ("field_count", None),

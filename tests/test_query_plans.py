@@ -18,6 +18,7 @@ SMALL_SKEW = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
 }
 REPORTS = [n for n, job in JOBS.items() if ".reports." in job.__module__ and not writes_tables(n)]
+AUDITS = [n for n, job in JOBS.items() if ".quality." in job.__module__ and not writes_tables(n)]
 
 
 def test_cleaning_filters_in_the_scan_and_reads_only_leading_columns(spark, small_data):
@@ -50,6 +51,13 @@ def test_reports_join_by_key_and_stay_in_the_jvm(spark, small_data, name):
     assert not re.search("Cartesian|NestedLoop|Broadcast|SinglePartition|Python|Pandas", plan)
 
 
+@pytest.mark.parametrize("name", AUDITS)
+def test_audits_join_by_key_and_stay_in_the_jvm(spark, small_data, name):
+    with settings(spark, NO_BROADCAST):
+        plan = physical_plan(JOBS[name](spark, small_data))
+    assert not re.search("Cartesian|NestedLoop|Broadcast|Python|Pandas", plan)
+
+
 @pytest.mark.parametrize(
     "join",
     [

@@ -8,7 +8,7 @@ from pitchlake.operators.joins import lookup
 from pitchlake.operators.rows import sized_for
 from pitchlake.operators.sparse_systems import solve_dominant
 from pitchlake.reports.results import club_results
-from pitchlake.scratch import materialize
+from pitchlake.scratch import materialize, release
 
 ELO_START, ELO_STEP, ELO_SPREAD = 1500, 32, 400
 
@@ -35,10 +35,11 @@ def elo_ratings(games: DataFrame) -> DataFrame:
     calendar = sized_for(calendar, workload)
     ratings = clubs.selectExpr("club_id", f"{ELO_START}D AS rating", f"{ELO_START}D AS peak_rating")
     for first in range(0, len(months), _MONTHS_PER_QUERY):
-        ratings = sized_for(ratings, workload)
+        earlier, ratings = ratings, sized_for(ratings, workload)
         for month in months[first : first + _MONTHS_PER_QUERY]:
             ratings = _rate_month(ratings, calendar.where(F.col("month").isin(month, _EVERY_MONTH)))
         ratings = materialize(ratings)
+        release(earlier)
     return clubs.join(ratings, "club_id")
 
 

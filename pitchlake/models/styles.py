@@ -48,7 +48,7 @@ def style_clusters(appearances: DataFrame, clusters: int = 6) -> DataFrame:
     players = playing_styles(appearances)
     styles, measured = materialize_measuring(players.groupBy("style").count(), styles="count(*)")
     if measured["styles"] <= clusters:
-        # So few styles each get a cluster of their own.
+        # K-means needs more points than centres. Here its optimum is known: a cluster for each.
         number = "row_number() OVER (ORDER BY style) - 1 AS cluster_no"
         assigned = lookup(players, styles.selectExpr("style", number), ["style"])
     else:

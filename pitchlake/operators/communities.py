@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pitchlake.functions.expressions import exprs, literal, stack
 from pitchlake.operators.joins import lookup, with_group_totals
 from pitchlake.operators.rows import sized_for
-from pitchlake.scratch import materialize, materialize_measuring
+from pitchlake.scratch import materialize, materialize_measuring, release
 
 # Only this share of the nodes moves at once; otherwise neighbours would keep swapping places.
 MOVING_PERCENT = 70
@@ -24,10 +24,14 @@ MAX_PASSES_WITHOUT_GAIN = 3
 class _Graph(NamedTuple):
     """Edges in both directions, each with the `degree` of its source."""
 
-    edges: DataFrame
+    stored: DataFrame
     size: int
     total_weight: float
 
+    @property
+    def edges(self) -> DataFrame:
+        return sized_for(self.stored, self.size)
+
 
 def modularity_communities(edges: DataFrame) -> DataFrame:
     """Each `node` of undirected edges (`source`, `target`, positive `weight`) and its `community`.
@@ -36,11 +40,14 @@ def modularity_communities(edges: DataFrame) -> DataFrame:
     """
     both_ways = stack(["source, target", "target, source"], "source, target")
     graph = _condense(edges.select(both_ways, "weight"))
-    members = _each_on_its_own(graph).drop("degree")
-    while graph.size and (moved := _move_nodes(graph)):
-        members = _relabel(members, "community", moved)
+    members = materialize(_each_on_its_own(graph).drop("degree"))
+    while graph.size and (best := _move_nodes(graph)):
+        spent, moved = (members, graph.stored, best), sized_for(best, graph.size)
+        members = materialize(_relabel(members, "community", moved))
         graph = _condense(_relabel(_relabel(graph.edges, "source", moved), "target", moved))
-    return materialize(members)
+        release(*spent)
+    release(graph.stored)
+    return members
 
 
 def _condense(edges: DataFrame) -> _Graph:
@@ -53,7 +60,7 @@ def _condense(edges: DataFrame) -> _Graph:
         size="count(*)",
         total_weight="sum(weight)",
     )
-    return _Graph(sized_for(stored, measured["size"]), **measured)
+    return _Graph(stored, **measured)
 
 
 def _each_on_its_own(graph: _Graph) -> DataFrame:
@@ -71,19 +78,23 @@ def _move_nodes(graph: _Graph) -> DataFrame | None:
     labels = best = _each_on_its_own(graph)
     reached: list[float] = []
     for pass_no in count():
+        present = sized_for(labels.select("node", "degree", "community"), graph.size)
         proposed, measured = materialize_measuring(
-            _propose_moves(graph, labels, pass_no),
+            _propose_moves(graph, present, pass_no),
             modularity="sum(modularity)",
             possible_gain="sum(possible_gain)",
         )
-        if measured["modularity"] > max(reached, default=-math.inf):
-            best = labels
+        is_best = measured["modularity"] > max(reached, default=-math.inf)
+        best, beaten = (labels, best) if is_best else (best, labels)
+        release(beaten)
+        labels = proposed
         reached.append(measured["modularity"])
         recent_gain = max(reached) - max(reached[:-MAX_PASSES_WITHOUT_GAIN], default=-math.inf)
         if min(recent_gain, measured["possible_gain"]) < MIN_GAIN:
             break
-        labels = sized_for(proposed.select("node", "degree", "community"), graph.size)
-    return best if max(reached) >= reached[0] + MIN_GAIN else None
+    has_gained = max(reached) >= reached[0] + MIN_GAIN
+    release(labels, None if has_gained else best)
+    return best if has_gained else None
 
 
 def _propose_moves(graph: _Graph, labels: DataFrame, pass_no: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitchlake.functions.expressions import stack
 from pitchlake.operators.joins import lookup, with_group_totals
 from pitchlake.operators.rows import sized_for, union_all
-from pitchlake.scratch import materialize, materialize_counting, materialize_measuring
+from pitchlake.scratch import materialize, materialize_counting, materialize_measuring, release
 
 # Finished levels of a search are gathered into one table this often, to keep the final plan small.
 LEVELS_PER_TABLE = 32
@@ -22,16 +22,17 @@ def connected_components(memberships: DataFrame, member: str, group: str) -> Dat
     """
     members = memberships.select(F.col(member).alias("child"), group)
     edges = with_group_totals(members, [group], parent="min(child)")
-    fingerprint = None
+    earlier = fingerprint = None
     while True:
         edges, measured = materialize_measuring(
             edges.where("child != parent").select("child", "parent").distinct(),
             edges="count(*)",
             checksum="bit_xor(xxhash64(child, parent))",
         )
+        release(earlier)
         if measured == fingerprint:
             break
-        fingerprint = measured
+        earlier, fingerprint = edges, measured
         edges = _small_star(_large_star(sized_for(edges, measured["edges"])))
     rooted = members.select("child").distinct().join(edges, "child", "left")
     return rooted.select("child", F.coalesce("parent", "child")).toDF(member, "component")
@@ -71,5 +72,7 @@ def hops_from(
         if not found:
             return union_all(levels)
         if len(levels) > LEVELS_PER_TABLE:
-            levels = [materialize(union_all(levels[:-1])), levels[-1]]
+            *finished, _ = levels
+            levels = [materialize(union_all(finished)), levels[-1]]
+            release(*finished)
         levels.append(frontier)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pitchlake.functions.expressions import exprs, literal, stack
 from pitchlake.operators.joins import lookup
 from pitchlake.operators.rows import sized_for, union_all
-from pitchlake.scratch import materialize, materialize_counting, materialize_measuring
+from pitchlake.scratch import materialize, materialize_counting, materialize_measuring, release
 
 SWEEPS_PER_QUERY = 10
 MAX_QUERIES = 1000
@@ -76,7 +76,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
 
     # A relative shortfall adds up along the walks into a node, whose mean length has this bound.
     walk_length = (1 + math.log(count / (1 - damping))) / (1 - damping)
-    state = nodes.selectExpr("node", "1D AS constant", "1D AS value")
+    earlier, state = None, nodes.selectExpr("node", "1D AS constant", "1D AS value")
     for _ in range(MAX_QUERIES):
         state, measured = materialize_measuring(
             sweeper.improve(state),
@@ -84,9 +84,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
             total="sum(value)",
             suitable="avg(constant - shortfall)",
         )
+        release(earlier)
         if measured["worst"] * walk_length <= tolerance:
             return state.selectExpr("node", f"value / {literal(measured['total'])} AS score")
-        state = state.withColumn("constant", F.lit(measured["suitable"]))
+        earlier, state = state, state.withColumn("constant", F.lit(measured["suitable"]))
     raise RuntimeError("PageRank did not converge")
 
 
@@ -111,6 +112,7 @@ def solve_dominant(
     state = equations.selectExpr(
         "node", "diagonal", "0D AS solution", "total AS residual", "0D AS step", "0D AS step_effect"
     )
+    earlier = None
     for _ in range(MAX_QUERIES):
         proposed, sums = materialize_measuring(
             _propose_correction(state, sweeper),
@@ -121,9 +123,10 @@ def solve_dominant(
             overlap="sum(correction * step_effect)",
             step_curvature="sum(step * step_effect)",
         )
+        release(earlier)
         if sums["worst"] / margin <= tolerance * sums["smallest"]:
             return proposed.selectExpr("node", "solution + correction AS value")
-        state = _conjugate_step(proposed, sums)
+        earlier, state = proposed, _conjugate_step(proposed, sums)
     raise RuntimeError("the linear system did not converge")
 
 

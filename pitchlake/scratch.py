@@ -6,14 +6,17 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from pitchlake.functions.expressions import exprs
 from pitchlake.sources import files
 
-# The folders that `materialize` has made within `tidying_up`. Nothing else is ever removed.
+# The folders that this module has made: within `tidying_up`, and behind each materialized frame.
+# Nothing else is ever removed.
 _own_copies: ContextVar[list[str]] = ContextVar("own_copies")
+_folder_behind: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,7 +46,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = new_folder(spark, "step")
     rows.write.parquet(folder, mode="errorifexists")
     _own_copies.get([]).append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _folder_behind[stored] = folder
+    return stored
+
+
+def release(*copies: DataFrame | None) -> None:
+    """Remove the files behind results of `materialize` that a loop has moved past.
+
+    Any other frame is left alone, and so is one that is only derived from such a result.
+    """
+    for copy in filter(None, copies):
+        if folder := _folder_behind.pop(copy, None):
+            _remove(copy.sparkSession, folder)
 
 
 def materialize_measuring(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -65,12 +80,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     folder = shared_folder(rows.sparkSession)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    _own_copies.get([]).append(stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return stored
 
 
 @contextmanager
 def tidying_up(spark: SparkSession) -> Iterator[None]:
-    """Remove the copies that the block materializes, when it ends.
+    """Remove the copies that the block materializes or checkpoints, when it ends.
 
     A job's result may still read such copies, so store it within the block.
     """
@@ -81,5 +98,9 @@ def tidying_up(spark: SparkSession) -> Iterator[None]:
     finally:
         _own_copies.reset(outer_scope)
         for folder in copies:
-            storage, location = files.locate(spark, folder)
-            storage.delete(location, True)
+            _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    storage, location = files.locate(spark, folder)
+    storage.delete(location, True)

@@ -28,19 +28,25 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_data(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample_data("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -8,7 +8,8 @@ from urllib.parse import urlparse
 import pytest
 
 from pitchlake.concurrency import concurrently
-from pitchlake.scratch import materialize, shared_folder, tidying_up
+from pitchlake.operators.communities import modularity_communities
+from pitchlake.scratch import checkpoint, materialize, release, shared_folder, tidying_up
 
 
 def session_with(master, folder):
@@ -45,3 +46,30 @@ def test_tidying_up_follows_a_jobs_own_threads_and_spares_other_jobs(spark):
         with tidying_up(spark):
             (own,), foreign = concurrently(spark, [copy]), other_job.submit(copy).result()
     assert foreign.exists() and not own.exists()
+
+
+def test_tidying_up_also_removes_checkpoints(spark):
+    def checkpoints():
+        return set(Path(urlparse(shared_folder(spark)).path).rglob("rdd-*"))
+
+    earlier = checkpoints()
+    with tidying_up(spark):
+        assert checkpoint(spark.range(3)).count() == 3 and checkpoints() > earlier
+    assert checkpoints() == earlier
+
+
+def test_only_a_materialized_frame_itself_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given, copy = spark.read.parquet(str(tmp_path / "given")), materialize(spark.range(3))
+    release(given, copy.where("id > 0"), None)
+    assert first_file(given).exists() and first_file(copy).exists()
+    release(copy)
+    assert not first_file(copy).exists()
+
+
+def test_a_loop_leaves_only_its_result_behind(spark):
+    steps = Path(urlparse(shared_folder(spark)).path) / "pitchlake"
+    earlier = set(steps.glob("*"))
+    ring = spark.range(12).selectExpr("id AS source", "(id + 1) % 12 AS target", "1 AS weight")
+    result = first_file(modularity_communities(ring)).parent
+    assert set(steps.glob("*")) - earlier == {result}

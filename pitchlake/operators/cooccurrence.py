@@ -12,6 +12,9 @@ from pitchlake.scratch import materialize, materialize_counting
 # Up to this size a group is paired directly, which gives each row a bounded number of partners.
 MAX_DIRECT_SIZE = 32
 
+# What remains of an oversized group is paired in tiles of this many members squared.
+TILE_SIZE = 256
+
 
 def shared_groups(
     memberships: DataFrame, group: Sequence[str], member: str, min_shared: int
@@ -30,12 +33,24 @@ def shared_groups(
     direct = _pair_directly(members.join(oversized, group, "left_anti"), group)
     crowd = materialize(lookup(members.distinct(), oversized, group))
     candidates = direct.select("first", "second").union(_candidates(crowd, group, min_shared))
-    in_oversized = (
-        candidates.distinct()
-        .join(crowd.selectExpr(*group, "member AS first"), "first")
-        .join(crowd.selectExpr(*group, "member AS second"), [*group, "second"])
-    )
-    return direct.unionByName(in_oversized)
+    return direct.unionByName(_groups_of(candidates.distinct(), crowd, group))
+
+
+def _groups_of(pairs: DataFrame, crowd: DataFrame, group: list[str]) -> DataFrame:
+    """Each pair with the oversized groups that it shares.
+
+    Only the groups of the member who has fewer are tried, so a member of countless groups adds
+    nothing to the work for its partners.
+    """
+    counts = crowd.groupBy("member").count()
+    for side in ("first", "second"):
+        pairs = lookup(pairs, counts.toDF(side, f"{side}_groups"), [side])
+    rarer_first = "if(first_groups <= second_groups, array(first, second), array(second, first))"
+    pairs = pairs.selectExpr(f"{rarer_first}[0] AS member", f"{rarer_first}[1] AS other")
+    tried = lookup(pairs, crowd.select(*group, "member"), ["member"])
+    shared = lookup(tried, crowd.selectExpr(*group, "member AS other"), [*group, "other"])
+    in_order = exprs(first="least(member, other)", second="greatest(member, other)")
+    return shared.select(*group, *in_order)
 
 
 def _pair_directly(members: DataFrame, group: list[str]) -> DataFrame:
@@ -56,9 +71,9 @@ def _candidates(crowd: DataFrame, group: list[str], min_shared: int) -> DataFram
     largest_first = f"PARTITION BY member ORDER BY size DESC, {column_list(group)}"
     largest = crowd.withColumn("place", F.expr(f"row_number() OVER ({largest_first})"))
     rest = crowd.join(largest.where(f"place < {min_shared}"), [*group, "member"], "left_anti")
-    return (
-        rest.selectExpr(*group, "member AS first")
-        .join(rest.selectExpr(*group, "member AS second"), group)
-        .where("first < second")
-        .select("first", "second")
-    )
+    strips = f"ceil(size / {TILE_SIZE})"
+    own, every = f"pmod(xxhash64(member), {strips})", f"explode(sequence(0, {strips} - 1))"
+    firsts = rest.select(*group, *exprs(first="member", row=own, column=every))
+    seconds = rest.select(*group, *exprs(second="member", row=every, column=own))
+    tiles = firsts.join(seconds.hint("merge"), [*group, "row", "column"])
+    return tiles.where("first < second").select("first", "second")

@@ -36,6 +36,7 @@ def small_groups_treated_as_hot(spark):
         patch.setattr("pitchlake.operators.ordered.MIN_HOT_ROWS", 2)
         patch.setattr("pitchlake.operators.rows.ROWS_PER_TASK", 2)
         patch.setattr("pitchlake.operators.cooccurrence.MAX_DIRECT_SIZE", 4)
+        patch.setattr("pitchlake.operators.cooccurrence.TILE_SIZE", 3)
         yield
 
 
@@ -102,6 +103,16 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def joined_rows(frame):
+    """The rows that all joins made when the frame was collected without adaptive execution."""
+    nodes, rows = [frame._jdf.queryExecution().executedPlan()], 0
+    for node in nodes:
+        nodes += [node.children().apply(no) for no in range(node.children().size())]
+        if "Join" in node.nodeName():
+            rows += node.metrics().apply("numOutputRows").value()
+    return rows
+
+
 def edit_distance(one, other):
     """The least number of insertions, deletions and replacements between two texts."""
     above = list(range(len(other) + 1))

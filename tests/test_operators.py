@@ -21,7 +21,7 @@ from pitchlake.operators.quantiles import exact_quantiles
 from pitchlake.operators.regression import cross_fitted_estimates
 from pitchlake.operators.rows import literal_rows
 from pitchlake.operators.similar_text import close_pairs
-from tests.support import assert_rows, edit_distance, rows_of
+from tests.support import assert_rows, edit_distance, joined_rows, rows_of, settings
 
 
 @pytest.fixture
@@ -162,6 +162,19 @@ def test_one_giant_group_is_not_paired_up(spark):
     assert_rows(shared_groups(everybody.union(couple), ["g"], "m", 2), [(0, 5, 6), (1, 5, 6)])
 
 
+def test_the_work_for_a_member_of_every_oversized_group_grows_linearly(spark):
+    def work(groups):
+        squads = spark.range(groups * 33).selectExpr(
+            "id div 33 AS g", "if(id % 33 = 0, 0, id div (5 * 33) * 33 + id % 33) AS m"
+        )
+        with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            total = shared_groups(squads, ["g"], "m", 5).groupBy().count()
+            assert total.collect() == [(groups * 33 * 32 // 2,)]
+        return joined_rows(total)
+
+    assert work(1_000) <= 2.05 * work(500)
+
+
 @pytest.mark.parametrize("max_edits", [1, 2, 3])
 def test_close_pairs_are_those_of_brute_force(spark, rng, max_edits):
     def misspelt(text):

@@ -12,7 +12,13 @@ from pitchlake.registry import JOBS, purpose, writes_tables
 from pitchlake.scratch import tidying_up
 from pitchlake.session import get_session
 from pitchlake.sources.lake import LAYERS, Lake
-from pitchlake.sources.raw import read_raw
+from pitchlake.sources.raw import read_as_stored
+
+_LOADS = {
+    "declared": refresh.raw_steps,
+    "detected": refresh.detecting_raw_steps,
+    "header": refresh.raw_steps_by_header,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -37,9 +43,10 @@ def _refresh(arguments: argparse.Namespace) -> None:
     """Publish all layers in order, or only some layers or tables."""
     with _open_lake(arguments.output_dir) as lake:
         if arguments.raw_tables:
-            steps = refresh.stage_steps(lake, partial(read_raw, lake.spark, arguments.data_dir))
+            raw_rows = partial(read_as_stored, lake.spark, arguments.data_dir)
+            steps = refresh.stage_steps(lake, raw_rows)
         else:
-            steps = refresh.raw_steps(lake, arguments.data_dir) + refresh.stage_steps(lake)
+            steps = _LOADS[arguments.columns](lake, arguments.data_dir) + refresh.stage_steps(lake)
         steps += refresh.analytics_steps(lake)
         try:
             steps = refresh.choose(steps, arguments.layer or LAYERS, arguments.table)
@@ -71,9 +78,9 @@ def _sql(arguments: argparse.Namespace) -> None:
 
 
 def _register(arguments: argparse.Namespace) -> None:
-    """Give the current tables names in Spark's catalog, such as analytics.clubs_stats."""
+    """Give the tables catalog names, such as analytics.clubs_stats, that follow every write."""
     with _open_lake(arguments.output_dir) as lake:
-        for view in user_sql.register_in_catalog(lake, arguments.prefix):
+        for view in lake.register(arguments.prefix):
             print(view)
 
 
@@ -105,6 +112,12 @@ def _parser() -> argparse.ArgumentParser:
     refreshing.add_argument("--layer", action="append", choices=LAYERS, help="only this layer")
     refreshing.add_argument("--table", action="append", help="only this table, such as games")
     refreshing.add_argument("--refresh-id", help="skip what earlier attempts with this id finished")
+    refreshing.add_argument(
+        "--columns",
+        choices=_LOADS,
+        default="declared",
+        help="take CSV columns as declared, as detected from the text, or by each file's header",
+    )
     refreshing.add_argument(
         "--raw-tables", action="store_true", help="the input holds raw tables and no CSV"
     )

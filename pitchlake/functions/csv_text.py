@@ -8,25 +8,24 @@ these expressions exist. Their groups are possessive, so they take linear time o
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from pitchlake.functions.typed_text import SAFE_FORMS, matches_sql
 
 _QUOTED_TEXT = r'(?:[^"]+|"")*+'
 _BARE_FIELD = r'(?:[^",][^,]*)?+'
 _FIELD = rf'(?>"{_QUOTED_TEXT}"|{_BARE_FIELD})'
 
-# Finding the end of a record has to go on past broken quoting, so text may trail a closing quote.
-_FIELD_END = rf'{_QUOTED_TEXT}"[^,]*+,'
-_UNCLOSED_LAST_FIELD = rf'(?:"{_FIELD_END}|{_BARE_FIELD},)*+"{_QUOTED_TEXT}\z'
-
 
 def well_quoted_sql(record: str) -> str:
     """SQL for whether every opening quote of a record closes at the end of its field."""
     return matches_sql(record, f"{_FIELD}(?:,{_FIELD})*+")
 
 
+def strictly_quoted_sql(record: str) -> str:
+    """SQL for whether a record is well quoted and has no quote in a field that is not quoted."""
+    field = f'(?>"{_QUOTED_TEXT}"|[^",]*+)'
+    return matches_sql(record, f"{field}(?:,{field})*+")
+
+
 def plainly_valid_sql(record: str, types: Iterable[str]) -> str:
     """SQL that vouches for nearly every valid record in one match, and for no invalid one."""
     fields = (f"(?:{SAFE_FORMS[kind]})?+" if kind in SAFE_FORMS else _FIELD for kind in types)
@@ -47,10 +46,11 @@ def fields_sql(record: str) -> str:
         END"""
 
 
-def ends_inside_quotes(line: str, starts_inside: bool) -> Column:
-    """Whether a line of a file ends within a quoted field, given whether it starts within one."""
-    if starts_inside:
-        pattern = rf"\A(?:{_QUOTED_TEXT}\z|{_FIELD_END}{_UNCLOSED_LAST_FIELD})"
-    else:
-        pattern = rf"\A{_UNCLOSED_LAST_FIELD}"
-    return F.col(line).rlike(pattern)
+def left_open_sql(text: str) -> str:
+    """SQL for whether a text is a well-quoted record that breaks off within a quoted field."""
+    return matches_sql(text, f'(?:{_FIELD},)*+"{_QUOTED_TEXT}')
+
+
+def width_sql(record: str) -> str:
+    """SQL for the number of fields in a well-quoted record."""
+    return f"regexp_count(concat({record}, ','), r'{_FIELD},')"

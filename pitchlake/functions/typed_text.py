@@ -14,6 +14,7 @@ _YEAR = r"(?!0000)[0-9]{4}"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _DAY = rf"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}"
 _DAY_LENGTH = len("yyyy-MM-dd")
+_NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double", "decimal")
 
 # Month and day of every date but 29 February.
 _DAYS_OF_EVERY_YEAR = (
@@ -57,6 +58,21 @@ def parse_sql(text: str, data_type: str) -> str:
     return f"if({matches_sql(text, FORMS[data_type])}, {cast_sql(text, data_type)}, NULL)"
 
 
+def convert_sql(value: str, given_type: str, data_type: str) -> str:
+    """SQL for a value in another type; null if that would change or guess at it."""
+    if given_type == data_type:
+        return value
+    if given_type.startswith(_NUMBER_TYPES) and data_type in ("bigint", "double"):
+        number = f"try_cast({value} AS {data_type})"
+        return f"if({number} = {value}, {number}, NULL)"
+    if given_type == "timestamp":
+        value = f"timestampadd(MICROSECOND, unix_micros({value}), TIMESTAMP_NTZ '1970-01-01')"
+    text = f"string({value})"
+    if given_type.startswith("timestamp") and data_type == "date":
+        text = f"regexp_replace({text}, ' 00:00:00$', '')"
+    return parse_sql(text, data_type) if data_type in FORMS else cast_sql(text, data_type)
+
+
 def utc_timestamp(text: str) -> Column:
     """A text column read as a date with optional time, outer spaces aside; null if unreadable."""
     return F.expr(parse_sql(f"trim({quoted(text)})", "timestamp"))

@@ -3,20 +3,43 @@
 from pyspark.sql import DataFrame
 
 from pitchlake.entities import Entity
-from pitchlake.functions.expressions import quoted
-from pitchlake.operators.dedupe import Contest, keep_least
+from pitchlake.functions.expressions import exprs, quoted
+from pitchlake.functions.typed_text import convert_sql
+from pitchlake.operators.dedupe import keep_least
 
 
 def conform(rows: DataFrame, entity: Entity) -> DataFrame:
-    """The entity's raw columns in their declared order and types."""
+    """The rows that are not `unfit_rows`, in the declared columns and then any others by name.
+
+    Declared columns get their declared types. A dropped one is null where absent or unfit.
+    """
     if rows.dtypes == list(entity.columns.items()):
         return rows
-    present = {name.lower() for name in rows.columns}
-    if missing := [name for name in entity.columns if name.lower() not in present]:
+    fitting = rows.where(f"NOT ({_is_unfit_sql(rows, entity) or 'false'})")
+    others = sorted(name for name in rows.columns if name.lower() not in entity.columns)
+    return fitting.select(*exprs(**_typed_sql(rows, entity)), *map(quoted, others))
+
+
+def unfit_rows(rows: DataFrame, entity: Entity) -> DataFrame | None:
+    """The rows in which a staged column's value is not of its type; none if no row can be."""
+    is_unfit = _is_unfit_sql(rows, entity)
+    return rows.where(is_unfit) if is_unfit else None
+
+
+def _typed_sql(rows: DataFrame, entity: Entity) -> dict[str, str]:
+    given = {name.lower(): kind for name, kind in rows.dtypes}
+    if missing := [name for name in entity.staged_columns if name not in given]:
         raise ValueError(f"the raw {entity.name} rows lack the columns {missing}")
-    return rows.selectExpr(
-        *(f"CAST({quoted(c)} AS {kind}) AS {quoted(c)}" for c, kind in entity.columns.items())
-    )
+    return {
+        name: convert_sql(quoted(name), given[name], kind) if name in given else f"{kind}(NULL)"
+        for name, kind in entity.columns.items()
+    }
+
+
+def _is_unfit_sql(rows: DataFrame, entity: Entity) -> str:
+    typed = _typed_sql(rows, entity)
+    converted = [name for name in entity.staged_columns if typed[name] != quoted(name)]
+    return " OR ".join(f"{quoted(c)} IS NOT NULL AND {typed[c]} IS NULL" for c in converted)
 
 
 def is_missing_sql(entity: Entity, column: str) -> str:
@@ -47,16 +70,14 @@ def kept_rows(raw: DataFrame, entity: Entity, up_to: str | None = None) -> DataF
 
     Rows are compared from left to right, so later columns cannot change the earlier values of the
     winner. They are left out of the scan and the shuffle, which Spark could not work out alone.
+    Undeclared columns come last, so rows that have some and no `up_to` are compared whole.
     """
-    complete = complete_rows(raw, entity).selectExpr(*map(quoted, entity.columns_up_to(up_to)))
+    complete = complete_rows(raw, entity)
+    if up_to or set(raw.columns) <= set(entity.columns):
+        complete = complete.selectExpr(*map(quoted, entity.columns_up_to(up_to)))
     return keep_least(complete, entity.key) if entity.key else complete
 
 
-def duplicate_rows(raw: DataFrame, entity: Entity) -> DataFrame:
-    """The complete rows that lose to another row of their key."""
-    return Contest.among(complete_rows(raw, entity), entity.key).losers()
-
-
 def fill_defaults(rows: DataFrame, entity: Entity) -> DataFrame:
     """Replace nulls by the entity's defaults."""
     defaults = {name: value for name, value in entity.defaults.items() if name in rows.columns}

@@ -49,17 +49,20 @@ class Contest:
     has_hot_keys: bool
 
     @classmethod
-    def among(cls, rows: DataFrame, key: Sequence[str]) -> Self:
+    def among(cls, rows: DataFrame, key: Sequence[str], also: str = "false") -> Self:
         """Find the repeated keys by shuffling only their hashes.
 
         These are stored, so that Spark knows when they are few enough to spare the rows a shuffle.
+        Rows that meet the condition `also` are picked up in the same scan, whatever their key.
         """
-        hashed = rows.withColumn("_key_hash", F.expr(f"xxhash64({column_list(key)})"))
+        key_hash = F.expr(f"xxhash64({column_list(key)})").alias("_key_hash")
         repeated, measured = materialize_measuring(
-            hashed.groupBy("_key_hash").count().where("count > 1"),
+            rows.where(f"NOT {also}").groupBy(key_hash).count().where("count > 1"),
             hot_keys=f"count_if(count > {MIN_HOT_ROWS})",
         )
-        contested = lookup(hashed, repeated, ["_key_hash"], "left_semi").drop("_key_hash")
+        repeated = repeated.withColumnRenamed("count", "_rivals")
+        marked = lookup(rows.select("*", key_hash), repeated, ["_key_hash"], "left")
+        contested = marked.where(f"_rivals IS NOT NULL OR {also}").drop(*repeated.columns)
         return cls(contested, key, has_hot_keys=measured["hot_keys"] > 0)
 
     def winners(self) -> DataFrame:

@@ -1,7 +1,8 @@
 """Merging later CSV deliveries into stored tables, instead of rebuilding them.
 
-A merged row remembers the delivery and record it came from (`LINEAGE`), and only a later record
-replaces it. So deliveries may be merged one by one or together, in any order, and again.
+A merged row remembers the delivery, file and record it came from (`ARRIVAL`), and only a later
+record replaces it. So deliveries may be merged one by one or together, in any order, from any
+folder, and again.
 """
 
 from collections.abc import Sequence
@@ -17,19 +18,27 @@ from pitchlake.operators.cleaning import complete_rows, incomplete_rows, to_stag
 from pitchlake.operators.dedupe import keep_first
 from pitchlake.operators.joins import join_null_safe, with_keys, without_keys
 from pitchlake.plans.analytics import CLUBS_STATS, games_by_club, summarize_club_seasons
-from pitchlake.scratch import materialize, materialize_measuring
+from pitchlake.scratch import materialize, materialize_counting, materialize_measuring
 from pitchlake.sources.csv_records import MALFORMED_SCHEMA, malformed_records, typed_rows
 from pitchlake.sources.lake import BY_SEASON, Lake
-from pitchlake.sources.tables import DELETED, PartitionedTable, Table
+from pitchlake.sources.tables import DELETED, LINEAGE, PartitionedTable, Table
 
-LINEAGE = {"delivered_on": "date", "record_id": "bigint"}
+ARRIVAL = {"delivered_on": "date", "file_version": "string", "record_id": "bigint"}
 
+_ARRIVAL = f"struct({column_list(ARRIVAL)})"
+_ARRIVAL_TYPE = f"struct<{', '.join(f'{name}: {kind}' for name, kind in ARRIVAL.items())}>"
+_LINEAGE_TYPE = f"struct<arrival: {_ARRIVAL_TYPE}, origin: string>"
 _CLUB_SEASON = ["club_id", "season"]
+_FIXTURE = ["home_club_id", "away_club_id", "season"]
 
 
 def delivered_changes(records: DataFrame, entity: Entity) -> DataFrame:
-    """An entity's loadable and complete records in stage form, with their lineage."""
-    rows = typed_rows(records, entity, keep=list(LINEAGE))
+    """An entity's loadable and complete records in stage form, with their `ARRIVAL`.
+
+    Ids of records from files start anew in every input folder, so their line stands in for them.
+    """
+    lasting_id = F.expr("if(file_version IS NULL, record_id, record_no)")
+    rows = typed_rows(records.withColumn("record_id", lasting_id), entity, keep=list(ARRIVAL))
     return to_stage_form(complete_rows(rows, entity), entity)
 
 
@@ -49,67 +58,73 @@ def accept_changes(lake: Lake, entity: Entity, records: DataFrame) -> DataFrame:
 
 
 def latest_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per key the change of the latest delivery, and within that delivery the last record."""
-    return keep_first(changes, key, "delivered_on DESC, record_id DESC")
+    """Per key the change of the latest delivery, and within that of the last file and record."""
+    return keep_first(changes, key, ", ".join(f"{name} DESC" for name in ARRIVAL))
 
 
 def _with_lineage(rows: DataFrame) -> DataFrame:
     """Rows of a full load have no lineage, which makes them older than every delivery."""
-    missing = {name: kind for name, kind in LINEAGE.items() if name not in rows.columns}
-    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in missing.items()})
+    unknown = F.lit(None).cast(_LINEAGE_TYPE)
+    return rows if LINEAGE in rows.columns else rows.withColumn(LINEAGE, unknown)
 
 
 def _compare(changes: DataFrame, stored: DataFrame, key: list[str], *also: str) -> DataFrame:
-    """The latest change per key, and whether it `is_newer` than the stored row.
+    """The latest change per key with its lineage, and whether it `is_newer` than the stored row.
 
-    `stored` holds that row's lineage and its `also` columns, or is null for a new key. The table is
-    first narrowed to the changed keys, so that a small delivery does not shuffle it.
+    `stored` holds that row's `also` columns, or is null for a new key. The table is first narrowed
+    to the changed keys, so that a small delivery does not shuffle it.
     """
     latest = latest_changes(changes, key)
     affected = _with_lineage(stored).join(latest, key, "left_semi")
-    lineage = f"struct({column_list(LINEAGE)})"
-    summary = F.struct(F.expr(lineage).alias("lineage"), *also)
-    compared = latest.join(affected.select(*key, summary.alias("stored")), key, "left")
-    return compared.withColumn("is_newer", F.expr(f"coalesce({lineage} > stored.lineage, true)"))
+    summaries = affected.select(*key, F.struct(f"{LINEAGE}.*", *also).alias("stored"))
+    origin = "if(stored IS NULL, 'inserted', coalesce(stored.origin, 'replaced'))"
+    judged = {
+        LINEAGE: F.expr(f"struct({_ARRIVAL} AS arrival, {origin} AS origin)"),
+        "is_newer": F.expr(f"coalesce({_ARRIVAL} > stored.arrival, true)"),
+    }
+    return latest.join(summaries, key, "left").withColumns(judged).drop(*ARRIVAL)
 
 
 def _apply(stored: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
     return without_keys(stored, changes, key).unionByName(changes.select(*stored.columns))
 
 
-def games_with_origin(games: DataFrame) -> DataFrame:
-    """Stage games with their `origin`: 'kept' from the full load, 'replaced' or 'inserted'."""
-    origin = "coalesce(origin, 'kept')" if "origin" in games.columns else "'kept'"
-    return games.withColumn("origin", F.expr(origin))
+def games_with_origin(lake: Lake) -> DataFrame:
+    """The stage games with their `origin`: 'kept' from the full load, 'replaced' or 'inserted'."""
+    games = _with_lineage(lake.stage(GAMES).read(lineage=True))
+    return games.withColumn("origin", F.expr(f"coalesce({LINEAGE}.origin, 'kept')")).drop(LINEAGE)
 
 
 def merge_games(lake: Lake, changes: DataFrame) -> None:
     """Upsert changes into the games stage table, and keep `clubs_stats` current if there is one.
 
-    The stage table is written last. After a failure the changes are therefore still new, and the
-    next merge redoes their club seasons.
+    Without a new change nothing is written. The stage table is written last. After a failure the
+    changes are therefore still new, and the next merge redoes their club seasons.
     """
-    stored = lake.stage(GAMES).read()
-    origin = "if(stored.origin IN ('kept', 'replaced'), 'replaced', 'inserted') AS origin"
-    compared = _compare(changes, games_with_origin(stored), ["game_id"], "origin")
-    newer = compared.where("is_newer").selectExpr(*changes.columns, origin)
-    stats = lake.analytics(CLUBS_STATS.name)
-    if stats.exists():
-        newer = materialize(newer)
-        stats.upsert(_touched_club_seasons(lake.stage(CLUBS).read(), stored, newer), _CLUB_SEASON)
-    lake.stage(GAMES).upsert(newer, GAMES.key)
+    stored = lake.stage(GAMES).read(lineage=True)
+    newer, measured = materialize_measuring(
+        _compare(changes, stored, ["game_id"], *_FIXTURE).where("is_newer"),
+        moves="collect_set(array(if(stored IS NULL, season, stored.season), season))",
+    )
+    if not measured["moves"]:
+        return
+    if (stats := lake.analytics(CLUBS_STATS.name)).exists():
+        seasons = {season for move in measured["moves"] for season in move}
+        games = stored.where(_season_among(seasons))
+        stats.upsert(_touched_club_seasons(lake.stage(CLUBS).read(), games, newer), _CLUB_SEASON)
+    lake.stage(GAMES).upsert(newer.drop("stored", "is_newer"), GAMES.key)
 
 
 def _touched_club_seasons(clubs: DataFrame, games: DataFrame, changes: DataFrame) -> DataFrame:
     """New figures for the club seasons that a changed game leaves or joins.
 
-    They are recomputed from their games, since a sum that may be null cannot be taken back by
-    subtraction. A club season without games is marked as deleted.
+    They are recomputed from the games of their seasons, since a sum that may be null cannot be
+    taken back by subtraction. A club season without games is marked as deleted.
     """
-    replaced = with_keys(games, changes, ["game_id"])
-    versions = replaced.unionByName(changes.select(*games.columns))
+    versions = changes.select(*_FIXTURE).union(changes.select("stored.*").select(*_FIXTURE))
     touched = materialize(games_by_club(versions).select(*_CLUB_SEASON).distinct())
-    merged = games_by_club(_apply(games, changes, ["game_id"]))
+    results = games.select("game_id", *_FIXTURE, "home_club_goals", "away_club_goals")
+    merged = games_by_club(_apply(results, changes, ["game_id"]))
     figures = summarize_club_seasons(clubs, with_keys(merged, touched, _CLUB_SEASON))
     outcome = join_null_safe(touched, figures, _CLUB_SEASON, "left")
     return outcome.withColumn(DELETED, F.expr("total_matches IS NULL"))
@@ -130,17 +145,29 @@ class PlayerHistory:
 
     def start(self, players: DataFrame) -> None:
         """Begin the history with one undated version per staged player."""
-        self._states.replace(_with_lineage(players.select("player_id", *self._TRACKED)))
+        undated = (f"{kind}(NULL) AS {name}" for name, kind in ARRIVAL.items())
+        self._states.replace(players.selectExpr("player_id", *self._TRACKED, *undated))
         self.versions.replace(self._versions_of(self._states.read()))
 
     def merge(self, changes: DataFrame) -> None:
-        """Close and open versions of the delivered players; nobody else's rows are written."""
+        """Close and open versions of the players with a new state; nobody else's are written.
+
+        The states are written last, so that after a failure they are still new.
+        """
         stored = self._states.read()
         known = with_keys(stored, changes.select("player_id").distinct(), ["player_id"])
-        states = known.unionByName(changes.select(*stored.columns))
-        states = materialize(latest_changes(states, ["player_id", "delivered_on"]))
-        self._states.upsert(states, ["player_id"])
-        self.versions.upsert(self._versions_of(states), ["player_id"])
+        both = known.selectExpr("*", "false AS is_new").unionByName(
+            changes.selectExpr(*stored.columns, "true AS is_new")
+        )
+        order = "file_version DESC, record_id DESC, is_new"
+        latest = keep_first(both, ["player_id", "delivered_on"], order)
+        changed = F.expr("any(is_new) OVER (PARTITION BY player_id)")
+        states, count = materialize_counting(
+            latest.withColumn("is_new", changed).where("is_new").drop("is_new")
+        )
+        if count:
+            self.versions.upsert(self._versions_of(states), ["player_id"])
+            self._states.upsert(states, ["player_id"])
 
     def _versions_of(self, states: DataFrame) -> DataFrame:
         # A player has one state per delivery day, which bounds the window.
@@ -165,7 +192,7 @@ class AppearancesBySeason:
 
     def __init__(self, lake: Lake):
         staged = {name: APPEARANCES.columns[name] for name in APPEARANCES.staged_columns}
-        columns = staged | LINEAGE | {"season": "bigint"}
+        columns = staged | {LINEAGE: _LINEAGE_TYPE, "season": "bigint"}
         schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
         path = lake.path(BY_SEASON, "appearances_stage")
         self.table = PartitionedTable(lake.spark, path, schema, "season")
@@ -180,7 +207,7 @@ class AppearancesBySeason:
         A season is touched if a change lies in it or moves a row out of it. It is rewritten only
         if such a change is newer than what is stored.
         """
-        before = self.table.read()
+        before = self.table.read(lineage=True)
         changes = changes.withColumn("season", season_of("date"))
         former = "if(stored IS NULL, season, stored.season)"
         compared, measured = materialize_measuring(

@@ -13,22 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchlake import entities
 from pitchlake.concurrency import concurrently
 from pitchlake.entities import Entity
-from pitchlake.plans import analytics, export, incremental, refresh, user_sql
+from pitchlake.operators.rows import union_all
+from pitchlake.plans import analytics, drift, export, incremental, refresh, user_sql
 from pitchlake.plans.load import publish_raw
 from pitchlake.plans.stage import publish_stage, stage_if_missing
+from pitchlake.sources.csv_headers import read_in_declared_layout
 from pitchlake.sources.csv_records import read_records
 from pitchlake.sources.csv_schemas import detect_entity
 from pitchlake.sources.lake import Lake
-from pitchlake.sources.raw import read_raw, read_staged
+from pitchlake.sources.raw import read_as_stored, read_staged
 
 
 def _load(lake: Lake, data_dir: str, entity: Entity) -> DataFrame:
-    publish_raw(lake, entity, read_records(lake.spark, data_dir, entity))
+    publish_raw(lake, entity, read_in_declared_layout(lake.spark, data_dir, entity))
     return lake.raw(entity).read()
 
 
 def _stage(lake: Lake, data_dir: str, entity: Entity) -> DataFrame:
-    publish_stage(lake, entity, read_raw(lake.spark, data_dir, entity))
+    publish_stage(lake, entity, read_as_stored(lake.spark, data_dir, entity))
     return lake.stage(entity).read()
 
 
@@ -123,7 +125,7 @@ def import_raw_table(
 ) -> DataFrame:
     """Replace a raw table of the lake by a table that was delivered as Parquet."""
     table = Lake(spark, output_dir).raw(entity)
-    table.replace(read_raw(spark, data_dir, entity))
+    table.replace(read_as_stored(spark, data_dir, entity))
     return table.read()
 
 
@@ -194,7 +196,8 @@ def stage_club_games_both_sides(
 ) -> DataFrame:
     """Stage both clubs' reports of each game, in a table of their own."""
     lake = Lake(spark, output_dir)
-    publish_stage(lake, entities.CLUB_GAME_SIDES, read_raw(spark, data_dir, entities.CLUB_GAMES))
+    reports = read_as_stored(spark, data_dir, entities.CLUB_GAMES)
+    publish_stage(lake, entities.CLUB_GAME_SIDES, reports)
     return lake.stage(entities.CLUB_GAME_SIDES).read()
 
 
@@ -247,17 +250,51 @@ def ordered_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     return table.read()
 
 
+def _refresh(lake: Lake, *layers: list[refresh.Step]) -> DataFrame:
+    steps, run = [step for layer in layers for step in layer], refresh.Refresh(lake)
+    run.attempt(steps)
+    return run.report(steps).drop("attempt")
+
+
 def run_all_layers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take the CSV deliveries through all three layers, and report the 24 published tables."""
     lake = Lake(spark, output_dir)
-    steps = [
-        *refresh.raw_steps(lake, data_dir),
-        *refresh.stage_steps(lake),
-        *refresh.analytics_steps(lake),
-    ]
-    full_refresh = refresh.Refresh(lake)
-    full_refresh.attempt(steps)
-    return full_refresh.report(steps).drop("attempt")
+    loads = refresh.raw_steps(lake, data_dir)
+    report = _refresh(lake, loads, refresh.stage_steps(lake), refresh.analytics_steps(lake))
+    return report.drop("text_columns", "unfit_rows")
+
+
+def refresh_with_detected_schema(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Refresh all layers from raw tables with detected types, quarantining rows that do not fit."""
+    lake = Lake(spark, output_dir)
+    loads = refresh.detecting_raw_steps(lake, data_dir)
+    return _refresh(lake, loads, refresh.stage_steps(lake), refresh.analytics_steps(lake))
+
+
+def load_deliveries_by_header(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load files in their senders' own layouts by column name, and report every loaded column."""
+    lake = Lake(spark, output_dir)
+    loads = _refresh(lake, refresh.raw_steps_by_header(lake, data_dir)).selectExpr(
+        "table_name AS entity", "row_count AS loaded_rows", "rejected_rows"
+    )
+    census = drift.column_census({entity: lake.raw(entity).read() for entity in entities.ENTITIES})
+    return census.join(loads, "entity").select(
+        "entity", "column_name", "declared", *loads.columns[1:], "filled_values", "distinct_values"
+    )
+
+
+def stage_undeclared_columns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load by header and stage all entities, and list the undeclared values that came through."""
+    lake = Lake(spark, output_dir)
+    steps = refresh.raw_steps_by_header(lake, data_dir) + refresh.stage_steps(lake)
+    refresh.Refresh(lake).attempt(steps)
+    return union_all(drift.undeclared_values(e, lake.stage(e).read()) for e in entities.ENTITIES)
 
 
 def resume_interrupted_refresh(
@@ -269,18 +306,18 @@ def resume_interrupted_refresh(
     the stored record alone which of them are done.
     """
     lake = Lake(spark, output_dir)
-    staging = refresh.stage_steps(lake, partial(read_raw, spark, data_dir))
+    staging = refresh.stage_steps(lake, partial(read_as_stored, spark, data_dir))
     steps = [*staging, *refresh.analytics_steps(lake)]
     stopped = refresh.Refresh(lake)
     stopped.attempt(staging)
     resumed = refresh.Refresh(lake, stopped.id)
     resumed.attempt(steps)
-    return resumed.report(steps).drop("rejected_rows")
+    return resumed.report(steps).select("layer", "table_name", "row_count", "attempt")
 
 
 def _changes(lake: Lake, data_dir: str, entity: Entity, prepare: Callable[[], object]) -> DataFrame:
     """The entity's delivered changes, read while `prepare` sets up the table that they go into."""
-    records = read_records(lake.spark, data_dir, entity)
+    records = read_in_declared_layout(lake.spark, data_dir, entity)
     accept = partial(incremental.accept_changes, lake, entity, records)
     return concurrently(lake.spark, [accept, prepare])[0]
 
@@ -292,8 +329,7 @@ def upsert_stage_games(
     lake = Lake(spark, output_dir)
     prepare = partial(stage_if_missing, lake, data_dir, [entities.GAMES])
     incremental.merge_games(lake, _changes(lake, data_dir, entities.GAMES, prepare))
-    games = incremental.games_with_origin(lake.stage(entities.GAMES).read())
-    return games.drop(*incremental.LINEAGE)
+    return incremental.games_with_origin(lake)
 
 
 def incremental_club_season_stats(

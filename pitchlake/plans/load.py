@@ -5,13 +5,17 @@ import logging
 from pyspark.sql import DataFrame
 
 from pitchlake.concurrency import concurrently
-from pitchlake.entities import Entity
+from pitchlake.entities import ENTITIES, Entity
+from pitchlake.functions.expressions import literal
+from pitchlake.sources.csv_headers import split_by_header, undeclared_names
 from pitchlake.sources.csv_records import (
     MALFORMED_SCHEMA,
     malformed_records,
     records_of,
     typed_rows,
+    with_faults,
 )
+from pitchlake.sources.csv_schemas import MissingHeaderError, detect_entity
 from pitchlake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -22,16 +26,45 @@ def publish_raw(lake: Lake, entity: Entity, records: DataFrame) -> int:
 
     A missing delivery never empties a table. To do that on purpose, deliver only a header.
     """
+    rows, faulty = typed_rows(records, entity), malformed_records(records, entity)
+    return _publish(lake, entity, records, rows, faulty)
+
+
+def publish_detected(lake: Lake, entity: Entity, records: DataFrame) -> int:
+    """Like `publish_raw`, under the names and types that the records suggest.
+
+    If no file has a header, all records are set aside and the table is empty.
+    """
+    try:
+        return publish_raw(lake, detect_entity(records, entity.name), records)
+    except MissingHeaderError:
+        data = records_of(records, entity.name).where("record_no != 0")
+        faulty = with_faults(data, "struct('no_header', string(NULL))")
+        return _publish(lake, entity, records, typed_rows(records.limit(0), entity), faulty)
+
+
+def publish_by_header(lake: Lake, entity: Entity, records: DataFrame, layouts: DataFrame) -> int:
+    """Like `publish_raw`, with each field in the column that its file's header names."""
+    undeclared = undeclared_names(layouts, entity)
+    return _publish(lake, entity, records, *split_by_header(records, layouts, entity, undeclared))
+
+
+def set_aside_unknown_entities(lake: Lake, records: DataFrame) -> int:
+    """Replace the stored records that belong to no entity, and return their number."""
+    is_known = f"array_contains({literal(entity.name for entity in ENTITIES)}, entity)"
+    unknown = records.where(f"record_no != 0 AND NOT {is_known}")
+    errors = lake.errors("deliveries", "unknown_entity", MALFORMED_SCHEMA)
+    return errors.replace(with_faults(unknown, "struct('unknown_entity', string(NULL))"))
+
+
+def _publish(
+    lake: Lake, entity: Entity, records: DataFrame, rows: DataFrame, faulty: DataFrame
+) -> int:
     table = lake.raw(entity)
     if table.exists() and records_of(records, entity.name).isEmpty() and not table.read().isEmpty():
         raise FileNotFoundError(f"nothing was delivered for {entity.name}")
     errors = lake.errors(entity.name, "malformed", MALFORMED_SCHEMA)
-    loaded, malformed = concurrently(
-        lake.spark,
-        [
-            lambda: table.replace(typed_rows(records, entity)),
-            lambda: errors.replace(malformed_records(records, entity)),
-        ],
-    )
+    writes = [lambda: table.replace(rows), lambda: errors.replace(faulty)]
+    loaded, malformed = concurrently(lake.spark, writes)
     log.info("%s: loaded %d rows, set aside %d malformed records", entity.name, loaded, malformed)
     return malformed

@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -13,29 +14,39 @@ from pyspark.sql import functions as F
 from pitchlake.concurrency import concurrently, settle
 from pitchlake.entities import ENTITIES, Entity
 from pitchlake.operators.rows import literal_rows, union_all
+from pitchlake.plans import load
 from pitchlake.plans.analytics import ANALYTICS_TABLES, AnalyticsTable
-from pitchlake.plans.load import publish_raw
 from pitchlake.plans.stage import publish_stage
+from pitchlake.scratch import materialize
 from pitchlake.sources import files
+from pitchlake.sources.csv_headers import file_layouts, read_in_any_layout, read_in_declared_layout
 from pitchlake.sources.csv_records import read_records
 from pitchlake.sources.lake import ANALYTICS, LAYERS, RAW, STAGE, Lake
 from pitchlake.sources.tables import Table
 
 REPORT_SCHEMA = (
-    "layer string, table_name string, row_count bigint, rejected_rows bigint, attempt bigint"
+    "layer string, table_name string, row_count bigint, text_columns bigint, rejected_rows bigint, "
+    "unfit_rows bigint, attempt bigint"
 )
 
 log = logging.getLogger(__name__)
 
 
+class Rejections(NamedTuple):
+    """How many rows a step set aside, and how many of them for a value of the wrong type."""
+
+    rejected_rows: int = 0
+    unfit_rows: int = 0
+
+
 @dataclass(frozen=True)
 class Step:
-    """The job that publishes one table. `run` returns the number of rows that it rejected."""
+    """The job that publishes one table."""
 
     layer: str
     table_name: str
     table: Table
-    run: Callable[[], int]
+    run: Callable[[], Rejections]
     needs: tuple[str, ...] = ()
 
     @property
@@ -45,10 +56,34 @@ class Step:
 
 
 def raw_steps(lake: Lake, data_dir: str) -> list[Step]:
-    """The ten loads from the CSV deliveries in a folder."""
+    """The ten loads from CSV deliveries in the declared layout."""
+
+    def publish(entity: Entity) -> int:
+        return load.publish_raw(lake, entity, read_in_declared_layout(lake.spark, data_dir, entity))
+
+    return _loads(lake, publish)
+
+
+def detecting_raw_steps(lake: Lake, data_dir: str) -> list[Step]:
+    """The ten loads, under the column names and types that the deliveries suggest."""
 
-    def run(entity: Entity) -> int:
-        return publish_raw(lake, entity, read_records(lake.spark, data_dir, entity))
+    def publish(entity: Entity) -> int:
+        return load.publish_detected(lake, entity, read_records(lake.spark, data_dir, entity))
+
+    return _loads(lake, publish)
+
+
+def raw_steps_by_header(lake: Lake, data_dir: str) -> list[Step]:
+    """The ten loads from files in any layout. All headers are checked now, before any load runs."""
+    records = read_in_any_layout(lake.spark, data_dir)
+    layouts = materialize(file_layouts(records))
+    load.set_aside_unknown_entities(lake, records)
+    return _loads(lake, lambda entity: load.publish_by_header(lake, entity, records, layouts))
+
+
+def _loads(lake: Lake, publish: Callable[[Entity], int]) -> list[Step]:
+    def run(entity: Entity) -> Rejections:
+        return Rejections(publish(entity))
 
     return [Step(RAW, e.name, lake.raw(e), partial(run, e)) for e in ENTITIES]
 
@@ -56,9 +91,10 @@ def raw_steps(lake: Lake, data_dir: str) -> list[Step]:
 def stage_steps(lake: Lake, raw_rows: Callable[[Entity], DataFrame] | None = None) -> list[Step]:
     """The ten cleaning jobs, on the lake's own raw tables unless `raw_rows` supplies others."""
 
-    def run(entity: Entity) -> int:
+    def run(entity: Entity) -> Rejections:
         raw = raw_rows(entity) if raw_rows else lake.raw(entity).read()
-        return publish_stage(lake, entity, raw).rejected
+        counts = publish_stage(lake, entity, raw)
+        return Rejections(counts.rejected, counts.unfit)
 
     return [
         Step(STAGE, e.name, lake.stage(e), partial(run, e), needs=(f"{RAW}.{e.name}",))
@@ -69,9 +105,9 @@ def stage_steps(lake: Lake, raw_rows: Callable[[Entity], DataFrame] | None = Non
 def analytics_steps(lake: Lake) -> list[Step]:
     """The four analytics jobs, on the lake's stage tables."""
 
-    def run(table: AnalyticsTable) -> int:
+    def run(table: AnalyticsTable) -> Rejections:
         table.publish(lake)
-        return 0
+        return Rejections()
 
     return [
         Step(
@@ -138,17 +174,15 @@ class Refresh:
 
     def report(self, steps: Sequence[Step]) -> DataFrame:
         """One row per finished step: its table's size as read back, its rejects and its attempt."""
-
-        def step_name_per_row(step: Step) -> DataFrame:
-            return step.table.read().select(F.lit(step.name).alias("step"))
-
-        tables = concurrently(self.spark, [partial(step_name_per_row, step) for step in steps])
-        sizes = dict(union_all(tables).groupBy("step").count().collect())
+        tables = concurrently(self.spark, [step.table.read for step in steps])
+        marked = (t.select(F.lit(s.name).alias("step")) for s, t in zip(steps, tables, strict=True))
+        sizes = dict(union_all(marked).groupBy("step").count().collect())
         lines = []
-        for step in steps:
+        for step, table in zip(steps, tables, strict=True):
             record = json.loads(files.read_text(self.spark, self._record(step)))
-            figures = sizes.get(step.name, 0), record["rejected_rows"], record["attempt"]
-            lines.append((step.layer, step.table_name, *figures))
+            size = sizes.get(step.name, 0), sum(kind == "string" for _, kind in table.dtypes)
+            outcome = record["rejected_rows"], record.get("unfit_rows", 0), record["attempt"]
+            lines.append((step.layer, step.table_name, *size, *outcome))
         return literal_rows(self.spark, lines, REPORT_SCHEMA)
 
     def _begin_attempt(self) -> int:
@@ -158,7 +192,7 @@ class Refresh:
         return number
 
     def _run(self, step: Step, attempt: int) -> None:
-        record = {"rejected_rows": step.run(), "attempt": attempt}
+        record = {**step.run()._asdict(), "attempt": attempt}
         files.write_text(self.spark, self._record(step), json.dumps(record))
 
     def _record(self, step: Step) -> str:

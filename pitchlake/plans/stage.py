@@ -2,61 +2,96 @@
 
 import logging
 from collections.abc import Iterable
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from pitchlake.concurrency import concurrently
 from pitchlake.entities import Entity
-from pitchlake.operators.cleaning import clean, conform, duplicate_rows, incomplete_rows
+from pitchlake.operators import cleaning
+from pitchlake.operators.cleaning import clean, conform
+from pitchlake.operators.dedupe import Contest
 from pitchlake.operators.joins import with_keys, without_keys
+from pitchlake.scratch import materialize, tidying_up
 from pitchlake.sources.lake import Lake
-from pitchlake.sources.raw import read_raw
+from pitchlake.sources.raw import read_as_stored
 
-NULL_KEYS, DUPLICATES = "null_keys", "duplicates"
+NULL_KEYS, DUPLICATES, UNFIT = "null_keys", "duplicates", "unfit"
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class StageCounts:
-    """Where the raw rows went. The three counts add up to the input."""
+    """Where the raw rows went. The counts add up to the input."""
 
     staged: int
     null_keys: int
     duplicates: int = 0
+    unfit: int = 0
 
     @property
     def rejected(self) -> int:
         """The rows that are in an errors folder instead of the stage table."""
-        return self.null_keys + self.duplicates
+        return self.null_keys + self.duplicates + self.unfit
 
 
 def publish_stage(lake: Lake, entity: Entity, raw: DataFrame) -> StageCounts:
     """Replace an entity's stage table and its rejects, counting the rows as they are written.
 
-    Rejects are written even if there are none, so that a clean run retires those of the run before.
-    The three writes run side by side and share no cache, which would cost more than their scans.
+    Columns are found by name and converted to their declared types, and undeclared ones stay as
+    they are. Rejects are written even if there are none, so that a clean run retires those of the
+    run before.
     """
-    raw = conform(raw, entity)
-    writes = [
-        lambda: lake.stage(entity).replace(clean(raw, entity)),
-        lambda: lake.rejects(entity, NULL_KEYS).replace(incomplete_rows(raw, entity)),
-    ]
-    if entity.key:
-        writes.append(lambda: lake.rejects(entity, DUPLICATES).replace(duplicate_rows(raw, entity)))
-    counts = StageCounts(*concurrently(lake.spark, writes))
-    log.info("%s: %d rows staged, %d with null keys, %d duplicates", entity.name, *astuple(counts))
+    unfit, rows = cleaning.unfit_rows(raw, entity), conform(raw, entity)
+    # Undeclared columns may be called anything, so they go by number until they are written.
+    names = {f"_{no}": name for no, name in enumerate(rows.columns[len(entity.columns) :])}
+    rows = rows.toDF(*entity.columns, *names)
+
+    def named(part: DataFrame) -> DataFrame:
+        return part.toDF(*(names.get(name, name) for name in part.columns))
+
+    def set_aside(kind: str, part: DataFrame | None) -> int:
+        return lake.rejects(entity, kind).replace(part and named(part))
+
+    def set_aside_by_key() -> list[int]:
+        with tidying_up(lake.spark):
+            parts = zip((NULL_KEYS, DUPLICATES), _key_rejects(rows, entity))
+            return concurrently(lake.spark, [partial(set_aside, *part) for part in parts])
+
+    staged, by_key, unfit_count = concurrently(
+        lake.spark,
+        [
+            lambda: lake.stage(entity).replace(named(clean(rows, entity))),
+            set_aside_by_key,
+            lambda: lake.rejects(entity, UNFIT).replace(unfit),
+        ],
+    )
+    counts = StageCounts(staged, *by_key, unfit_count)
+    message = "%s: %d rows staged, %d with null keys, %d duplicates, %d unfit"
+    log.info(message, entity.name, *astuple(counts))
     return counts
 
 
+def _key_rejects(rows: DataFrame, entity: Entity) -> tuple[DataFrame, DataFrame | None]:
+    """The rows with null keys and the duplicates, from one scan of the keys and one of the rows."""
+    if not entity.key:
+        return cleaning.incomplete_rows(rows, entity), None
+    contest = Contest.among(rows, entity.key, also=cleaning.is_incomplete_sql(entity))
+    suspects = materialize(contest.rows)
+    rivals = replace(contest, rows=cleaning.complete_rows(suspects, entity))
+    return cleaning.incomplete_rows(suspects, entity), rivals.losers()
+
+
 def stage_if_missing(lake: Lake, data_dir: str, needed: Iterable[Entity]) -> None:
     """Publish those stage tables that the lake lacks, from the raw tables in `data_dir`."""
 
     def publish(entity: Entity) -> None:
         if not lake.stage(entity).exists():
-            publish_stage(lake, entity, read_raw(lake.spark, data_dir, entity))
+            publish_stage(lake, entity, read_as_stored(lake.spark, data_dir, entity))
+        elif data_dir.rstrip("/") != lake.root:
+            log.warning("%s: using the lake's stage table, not rows from %s", entity.name, data_dir)
 
     concurrently(lake.spark, [partial(publish, entity) for entity in needed])
 

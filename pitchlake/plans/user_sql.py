@@ -1,4 +1,4 @@
-"""The lake for people who write SQL: tables of their own, and names in the catalog."""
+"""Analytics tables that people define in SQL over the stage tables."""
 
 import re
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from pitchlake.entities import ENTITIES, Entity
 from pitchlake.functions.expressions import quoted
-from pitchlake.sources.lake import LAYERS, STAGE, Lake
+from pitchlake.sources.lake import STAGE, Lake
 
 HOME_ADVANTAGE = """
     SELECT competition_id, name AS competition_name, season, games, home_wins, draws, away_wins,
@@ -33,31 +33,18 @@ def mentioned_entities(statement: str) -> list[Entity]:
 
 
 def query_stage(lake: Lake, statement: str) -> DataFrame:
-    """Run SQL in which the lake's stage tables are temporary views, such as `games_stage`."""
-    for name, table in lake.published(STAGE).items():
-        table.read().createOrReplaceTempView(name)
-    return lake.spark.sql(statement)
+    """Run a query that names the lake's stage tables, such as `games_stage`.
+
+    The temporary views behind those names last only for this call.
+    """
+    tables = lake.published(STAGE)
+    views = {f"view_{no}": table.read() for no, table in enumerate(tables.values())}
+    named = (f"{quoted(name)} AS (SELECT * FROM {{{view}}})" for name, view in zip(tables, views))
+    query = statement.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+    scoped = f"WITH {', '.join(named)} ({query}\n)"
+    return lake.spark.sql(scoped, **views) if views else lake.spark.sql(statement)
 
 
 def publish_statement(lake: Lake, name: str, statement: str) -> None:
     """Replace an analytics table by the result of SQL over the stage tables."""
     lake.analytics(name).replace(query_stage(lake, statement))
-
-
-def register_in_catalog(lake: Lake, prefix: str = "") -> list[str]:
-    """Point a catalog view such as `analytics.clubs_stats` at every table, and return the names.
-
-    Dashboards can then read the lake without this library. A view shows the table as it was
-    registered, so call this after each refresh. `prefix` goes in front of the database names.
-    """
-    views = []
-    for layer in LAYERS:
-        database = quoted(prefix + layer)
-        for name, table in lake.published(layer).items():
-            lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-            lake.spark.sql(
-                f"CREATE OR REPLACE VIEW {database}.{quoted(name)} "
-                f"AS SELECT * FROM parquet.{quoted(table.compact())}"
-            )
-            views.append(f"{prefix}{layer}.{name}")
-    return views

@@ -2,51 +2,23 @@
 
 from pyspark.sql import DataFrame
 
-from pitchlake.entities import ENTITIES, Entity
-from pitchlake.functions.csv_text import fields_sql
+from pitchlake.entities import Entity
 from pitchlake.functions.expressions import exprs, literal, quoted, stack
-from pitchlake.operators.rows import literal_rows
 from pitchlake.plans.incremental import latest_changes
-
-_FILE = ["entity", "file_name", "delivered_on"]
-
-_HEADER_STATUS = """
-    CASE
-        WHEN declared IS NULL THEN 'unknown_entity'
-        WHEN found IS NULL THEN 'no_header'
-        WHEN found = declared THEN 'ok'
-        WHEN array_sort(found) = array_sort(declared) THEN 'reordered'
-        ELSE 'changed'
-    END"""
+from pitchlake.sources.csv_headers import FILE, file_layouts
 
 
 def header_audit(records: DataFrame) -> DataFrame:
-    """Every delivered file, and how its header compares with the declared columns of its entity.
+    """Every delivered file with the status of its header, and the names that it lacks or adds."""
 
-    Loads take fields by position, so a file with two columns swapped would load without any error.
-    A header with broken quoting counts as none.
-    """
-    sizes = records.groupBy(*_FILE).agg(*exprs(data_records="count_if(record_no != 0)"))
-    headers = (
-        records.where("record_no = 0")
-        .groupBy(*_FILE)
-        .agg(*exprs(header="min_by(body, record_id)"))
-        .select(*_FILE, *exprs(found=fields_sql("header")))
-    )
-    declared = literal_rows(
-        records.sparkSession,
-        [(entity.name, list(entity.columns)) for entity in ENTITIES],
-        "entity string, declared array<string>",
-    )
-    compared = sizes.join(headers, _FILE, "left").join(declared, "entity", "left")
-    return compared.select(
-        *sizes.columns,
-        *exprs(
-            status=_HEADER_STATUS,
-            missing_columns="array_join(array_sort(array_except(declared, found)), ',')",
-            unexpected_columns="array_join(array_sort(array_except(found, declared)), ',')",
-        ),
+    def listed(these: str, but_not: str) -> str:
+        names = f"array_join(array_sort(array_except({these}, {but_not})), ',')"
+        return f"if(status IN ('no_header', 'bad_header'), NULL, {names})"
+
+    differences = exprs(
+        missing_columns=listed("declared", "names"), unexpected_columns=listed("names", "declared")
     )
+    return file_layouts(records).select(*FILE, "data_records", "status", *differences)
 
 
 def overwritten_values(stored: DataFrame, changes: DataFrame, entity: Entity) -> DataFrame:

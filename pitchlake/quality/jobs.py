@@ -26,6 +26,7 @@ from pitchlake.plans.incremental import delivered_changes
 from pitchlake.plans.stage import NULL_KEYS, replay_rejects, stage_if_missing
 from pitchlake.quality import audits, deliveries, profiles, rejects
 from pitchlake.scratch import materialize
+from pitchlake.sources.csv_headers import read_in_any_layout, read_in_declared_layout
 from pitchlake.sources.csv_records import MALFORMED_SCHEMA, malformed_records, read_records
 from pitchlake.sources.csv_schemas import detect_columns
 from pitchlake.sources.lake import Lake
@@ -41,12 +42,12 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the header of every delivered file against the declared columns."""
-    return deliveries.header_audit(read_records(spark, data_dir))
+    return deliveries.header_audit(read_in_any_layout(spark, data_dir))
 
 
 def game_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values of staged games that the deliveries would overwrite, old beside new."""
-    changes = delivered_changes(read_records(spark, data_dir, GAMES), GAMES)
+    changes = delivered_changes(read_in_declared_layout(spark, data_dir, GAMES), GAMES)
     return deliveries.overwritten_values(read_staged(spark, data_dir, GAMES), changes, GAMES)
 
 

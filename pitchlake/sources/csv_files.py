@@ -1,7 +1,8 @@
 """Folders of delivered CSV files, cut into records.
 
-Files are named `<entity>.csv` or `<entity>-<anything>.csv`. They were delivered on the date that
-their folder is named after, as in `2012-04-01/games-000.csv`, or else on the day they last changed.
+Files are named `<entity>.csv` or `<entity>-<anything>.csv`, and may be compressed. They were
+delivered on the date that their folder is named after, as in `2012-04-01/games-000.csv`, or else on
+the day they last changed.
 
 Spark's own reader gives a file with quoted line breaks to a single task, however large it is, and
 does not keep the text of a record. Here files are read line by line in parallel, and the few
@@ -11,29 +12,35 @@ records that span several lines are put together again afterwards.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.functions.csv_text import ends_inside_quotes, well_quoted_sql
+from pitchlake.functions.csv_text import (
+    left_open_sql,
+    strictly_quoted_sql,
+    well_quoted_sql,
+    width_sql,
+)
 from pitchlake.functions.expressions import exprs
 from pitchlake.operators.joins import lookup
 from pitchlake.operators.ordered import OrderedGroups, number_rows
 from pitchlake.scratch import materialize, materialize_counting
 
-# A quote that stays open for longer than this counts as never closed.
-MAX_LINES_PER_RECORD = 10_000
+# What may follow `.csv`. Anything else, such as `.bak` or `.part`, is no delivery.
+COMPRESSION_SUFFIXES = (".bz2", ".deflate", ".gz", ".lz4", ".snappy", ".zst")
 
 # Neighbouring lines are compared in groups of this size. It affects speed only, never results.
 LINES_PER_STRETCH = 4000
 
 # Spark numbers the rows of a partition with this many bits, and a block lies within one partition.
 _ROW_BITS = 33
-_FILE = ["entity", "file_name", "delivered_on"]
+_FILE = ["entity", "file_name", "delivered_on", "file_version"]
 
 
 def read_csv_files(spark: SparkSession, folder: str, entity: str | None = None) -> DataFrame:
     """The records of one or all entities in the CSV files below a folder.
 
     `record_no` is the line on which a record starts, counted from 0, and `record_id` ascends by
-    file name and line. Blank lines are no records. Lines that do not add up to a well-quoted record
-    stay apart, so a stray quote spoils its own line and not the ones after it.
+    file name and line. `file_version` orders files by their own name and then by their last change,
+    whichever folder they lie in. Blank lines are no records. A record may have any number of lines,
+    but a stray quote spoils its own line and not the ones after it.
     """
     records = _number_lines(materialize(_read_lines(spark, folder, entity)))
     parts, part_count = materialize_counting(_parts_of_long_records(records))
@@ -48,7 +55,8 @@ def read_csv_files(spark: SparkSession, folder: str, entity: str | None = None)
 
 def _read_lines(spark: SparkSession, folder: str, entity: str | None) -> DataFrame:
     """Every line with the `block` of its file that it starts in, and a `row_id` that counts up."""
-    names = f"{{{entity},{entity}-*}}.csv*" if entity else "*.csv*"
+    stem = f"{{{entity},{entity}-*}}" if entity else "*"
+    names = f"{stem}.csv{{,{','.join(COMPRESSION_SUFFIXES)}}}"
     text = spark.read.text(folder, lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True)
     return text.select(
         *exprs(
@@ -67,10 +75,12 @@ def _number_lines(lines: DataFrame) -> DataFrame:
     block = ["file_name", "block"]
     sizes = lines.groupBy(*block, "changed_at").agg(*exprs(size="count(*)", first="min(row_id)"))
     folder_date = r"regexp_extract(file_name, r'/(\d{4}-\d\d-\d\d)/[^/]*$')"
+    own_name = "substring_index(file_name, '/', -1)"
     blocks = number_rows(sizes, block, "block_no").select(
         *block,
         *exprs(
             delivered_on=f"coalesce(try_cast({folder_date} AS DATE), date(changed_at))",
+            file_version=f"format_string('%s %019d', {own_name}, unix_micros(changed_at))",
             to_line_no="sum(size) OVER (PARTITION BY file_name ORDER BY block) - size - first",
             to_line_id=f"shiftleft(block_no, {_ROW_BITS}) - first",
         ),
@@ -81,56 +91,102 @@ def _number_lines(lines: DataFrame) -> DataFrame:
 
 
 def _turning_lines(lines: DataFrame) -> DataFrame:
-    """The lines that may end in another state than they start in, inside quotes or outside.
+    """The lines with a quote that may begin, continue or end a record of several lines.
 
-    `opens` tells whether a line ends inside if it starts outside, and `stays_open` if it starts
-    inside. A line with neither ends outside in any case, like most lines with a quoted field. Of a
-    run of those only the first can matter, so the others are left out, stretch by stretch.
+    Read from outside quotes, a line `opens` a field that it does not close, or not, and begins
+    `own_fields`. Read from inside, it `stays` there, or `closes` the record, or has broken quoting,
+    and begins `more_fields`. Only a line that may follow an open field can matter in the second
+    way, so the others are left out, stretch by stretch.
     """
-    effects = exprs(
-        opens=ends_inside_quotes("line", starts_inside=False),
-        stays_open=ends_inside_quotes("line", starts_inside=True),
-    )
+    resumed = "concat('\"', text)"
+
+    def fields(text: str, is_open: str) -> str:
+        closed = f"concat({text}, if({is_open}, '\"', ''))"
+        return f"if({well_quoted_sql(closed)}, {width_sql(closed)}, NULL)"
+
     stretch = f"PARTITION BY file_name, line_no div {LINES_PER_STRETCH} ORDER BY line_no"
     return (
         lines.where(F.col("line").contains('"'))
-        .select("entity", "file_name", "line_no", *effects)
-        .withColumn("may_be_inside", F.expr(f"lag(opens OR stays_open, 1, true) OVER ({stretch})"))
-        .where("opens OR (may_be_inside AND NOT stays_open)")
+        .selectExpr("entity", "file_name", "line_no", f"{_unended_sql('line')} AS text")
+        .select("*", *exprs(opens=left_open_sql("text"), stays=left_open_sql(resumed)))
+        .withColumn("own_fields", F.expr(fields("text", "opens")))
+        .withColumn("more_fields", F.expr(fields(resumed, "stays")) - 1)
+        .withColumn("closes", F.expr("more_fields IS NOT NULL AND NOT stays"))
+        .withColumn("is_strict", F.expr(f"closes AND {strictly_quoted_sql('text')}"))
+        .drop("text")
+        .withColumn("may_be_inside", F.expr(f"lag(opens OR stays, 1, true) OVER ({stretch})"))
+        .where("opens OR may_be_inside")
+    )
+
+
+def _possible_records(lines: DataFrame) -> DataFrame:
+    """Each `last_line` that can close a record, with the `earliest` line that can have opened it.
+
+    No quoted field gets past a line that does not stay inside. Such lines cut a file into segments,
+    and a record is opened in the `segment` that its last line ends. `earliest_within` leaves out
+    the line that begins the segment. If the last line also makes sense as the start of a record,
+    the number of fields in the header decides between the two readings. If it makes sense only as
+    the end of a full record from `earliest`, that record `is_needed`.
+    """
+    turning = OrderedGroups.of(_turning_lines(lines), ["file_name"], ["line_no"]).running_sum(
+        segment="int(NOT stays)", passed="coalesce(more_fields, 0)"
+    )
+    openers = turning.rows.where("opens").selectExpr(
+        "file_name", "segment", "line_no", "stays", "own_fields - passed AS lead"
+    )
+    closers = turning.rows.where("closes").selectExpr(
+        "* EXCEPT (segment, line_no, stays)", "segment - 1 AS segment", "line_no AS last_line"
+    )
+    header = _unended_sql("line")
+    widths = lines.where(f"line_no = 0 AND {well_quoted_sql(header)}").selectExpr(
+        "file_name", f"{width_sql(header)} AS width"
+    )
+    may_start, is_full = "(opens OR own_fields <=> width)", "lead + passed = width"
+    # In a flawless record, a quoted field that starts with a comma only looks like an end.
+    is_flawless = "is_strict AND own_fields <=> width"
+    closers = lookup(closers, widths, ["file_name"], "left").where(f"NOT ({is_flawless})")
+    return (
+        lookup(openers, closers, ["file_name", "segment"])
+        .where(f"NOT {may_start} OR coalesce({is_full}, true)")
+        .groupBy("entity", "file_name", "segment", "last_line")
+        .agg(
+            *exprs(
+                earliest="min(line_no)",
+                earliest_within="min(if(stays, line_no, NULL))",
+                is_needed=f"every(NOT stays AND NOT {may_start} AND {is_full})",
+            )
+        )
     )
 
 
 def _parts_of_long_records(lines: DataFrame) -> DataFrame:
     """The `line_no` of every line in a record of several lines, with the record's `first_line`.
 
-    A turning line either flips the state 'inside quotes' or forces it, whatever came before. So the
-    state is that of the last forcing line, flipped once for every flipping line since. Only the
-    numbers of such lines are sorted, and none of their text.
+    A line that ends one record cannot open the next. A needed record has first claim to it. In any
+    other chain of records that each claim the last line of the one before, every second one is
+    real, counted from the last `certain` one. All this is decided before any text is gathered.
     """
-    flip = "int(opens AND NOT stays_open)"
-    forced = "if(opens = stays_open, struct(line_no, flips + int(opens) AS parity), NULL)"
-    starts_outside = f"(flips - {flip} + coalesce(forced.parity, 0)) % 2 = 0"
-    scanned = (
-        OrderedGroups.of(_turning_lines(lines), ["file_name"], ["line_no"])
-        .running_sum(flips=flip)
-        .earlier_max(forced=forced)
-        .running_max(first_line=f"if({starts_outside}, line_no, NULL)")
-    )
-    is_long = f"line_no - first_line BETWEEN 1 AND {MAX_LINES_PER_RECORD - 1}"
-    return scanned.rows.where(f"NOT stays_open AND {is_long}").selectExpr(
-        "entity", "file_name", "first_line", "explode(sequence(first_line, line_no)) AS line_no"
+    possible = materialize(_possible_records(lines))
+    claimed = possible.where("is_needed").selectExpr("file_name", "earliest AS last_line")
+    possible = possible.join(claimed, claimed.columns, "left_anti")
+    is_contested = "earliest <=> previous_end"
+    certain = f"if({is_contested} AND earliest_within IS NULL, NULL, segment)"
+    is_taken = f"{is_contested} AND (segment - certain) % 2 = 1"
+    return (
+        OrderedGroups.of(possible, ["file_name"], ["last_line"])
+        .earlier_max(previous_end="last_line")
+        .earlier_max(certain=certain)
+        .rows.withColumn("first_line", F.expr(f"if({is_taken}, earliest_within, earliest)"))
+        .withColumn("line_no", F.expr("explode(sequence(first_line, last_line))"))
+        .select("entity", "file_name", "first_line", "line_no")
     )
 
 
 def _join_parts(parts: DataFrame) -> DataFrame:
-    """Join the lines that share a `first_line`, provided that the result is well quoted."""
-    text = r"array_join(parts.line, '\n')"
-    as_one = f"array(struct(parts[0].line_no, parts[0].line_id, {text} AS line))"
-    is_record = well_quoted_sql(_unended_sql(text))
-    return (
-        parts.groupBy(*_FILE, "first_line")
-        .agg(*exprs(parts="sort_array(collect_list(struct(line_no, line_id, line)))"))
-        .selectExpr(*_FILE, f"inline(if({is_record}, {as_one}, parts))")
+    """Join the lines that share a `first_line`."""
+    text = r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')"
+    return parts.groupBy(*_FILE, *exprs(line_no="first_line")).agg(
+        *exprs(line_id="min(line_id)", line=text)
     )
 
 

@@ -8,6 +8,7 @@ A record is one row of a CSV file as unparsed text, together with where it came
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchlake.entities import ENTITIES, Entity
 from pitchlake.functions.csv_text import fields_sql, plainly_valid_sql
@@ -21,18 +22,28 @@ RECORD_SCHEMA = (
     "body string"
 )
 MALFORMED_SCHEMA = f"{RECORD_SCHEMA}, reason string, column_name string"
+RECORD_COLUMNS = [column.split()[0] for column in RECORD_SCHEMA.split(",")]
 
+# The tables of records from files in the declared layout, and from files in their senders' own.
+RECORDS, DRIFTING_RECORDS = "csv_records", "csv_drift_records"
 
-def records_path(data_dir: str) -> str:
+
+def records_path(data_dir: str, table: str = RECORDS) -> str:
     """Where an input folder keeps its CSV records, if they come as a table."""
-    return f"{data_dir}/csv_records.parquet"
+    return f"{data_dir}/{table}.parquet"
+
 
+def read_records(
+    spark: SparkSession, data_dir: str, entity: Entity | None = None, table: str = RECORDS
+) -> DataFrame:
+    """The records of one or all entities in a folder that holds a records table or CSV files.
 
-def read_records(spark: SparkSession, data_dir: str, entity: Entity | None = None) -> DataFrame:
-    """The records of one or all entities in a folder that holds a records table or CSV files."""
-    if not files.exists(spark, records_path(data_dir)):
+    Records from files also have a `file_version`. It is null for those of a table.
+    """
+    if not files.exists(spark, path := records_path(data_dir, table)):
         return read_csv_files(spark, data_dir, entity and entity.name)
-    records = spark.read.schema(RECORD_SCHEMA).parquet(records_path(data_dir))
+    records = spark.read.schema(RECORD_SCHEMA).parquet(path)
+    records = records.withColumn("file_version", F.lit(None).cast("string"))
     return records_of(records, entity.name) if entity else records
 
 
@@ -67,31 +78,39 @@ def malformed_records(records: DataFrame, entity: Entity | None = None) -> DataF
     """
     entities = [entity] if entity else ENTITIES
     delivered = records_of(records, entity.name) if entity else records
-    is_suspect = f"{_by_entity(entities, _plainly_valid_sql)} IS NOT TRUE"
-    return (
-        delivered.where(f"record_no != 0 AND {is_suspect}")
-        .selectExpr("*", f"inline(array({_fault_sql(entities)})) AS (reason, column_name)")
-        .where("reason IS NOT NULL")
-    )
+    is_suspect = f"{by_entity(entities, _plainly_valid_sql)} IS NOT TRUE"
+    return with_faults(delivered.where(f"record_no != 0 AND {is_suspect}"), _fault_sql(entities))
+
+
+def with_faults(records: DataFrame, fault: str) -> DataFrame:
+    """The records for which the SQL `fault` gives a reason and a column, in `MALFORMED_SCHEMA`."""
+    traced = f"inline(array({fault})) AS (reason, column_name)"
+    return records.selectExpr(*RECORD_COLUMNS, traced).where("reason IS NOT NULL")
 
 
 def _plainly_valid_sql(entity: Entity) -> str:
     return plainly_valid_sql("body", entity.columns.values())
 
 
-def _by_entity(entities: Sequence[Entity], sql: Callable[[Entity], str]) -> str:
+def by_entity(entities: Sequence[Entity], sql: Callable[[Entity], str]) -> str:
+    """SQL that picks an expression by the column `entity`, and is null for any other entity."""
     branches = (f"WHEN {literal(entity.name)} THEN {sql(entity)}" for entity in entities)
     return f"CASE entity {' '.join(branches)} END"
 
 
 def _fault_sql(entities: Sequence[Entity]) -> str:
-    """SQL for the reason and column of a record's first fault, if it has one.
+    return first_fault_sql(
+        names=by_entity(entities, lambda entity: literal(entity.columns.keys())),
+        types=by_entity(entities, lambda entity: literal(entity.columns.values())),
+    )
+
+
+def first_fault_sql(names: str, types: str) -> str:
+    """SQL for the reason and column of a record's first fault, given the arrays of its layout.
 
-    This looks at every field, so it is kept for the few records that are not plainly valid. The
+    This looks at every field, so it is best kept for records that are not plainly valid. The
     `transform` of one element only gives `fields` a name, so that the record is split once.
     """
-    names = _by_entity(entities, lambda entity: literal(entity.columns.keys()))
-    types = _by_entity(entities, lambda entity: literal(entity.columns.values()))
     unreadable = " ".join(f"WHEN '{k}' THEN {parse_sql('text', k)} IS NULL" for k in FORMS)
     is_bad = f"(text, kind) -> text != '' AND CASE kind {unreadable} ELSE false END"
     first_bad = f"int(array_position(zip_with(fields, {types}, {is_bad}), true))"

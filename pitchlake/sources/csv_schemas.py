@@ -21,6 +21,10 @@ _FITTING_TYPES = f"""
     END"""
 
 
+class MissingHeaderError(ValueError):
+    """No file of an entity has a header that could name its columns."""
+
+
 def detect_columns(records: DataFrame) -> DataFrame:
     """Each entity's column names, from its first header, and their types, from all of its data.
 
@@ -55,7 +59,9 @@ def detect_entity(records: DataFrame, name: str) -> Entity:
     detected = detect_columns(records_of(records, name))
     header = sorted(detected.select("field_no", "column_name", "inferred_type").collect())
     columns = {column: kind for _, column, kind in header}
-    if not header or len(columns) < len(header):
+    if not header:
+        raise MissingHeaderError(f"the {name} files have no header")
+    if len(columns) < len(header):
         raise ValueError(f"the {name} files need a header with distinct column names")
     return Entity(name, columns)
 

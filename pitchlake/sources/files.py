@@ -31,6 +31,12 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{status.getLen()}-{status.getModificationTime()}"
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    storage, location = locate(spark, path)
+    return storage.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     storage, location = locate(spark, folder)
@@ -46,6 +52,14 @@ def make_folder(spark: SparkSession, folder: str) -> None:
         raise OSError(f"cannot create {folder}")
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not in use."""
+    storage, location = locate(spark, target)
+    make_folder(spark, target.rpartition("/")[0])
+    if storage.exists(location) or not storage.rename(locate(spark, source)[1], location):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that appears whole or not at all."""
     storage, location = locate(spark, path)

@@ -1,15 +1,21 @@
 """The layout of the output folder."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 from pitchlake.entities import Entity
 from pitchlake.scratch import new_folder
 from pitchlake.sources import files
-from pitchlake.sources.tables import CsvTable, Table
+from pitchlake.sources.catalog import point_view_at
+from pitchlake.sources.rejects import RejectFolder
+from pitchlake.sources.tables import Table
 
 RAW, STAGE, ANALYTICS = "raw", "stage", "analytics"
 LAYERS = (RAW, STAGE, ANALYTICS)
-BY_SEASON, ERRORS, STATE = "stage_by_season", "errors", "state"
+BY_SEASON, ERRORS, OLD_ERRORS, STATE = "stage_by_season", "errors", "old_errors", "state"
+
+_CATALOG = "catalog"
 
 
 class Lake:
@@ -20,6 +26,7 @@ class Lake:
         stage_by_season/<name>   clean tables with one folder per season
         analytics/<name>         tables for dashboards
         errors/<entity>/<kind>   rejected rows, as CSV
+        old_errors/...           the rejects of earlier runs
         state/<name>             what incremental jobs and streams remember
 
     Without a root, the lake is a new folder below `spark.checkpoint.dir`.
@@ -37,7 +44,8 @@ class Lake:
     def table(self, area: str, name: str) -> Table:
         """The table of that name in a layer or another area, whether or not it exists yet."""
         path = self.path(area, name)
-        return self._tables.setdefault(path, Table(self.spark, path))
+        table = Table(self.spark, path, on_write=partial(self._update_view, area, name))
+        return self._tables.setdefault(path, table)
 
     def published(self, area: str) -> dict[str, Table]:
         """The existing tables of an area, by name."""
@@ -60,17 +68,39 @@ class Lake:
         """A table that a job keeps for its own next run."""
         return self.table(STATE, name)
 
-    def errors(self, subject: str, kind: str, schema: str) -> CsvTable:
+    def errors(self, subject: str, kind: str, schema: str) -> RejectFolder:
         """The rows of a subject, usually an entity, that were set aside for one kind of reason."""
-        return CsvTable(self.spark, self.path(ERRORS, subject, kind), schema)
+        path, archive = (self.path(area, subject, kind) for area in (ERRORS, OLD_ERRORS))
+        return RejectFolder(self.spark, path, archive, schema)
 
-    def rejects(self, entity: Entity, kind: str) -> CsvTable:
+    def rejects(self, entity: Entity, kind: str) -> RejectFolder:
         """Whole raw rows that were set aside, in a form that can be replayed."""
         return self.errors(entity.name, kind, entity.schema)
 
+    def register(self, prefix: str = "") -> list[str]:
+        """Give the tables of all layers catalog names, such as `analytics.clubs_stats`.
+
+        The lake remembers this, and from then on every write updates its table's view. `prefix`
+        goes in front of the database names. Returns the names of the tables that exist so far.
+        """
+        registrations = files.list_names(self.spark, self.path(_CATALOG))
+        files.write_text(self.spark, self.path(_CATALOG, f"{len(registrations):08d}"), prefix)
+        tables = [(layer, name) for layer in LAYERS for name in self.published(layer)]
+        for layer, name in tables:
+            self._update_view(layer, name)
+        return [f"{prefix}{layer}.{name}" for layer, name in tables]
+
     def superseded(self) -> list[str]:
-        """The folders of all earlier table versions, which a retention job may expire."""
-        subjects = files.list_names(self.spark, self.path(ERRORS))
-        areas = [*LAYERS, BY_SEASON, STATE, *(f"{ERRORS}/{subject}" for subject in subjects)]
-        tables = [table for area in areas for table in self.published(area).values()]
-        return [folder for table in tables for folder in table.superseded()]
+        """The folders of all earlier tables and rejects, which a retention job may expire."""
+        tables = [t for area in (*LAYERS, BY_SEASON, STATE) for t in self.published(area).values()]
+        archived = [self.path(OLD_ERRORS)]
+        for _ in ("subject", "kind", "run"):
+            archived = [f"{a}/{name}" for a in archived for name in files.list_names(self.spark, a)]
+        replaced = [folder for folder in archived if folder.endswith("-replaced")]
+        return [folder for table in tables for folder in table.superseded()] + replaced
+
+    def _update_view(self, area: str, name: str) -> None:
+        registrations = filter(str.isdigit, files.list_names(self.spark, self.path(_CATALOG)))
+        if area in LAYERS and (latest := max(registrations, default=None)):
+            prefix = files.read_text(self.spark, self.path(_CATALOG, latest))
+            point_view_at(self.table(area, name), prefix + area, name)

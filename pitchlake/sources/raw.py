@@ -20,12 +20,16 @@ def raw_path(data_dir: str, entity: Entity) -> str:
     return f"{data_dir}/{entity.name}_raw.parquet"
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
+    """An entity's raw table, in whatever columns and types it was loaded."""
+    table = Lake(spark, data_dir).raw(entity)
+    return table.read() if table.exists() else spark.read.parquet(raw_path(data_dir, entity))
+
+
 def read_raw(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    """An entity's raw rows. Fails at once if a declared column is missing."""
-    published = Lake(spark, data_dir).raw(entity)
-    if published.exists():
-        return conform(published.read(), entity)
-    return conform(spark.read.parquet(raw_path(data_dir, entity)), entity)
+    """The raw rows that fit an entity's declared columns. Fails at once if one is missing."""
+    rows = conform(read_as_stored(spark, data_dir, entity), entity)
+    return rows if len(rows.columns) == len(entity.columns) else rows.select(*entity.columns)
 
 
 def read_raw_tables(

@@ -11,10 +11,9 @@ writer at a time.
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import groupby
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +27,9 @@ from pitchlake.sources import files
 # A true value in this column of an upsert removes the row's key from the table.
 DELETED = "_deleted"
 
+# In this column, jobs note where a row came from. Readers see it only if they ask for it.
+LINEAGE = "_lineage"
+
 # Readers pay for every pending upsert, so this many are folded into a new full write.
 MAX_PENDING_UPSERTS = 16
 
@@ -46,18 +48,23 @@ class Table:
     """A Parquet table that can be replaced, appended to and upserted into.
 
     Appends and upserts take a label, such as a batch number. A label is applied once, which makes
-    it safe to repeat a write after a failure.
+    it safe to repeat a write after a failure. `on_write` is called after every write.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, on_write: Callable = lambda: None):
         self.spark = spark
         self.path = path
+        self._on_write = on_write
         self._written_schemas: dict[str, StructType] = {}
 
     def exists(self) -> bool:
         """Whether any write has completed."""
         return bool(self._live_writes())
 
+    def was_replaced(self) -> bool:
+        """Whether the table starts with a full write, and not with an append or an upsert."""
+        return any(write.kind == _FULL for write in self._live_writes())
+
     def has(self, label: str) -> bool:
         """Whether a write with this label has completed."""
         return any(write.label == label and self._is_complete(write) for write in self._writes())
@@ -76,7 +83,7 @@ class Table:
                 folders += [f"{folder}/{name}" for folder in versions[:-1]]
         return folders
 
-    def read(self) -> DataFrame:
+    def read(self, lineage: bool = False) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
         frames: list[DataFrame] = []
         for kind, writes in groupby(self._published_writes(), key=lambda write: write.kind):
@@ -84,7 +91,7 @@ class Table:
                 frames = self._apply_upserts(frames, list(writes))
             else:
                 frames.append(self._load([write.folder for write in writes]))
-        return union_all(frames)
+        return union_all(frames) if lineage else union_all(frames).drop(LINEAGE)
 
     def replace(self, rows: DataFrame, label: str = "", rows_per_file: int | None = None) -> int:
         """Make these rows the whole table, and return their number."""
@@ -113,7 +120,7 @@ class Table:
         """Bring the table into one folder that any Parquet reader can open, and return it."""
         newest = self._published_writes()[-1]
         if newest.kind != _FULL:
-            self.replace(self.read(), newest.label)
+            self.replace(self.read(lineage=True), newest.label)
         return self.folders()[0]
 
     def _apply_upserts(self, stored: list[DataFrame], writes: list[_Write]) -> list[DataFrame]:
@@ -167,6 +174,7 @@ class Table:
         writer = rows.observe(written, *exprs(rows="count(*)")).write.options(**options)
         self._save(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True), folder)
         self._written_schemas[folder] = rows.schema
+        self._on_write()
         return written.get["rows"]
 
     def _save(self, writer: DataFrameWriter, folder: str) -> None:
@@ -176,35 +184,6 @@ class Table:
         return self.spark.read.load(folders, "parquet", self._written_schemas.get(folders[-1]))
 
 
-class CsvTable(Table):
-    """A table of CSV files with header that people can open, and that reads back without loss.
-
-    Null is an empty field and empty text is `""`. Quotes, line breaks and outer white space stay.
-    """
-
-    _DIALECT = {
-        "header": True,
-        "escape": '"',
-        # Left at its default, this drops NUL characters from values that hold a quote.
-        "charToEscapeQuoteEscaping": '"',
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-    }
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        super().__init__(spark, path)
-        self.schema = schema
-
-    def _save(self, writer: DataFrameWriter, folder: str) -> None:
-        writer.options(**self._DIALECT).csv(folder)
-
-    def _load(self, folders: list[str]) -> DataFrame:
-        # The reader turns `""` into null as well, unless null is spelt in a way no value is.
-        reader = self.spark.read.options(**self._DIALECT, multiLine=True, nullValue=uuid4().hex)
-        return reader.csv(folders, self.schema)
-
-
 class PartitionedTable(Table):
     """A table with one folder per value of a whole-number column, replaceable folder by folder."""
 
@@ -223,7 +202,7 @@ class PartitionedTable(Table):
             files.make_folder(self.spark, f"{folder}/{self.column}={name}")
         self._write(rows, folder)
 
-    def read(self) -> DataFrame:
+    def read(self, lineage: bool = False) -> DataFrame:
         """Every partition from the newest write that has it."""
         newest = {name: versions[-1] for name, versions in self._partition_versions().items()}
 
@@ -231,7 +210,8 @@ class PartitionedTable(Table):
             paths = [f"{folder}/{name}" for name in newest if newest[name] == folder]
             return self.spark.read.load(paths, "parquet", self.schema, basePath=folder)
 
-        return union_all(map(current_part_of, sorted(set(newest.values())) or self.folders()))
+        rows = union_all(map(current_part_of, sorted(set(newest.values())) or self.folders()))
+        return rows if lineage else rows.drop(LINEAGE)
 
     def _save(self, writer: DataFrameWriter, folder: str) -> None:
         writer.mode("append").partitionBy(self.column).parquet(folder)

@@ -96,6 +96,7 @@ _POOLS_BY_TYPE = {
 }
 _ID_RANGES = {"game_id": 50, "club_id": 8, "opponent_id": 8, "player_id": 14}
 _ROWS = {"appearances": 500, "game_lineups": 900, "game_events": 600, "clubs": 16, "players": 30}
+_ADDED_COLUMNS = ["ref.no", "feed score", "_place", "status", "fields", "club_id", "a`b"]
 _DAMAGE = [
     lambda body: body + ",",
     lambda body: body.rpartition(",")[0],
@@ -171,6 +172,34 @@ def _messy_records(rng):
     return records
 
 
+def _drifting_records(rng):
+    """Files whose columns are shuffled, missing or added, some of them under a useless header."""
+    spellings = [
+        csv_line,
+        lambda names: "\ufeff" + ",".join(f'" {name.upper()}"' for name in names),
+        lambda names: rng.choice(['"', ",", f"{names[0]},"]) + csv_line(names),
+        lambda names: rng.choice([None, "1,2,3"]),
+    ]
+    records = []
+    for file_no, entity in enumerate(ENTITIES * 8):
+        names = list(entity.columns)
+        if file_no % 8 > 1:
+            names = [name for name in names if rng.random() > 0.05]
+            names += rng.sample([c for c in _ADDED_COLUMNS if c not in entity.columns], 2)
+        if file_no % 2:
+            rng.shuffle(names)
+        bodies = [rng.choices(spellings, [5, 3, 1, 1])[0](names)]
+        for row in messy_rows(rng, entity, rng.randrange(15)):
+            values = dict(zip(entity.columns, row))
+            body = csv_line([values.get(name, rng.choice(["007", "a,b", ""])) for name in names])
+            bodies.append(rng.choice(_DAMAGE)(body) if rng.random() < 0.2 else body)
+        sent_as = entity.name if file_no % 11 else "unheard_of"
+        for record_no, body in enumerate(bodies):
+            file = sent_as, f"2012-04-01/{sent_as}-{file_no}.csv", date(2012, 4, 1)
+            records += [(len(records), *file, record_no, body)] if body else []
+    return records
+
+
 def write_messy_tables(folder, seed=0):
     """Fill a folder with the ten raw tables and CSV records, and return its path."""
     rng = random.Random(seed)
@@ -178,6 +207,7 @@ def write_messy_tables(folder, seed=0):
         rows = messy_rows(rng, entity, _ROWS.get(entity.name, 120))
         write_table(folder / f"{entity.name}_raw.parquet", entity.columns, rows)
     write_table(folder / "csv_records.parquet", RECORD_COLUMNS, _messy_records(rng))
+    write_table(folder / "csv_drift_records.parquet", RECORD_COLUMNS, _drifting_records(rng))
     return str(folder)
 
 
@@ -186,4 +216,5 @@ def write_empty_tables(folder):
     for entity in ENTITIES:
         write_table(folder / f"{entity.name}_raw.parquet", entity.columns, [])
     write_table(folder / "csv_records.parquet", RECORD_COLUMNS, [])
+    write_table(folder / "csv_drift_records.parquet", RECORD_COLUMNS, [])
     return str(folder)

@@ -32,10 +32,20 @@ def test_one_table_goes_from_a_csv_file_to_a_table_defined_in_sql(lake, tmp_path
     cli.main(["refresh", str(inbox), lake.root, "--table", "player_valuations", "--layer", "raw"])
     capsys.readouterr()
     cli.main(["superseded", lake.root])
-    assert capsys.readouterr().out.splitlines() == [
-        lake.path("raw/player_valuations_raw/00000001-full"),
-        lake.path("errors/player_valuations/malformed/00000001-full"),
-    ]
+    table, rejects = capsys.readouterr().out.splitlines()
+    assert table == lake.path("raw/player_valuations_raw/00000001-full")
+    assert rejects.startswith(lake.path("old_errors/player_valuations/malformed/"))
+
+
+@pytest.mark.parametrize("columns", ["detected", "header"])
+def test_a_refresh_can_take_its_columns_from_the_files(lake, tmp_path, columns):
+    (inbox := tmp_path / "inbox").mkdir()
+    text = "date,note,market_value_in_eur,player_id\n2012-01-31,new,500,7\nsoon,,9,8\n"
+    (inbox / "player_valuations.csv").write_text(text)
+    only = ["--table", "player_valuations"]
+    cli.main(["refresh", str(inbox), lake.root, *only, "--columns", columns])
+    staged = lake.published("stage")["player_valuations_stage"].read()
+    assert_rows(staged.drop("date"), [(7, 500, "new")])
 
 
 def test_a_layer_without_its_inputs_fails_with_a_message(lake, small_data):

@@ -3,6 +3,7 @@
 import gzip
 import random
 from datetime import date, datetime, timedelta
+from itertools import product
 
 import pytest
 
@@ -10,6 +11,7 @@ from pitchlake.entities import GAME_EVENTS, Entity
 from pitchlake.operators.rows import literal_rows
 from pitchlake.plans import jobs
 from pitchlake.plans.load import publish_raw
+from pitchlake.scratch import materialize
 from pitchlake.sources import csv_files
 from pitchlake.sources.csv_records import (
     MALFORMED_SCHEMA,
@@ -158,8 +160,44 @@ def test_long_records_are_found_among_quoted_lines_in_any_stretch(spark, tmp_pat
     assert [record.body for record in found.collect()] == bodies
 
 
-def test_an_unclosed_quote_spoils_only_its_own_line(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_LINES_PER_RECORD", 3)
+def bodies_read_from(spark, folder, bodies):
+    (folder / "notes.csv").write_text("\n".join(bodies))
+    return [row.body for row in read_records(spark, str(folder)).orderBy("record_id").collect()]
+
+
+def test_a_record_of_very_many_lines_stays_whole(spark, tmp_path):
+    inner_lines = "\n".join(f"{no},looks like a record,," for no in range(25_000))
+    bodies = ["no,text,day,share", f'1,"{inner_lines}",,', "2,b,,"]
+    assert bodies_read_from(spark, tmp_path, bodies) == bodies
+
+
+@pytest.mark.parametrize("hot", [False, True])
+def test_a_stray_quote_spoils_no_later_record_whatever_that_starts_with(
+    spark, tmp_path, request, hot
+):
+    if hot:
+        request.getfixturevalue("small_groups_are_hot")
+    texts = ['"two\nlines"', '", two\nlines"', '", one line"', '"\nbreak first"', '""', '"a\n"']
+    bodies = ["no,text,day,share"]
+    for stray, text in product(['"1,a,,', '1,"a,,', '1,a,",', '1,a,,"'], texts):
+        bodies += [stray, "2,plain,,", f"3,{text},,", '4,"quoted",,']
+    assert bodies_read_from(spark, tmp_path, bodies) == bodies
+
+
+def test_a_stray_quote_gathers_no_lines(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text("\n".join(["a,b", '1,"stray', *["2,b"] * 999, '3,"c"']))
+    lines = csv_files._number_lines(materialize(csv_files._read_lines(spark, str(tmp_path), None)))
+    assert csv_files._parts_of_long_records(lines).isEmpty()
+
+
+def test_backups_and_unfinished_uploads_are_no_deliveries(spark, tmp_path):
+    for name in ("notes.csv", "notes.csv.bak", "notes-2.csv.part", "notes.csv.gz.tmp"):
+        (tmp_path / name).write_text(name)
+    for entity in (NOTES, None):
+        assert_rows(read_records(spark, str(tmp_path), entity).select("body"), [("notes.csv",)])
+
+
+def test_an_unclosed_quote_spoils_only_its_own_line(spark, tmp_path):
     lines = ["header", '1,"open', '2,"fine"', '3,"open', "4,a", "5,a", "6,a", "7,a"]
     (tmp_path / "notes.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
     found = read_records(spark, str(tmp_path), NOTES)

@@ -1,15 +1,19 @@
 """Merges give the same tables whether deliveries come together, apart, out of order or twice."""
 
 from datetime import date
+from functools import partial
+from pathlib import Path
 
 import pytest
 
+from pitchlake.concurrency import concurrently
 from pitchlake.entities import APPEARANCES, CLUBS, GAMES, PLAYERS
 from pitchlake.operators.cleaning import clean
 from pitchlake.plans import analytics, incremental, jobs
 from pitchlake.plans.stage import publish_stage
 from pitchlake.sources.csv_records import MALFORMED_SCHEMA, read_records
 from pitchlake.sources.raw import read_staged
+from tests.samples import csv_line
 from tests.support import assert_as_defined, assert_rows, raw_rows
 
 DAY = date(2011, 8, 1)
@@ -22,7 +26,49 @@ def shuffled_deliveries(lake, data_dir, entity):
 
 def delivered(spark, entity, *rows):
     staged = clean(raw_rows(spark, entity, *rows), entity)
-    return staged.selectExpr("*", "DATE '2012-04-01' AS delivered_on", "1L AS record_id")
+    arrival = "DATE '2012-04-01' AS delivered_on", "'a.csv' AS file_version", "1L AS record_id"
+    return staged.selectExpr("*", *arrival)
+
+
+def inbox(folder, file_no, *files):
+    """An input folder with one CSV file of the same day for each entity and its rows."""
+    (day := folder / f"inbox-{file_no}" / "2012-04-01").mkdir(parents=True)
+    for entity, *rows in files:
+        width = len(entity.columns)
+        lines = [entity.columns, *(row + (None,) * (width - len(row)) for row in rows)]
+        (day / f"{entity.name}-{file_no}.csv").write_text("\n".join(map(csv_line, lines)))
+    return str(day.parent)
+
+
+def test_a_later_file_wins_from_any_inbox_and_a_replay_writes_no_table(spark, lake, tmp_path):
+    def delivery(file_no, value, lines):
+        game = (1, "L1", DAY, 1, 2, 2011, value, 0)
+        player = (1, "Ana", "Ost", "Arvia", value)
+        appearance = ("a", 1, 1, 1, "L1", DAY, value)
+        rows = {GAMES: game, PLAYERS: player, APPEARANCES: appearance}
+        return inbox(tmp_path, file_no, *([entity, *[row] * lines] for entity, row in rows.items()))
+
+    def merged(folder):
+        merges = {
+            jobs.incremental_club_season_stats: "total_goals_scored",
+            jobs.player_version_history: "current_club_id",
+            jobs.merge_appearances_by_season: "goals_after",
+        }
+        results = concurrently(spark, [partial(job, spark, folder, lake.root) for job in merges])
+        return [result.first()[column] for result, column in zip(results, merges.values())]
+
+    publish_stage(lake, CLUBS, raw_rows(spark, CLUBS, (1, "Alba", "L1")))
+    publish_stage(lake, GAMES, raw_rows(spark, GAMES))
+    incremental.PlayerHistory(lake).start(clean(raw_rows(spark, PLAYERS), PLAYERS))
+    incremental.AppearancesBySeason(lake).start(clean(raw_rows(spark, APPEARANCES), APPEARANCES))
+    first, correction = delivery(0, value=1, lines=3), delivery(1, value=5, lines=1)
+    assert (merged(first), merged(correction)) == ([1, 1, 1], [5, 5, 5])
+
+    written = set(Path(lake.root).rglob("*.parquet"))
+    assert merged(correction) == [5, 5, 5]
+    assert jobs.upsert_stage_games(spark, first, lake.root).first().home_club_goals == 5
+    assert set(Path(lake.root).rglob("*.parquet")) == written
+    assert lake.stage(GAMES).read().columns == GAMES.staged_columns
 
 
 def test_every_delivered_record_is_accepted_or_quarantined(spark, lake, messy_data):

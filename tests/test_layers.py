@@ -7,11 +7,19 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from pitchlake.entities import CLUBS, ENTITIES, GAME_EVENTS, GAMES, Entity
 from pitchlake.operators.cleaning import clean
 from pitchlake.plans import analytics, jobs, refresh, user_sql
-from pitchlake.plans.stage import DUPLICATES, NULL_KEYS, StageCounts, publish_stage
+from pitchlake.plans.stage import (
+    DUPLICATES,
+    NULL_KEYS,
+    StageCounts,
+    publish_stage,
+    stage_if_missing,
+)
+from pitchlake.sources.lake import Lake
 from pitchlake.sources.raw import read_raw
 from tests.samples import write_table
 from tests.support import assert_as_defined, assert_rows, defined_rows, raw_rows, rows_of
@@ -43,7 +51,23 @@ def test_a_clean_rerun_leaves_no_stale_rejects(spark, lake):
     assert publish_stage(lake, CLUBS, raw_rows(spark, CLUBS, club, club, (2,))).rejected == 2
     assert publish_stage(lake, CLUBS, raw_rows(spark, CLUBS, club)).rejected == 0
     assert_rows(lake.stage(CLUBS).read(), [(*club, None, None, "Unknown")])
-    assert all(lake.rejects(CLUBS, kind).read().isEmpty() for kind in (NULL_KEYS, DUPLICATES))
+    for kind in (NULL_KEYS, DUPLICATES):
+        folder = lake.path("errors/clubs", kind)
+        assert spark.read.csv(folder, header=True).columns == list(CLUBS.columns)
+        assert spark.read.csv(folder, header=True, recursiveFileLookup=True).isEmpty()
+    assert spark.read.csv(lake.superseded()[1:], header=True).count() == 2
+
+
+def test_staging_scans_the_raw_rows_three_times(spark, lake):
+    scans = spark.sparkContext.accumulator(0)
+
+    def counting(chunks):
+        scans.add(1)
+        yield from chunks
+
+    raw = raw_rows(spark, CLUBS, (1, "Alba", "L1"), (1, "Oro", "L1"), (2,)).coalesce(1)
+    assert publish_stage(lake, CLUBS, raw.mapInArrow(counting, raw.schema)) == StageCounts(1, 1, 1)
+    assert scans.value == 3
 
 
 def test_a_missing_column_stops_staging_before_any_write(spark, lake):
@@ -118,11 +142,25 @@ def test_users_define_tables_in_sql_and_read_them_through_the_catalog(spark, lak
     statement = "SELECT club_id, upper(name) AS shout FROM clubs_stage"
     expected = defined_rows(small_data, "stage_clubs", "club_id, upper(name)")
     assert_rows(jobs.sql_view_query(spark, small_data, lake.root, statement, "shouts"), expected)
-    views = user_sql.register_in_catalog(lake, prefix="football_")
+    views = lake.register(prefix="football_")
     assert views == ["football_stage.clubs_stage", "football_analytics.shouts"]
     assert_rows(spark.table("football_analytics.shouts"), expected)
 
 
+def test_stage_names_in_sql_last_only_for_the_call(spark, lake, tmp_path):
+    publish_stage(lake, CLUBS, raw_rows(spark, CLUBS, (1, "Alba", "L1")))
+    statement = "WITH own AS (FROM clubs_stage) SELECT name || '{}' FROM own -- braces and all"
+    assert_rows(user_sql.query_stage(lake, statement), [("Alba{}",)])
+    with pytest.raises(AnalysisException, match="clubs_stage"):
+        user_sql.query_stage(Lake(spark, str(tmp_path / "other")), statement)
+
+
+def test_a_job_says_so_if_it_prefers_the_lakes_stage_table(spark, lake, small_data, caplog):
+    publish_stage(lake, CLUBS, raw_rows(spark, CLUBS))
+    stage_if_missing(lake, small_data, [CLUBS])
+    assert f"not rows from {small_data}" in caplog.text
+
+
 def test_exported_files_hold_the_lines_in_name_order(spark, lake, small_data, small_groups_are_hot):
     lines = jobs.ordered_history(spark, small_data, lake.root).count()
     (folder,) = lake.analytics("transfer_history").folders()

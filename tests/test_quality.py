@@ -19,8 +19,12 @@ def test_headers_are_compared_with_the_declared_columns(spark):
     verdicts = {
         ",".join(f'"{name}"' for name in declared): ("ok", "", ""),
         ",".join(reversed(declared)): ("reordered", "", ""),
-        ",".join(["id", *declared[1:], "agent"]): ("changed", "player_id", "agent,id"),
-        '"player_id,date': ("no_header", None, None),
+        "\ufeff" + ", ".join(declared).upper(): ("ok", "", ""),
+        ",".join([*declared[:4], "agent"]): ("changed", declared[4], "agent"),
+        ",".join(["id", *declared[1:], "agent"]): ("missing_required", "player_id", "agent,id"),
+        ",".join([*declared, "DATE"]): ("bad_header", None, None),
+        '"player_id,date': ("bad_header", None, None),
+        "7,2012-01-31,500,,": ("no_header", None, None),
     }
     headers = [(no, "player_valuations", body, DAY, 0, body) for no, body in enumerate(verdicts)]
     audit = deliveries.header_audit(literal_rows(spark, headers, RECORD_SCHEMA))

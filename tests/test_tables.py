@@ -8,9 +8,9 @@ import pytest
 from pitchlake.operators.rows import literal_rows
 from pitchlake.sources import tables
 from pitchlake.sources.lake import Lake
-from pitchlake.sources.tables import DELETED, PartitionedTable
+from pitchlake.sources.tables import DELETED, LINEAGE, PartitionedTable
 from tests.samples import AWKWARD_TEXTS
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of
 
 
 @pytest.fixture
@@ -75,6 +75,33 @@ def test_many_upserts_are_folded_into_one_folder(spark, lake, pairs, monkeypatch
     assert_rows(spark.read.parquet(folder), [(0, "2"), (1, "1")])
 
 
+def test_catalog_names_follow_every_write_of_a_registered_lake(spark, lake, pairs):
+    lake.register("following_")
+    table = Lake(spark, lake.root).analytics("t")
+    changes = pairs((2, "x"), (3, ""), (None, "x")).selectExpr("*", f"k <=> 3 AS {DELETED}")
+    writes = [
+        lambda: table.upsert(pairs((1, "first")), ["k"]),
+        lambda: table.replace(pairs((2, "b"), (3, "c"), (None, "d"))),
+        lambda: table.upsert(changes.selectExpr("*", f"'hidden' AS {LINEAGE}"), ["k"]),
+        *[lambda: table.append(pairs((3, "again")))] * 2,
+    ]
+    for write in writes:
+        write()
+        assert_rows(spark.table("following_analytics.t"), rows_of(table.read()))
+    with pytest.raises(Exception, match="disk full"):
+        table.replace(spark.range(1).selectExpr("id AS k", "string(raise_error('disk full')) AS v"))
+    expected = [(2, "x"), (None, "x"), (3, "again"), (3, "again")]
+    assert_rows(spark.table("following_analytics.t"), expected)
+
+
+def test_rejects_outlast_a_failed_write_of_their_successors(spark, lake, pairs):
+    rejects = lake.errors("pairs", "all", "k bigint, v string")
+    rejects.replace(pairs((1, "old")))
+    with pytest.raises(Exception, match="disk full"):
+        rejects.replace(spark.range(1).selectExpr("id", "string(raise_error('disk full'))"))
+    assert_rows(rejects.read(), [(1, "old")])
+
+
 def test_partitions_are_replaced_and_emptied_one_by_one(spark, tmp_path, pairs):
     table = PartitionedTable(spark, str(tmp_path), "v string, k bigint", "k")
     table.replace(pairs((1, "a"), (2, "b"), (3, "c"), (None, "d")))

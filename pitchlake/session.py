@@ -5,20 +5,16 @@ from pyspark.sql import SparkSession
 # A refresh compiles more than the 100 classes that Spark keeps, and would compile them again.
 STARTUP_SETTINGS = {"spark.sql.codegen.cache.maxEntries": "2000"}
 
-# No feed has a latest arrival time, so stream state only grows; RocksDB keeps it off the heap.
-_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass": _STATE_STORE,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def get_session() -> SparkSession:
-    """The current or a new session, with the recommended settings that the cluster left open."""
+    """The current or a new session, in UTC unless the cluster has chosen a time zone."""
     spark = SparkSession.builder.appName("pitchlake").config(map=STARTUP_SETTINGS).getOrCreate()
-    for name, value in RECOMMENDED_SETTINGS.items():
+    set_where_open(spark, {"spark.sql.session.timeZone": "UTC"})
+    return spark
+
+
+def set_where_open(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Apply those of the settings that the session has no value of its own for."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    return spark

@@ -8,33 +8,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from pitchlake.scratch import tidying_up
+from pitchlake.session import set_where_open
 from pitchlake.sources import files
 from pitchlake.sources.lake import Lake
 from pitchlake.sources.tables import Table
 
-# Some streams read their history in every batch, so a larger backlog gets larger batches, not more.
-BACKLOG_BATCHES = 3
+# A batch takes files up to this size together, or one larger file.
+BATCH_BYTES = 8 << 30
 
+# A feed that would fit into fewer batches is spread over about this many.
+MIN_BATCHES = 3
 
-def open_feed(lake: Lake, path: str, schema: str) -> DataFrame:
-    """A stream of the Parquet files at a path, whose backlog comes in several batches.
+# No feed has a latest arrival time, so stream state only grows; RocksDB keeps it off the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def open_feed(lake: Lake, path: str, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A stream of the Parquet files at a path, whose backlog comes in batches of bounded size.
 
     A folder is watched in place. A single file is first cut into pieces within the lake, because
-    a file is the smallest unit that a stream can take.
+    a file is the smallest unit that a stream can take. Unless the session names a state store of
+    its own, it is set to RocksDB.
     """
     spark = lake.spark
-    folder = path if files.is_folder(spark, path) else _cut_into_pieces(lake, path, schema)
-    waiting = len(spark.read.schema(schema).parquet(folder).inputFiles())
-    per_batch = max(ceil(waiting / BACKLOG_BATCHES), 1)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(folder)
+    set_where_open(spark, _STATE_SETTINGS)
+    if not files.is_folder(spark, path):
+        path = _cut_into_pieces(lake, path, schema, batch_bytes)
+    limit = max(min(batch_bytes, files.size(spark, path) // MIN_BATCHES), 1)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit).parquet(path)
 
 
-def _cut_into_pieces(lake: Lake, path: str, schema: str) -> str:
+def _cut_into_pieces(lake: Lake, path: str, schema: str, piece_bytes: int) -> str:
     pieces = lake.table("feeds", path.rpartition("/")[2])
     source = files.fingerprint(lake.spark, path)
     if not pieces.exists():
         rows = lake.spark.read.schema(schema).parquet(path)
-        pieces.replace(rows, source, rows_per_file=ceil(rows.count() / BACKLOG_BATCHES))
+        count = max(ceil(files.size(lake.spark, path) / piece_bytes), MIN_BATCHES)
+        pieces.replace(rows, source, rows_per_file=ceil(rows.count() / count))
     elif not pieces.has(source):
         raise ValueError(f"{path} has been replaced; a feed that grows has to be a folder")
     return pieces.compact()
@@ -46,13 +61,22 @@ def distinct_arrivals(stream: DataFrame) -> DataFrame:
     `dropDuplicates` alone would send all copies of a row to one task, so each task thins out its
     own copies before the shuffle.
     """
+    return combine_in_tasks(stream, stream.columns).dropDuplicates()
+
+
+def combine_in_tasks(stream: DataFrame, key: Sequence[str], **how: str) -> DataFrame:
+    """Merge the rows of a key that lie close together, taking the 'min' or 'max' of other columns.
+
+    This has no state and no shuffle, so unlike an aggregation it may come before a stream's join.
+    """
+    stream = stream.select(*key, *how)
 
-    def thin_out(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def combine(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks:
-            equal_rows = pa.table(chunk).group_by(chunk.schema.names, use_threads=False)
-            yield from equal_rows.aggregate([]).cast(chunk.schema).to_batches()
+            merged = pa.table(chunk).group_by(key, use_threads=False).aggregate(list(how.items()))
+            yield from merged.rename_columns(chunk.schema.names).cast(chunk.schema).to_batches()
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
+    return stream.mapInArrow(combine, stream.schema)
 
 
 def for_each_batch(
@@ -77,19 +101,22 @@ def for_each_batch(
     return writer.option("checkpointLocation", lake.path("checkpoints", name))
 
 
-def upsert_updates(
-    updates: DataFrame, lake: Lake, table: Table, key: Sequence[str]
+def store_updates(
+    updates: DataFrame, lake: Lake, table: Table, key: Sequence[str] = ()
 ) -> DataStreamWriter:
-    """A query that upserts the changed rows of a streaming aggregation into a table."""
+    """A query that upserts the changed rows of a stateful stream, or without a key appends them."""
 
     def store(batch: DataFrame, label: str) -> None:
         if table.has(label):
             # A repeated batch is computed all the same, because that is when Spark saves its state.
             batch.write.save(format="noop", mode="overwrite")
-        else:
+        elif key:
             table.upsert(batch, key, label)
+        else:
+            table.append(batch, label)
 
-    return for_each_batch(updates, lake, table.path.rpartition("/")[2], store, "update")
+    name = table.path.rpartition("/")[2]
+    return for_each_batch(updates, lake, name, store, "update" if key else "append")
 
 
 def catch_up(*writers: DataStreamWriter) -> None:

@@ -14,22 +14,29 @@ from pitchlake.operators.dedupe import comparable_row
 from pitchlake.operators.rows import union_all
 from pitchlake.sources.csv_records import MALFORMED_SCHEMA, malformed_records, typed_rows
 from pitchlake.sources.lake import Lake
-from pitchlake.sources.tables import Table
-from pitchlake.streaming.feeds import for_each_batch, upsert_updates
+from pitchlake.sources.rejects import RejectFolder
+from pitchlake.sources.tables import LINEAGE
+from pitchlake.streaming.feeds import for_each_batch, store_updates
 
 STREAMED_NULL_KEYS = "streamed_null_keys"
 
 
-def _faulty_records(lake: Lake) -> Table:
+def _faulty_records(lake: Lake) -> RejectFolder:
     return lake.errors("deliveries", "streamed_malformed", MALFORMED_SCHEMA)
 
 
 def load_records(lake: Lake, records: DataFrame) -> DataStreamWriter:
-    """Append arriving CSV records to the raw tables, with their delivery date, or to the errors."""
+    """Append arriving CSV records to the raw tables, with their delivery date, or to the errors.
+
+    Refuses raw tables that a batch load has filled, since it cannot know which records they hold.
+    """
+    if loaded := [entity.name for entity in ENTITIES if lake.raw(entity).was_replaced()]:
+        raise ValueError(f"the raw tables {loaded} are from a batch load; stream into another lake")
 
     def store(batch: DataFrame, label: str) -> None:
         def load(entity: Entity) -> None:
-            lake.raw(entity).append(typed_rows(batch, entity, keep=["delivered_on"]), label)
+            dated = batch.withColumn(LINEAGE, F.struct("delivered_on"))
+            lake.raw(entity).append(typed_rows(dated, entity, keep=[LINEAGE]), label)
 
         def set_aside() -> None:
             _faulty_records(lake).append(malformed_records(batch), label)
@@ -46,8 +53,8 @@ def load_records(lake: Lake, records: DataFrame) -> DataStreamWriter:
 def delivery_accounts(lake: Lake) -> DataFrame:
     """Per entity and delivery date, the rows that `load_records` has stored and set aside."""
     outputs = [
-        lake.raw(entity).read().select(F.lit(entity.name).alias("entity"), "delivered_on")
-        for entity in ENTITIES
+        lake.raw(e).read(lineage=True).select(F.lit(e.name).alias("entity"), f"{LINEAGE}.*")
+        for e in ENTITIES
     ]
     outputs.append(_faulty_records(lake).read().select("entity", "delivered_on", "reason"))
     return (
@@ -69,6 +76,6 @@ def stage_rows(lake: Lake, entity: Entity, raw: DataFrame) -> list[DataStreamWri
     rejects = lake.rejects(entity, STREAMED_NULL_KEYS)
     incomplete = incomplete_rows(raw, entity)
     return [
-        upsert_updates(staged, lake, lake.stage(entity), entity.key),
+        store_updates(staged, lake, lake.stage(entity), entity.key),
         for_each_batch(incomplete, lake, f"{entity.name}_rejects", rejects.append),
     ]

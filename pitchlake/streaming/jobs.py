@@ -1,7 +1,8 @@
 """Streaming jobs that catch up with the tables in `data_dir` and return the resulting table.
 
 Run again with the same `output_dir`, a job continues where it stopped and takes only new files.
-Without `output_dir` it starts afresh in a new folder below `spark.checkpoint.dir`.
+Without `output_dir` it starts afresh in a new folder below `spark.checkpoint.dir`. A batch takes up
+to `batch_bytes` of each feed, however large the backlog.
 """
 
 from functools import partial
@@ -14,72 +15,95 @@ from pitchlake.sources.csv_records import RECORD_SCHEMA, records_path
 from pitchlake.sources.lake import Lake
 from pitchlake.sources.raw import raw_path
 from pitchlake.streaming import ingest, live_tables
-from pitchlake.streaming.feeds import catch_up, open_feed
+from pitchlake.streaming.feeds import BATCH_BYTES, catch_up, open_feed
 
 
-def _feed(lake: Lake, data_dir: str, entity: Entity) -> DataFrame:
-    return open_feed(lake, raw_path(data_dir, entity), entity.schema)
+def _feed(lake: Lake, data_dir: str, entity: Entity, batch_bytes: int) -> DataFrame:
+    return open_feed(lake, raw_path(data_dir, entity), entity.schema, batch_bytes)
 
 
 def stream_csv_deliveries(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Load arriving CSV records into the raw tables, and account for every delivery."""
     lake = Lake(spark, output_dir)
-    catch_up(ingest.load_records(lake, open_feed(lake, records_path(data_dir), RECORD_SCHEMA)))
+    records = open_feed(lake, records_path(data_dir), RECORD_SCHEMA, batch_bytes)
+    catch_up(ingest.load_records(lake, records))
     return ingest.delivery_accounts(lake)
 
 
 def stream_stage_game_events(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep the stage table of game events clean while raw events arrive."""
     lake = Lake(spark, output_dir)
-    catch_up(*ingest.stage_rows(lake, GAME_EVENTS, _feed(lake, data_dir, GAME_EVENTS)))
+    catch_up(*ingest.stage_rows(lake, GAME_EVENTS, _feed(lake, data_dir, GAME_EVENTS, batch_bytes)))
     return lake.stage(GAME_EVENTS).read()
 
 
 def stream_player_season_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep each player's season totals current, counting resent and revised appearances once."""
     lake = Lake(spark, output_dir)
-    catch_up(live_tables.season_totals(lake, _feed(lake, data_dir, APPEARANCES)))
+    catch_up(live_tables.season_totals(lake, _feed(lake, data_dir, APPEARANCES, batch_bytes)))
     return lake.analytics(live_tables.SEASON_TOTALS).read()
 
 
 def stream_weekly_club_events(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Count each club's goals, cards and substitutions per week from the event feed."""
     lake = Lake(spark, output_dir)
-    catch_up(live_tables.weekly_club_events(lake, _feed(lake, data_dir, GAME_EVENTS)))
+    catch_up(live_tables.weekly_club_events(lake, _feed(lake, data_dir, GAME_EVENTS, batch_bytes)))
     return lake.analytics(live_tables.WEEKLY_EVENTS).read()
 
 
 def stream_goals_with_lineups(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Match arriving goals with arriving team sheets."""
     lake = Lake(spark, output_dir)
-    feeds = [partial(_feed, lake, data_dir, entity) for entity in (GAME_EVENTS, GAME_LINEUPS)]
+    feeds = [partial(_feed, lake, data_dir, e, batch_bytes) for e in (GAME_EVENTS, GAME_LINEUPS)]
     catch_up(live_tables.scorer_roles(lake, *concurrently(spark, feeds)))
     return lake.analytics(live_tables.SCORER_ROLES).read()
 
 
 def stream_latest_valuation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep one current market value per player from valuations that arrive out of order."""
     lake = Lake(spark, output_dir)
-    catch_up(live_tables.latest_valuations(lake, _feed(lake, data_dir, PLAYER_VALUATIONS)))
+    valuations = _feed(lake, data_dir, PLAYER_VALUATIONS, batch_bytes)
+    catch_up(live_tables.latest_valuations(lake, valuations))
     return lake.analytics(live_tables.LATEST_VALUATIONS).read()
 
 
 def stream_player_active_runs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Group each player's arriving appearances into runs between long absences."""
     lake = Lake(spark, output_dir)
-    catch_up(live_tables.active_runs(lake, _feed(lake, data_dir, APPEARANCES)))
+    catch_up(live_tables.active_runs(lake, _feed(lake, data_dir, APPEARANCES, batch_bytes)))
     return lake.analytics(live_tables.ACTIVE_RUNS).read()

@@ -7,14 +7,19 @@ from pyspark.sql.streaming import DataStreamWriter
 from pitchlake.entities import APPEARANCES, GAME_EVENTS, GAME_LINEUPS, PLAYER_VALUATIONS
 from pitchlake.functions.expressions import exprs
 from pitchlake.functions.seasons import season_of
-from pitchlake.operators.cleaning import complete_rows, fill_defaults, kept_rows
+from pitchlake.operators.cleaning import complete_rows, fill_defaults
 from pitchlake.operators.dedupe import comparable_row
-from pitchlake.operators.joins import lookup, with_keys, without_keys
+from pitchlake.operators.joins import with_keys
 from pitchlake.operators.rows import union_all
 from pitchlake.scratch import materialize
 from pitchlake.sources.lake import Lake
-from pitchlake.streaming.feeds import distinct_arrivals, for_each_batch, upsert_updates
-from pitchlake.streaming.history import add_to_totals, append_batch, remember
+from pitchlake.sources.tables import DELETED, Table
+from pitchlake.streaming.feeds import (
+    combine_in_tasks,
+    distinct_arrivals,
+    for_each_batch,
+    store_updates,
+)
 
 LATEST_VALUATIONS = "latest_valuations"
 ACTIVE_RUNS = "player_active_runs"
@@ -40,7 +45,7 @@ def latest_valuations(lake: Lake, valuations: DataFrame) -> DataStreamWriter:
             )
         )
     )
-    return upsert_updates(current, lake, lake.analytics(LATEST_VALUATIONS), ["player_id"])
+    return store_updates(current, lake, lake.analytics(LATEST_VALUATIONS), ["player_id"])
 
 
 def active_runs(lake: Lake, appearances: DataFrame, max_gap_days: int = 60) -> DataStreamWriter:
@@ -66,7 +71,7 @@ def active_runs(lake: Lake, appearances: DataFrame, max_gap_days: int = 60) -> D
             "bigint(run_end - borders[run_no]) AS match_days",
         )
     )
-    return upsert_updates(runs, lake, lake.analytics(ACTIVE_RUNS), ["player_id"])
+    return store_updates(runs, lake, lake.analytics(ACTIVE_RUNS), ["player_id"])
 
 
 def weekly_club_events(lake: Lake, events: DataFrame) -> DataStreamWriter:
@@ -96,80 +101,78 @@ def weekly_club_events(lake: Lake, events: DataFrame) -> DataStreamWriter:
     counters = ("events", "goals", "cards", "substitutions")
     counts = {name: f"count_if(counter = '{name}')" for name in counters}
     weeks = distinct_arrivals(listed).groupBy(*club_week).agg(*exprs(**counts))
-    return upsert_updates(weeks, lake, lake.analytics(WEEKLY_EVENTS), club_week)
+    return store_updates(weeks, lake, lake.analytics(WEEKLY_EVENTS), club_week)
 
 
 def scorer_roles(lake: Lake, events: DataFrame, lineups: DataFrame) -> DataStreamWriter:
     """Every goal with the role and position in which its scorer was listed, whichever came first.
 
-    A join of two streams would hold both for ever in the executors' state, and could not split a
-    hot key. Here they are kept in a table instead, and each batch matches its own scorers again.
+    Both sides wait in Spark's keyed state, so a batch looks up only its own scorers. A goal is
+    matched in two scopes: with the listings for its own club, and as an own goal with those for any
+    club. There the least and the greatest club tell whether one differs from the goal's, so the
+    clubs that list a placeholder scorer are merged before they meet its goals.
     """
+    scope = [*_SCORER, "own_goal", "scope"]
+    in_both_scopes = ["*", "stack(2, false, club_id, true, 0L) AS (own_goal, scope)"]
     goals = complete_rows(events, GAME_EVENTS).where("event_type = 'goal'")
-    listings = fill_defaults(complete_rows(lineups, GAME_LINEUPS), GAME_LINEUPS)
-    both = union_all(
-        [
-            goals.select(*_SCORER, "club_id", "game_event_id"),
-            listings.select(*_SCORER, "club_id", *exprs(**_ROLE)),
-        ]
+    goals = distinct_arrivals(goals.select("game_event_id", *_SCORER, "club_id"))
+    listings = (
+        fill_defaults(complete_rows(lineups, GAME_LINEUPS), GAME_LINEUPS)
+        .selectExpr(*in_both_scopes)
+        .select(*scope, *exprs(**_ROLE, least_club="club_id", greatest_club="club_id"))
     )
-    roles = lake.analytics(SCORER_ROLES)
-
-    def store(batch: DataFrame, label: str) -> None:
-        arrived, earlier = remember(lake.state("goals_and_listings"), batch, label)
-        known, touched = arrived.union(earlier), arrived.select(*_SCORER).distinct()
-        scored = materialize(with_keys(known.where("game_event_id IS NOT NULL"), touched, _SCORER))
-        scorers = scored.select(*_SCORER).distinct()
-        listed = with_keys(known.where("game_event_id IS NULL"), scorers, _SCORER)
-        found = _match_goals(scored.drop(*_ROLE), listed)
-        if roles.exists():
-            found = without_keys(found, with_keys(roles.read(), scorers, _SCORER), found.columns)
-        append_batch(roles, found, label)
-
-    return for_each_batch(both, lake, SCORER_ROLES, store)
-
-
-def _match_goals(goals: DataFrame, listings: DataFrame) -> DataFrame:
-    """The distinct matches of goals and listings, each with whether it is an `own_goal`.
-
-    A goal is matched in two scopes: with the listings for its own club, and with those for any
-    club, where the scope is null. There the least and the greatest club tell whether one differs
-    from the goal's. So a goal meets each role once, however many clubs list a placeholder scorer.
-    """
-    in_both_scopes = ["*", "explode(array(club_id, NULL)) AS scope"]
-    roles = (
-        listings.selectExpr(*in_both_scopes)
-        .groupBy(*_SCORER, "scope", *_ROLE)
-        .agg(*exprs(least_club="min(club_id)", greatest_club="max(club_id)"))
-    )
-    return (
-        lookup(goals.selectExpr(*in_both_scopes), roles, [*_SCORER, "scope"], null_safe=True)
-        .where("scope IS NOT NULL OR club_id != least_club OR club_id != greatest_club")
-        .selectExpr("game_event_id", *_SCORER, *_ROLE, "scope IS NULL AS own_goal")
-        .distinct()
+    roles = combine_in_tasks(listings, [*scope, *_ROLE], least_club="min", greatest_club="max")
+    matches = (
+        goals.selectExpr(*in_both_scopes)
+        .join(roles.dropDuplicates(), scope)
+        .where("NOT own_goal OR club_id != least_club OR club_id != greatest_club")
+        .select("game_event_id", *_SCORER, *_ROLE, "own_goal")
     )
+    return store_updates(matches.dropDuplicates(), lake, lake.analytics(SCORER_ROLES))
 
 
 def season_totals(lake: Lake, appearances: DataFrame) -> DataStreamWriter:
     """Each player's matches, goals, assists and minutes per season, every appearance once.
 
-    Every arrival is added. Where it meets a version that was counted before, the loser of the two
-    is taken back. A streaming aggregation cannot do that, so the versions are kept in a table.
+    Spark's keyed state holds the `first` counted and the `least` version of every appearance, each
+    with the time of its batch. A batch adds the least versions that it brought, and takes back what
+    these replace: the first version, or one from the small table of earlier revisions.
     """
-    totals, key = lake.analytics(SEASON_TOTALS), APPEARANCES.key
+    totals, revisions = lake.analytics(SEASON_TOTALS), lake.state("revised_appearances")
+    key, version = list(APPEARANCES.key), comparable_row(APPEARANCES.columns_up_to())
+    improved = (
+        complete_rows(appearances, APPEARANCES)
+        .select(*key, *exprs(version=version, batch="current_timestamp()"))
+        .groupBy(*key)
+        .agg(*exprs(first="min(struct(batch, version))", least="min(struct(version, batch))"))
+        .where("least.batch = current_timestamp()")
+    )
 
     def store(batch: DataFrame, label: str) -> None:
-        versions = lake.state("appearance_versions")
-        arrived, earlier = remember(versions, kept_rows(batch, APPEARANCES), label)
-        version = comparable_row(arrived.columns)
-        old = earlier.select(*key, version.alias("old"))
-        new = arrived.select(*key, version.alias("new"))
-        duels = lookup(old, new, key).groupBy(*key)
-        losers = duels.agg(*exprs(loser="greatest(min(old), min(new))")).select("loser.*")
-        changes = _contributions(arrived, +1).unionByName(_contributions(losers, -1))
-        add_to_totals(totals, changes, ["player_id", "season"], "matches", label)
-
-    return for_each_batch(appearances, lake, SEASON_TOTALS, store)
+        batch = materialize(batch)
+        revised = batch.where("first.batch < least.batch")
+        replaced = revised.select(*key, "first.version")
+        if revisions.exists():
+            both = replaced.union(with_keys(revisions.read(), revised, key))
+            replaced = both.groupBy(*key).agg(*exprs(version="min(version)"))
+        added, taken_back = batch.select("least.version.*"), replaced.select("version.*")
+        changes = union_all([_contributions(added, +1), _contributions(taken_back, -1)])
+        # The totals go first, so that a repeated batch never takes its own revisions back.
+        _add_to_totals(totals, changes, label)
+        revisions.upsert(revised.select(*key, "least.version"), key, label)
+
+    return for_each_batch(improved, lake, SEASON_TOTALS, store, "update")
+
+
+def _add_to_totals(totals: Table, amounts: DataFrame, label: str) -> None:
+    """Add amounts to their stored totals. A player's season without matches is removed."""
+    key = ["player_id", "season"]
+    sums = exprs(**{name: f"sum({name})" for name in amounts.columns if name not in key})
+    updated = amounts.groupBy(*key).agg(*sums)
+    if totals.exists():
+        added = materialize(updated)
+        updated = with_keys(totals.read(), added, key).unionByName(added).groupBy(*key).agg(*sums)
+    totals.upsert(updated.withColumn(DELETED, F.col("matches") == 0), key, label)
 
 
 def _contributions(appearances: DataFrame, sign: int) -> DataFrame:

@@ -6,14 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pitchlake.entities import GAME_EVENTS, GAME_LINEUPS
+from pitchlake.entities import GAME_EVENTS, GAME_LINEUPS, GAMES
 from pitchlake.registry import JOBS
 from pitchlake.sources.tables import Table
-from pitchlake.streaming import history, jobs
-from pitchlake.streaming.feeds import BACKLOG_BATCHES
+from pitchlake.streaming import jobs
+from pitchlake.streaming.feeds import MIN_BATCHES
 from pitchlake.streaming.ingest import STREAMED_NULL_KEYS
 from tests.samples import write_table
-from tests.support import assert_as_defined, assert_rows
+from tests.support import assert_as_defined, assert_rows, settings
 
 STREAMS = [name for name, job in JOBS.items() if job.__module__ == jobs.__name__]
 
@@ -53,15 +53,25 @@ def test_a_failure_right_after_a_write_neither_loses_nor_doubles_rows(
 def test_a_single_file_comes_in_several_batches_and_only_once(spark, lake, messy_data):
     for _ in range(2):
         jobs.stream_stage_game_events(spark, messy_data, lake.root)
-    assert len(lake.stage(GAME_EVENTS).folders()) == BACKLOG_BATCHES
+    assert len(lake.stage(GAME_EVENTS).folders()) == MIN_BATCHES
     quarantined = lake.rejects(GAME_EVENTS, STREAMED_NULL_KEYS).read()
     assert_as_defined(quarantined, messy_data, "reject_csv_roundtrip")
 
 
 @pytest.mark.parametrize("name", ["stream_player_season_totals", "stream_goals_with_lineups"])
-def test_gathering_the_folders_of_a_history_changes_no_result(spark, messy_data, monkeypatch, name):
-    monkeypatch.setattr(history, "MAX_FOLDERS", 2)
-    assert_as_defined(JOBS[name](spark, messy_data), messy_data, name)
+def test_many_small_batches_keep_their_history_in_rocksdb(spark, lake, messy_data, name):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        result = JOBS[name](spark, messy_data, lake.root, batch_bytes=800)
+    assert_as_defined(result, messy_data, name)
+    assert len(list(Path(lake.root).glob("checkpoints/*/commits/[0-9]*"))) >= 10
+    assert any(Path(lake.root).glob("checkpoints/*/state/**/*.changelog"))
+
+
+def test_a_stream_adds_nothing_to_tables_from_a_batch_load(spark, lake, messy_data):
+    JOBS["load_games_csv"](spark, messy_data, lake.root)
+    with pytest.raises(ValueError, match="batch load"):
+        jobs.stream_csv_deliveries(spark, messy_data, lake.root)
+    assert_as_defined(lake.raw(GAMES).read(), messy_data, "load_games_csv")
 
 
 def test_a_scorer_listed_for_every_club_is_not_paired_with_each_of_them(spark, tmp_path):

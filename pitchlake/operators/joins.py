@@ -1,6 +1,7 @@
 """Equi-joins in the shapes that the jobs need. Spark broadcasts a side only if it is small."""
 
 from collections.abc import Sequence
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +9,6 @@ from pyspark.sql import functions as F
 from pitchlake.functions.expressions import exprs, quoted
 
 
-def _forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The same rows, with keys that the planner no longer knows them to be partitioned by."""
-    restated = {key: F.expr(f"greatest({quoted(key)}, {quoted(key)})") for key in keys}
-    return rows.withColumns(restated)
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """A join on equally named columns in which null matches null."""
     renamed = {key: f"_right_{key}" for key in on}
@@ -32,12 +27,16 @@ def lookup(
 
     Adaptive execution spreads a hot key over many tasks, but only if both sides come straight from
     a shuffle and no later step counts on the join's partitioning. A table that was just grouped by
-    the key, or a grouping that follows, would quietly switch that off; this join rules out both.
+    the key, or a grouping that follows, would quietly switch that off. A further key, the same in
+    all rows and in no neighbouring step, rules out both, and filters still reach both scans.
     """
-    table = _forget_partitioning(table, on)
-    if null_safe:
-        return _forget_partitioning(join_null_safe(facts, table, on, how), on)
-    return _forget_partitioning(facts.join(table, list(on), how), on)
+    own_value = crc32(repr((facts.columns, table.columns, how)).encode())
+    # Spark would fold a literal away.
+    name, constant = f"_join_{own_value}", F.expr(f"(hash({quoted(on[0])}) & 0) + {own_value}L")
+    facts, table = (side.withColumn(name, constant) for side in (facts, table))
+    keys = [*on, name]
+    joined = join_null_safe(facts, table, keys, how) if null_safe else facts.join(table, keys, how)
+    return joined.drop(name)
 
 
 def with_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -15,7 +15,6 @@ from pitchlake.functions.ratios import rounded_ratio
 from pitchlake.functions.seasons import season_label, season_of
 from pitchlake.functions.text import full_name
 from pitchlake.operators.joins import either_side, lookup
-from pitchlake.scratch import materialize
 from pitchlake.sources.lake import Lake
 
 _PLAYER_MEASURES = ("goals", "assists", "yellow_cards", "red_cards", "minutes_played")
@@ -89,12 +88,12 @@ def club_transfers(
     transfer, a known competition or a player is left out.
     """
     countries = competitions.selectExpr("competition_id AS domestic_competition_id", "country_name")
-    traders = lookup(clubs, fees_by_club_name(transfers), ["name"])
+    traders = clubs.join(fees_by_club_name(transfers), "name")
     traders = lookup(traders, countries, ["domestic_competition_id"])
     citizens = players.groupBy(*exprs(club_id="current_club_id"), "country_of_citizenship").count()
     is_national = "country_of_citizenship = country_name"
     return (
-        lookup(citizens, traders, ["club_id"])
+        citizens.join(traders, "club_id")
         .groupBy("club_id", "name", "sales", "acquisitions")
         .agg(*exprs(nationals=f"sum(if({is_national}, count, 0))", squad="sum(count)"))
         .selectExpr(
@@ -124,14 +123,15 @@ def player_season_stats(appearances: DataFrame, clubs: DataFrame, players: DataF
     by_club_id = appearances.groupBy(
         "player_id", *exprs(club_id="player_club_id", season=season_of("date"))
     ).agg(*exprs(**sums, matches_played="count(*)", first_day="min(date)"))
-    seasons = materialize(
+    seasons = (
         lookup(by_club_id, clubs.selectExpr("club_id", "name AS club"), ["club_id"])
+        # By now a player has one row per club and season at most, so one shuffle serves the rest.
+        .repartition("player_id")
         .groupBy("player_id", "club", *exprs(temporada=season_label("first_day")))
         .agg(*exprs(**sums, matches_played="sum(matches_played)"))
     )
-    totals = {f"total_{measure}": total for measure, total in sums.items()}
-    careers = seasons.groupBy("player_id").agg(*exprs(**totals))
-    return lookup(seasons, careers.join(player_names(players), "player_id"), ["player_id"]).select(
+    totals = {f"total_{name}": f"{sql} OVER (PARTITION BY player_id)" for name, sql in sums.items()}
+    return seasons.join(player_names(players), "player_id").select(
         "player_id",
         "club",
         "temporada",
@@ -139,7 +139,7 @@ def player_season_stats(appearances: DataFrame, clubs: DataFrame, players: DataF
         *exprs(**{f"{measure}_per_club": measure for measure in _PLAYER_MEASURES}),
         "matches_played",
         *exprs(avg_goals_per_match=rounded_ratio("goals", "matches_played")),
-        *totals,
+        *exprs(**totals),
     )
 
 
@@ -171,7 +171,7 @@ class AnalyticsTable:
 
     def publish(self, lake: Lake) -> None:
         """Replace the table, from the lake's stage tables."""
-        staged = [lake.stage(entity).read() for entity in self.inputs]
+        staged = [lake.stage(e).read().select(*e.staged_columns) for e in self.inputs]
         lake.analytics(self.name).replace(self.build(*staged))
 
 

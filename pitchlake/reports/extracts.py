@@ -130,8 +130,10 @@ def season_and_career_goals(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("player_id", *exprs(season=season_of("date")))
         .agg(*exprs(matches="count(*)", goals="sum(goals)"))
     )
-    return with_group_totals(
-        seasons, ["player_id"], career_matches="sum(matches)", career_goals="sum(goals)"
+    # A player has one row per season, which bounds the window.
+    career = "OVER (PARTITION BY player_id)"
+    return seasons.select(
+        "*", *exprs(career_matches=f"sum(matches) {career}", career_goals=f"sum(goals) {career}")
     )
 
 

@@ -36,6 +36,13 @@ def club_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def resolve_transfer_clubs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link each side of every transfer to at most one listed club, by id, name or alias."""
+    return networks.resolve_clubs(
+        read_raw(spark, data_dir, TRANSFERS), read_raw(spark, data_dir, CLUBS)
+    )
+
+
 def teammate_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the teammate links between every player and the one with the most appearances."""
     return networks.teammate_separation(

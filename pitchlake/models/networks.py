@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchlake.entities import CLUBS, TRANSFERS
 from pitchlake.functions.expressions import exprs, stack
 from pitchlake.functions.text import folded
+from pitchlake.operators.cleaning import clean, complete_rows, fill_defaults
 from pitchlake.operators.communities import modularity_communities
 from pitchlake.operators.connectivity import connected_components, hops_from
 from pitchlake.operators.joins import lookup, with_group_totals
@@ -64,6 +66,46 @@ def alias_groups(raw_clubs: DataFrame, raw_transfers: DataFrame) -> DataFrame:
     Takes raw rows, because staging drops the club ids of transfers. A group is numbered by its
     least id, and tells how many ids and names it has.
     """
+    aliases, groups = _linked_aliases(raw_clubs, raw_transfers)
+    sizes = (
+        lookup(aliases, groups, ["club_id"])
+        .groupBy("group_id")
+        .agg(*exprs(group_ids="count(DISTINCT club_id)", group_names="count(DISTINCT name)"))
+    )
+    return lookup(groups, sizes, ["group_id"]).select("club_id", *sizes.columns)
+
+
+def resolve_clubs(raw_transfers: DataFrame, raw_clubs: DataFrame) -> DataFrame:
+    """Every complete transfer with the listed club behind its seller and its buyer, and the rule.
+
+    Each side takes the first rule that finds exactly one club: its raw 'id', its 'name', or the
+    'alias' group of that name. Otherwise the rule is 'none'. No transfer is lost or multiplied.
+    """
+    listed = clean(raw_clubs, CLUBS, up_to="name").withColumn("name", folded("name"))
+    aliases, groups = _linked_aliases(raw_clubs, raw_transfers)
+    only_club = "if(count(*) = 1, min(club_id), NULL)"
+    by_name = listed.groupBy("name").agg(*exprs(by_name=only_club))
+    by_group = listed.join(groups, "club_id").groupBy("group_id").agg(*exprs(by_alias=only_club))
+    names = lookup(aliases, groups, ["club_id"]).select("name", "group_id").distinct()
+    names = lookup(names, by_group, ["group_id"]).drop("group_id").join(by_name, "name", "left")
+    names, ids = materialize(names), listed.selectExpr("club_id", "club_id AS by_id")
+
+    transfers = fill_defaults(complete_rows(raw_transfers, TRANSFERS), TRANSFERS)
+    rules = " ".join(f"WHEN by_{r} IS NOT NULL THEN '{r}'" for r in ("id", "name", "alias"))
+    club, rule = "coalesce(by_id, by_name, by_alias)", f"CASE {rules} ELSE 'none' END"
+    columns = [*TRANSFERS.required, "transfer_fee"]
+    for side, role in (("from", "seller"), ("to", "buyer")):
+        keys = {"club_id": F.col(f"{side}_club_id"), "name": folded(f"{side}_club_name")}
+        found = lookup(transfers.withColumns(keys), ids, ["club_id"], "left")
+        found = lookup(found, names, ["name"], "left")
+        added = {f"{role}_club_id": club, f"{role}_rule": rule}
+        transfers = found.select(*transfers.columns, *exprs(**added))
+        columns += added
+    return transfers.select(*columns)
+
+
+def _linked_aliases(raw_clubs: DataFrame, raw_transfers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct pairs of `club_id` and folded `name`, and the `group_id` of each id."""
     in_transfers = raw_transfers.select(
         stack(["from_club_id, from_club_name", "to_club_id, to_club_name"], "club_id, name")
     )
@@ -73,13 +115,7 @@ def alias_groups(raw_clubs: DataFrame, raw_transfers: DataFrame) -> DataFrame:
         .where("club_id IS NOT NULL AND name != ''")
         .distinct()
     )
-    groups = connected_components(aliases, "club_id", "name").toDF("club_id", "group_id")
-    sizes = (
-        lookup(aliases, groups, ["club_id"])
-        .groupBy("group_id")
-        .agg(*exprs(group_ids="count(DISTINCT club_id)", group_names="count(DISTINCT name)"))
-    )
-    return lookup(groups, sizes, ["group_id"]).select("club_id", *sizes.columns)
+    return aliases, connected_components(aliases, "club_id", "name").toDF("club_id", "group_id")
 
 
 def teammate_separation(appearances: DataFrame) -> DataFrame:

@@ -15,6 +15,9 @@ from pitchlake.llm.columns import spare_name
 # Small enough for the arrays made from one chunk to stay in the processor's cache.
 CHUNK_BYTES = 1 << 18
 
+# Even an empty text takes up room in a chunk's results.
+_BYTES_PER_ROW = 32
+
 
 def readable_text() -> Column:
     """The column `text`, in which bytes that are not UTF-8 read as U+FFFD."""
@@ -23,7 +26,7 @@ def readable_text() -> Column:
 
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Runs of whole texts of up to `max_bytes` together. A longer text is a run by itself."""
-    bounds = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())
+    bounds = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy() + _BYTES_PER_ROW)
     start = 0
     while start < len(texts):
         stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + max_bytes, "right")) - 1)

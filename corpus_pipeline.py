@@ -19,10 +19,10 @@ from pitchlake.scratch import materialize
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects.
 
-    A null text is judged as an empty one, and repeated rows stay or go together. If the labels
-    trust none of the documents, all stay.
+    It learns from the folder's documents and their labels. If these trust no document, all stay. A
+    null text is judged as an empty one, and repeated rows stay or go together.
     """
-    model = fit_quality_classifier(docs, read_table(spark, sf_dir, "labels"))
+    model = fit_quality_classifier(*(read_table(spark, sf_dir, t) for t in ("documents", "labels")))
     return keeping_columns(docs, lambda texts: score_quality(texts, model).where("accepted"))
 
 

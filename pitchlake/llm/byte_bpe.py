@@ -11,7 +11,6 @@ Decoding joins the ids to the table of the tokens' bytes.
 
 from array import array
 from base64 import b64decode
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 from heapq import heapify, heappop, heappush
@@ -20,25 +19,26 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from pitchlake.functions.expressions import quoted
-from pitchlake.llm.batches import bounds_of, concatenated, cut, readable_text
+from pitchlake.llm.batches import bounds_of, chunks, concatenated, cut, readable_text
 from pitchlake.llm.packing import pack_numbers, pack_words, unpack_numbers, unpack_words
+from pitchlake.llm.pre_tokens import SPLIT_PATTERN, Splitter, splitter
 from pitchlake.scratch import materialize
 
-# The split pattern that GPT-2's vocabulary was trained with.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# About 16 MB of prose. Larger blocks shuffle fewer words and need more memory.
-BLOCK_WORDS = 3_000_000
+# The exploded form of about 36 MB of prose. Larger blocks shuffle fewer words and need more memory.
+BLOCK_BYTES = 56 << 20
 
+_CHUNK_BYTES = 1 << 20
 _ID = np.dtype("<u4")
 _TEXTS_PER_BATCH = 256
+
+# A row costs far more on its way to Python than a join does, so each carries this many tokens.
+_IDS_PER_PIECE = 8
 _BLOCK_ROWS = "block bigint, bucket int, words binary, layout binary, doc_ids array<bigint>"
 _BLOCK_SCHEMA = pa.schema(
     {
@@ -70,7 +70,7 @@ def encode(
     docs: DataFrame,
     ranks: dict[bytes, int],
     pattern: str = SPLIT_PATTERN,
-    block_words: int = BLOCK_WORDS,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """For every row its `doc_id`, its token `ids`, and these as little-endian 32-bit `id_bytes`.
 
@@ -84,7 +84,7 @@ def encode(
     texts = docs.select(F.col("doc_id").cast("bigint"), readable_text().alias("text"))
     # Blocks depend on the order of the rows, so they are stored before any part of them is used.
     blocks = materialize(
-        texts.mapInArrow(partial(_explode, pattern, block_words, buckets), _BLOCK_ROWS)
+        texts.mapInArrow(partial(_explode, splitter(pattern), block_bytes, buckets), _BLOCK_ROWS)
     )
     parcels = blocks.where("bucket IS NOT NULL").select("block", "bucket", "words")
     encoded = parcels.repartitionById(buckets, "bucket").mapInArrow(
@@ -103,12 +103,19 @@ def decode(rows: DataFrame, tokens: DataFrame) -> DataFrame:
     """
     others = [name for name in rows.columns if name.lower() not in ("ids", "decoded")]
     row = F.struct(F.lit(True), *map(quoted, others))
-    ids = F.coalesce("ids", F.array()).alias("id")
-    # The other columns travel with the first id only.
-    pieces = rows.select(F.posexplode(F.arrays_zip(ids, F.array(row).alias("row"))))
-    joined = pieces.select("pos", "col.*").join(F.broadcast(tokens), "id", "left")
-    unknown = F.when(F.col("id").isNotNull(), F.lit("\N{REPLACEMENT CHARACTER}".encode()))
-    stream = joined.select("pos", "row", F.coalesce("bytes", unknown).alias("bytes"))
+    lanes = range(_IDS_PER_PIECE)
+    starts = f"sequence(0, greatest(size(ids) - 1, 0), {_IDS_PER_PIECE})"
+    run = f"array({', '.join(f'get(ids, start + {lane})' for lane in lanes)})"
+    runs = F.expr(f"transform({starts}, start -> {run})").alias("run")
+    # The other columns travel with the first piece only.
+    pieces = rows.select(F.posexplode(F.arrays_zip(runs, F.array(row).alias("row"))))
+    pieces, parts = pieces.select("pos", "col.*"), []
+    for lane in lanes:
+        own_id, table = F.col("run")[lane], tokens.toDF(f"id_{lane}", f"bytes_{lane}")
+        pieces = pieces.join(F.broadcast(table), own_id == F.col(f"id_{lane}"), "left")
+        unknown = F.when(own_id.isNull(), b"").otherwise("\N{REPLACEMENT CHARACTER}".encode())
+        parts.append(F.coalesce(f"bytes_{lane}", unknown))
+    stream = pieces.select("pos", "row", F.concat(*parts).alias("bytes"))
     schema = rows.select(*map(quoted, others), F.lit(b"").alias("decoded")).schema
     return stream.mapInArrow(_concatenate, schema)
 
@@ -135,32 +142,35 @@ def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class _Block:
-    """Texts that have been exploded into the numbers of their words."""
+    """Chunks of texts, each exploded into its distinct words and their positions."""
 
     def __init__(self):
-        self.numbers = defaultdict(count().__next__)
-        self.positions = array("I")
-        self.doc_ids, self.stops = [], []
-
-    def add(self, doc_id: int | None, words: Iterator[str]) -> None:
-        self.positions.extend(map(self.numbers.__getitem__, words))
-        self.doc_ids.append(doc_id)
-        self.stops.append(len(self.positions))
+        self.doc_ids, self.lengths, self.chunks, self.bytes = [], [], [], 0
 
-    def is_full(self, block_words: int) -> bool:
-        """A distinct word or a text takes far more memory than a position, so fewer may come."""
-        return max(len(self.positions), 8 * (len(self.numbers) + len(self.stops))) >= block_words
+    def add(self, doc_ids: pa.Array, words: pa.Array, per_text: np.ndarray) -> None:
+        self.doc_ids.append(doc_ids)
+        self.lengths.append(np.diff(per_text).astype(np.uint32))
+        self.chunks.append(words.dictionary_encode())
+        self.bytes += self.chunks[-1].nbytes + doc_ids.nbytes + per_text.nbytes
 
     def rows(self, block: int, buckets: int) -> pa.RecordBatch:
-        """The layout and the parcels. Words are renumbered by frequency, which packs best."""
-        positions = np.frombuffer(self.positions, np.uint32)
-        by_frequency = np.argsort(-np.bincount(positions), kind="stable")
-        words = pa.array(list(self.numbers), pa.large_binary()).take(by_frequency)
-        hashes = np.fromiter(map(xxh64_intdigest, map(str.encode, self.numbers)), np.uint64)
-        homes = (hashes[by_frequency] % buckets).astype(np.uint32)
-        renumbered = np.argsort(by_frequency).astype(np.uint32)[positions]
-        layout = pack_numbers(np.concatenate([np.uint32(self.stops), renumbered, homes]))
-        rows = [{"block": block, "layout": layout, "doc_ids": self.doc_ids}]
+        """The layout and the parcels. Words are numbered by frequency, which packs best."""
+        united = pa.concat_arrays([chunk.dictionary for chunk in self.chunks]).dictionary_encode()
+        bounds = bounds_of([len(chunk.dictionary) for chunk in self.chunks])
+        kinds = np.split(united.indices.to_numpy(), bounds[1:-1])
+        exploded = [(own, chunk.indices.to_numpy()) for own, chunk in zip(kinds, self.chunks)]
+        frequencies = np.zeros(len(united.dictionary), np.int64)
+        for own, order in exploded:
+            frequencies[own] += np.bincount(order)
+        by_frequency = np.argsort(-frequencies, kind="stable")
+        numbers = np.argsort(by_frequency).astype(np.uint32)
+        positions = [numbers[own][order] for own, order in exploded]
+
+        words = united.dictionary.take(by_frequency)
+        hashes = np.fromiter(map(xxh64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64)
+        homes = (hashes % buckets).astype(np.uint32)
+        layout = pack_numbers(np.concatenate([*self.lengths, *positions, homes]))
+        rows = [{"block": block, "layout": layout, "doc_ids": pa.concat_arrays(self.doc_ids)}]
         dealt = words.take(np.argsort(homes, kind="stable"))
         used, sizes = np.unique(homes, return_counts=True)
         for bucket, (start, stop) in zip(used, pairwise(bounds_of(sizes))):
@@ -169,14 +179,13 @@ class _Block:
 
 
 def _explode(
-    pattern: str, block_words: int, buckets: int, batches: Iterator[pa.RecordBatch]
+    split: Splitter, block_bytes: int, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    find = regex.compile(pattern).finditer
     block_ids, block = count(TaskContext.get().partitionId() << 32), _Block()
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            block.add(doc_id, map(regex.Match.group, find(text.as_py() or "", concurrent=False)))
-            if block.is_full(block_words):
+        for chunk in chunks(batch["text"], min(_CHUNK_BYTES, block_bytes)):
+            block.add(batch["doc_id"][chunk], *split(batch["text"][chunk]))
+            if block.bytes >= block_bytes:
                 yield block.rows(next(block_ids), buckets)
                 block = _Block()
     if block.doc_ids:
@@ -203,9 +212,9 @@ def _encode_bucket(
 
 def _reassemble(layouts: pa.Table, parcels: pa.Table) -> pa.Table:
     doc_ids = layouts["doc_ids"][0].values
-    stops, rest = np.split(unpack_numbers(layouts["layout"][0].as_py())[0], [len(doc_ids)])
-    positions, homes = np.split(rest, [stops[-1]])
-    per_text = np.concatenate([[0], stops])
+    lengths, rest = np.split(unpack_numbers(layouts["layout"][0].as_py())[0], [len(doc_ids)])
+    per_text = bounds_of(lengths)
+    positions, homes = np.split(rest, [per_text[-1]])
 
     def unpacked(column: str) -> np.ndarray:
         runs = [unpack_numbers(run)[0] for run in parcels.sort_by("bucket")[column].to_pylist()]

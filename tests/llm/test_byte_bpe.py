@@ -1,15 +1,18 @@
 """Ids equal those of the tiktoken library, and decode to the text they came from."""
 
 from hashlib import sha256
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pitchlake.llm import byte_bpe, jobs, packing
+from pitchlake.llm.pre_tokens import SPLIT_PATTERN, splitter
 from pitchlake.operators.rows import literal_rows
 from tests import support
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored
@@ -20,14 +23,14 @@ def ranks():
     return byte_bpe.read_ranks(jobs.vocabulary_file(jobs.BYTE_RANKS))
 
 
-def library(ranks, pattern=byte_bpe.SPLIT_PATTERN):
+def library(ranks, pattern=SPLIT_PATTERN):
     return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
-@pytest.mark.parametrize("block_words", [50, byte_bpe.BLOCK_WORDS])
-def test_odd_and_long_texts_make_the_round_trip(spark, ranks, block_words):
+@pytest.mark.parametrize("block_bytes", [200, byte_bpe.BLOCK_BYTES])
+def test_odd_and_long_texts_make_the_round_trip(spark, ranks, block_bytes):
     texts = [*ODD_TEXTS, prose(1, 60_000)]
-    encoded = byte_bpe.encode(documents(spark, texts), ranks, block_words=block_words)
+    encoded = byte_bpe.encode(documents(spark, texts), ranks, block_bytes=block_bytes)
     both = encoded.selectExpr("*", "ids AS kept")
     rows = by_id(byte_bpe.decode(both, byte_bpe.token_table(spark, ranks)))
     expected = library(ranks).encode_ordinary_batch([text or "" for text in texts])
@@ -41,6 +44,21 @@ def test_texts_without_any_word_have_no_ids(spark, ranks):
     assert [row.ids for row in encoded.collect()] == [[], []]
 
 
+@pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"\d{1,3}|\D"])
+def test_any_texts_are_split_as_the_pattern_says(pattern):
+    split, parts = splitter(pattern), [*"  ''\n\xa0stmdrvel7.é", "'re", "'ll", "'ve"]
+    text = st.lists(st.sampled_from(parts) | st.characters(codec="utf-8")).map("".join)
+
+    @settings(deadline=None, database=None, derandomize=True, max_examples=500)
+    @given(st.lists(text, max_size=8))
+    def splits_alike(texts):
+        words, per_text = split(pa.array(texts, pa.string()))
+        found = [words[start:stop].cast("string").to_pylist() for start, stop in pairwise(per_text)]
+        assert found == [regex.findall(pattern, text) for text in texts]
+
+    splits_alike()
+
+
 def test_any_word_is_merged_as_the_library_does(ranks):
     whole_words = library(ranks, "(?s).+")
 
@@ -56,7 +74,7 @@ def test_each_distinct_word_is_merged_once_in_the_whole_job(spark, ranks, monkey
     calls = spark.sparkContext.accumulator(0)
     monkeypatch.setattr(byte_bpe, "merge", lambda word, ranks: calls.add(1) or [0])
     docs = documents(spark, ["a b c a b", "a c d"] * 30, partitions=5)
-    assert len(byte_bpe.encode(docs, ranks, block_words=100).collect()) == 60
+    assert len(byte_bpe.encode(docs, ranks, block_bytes=100).collect()) == 60
     assert calls.value == len({"a", " a", " b", " c", " d"})
 
 

@@ -37,21 +37,26 @@ def linked_groups(
     search reduces its links to groups, so a dense crowd yields rows and not pairs.
     """
     blocks, count = materialize_counting(_blocks(fingerprints, block_size))
-    pairs, tasks = materialize_counting(_close_blocks(blocks, count, max_distance))
-    for side in ("one", "other"):
-        members = blocks.select(*exprs(**{side: "node", f"{side}_members": "members"}))
-        pairs = pairs.join(members, side)
+    targets = blocks.selectExpr("node AS other", "ones", "zeros")
+    is_close = f"bit_count(probe & zeros | ~probe & ones) <= {max_distance}"
+    visits = (
+        _close_blocks(blocks, count, max_distance)
+        .join(targets, "other")
+        .join(blocks.selectExpr("node AS one", "members"), "one")
+        .selectExpr("other AS node", f"filter(members, probe -> {is_close}) AS probes")
+    )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for one, other in zip(batch["one_members"], batch["other_members"]):
-                found = _search_block(one.values.to_numpy(), other.values.to_numpy(), max_distance)
+            for visit in zip(batch["probes"], batch["members"]):
+                found = _search_block(*(side.values.to_numpy() for side in visit), max_distance)
                 yield pa.record_batch(list(found), ["fingerprint", "group"])
 
-    # A pair of blocks is much work for its bytes, so adaptive execution must not merge the tasks.
+    # A visit is much work for its bytes, so adaptive execution must not merge the tasks.
     partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = pairs.repartition(max(1, min(tasks, partitions)), "one", "other")
-    return pairs.mapInArrow(search, "fingerprint bigint, group bigint")
+    hosts = blocks.select("node", "members").hint("shuffle_hash")
+    visited = visits.repartition(partitions, "node").join(hosts, "node")
+    return visited.mapInArrow(search, "fingerprint bigint, group bigint")
 
 
 def _blocks(fingerprints: DataFrame, block_size: int) -> DataFrame:

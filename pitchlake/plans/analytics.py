@@ -8,6 +8,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitchlake.entities import APPEARANCES, CLUBS, COMPETITIONS, GAMES, PLAYERS, TRANSFERS, Entity
 from pitchlake.functions.expressions import exprs
@@ -148,9 +149,11 @@ def transfers_summary(transfers: DataFrame, players: DataFrame) -> DataFrame:
 
     An unknown fee is -1, so a player with unknown fees only has -1 as the highest.
     """
-    highest = transfers.groupBy("player_id").agg(*exprs(max_transfer_fee="max(transfer_fee)"))
-    per_player = player_names(players).join(highest, "player_id", "left")
-    return lookup(transfers, per_player, ["player_id"]).selectExpr(
+    transfers = transfers.selectExpr("*", "player_id AS mover_id")
+    highest = transfers.groupBy("mover_id").agg(*exprs(max_transfer_fee="max(transfer_fee)"))
+    per_player = player_names(players).join(highest, F.expr("player_id = mover_id"))
+    # With both ids in the join, a filter on one player reaches all three scans.
+    return lookup(transfers, per_player, ["player_id", "mover_id"]).selectExpr(
         "player_id",
         "player_name",
         "transfer_date",

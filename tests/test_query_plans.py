@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from pitchlake.entities import CLUBS, GAME_EVENTS, GAMES
+from pitchlake.entities import CLUBS, GAME_EVENTS, GAMES, PLAYERS, TRANSFERS
 from pitchlake.operators.joins import lookup, with_group_totals
 from pitchlake.plans import analytics
 from pitchlake.registry import JOBS, writes_tables
@@ -44,6 +44,21 @@ def test_club_seasons_are_aggregated_before_the_join_and_games_scanned_once(spar
     assert plan.count("FileScan") == 2
 
 
+def test_a_filter_on_the_join_key_reaches_every_scan(spark, small_data):
+    staged = [read_staged(spark, small_data, entity) for entity in (TRANSFERS, PLAYERS)]
+    with settings(spark, NO_BROADCAST | {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(analytics.transfers_summary(*staged).where("player_id = 7"))
+    pushed = re.findall(r"PushedFilters: \[(.*?)\]", plan)
+    assert len(pushed) == 3 and all("EqualTo(player_id,7)" in filters for filters in pushed)
+
+
+def test_career_totals_need_no_second_scan(spark, small_data):
+    plan = physical_plan(JOBS["season_and_career_goals"](spark, small_data))
+    assert plan.count("FileScan") == 1
+    staged = [read_staged(spark, small_data, entity) for entity in analytics.PLAYER_STATS.inputs]
+    assert physical_plan(analytics.player_season_stats(*staged)).count("FileScan") == 3
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_join_by_key_and_stay_in_the_jvm(spark, small_data, name):
     with settings(spark, NO_BROADCAST):

@@ -14,7 +14,7 @@ from base64 import b64decode
 from collections.abc import Iterator
 from functools import partial
 from heapq import heapify, heappop, heappush
-from itertools import count, pairwise
+from itertools import count, groupby, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -28,11 +28,13 @@ from pitchlake.functions.expressions import quoted
 from pitchlake.llm.batches import bounds_of, chunks, concatenated, cut, readable_text
 from pitchlake.llm.packing import pack_numbers, pack_words, unpack_numbers, unpack_words
 from pitchlake.llm.pre_tokens import SPLIT_PATTERN, Splitter, splitter
+from pitchlake.operators.rows import union_all
 from pitchlake.scratch import materialize
 
 # The exploded form of about 36 MB of prose. Larger blocks shuffle fewer words and need more memory.
 BLOCK_BYTES = 56 << 20
 
+_BLOCKS_PER_TASK = 1 << 32
 _CHUNK_BYTES = 1 << 20
 _ID = np.dtype("<u4")
 _TEXTS_PER_BATCH = 256
@@ -91,8 +93,12 @@ def encode(
         partial(_encode_bucket, ranks), "block bigint, bucket int, sizes binary, ids binary"
     )
     layouts = blocks.where("bucket IS NULL").select("block", "layout", "doc_ids")
-    together = layouts.groupBy("block").cogroup(encoded.groupBy("block"))
-    return together.applyInArrow(_reassemble, "doc_id bigint, ids array<int>, id_bytes binary")
+    # Blocks are few and heavy, so they are dealt in turn: by hash, some tasks would get several.
+    turn = F.expr(f"int((block div {_BLOCKS_PER_TASK} + block % {_BLOCKS_PER_TASK}) % {buckets})")
+    together = union_all([layouts, encoded]).repartitionById(buckets, turn)
+    return together.sortWithinPartitions("block", "bucket").mapInArrow(
+        _reassemble_blocks, "doc_id bigint, ids array<int>, id_bytes binary"
+    )
 
 
 def decode(rows: DataFrame, tokens: DataFrame) -> DataFrame:
@@ -181,7 +187,7 @@ class _Block:
 def _explode(
     split: Splitter, block_bytes: int, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    block_ids, block = count(TaskContext.get().partitionId() << 32), _Block()
+    block_ids, block = count(TaskContext.get().partitionId() * _BLOCKS_PER_TASK), _Block()
     for batch in batches:
         for chunk in chunks(batch["text"], min(_CHUNK_BYTES, block_bytes)):
             block.add(batch["doc_id"][chunk], *split(batch["text"][chunk]))
@@ -190,6 +196,9 @@ def _explode(
                 block = _Block()
     if block.doc_ids:
         yield block.rows(next(block_ids), buckets)
+    # The worker lives on for other tasks, and Arrow would keep the block's memory reserved.
+    del block
+    pa.default_memory_pool().release_unused()
 
 
 def _encode_bucket(
@@ -210,19 +219,25 @@ def _encode_bucket(
         yield pa.record_batch(columns)
 
 
-def _reassemble(layouts: pa.Table, parcels: pa.Table) -> pa.Table:
-    doc_ids = layouts["doc_ids"][0].values
-    lengths, rest = np.split(unpack_numbers(layouts["layout"][0].as_py())[0], [len(doc_ids)])
+def _reassemble_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block comes as its layout, followed by its parcels in the order of their buckets."""
+    rows = (row for batch in batches for row in batch.to_struct_array())
+    for _, (layout, *parcels) in groupby(rows, key=lambda row: row["block"].as_py()):
+        yield from _reassemble(layout, parcels)
+
+
+def _reassemble(block: pa.StructScalar, parcels: list[pa.StructScalar]) -> Iterator[pa.RecordBatch]:
+    doc_ids = block["doc_ids"].values
+    lengths, rest = np.split(unpack_numbers(block["layout"].as_py())[0], [len(doc_ids)])
     per_text = bounds_of(lengths)
     positions, homes = np.split(rest, [per_text[-1]])
 
     def unpacked(column: str) -> np.ndarray:
-        runs = [unpack_numbers(run)[0] for run in parcels.sort_by("bucket")[column].to_pylist()]
+        runs = [unpack_numbers(parcel[column].as_py())[0] for parcel in parcels]
         return np.concatenate([np.empty(0, np.int32), *runs], dtype=np.int32)
 
     dealt = pa.ListArray.from_arrays(bounds_of(unpacked("sizes")), unpacked("ids"))
     by_number = dealt.take(np.argsort(np.argsort(homes, kind="stable")))
-    batches = []
     for start in range(0, len(doc_ids), _TEXTS_PER_BATCH):
         texts = per_text[start : start + _TEXTS_PER_BATCH + 1]
         in_order = by_number.take(positions[texts[0] : texts[-1]])
@@ -233,8 +248,7 @@ def _reassemble(layouts: pa.Table, parcels: pa.Table) -> pa.Table:
             "ids": pa.ListArray.from_arrays(bounds, in_order.values),
             "id_bytes": id_bytes.cast(pa.binary()),
         }
-        batches.append(pa.record_batch(columns))
-    return pa.Table.from_batches(batches)
+        yield pa.record_batch(columns)
 
 
 def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

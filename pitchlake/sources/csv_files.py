@@ -138,9 +138,8 @@ def _possible_records(lines: DataFrame) -> DataFrame:
         "* EXCEPT (segment, line_no, stays)", "segment - 1 AS segment", "line_no AS last_line"
     )
     header = _unended_sql("line")
-    widths = lines.where(f"line_no = 0 AND {well_quoted_sql(header)}").selectExpr(
-        "file_name", f"{width_sql(header)} AS width"
-    )
+    headers = lines.where(f"line_no = 0 AND contains(line, ',') AND {well_quoted_sql(header)}")
+    widths = headers.selectExpr("file_name", f"{width_sql(header)} AS width")
     may_start, is_full = "(opens OR own_fields <=> width)", "lead + passed = width"
     # In a flawless record, a quoted field that starts with a comma only looks like an end.
     is_flawless = "is_strict AND own_fields <=> width"

@@ -10,5 +10,8 @@ import sys
 
 from pyspark import cloudpickle
 
-# This package's code travels with the tasks, so executors need not have it installed.
+from pitchlake.functions import expressions
+
+# This code and what it refers to travel with the tasks, so executors need not install it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(expressions)

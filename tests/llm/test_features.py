@@ -1,12 +1,18 @@
 """The samples and features that the classifiers learn from."""
 
+import subprocess
+import sys
 from collections import Counter
 from itertools import pairwise
 
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from pitchlake.llm import ngrams
+from pitchlake.llm.language_id import LanguageModel
+from pitchlake.llm.quality_classifier import QualityClassifier
+from pitchlake.llm.quality_rules import CalibratedModel
 from pitchlake.llm.samples import SampleBounds, sample_texts, sample_texts_evenly
 from pitchlake.llm.text_signals import text_signals
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -57,3 +63,9 @@ def test_neither_a_common_label_nor_a_much_copied_text_crowds_out_the_rest(spark
     labels = docs.selectExpr("doc_id", "if(doc_id < 20, 'rare', 'common') AS label")
     sample = sample_texts_evenly(docs, labels, SampleBounds(rows=100)).to_pydict()
     assert sample["label"].count("rare") == 20 and sample["text"].count("copy") == 1
+
+
+def test_models_can_be_loaded_where_the_library_is_not_installed(tmp_path):
+    shipped = cloudpickle.dumps([CalibratedModel, LanguageModel, QualityClassifier])
+    load = [sys.executable, "-E", "-c", "import pickle, sys; pickle.load(sys.stdin.buffer)"]
+    subprocess.run(load, input=shipped, cwd=tmp_path, check=True)

@@ -7,9 +7,10 @@ but the last return the columns they were given, further ones included. An empty
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchlake.llm import jobs
+from pitchlake.llm.byte_bpe import read_ranks
 from pitchlake.llm.columns import keeping_columns
 from pitchlake.llm.decontamination import find_contamination
-from pitchlake.llm.jobs import fit_quality_classifier, read_table, round_trip
 from pitchlake.llm.line_templates import drop_recurring_lines
 from pitchlake.llm.quality_classifier import score_quality
 from pitchlake.llm.simhash import drop_near_duplicates
@@ -22,7 +23,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     It learns from the folder's documents and their labels. If these trust no document, all stay. A
     null text is judged as an empty one, and repeated rows stay or go together.
     """
-    model = fit_quality_classifier(*(read_table(spark, sf_dir, t) for t in ("documents", "labels")))
+    known, labels = (jobs.read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    model = jobs.fit_quality_classifier(known, labels)
     return keeping_columns(docs, lambda texts: score_quality(texts, model).where("accepted"))
 
 
@@ -49,7 +51,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Null and empty texts are clean, and repeated rows stay or go together.
     """
-    benchmark = read_table(spark, sf_dir, "benchmark")
+    benchmark = jobs.read_table(spark, sf_dir, "benchmark")
     return keeping_columns(
         docs, lambda texts: find_contamination(texts, benchmark).where("NOT contaminated")
     )
@@ -60,7 +62,10 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no tokens, and repeated rows are encoded one by one.
     """
-    return round_trip(docs, token_ids="ids")
+    ranks = read_ranks(jobs.vocabulary_file(jobs.BYTE_RANKS))
+    # Decoding from a stored copy spares every task a second Python worker and its memory.
+    encoded = materialize(jobs.encode_with_digest(docs, ranks))
+    return jobs.decode_to_digest(encoded.withColumn("token_ids", F.col("ids")), ranks)
 
 
 STAGES = [
@@ -74,7 +79,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, storing each stage's result for the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = jobs.read_table(spark, sf_dir, "documents")
     *earlier, last = (stage for _, stage in STAGES)
     for stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir))

@@ -84,14 +84,16 @@ def fit_quality_classifier(docs: DataFrame, labels: DataFrame) -> QualityClassif
     return QualityClassifier.fit(docs.where(~held_out()), trusted)
 
 
-def round_trip(docs: DataFrame, tokenizer_dir: str | None = None, **more: str) -> DataFrame:
-    """Encode texts and decode the ids: digests of both, and `more` expressions over the ids."""
-    ranks = byte_bpe.read_ranks(vocabulary_file(BYTE_RANKS, tokenizer_dir))
-    described = exprs(n_tokens="bigint(size(ids))", ids_sha256="sha2(id_bytes, 256)", **more)
-    encoded = byte_bpe.encode(docs, ranks).select("doc_id", "ids", *described)
-    decoded = byte_bpe.decode(encoded, byte_bpe.token_table(docs.sparkSession, ranks))
-    digest = exprs(decoded_sha256="sha2(decoded, 256)")
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", *digest, *more)
+def encode_with_digest(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Each row's `doc_id` and token `ids`, with their number and their digest."""
+    described = exprs(n_tokens="bigint(size(ids))", ids_sha256="sha2(id_bytes, 256)")
+    return byte_bpe.encode(docs, ranks).select("doc_id", "ids", *described)
+
+
+def decode_to_digest(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Replace `ids` by `decoded_sha256`, the digest of the bytes that they stand for."""
+    decoded = byte_bpe.decode(encoded, byte_bpe.token_table(encoded.sparkSession, ranks))
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -131,7 +133,9 @@ def token_round_trips(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode each document as byte-level BPE ids, and decode these again."""
-    return round_trip(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    ranks = byte_bpe.read_ranks(vocabulary_file(BYTE_RANKS, tokenizer_dir))
+    encoded = encode_with_digest(read_table(spark, data_dir, "documents"), ranks)
+    return decode_to_digest(encoded, ranks)
 
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,10 +30,12 @@ DELETED = "_deleted"
 # In this column, jobs note where a row came from. Readers see it only if they ask for it.
 LINEAGE = "_lineage"
 
-# Readers pay for every pending upsert, so this many are folded into a new full write.
-MAX_PENDING_UPSERTS = 16
+# Readers pay for every pending upsert, so this many are gathered into one. The whole table is
+# written anew only once they make up this share of its bytes.
+MAX_PENDING_UPSERTS, MAX_PENDING_SHARE = 16, 0.1
 
-_FULL, _APPEND, _UPSERT, _PARTITIONS = "full", "append", "upsert", "partitions"
+_FULL, _APPEND, _PARTITIONS = "full", "append", "partitions"
+_UPSERTS = _UPSERT, _GATHERED = "upsert", "gathered"
 _FOLDER_NAME = re.compile(r"(\d{8})-([a-z]+)(?:-([\w.-]+))?")
 
 
@@ -87,8 +89,10 @@ class Table:
         """The table as it is now. Later writes do not change the returned rows."""
         frames: list[DataFrame] = []
         for kind, writes in groupby(self._published_writes(), key=lambda write: write.kind):
-            if kind == _UPSERT:
-                frames = self._apply_upserts(frames, list(writes))
+            if kind in _UPSERTS:
+                changes, key = self._newest_changes(list(writes))
+                frames = [without_keys(frame, changes, key) for frame in frames]
+                frames.append(changes.where(f"NOT {DELETED}").drop(DELETED))
             else:
                 frames.append(self._load([write.folder for write in writes]))
         return union_all(frames) if lineage else union_all(frames).drop(LINEAGE)
@@ -113,8 +117,7 @@ class Table:
         marked = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
         described = marked.withMetadata(DELETED, {"key": list(key)})
         self._write(described, self._next_folder(_UPSERT, label))
-        if sum(write.kind == _UPSERT for write in self._live_writes()) >= MAX_PENDING_UPSERTS:
-            self.compact()
+        self._limit_pending_upserts()
 
     def compact(self) -> str:
         """Bring the table into one folder that any Parquet reader can open, and return it."""
@@ -123,15 +126,28 @@ class Table:
             self.replace(self.read(lineage=True), newest.label)
         return self.folders()[0]
 
-    def _apply_upserts(self, stored: list[DataFrame], writes: list[_Write]) -> list[DataFrame]:
+    def _limit_pending_upserts(self) -> None:
+        live = self._live_writes()
+        pending = [write for write in live if write.kind in _UPSERTS]
+        if len(pending) < MAX_PENDING_UPSERTS:
+            return
+        sizes = {write: files.size(self.spark, write.folder) for write in live}
+        is_slight = sum(map(sizes.get, pending)) < MAX_PENDING_SHARE * sum(sizes.values())
+        # Gathered across an append, the earlier upserts would hide the appended rows.
+        if is_slight and pending == live[-len(pending) :]:
+            changes, _ = self._newest_changes(pending)
+            self._write(changes, self._next_folder(_GATHERED, pending[-1].label))
+        else:
+            self.compact()
+
+    def _newest_changes(self, writes: list[_Write]) -> tuple[DataFrame, list[str]]:
+        """Each key's rows from the last of these upserts that has it, and the key's columns."""
         batches = [self._load([w.folder]).withColumn("_write", F.lit(w.number)) for w in writes]
-        key = batches[0].schema[DELETED].metadata["key"]
-        changes = union_all(batches)
-        untouched = [without_keys(frame, changes, key) for frame in stored]
+        described, changes = batches[0].schema[DELETED].metadata, union_all(batches)
         if len(batches) > 1:
-            age = f"rank() OVER (PARTITION BY {column_list(key)} ORDER BY _write DESC)"
+            age = f"rank() OVER (PARTITION BY {column_list(described['key'])} ORDER BY _write DESC)"
             changes = changes.withColumn("_write", F.expr(age)).where("_write = 1")
-        return [*untouched, changes.where(f"NOT {DELETED}").drop(DELETED, "_write")]
+        return changes.drop("_write").withMetadata(DELETED, described), described["key"]
 
     def _writes(self) -> list[_Write]:
         matches = map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path))
@@ -141,9 +157,12 @@ class Table:
         return files.exists(self.spark, f"{write.folder}/_SUCCESS")
 
     def _live_writes(self) -> list[_Write]:
-        live = []
-        for write in filter(self._is_complete, reversed(self._writes())):
+        live, is_gathered = [], False
+        for write in reversed(self._writes()):
+            if is_gathered and write.kind in _UPSERTS or not self._is_complete(write):
+                continue
             live.append(write)
+            is_gathered |= write.kind == _GATHERED
             if write.kind == _FULL:
                 break
         return live[::-1]

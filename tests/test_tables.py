@@ -75,6 +75,44 @@ def test_many_upserts_are_folded_into_one_folder(spark, lake, pairs, monkeypatch
     assert_rows(spark.read.parquet(folder), [(0, "2"), (1, "1")])
 
 
+@pytest.fixture
+def large_table(spark, lake, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 3)
+    table = lake.analytics("t")
+    table.replace(spark.range(20_000).selectExpr("id AS k", "md5(string(id)) AS v"))
+    return table
+
+
+def test_small_upserts_are_gathered_without_rewriting_the_table(spark, lake, pairs, large_table):
+    (base,) = large_table.folders()
+    lake.register("gathering_")
+    for no, row in enumerate([(1, "a"), (2, "gone"), (1, "b"), (None, "c"), (3, "d"), (3, "e")]):
+        large_table.upsert(pairs(row).selectExpr("*", f"v = 'gone' AS {DELETED}"), ["k"], f"b{no}")
+    large_table.upsert(pairs((1, "a")), ["k"], "b0")
+    assert large_table.folders()[0] == base and len(large_table.folders()) == 3
+    assert len(large_table.superseded()) == 6
+    reopened = Lake(spark, lake.root).analytics("t")
+    for rows in (reopened.read(), spark.table("gathering_analytics.t")):
+        assert rows.count() == 20_000
+        assert_rows(rows.where("k IS NULL OR k IN (1, 2, 3)"), [(1, "b"), (3, "e"), (None, "c")])
+
+
+def test_upserts_of_a_large_share_rewrite_the_table(spark, large_table):
+    for no in range(3):
+        changes = spark.range(2_000).selectExpr("id AS k", f"md5(string(id + {no})) AS v")
+        large_table.upsert(changes, ["k"])
+    (folder,) = large_table.folders()
+    assert spark.read.parquet(folder).count() == 20_000
+
+
+def test_a_row_appended_between_upserts_outlasts_their_folding(pairs, large_table):
+    large_table.upsert(pairs((1, "a")), ["k"])
+    large_table.append(pairs((1, "appended")))
+    for value in "bc":
+        large_table.upsert(pairs((2, value)), ["k"])
+    assert_rows(large_table.read().where("k IN (1, 2)"), [(1, "a"), (1, "appended"), (2, "c")])
+
+
 def test_catalog_names_follow_every_write_of_a_registered_lake(spark, lake, pairs):
     lake.register("following_")
     table = Lake(spark, lake.root).analytics("t")

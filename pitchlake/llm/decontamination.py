@@ -1,15 +1,20 @@
 """Finding passages of test sets in a corpus, with one Aho-Corasick automaton.
 
 Questions, answers and documents are normalised alike: A-Z in lower case, and words of ASCII
-letters, digits and non-ASCII characters joined by single spaces. The automaton holds every window
-of consecutive words of every item, so one scan of a text finds them all, and no text is shuffled.
+letters, digits and non-ASCII characters joined by single spaces. One scan of a text finds the
+windows of all items, and no text is shuffled.
+
+Neighbouring windows share all but one word, so storing each would repeat every word once per
+window. The automaton holds the items cut into pieces of half a window instead. Every window has one
+such piece in it whole, and the windows around a piece that is found are then checked exactly.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import partial
+from dataclasses import dataclass
+from functools import cache, partial
 from itertools import chain
 from math import ceil
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +22,18 @@ from ahocorasick import STORE_INTS, Automaton
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from pitchlake.functions.expressions import column_list, exprs
 from pitchlake.llm.batches import bounds_of, run_sums, with_text_columns
-from pitchlake.llm.words import Words, covered, starts_character, word_rule
-from pitchlake.scratch import materialize
+from pitchlake.llm.words import Words, starts_character, word_rule
+from pitchlake.scratch import materialize, release
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
 
-# An automaton of 13-word windows takes about 600 bytes of memory for each byte of the items.
-MAX_AUTOMATON_TEXT_BYTES = 1 << 19
+# A matcher takes about 50 bytes of memory for each byte of the items, in every Python worker.
+MAX_AUTOMATON_TEXT_BYTES = 6 << 20
 
 _RULE = word_rule(bytes(code for code in range(128) if not chr(code).isalnum()), lower_case=True)
 _SPANS = "array<struct<start: bigint, stop: bigint, first_word: bigint, n_words: bigint>>"
@@ -56,12 +62,18 @@ def find_contamination(
     A benchmark of more than `max_text_bytes` is not broadcast whole. It is dealt into parts of
     about that size, which take one pass over the corpus each and give the same result.
     """
+    if window_words < 1:
+        raise ValueError("window_words must be positive")
     context = docs.sparkSession.sparkContext
     earlier = [F.array().cast("array<string>"), F.array().cast(_SPANS)]
+    stored = None
     for pass_no, items in enumerate(_parts(benchmark, fields, max_text_bytes)):
         if pass_no:
             docs, earlier = materialize(docs), [F.col("item_ids"), F.col("spans")]
-        matcher = context.broadcast(_matcher(items, window_words))
+            release(stored)
+            stored = docs
+        # A broadcast would refer to the class by name, which executors may be unable to import.
+        matcher = context.broadcast(vars(Matcher.of(items, window_words)))
         docs = with_text_columns(docs, _FINDINGS, partial(_scan, matcher), *earlier)
     is_contaminated = f"n_hit > 0 AND 100 * n_hit >= {min_hit_percent} * n_words"
     return docs.withColumn("contaminated", F.expr(is_contaminated))
@@ -83,41 +95,89 @@ def _normalised(words: Words) -> str:
     return " " + words.data.tobytes().decode("latin-1")
 
 
-def _matcher(items: list[Row], window_words: int) -> tuple[Automaton, np.ndarray, list[set[str]]]:
-    """An automaton that reports window numbers, with the length and the items of each window."""
-    words = Words.of(pa.array([item.text for item in items], pa.string()), _RULE)
-    text, bounds = _normalised(words), words.bounds.tolist()
-    holders = defaultdict(set)
-    for item, first, count in zip(items, words.per_text.tolist(), words.counts.tolist()):
-        length = min(window_words, count)
-        for start in range(first, first + count - length + 1) if count else ():
-            holders[text[bounds[start] : bounds[start + length] + 1]].add(item.item_id)
-    automaton = Automaton(STORE_INTS)
-    for number, window in enumerate(holders):
-        automaton.add_word(window, number)
-    automaton.make_automaton()
-    lengths = np.array([window.count(" ") - 1 for window in holders], np.int64)
-    return automaton, lengths, [ids - {None} for ids in holders.values()]
+@dataclass(frozen=True)
+class Matcher:
+    """The automaton over some items, and their windows for the exact check.
+
+    The automaton reports the number of words in a piece. `windows` has a row for each of the sorted
+    `digests`: the number of its item, and where it begins and ends in the items' `text`.
+    """
+
+    automaton: Automaton
+    window_words: int
+    piece_words: int
+    text: str
+    item_ids: list[str | None]
+    digests: np.ndarray
+    windows: np.ndarray
+
+    @classmethod
+    def of(cls, items: Sequence[Row], window_words: int) -> Self:
+        """Index rows of `item_id` and `text`. An item shorter than a window is one piece."""
+        words = Words.of(pa.array([item.text for item in items], pa.string()), _RULE)
+        text, bounds, piece_words = _normalised(words), words.bounds, ceil(window_words / 2)
+        automaton = Automaton(STORE_INTS)
+        for first, count in zip(words.per_text.tolist(), words.counts.tolist()):
+            size = piece_words if count >= window_words else count
+            for start in range(first, first + count - size + 1, size) if count else ():
+                automaton.add_word(text[bounds[start] : bounds[start + size] + 1], size)
+        automaton.make_automaton()
+
+        owners, starts = words.owners, np.arange(len(words))
+        stops = starts + np.minimum(words.counts, window_words)[owners]
+        fits = stops <= words.per_text[owners + 1]
+        windows = np.column_stack([owners[fits], bounds[starts[fits]], bounds[stops[fits]]])
+        digests = np.fromiter((_digest(text[begin:end]) for _, begin, end in windows), np.uint64)
+        order, ids = np.argsort(digests), [item.item_id for item in items]
+        return cls(automaton, window_words, piece_words, text, ids, digests[order], windows[order])
+
+    def find(self, words: Words) -> Iterator[tuple[int, int, frozenset]]:
+        """Every occurrence of a window: its first word, the word after it, and its items' ids."""
+        text, holders_of = _normalised(words), cache(self._holders_of)
+        starts, stops = self._candidates(text, words)
+        for start, stop, begin, end in zip(starts, stops, *words.bounds[[starts, stops]]):
+            if holders := holders_of(text[begin:end]):
+                yield start, stop, holders
+
+    def _candidates(self, text: str, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces that the automaton finds and the windows around them, as runs of words."""
+        matches = self.automaton.iter(text) if len(self.automaton) else ()
+        ends, sizes = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
+        pieces = np.searchsorted(words.bounds, ends) - sizes
+        leads = np.arange(self.window_words - self.piece_words + 1)
+        windows = np.unique(pieces[sizes == self.piece_words, None] - leads)
+        windows = windows[windows >= 0]
+        starts = np.concatenate([pieces, windows])
+        stops = np.concatenate([pieces + sizes, windows + self.window_words])
+        within_one_text = stops <= words.per_text[words.owners[starts] + 1]
+        return starts[within_one_text], stops[within_one_text]
+
+    def _holders_of(self, passage: str) -> frozenset:
+        digest = _digest(passage)
+        first, stop = (self.digests.searchsorted(digest, side) for side in ("left", "right"))
+        alike = self.windows[first:stop].tolist()
+        return frozenset(
+            self.item_ids[item] for item, begin, end in alike if self.text[begin:end] == passage
+        )
+
+
+def _digest(passage: str) -> np.uint64:
+    return np.uint64(xxh64_intdigest(passage.encode("latin-1")))
 
 
 def _scan(
     matcher: Broadcast, texts: pa.Array, earlier_ids: pa.Array, earlier_spans: pa.Array
 ) -> dict[str, Sequence]:
     """Scan a chunk of texts, and unite the hits with those of earlier passes."""
-    automaton, lengths, holders = matcher.value
     words = Words.of(texts, _RULE)
-    owners = words.owners
-    matches = automaton.iter(_normalised(words)) if holders else ()
-    ends, windows = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
-    stops = np.searchsorted(words.bounds, ends)
-    starts = stops - lengths[windows]
-    within_one_text = owners[starts] == owners[stops - 1]
-    starts, stops, windows = (values[within_one_text] for values in (starts, stops, windows))
-
+    owners, is_hit = words.owners, np.zeros(len(words), bool)
+    found = set()
+    for start, stop, holders in Matcher(**matcher.value).find(words):
+        is_hit[start:stop] = True
+        found.add((owners[start], holders))
     item_ids = [set(ids) for ids in earlier_ids.to_pylist()]
-    for owner, window in set(zip(owners[starts].tolist(), windows.tolist())):
-        item_ids[owner] |= holders[window]
-    is_hit = covered(starts, stops, len(words))
+    for owner, holders in found:
+        item_ids[owner] |= holders - {None}
     for first, spans in zip(words.per_text, earlier_spans.to_pylist()):
         for span in spans:
             is_hit[first + span["first_word"] :][: span["n_words"]] = True

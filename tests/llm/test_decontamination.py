@@ -3,11 +3,17 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import Row
 
-from pitchlake.llm import jobs
-from pitchlake.llm.decontamination import find_contamination
+from pitchlake.llm import decontamination, jobs
+from pitchlake.llm.decontamination import Matcher, find_contamination
+from pitchlake.llm.words import Words
 from pitchlake.operators.rows import literal_rows
+from pitchlake.scratch import shared_folder
+from pitchlake.sources import files
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support import assert_rows, physical_plan, query
 
@@ -20,11 +26,11 @@ def words_of(text):
     return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
 
 
-def brute_force(text, items):
+def brute_force(text, items, window_words=13):
     words, hit, found = words_of(text), set(), set()
     for item_id, item in items:
         item = words_of(item)
-        size = min(13, len(item))
+        size = min(window_words, len(item))
         windows = {tuple(item[at : at + size]) for at in range(len(item) - size + 1)}
         for at in range(len(words)) if size else ():
             if tuple(words[at : at + size]) in windows:
@@ -52,6 +58,41 @@ def test_hits_equal_brute_force(spark, max_text_bytes):
     assert {(r.n_hit > 0, r.contaminated) for r in found} == {(0, 0), (1, 0), (1, 1)}
 
 
+@pytest.mark.parametrize("window_words", [1, 2, 5, 8, 13])
+def test_a_window_is_found_wherever_it_lies_among_the_pieces(spark, window_words):
+    long, short = prose(1, 45).split(), prose(2, -(-window_words // 2))
+    items = [(1, " ".join(long)), (2, short), (3, f"{short} {prose(3, 20)}")]
+    runs = [long[at : at + window_words - less] for at in range(45) for less in (0, 1)]
+    texts = [" ".join(run) for run in runs] + [f"x {' '.join(run)} y" for run in runs] + [short]
+    found = find_contamination(
+        documents(spark, texts), benchmark(spark, items), window_words=window_words
+    )
+    assert [(r.n_words, r.n_hit, r.item_ids, r.contaminated) for r in by_id(found)] == [
+        brute_force(text, items, window_words) for text in texts
+    ]
+
+
+def test_the_automaton_holds_each_word_of_the_items_once():
+    items = [Row(item_id=str(no), text=prose(no, 60)) for no in range(50)]
+    nodes = Matcher.of(items, 13).automaton.get_stats()["nodes_count"]
+    assert nodes < 1.1 * sum(len(item.text.encode()) for item in items)
+
+
+def test_windows_with_equal_digests_are_told_apart(monkeypatch):
+    monkeypatch.setattr(decontamination, "_digest", lambda passage: np.uint64(0))
+    matcher = Matcher.of([Row(item_id="1", text="a b c d"), Row(item_id="2", text="a b e")], 3)
+    assert list(matcher.find(Words.of(pa.array(["a b x a b e"])))) == [(3, 6, {"2"})]
+
+
+def test_several_passes_leave_one_copy_of_the_corpus(spark):
+    items = benchmark(spark, [(no, prose(no, 20)) for no in range(4)])
+    folder = f"{shared_folder(spark)}/pitchlake"
+    before = files.list_names(spark, folder)
+    found = find_contamination(documents(spark, [prose(3, 20)]), items, max_text_bytes=120)
+    assert found.first().item_ids == ["3"]
+    assert len(files.list_names(spark, folder)) == len(before) + 1
+
+
 def test_spans_of_questions_and_answers_are_in_the_original_characters(spark):
     schema = "item_id string, question string, answer string"
     items = literal_rows(spark, [("q1", "Où est la gare?", "Près du café")], schema)

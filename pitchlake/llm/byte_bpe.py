@@ -34,6 +34,10 @@ from pitchlake.scratch import materialize
 # The exploded form of about 36 MB of prose. Larger blocks shuffle fewer words and need more memory.
 BLOCK_BYTES = 56 << 20
 
+# What a task may spend on remembering the ids of its bucket's words: about three million of them.
+MEMO_BYTES = 512 << 20
+
+_BYTES_PER_MEMO_ENTRY = 140
 _BLOCKS_PER_TASK = 1 << 32
 _CHUNK_BYTES = 1 << 20
 _ID = np.dtype("<u4")
@@ -73,13 +77,15 @@ def encode(
     ranks: dict[bytes, int],
     pattern: str = SPLIT_PATTERN,
     block_bytes: int = BLOCK_BYTES,
+    memo_bytes: int = MEMO_BYTES,
 ) -> DataFrame:
     """For every row its `doc_id`, its token `ids`, and these as little-endian 32-bit `id_bytes`.
 
     Each match of `pattern` is merged on its own, and there are no special tokens. A null or empty
     text has no ids. Null and repeated ids are kept row by row; other columns are left behind.
 
-    There is a bucket for each shuffle partition, and its distinct words have to fit in memory.
+    There is a bucket for each shuffle partition. If its distinct words outgrow `memo_bytes`, the
+    later ones are merged once per block instead of once in all, with the same result.
     """
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -90,7 +96,8 @@ def encode(
     )
     parcels = blocks.where("bucket IS NOT NULL").select("block", "bucket", "words")
     encoded = parcels.repartitionById(buckets, "bucket").mapInArrow(
-        partial(_encode_bucket, ranks), "block bigint, bucket int, sizes binary, ids binary"
+        partial(_encode_bucket, ranks, memo_bytes),
+        "block bigint, bucket int, sizes binary, ids binary",
     )
     layouts = blocks.where("bucket IS NULL").select("block", "layout", "doc_ids")
     # Blocks are few and heavy, so they are dealt in turn: by hash, some tasks would get several.
@@ -202,17 +209,23 @@ def _explode(
 
 
 def _encode_bucket(
-    ranks: dict[bytes, int], batches: Iterator[pa.RecordBatch]
+    ranks: dict[bytes, int], room: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     known: dict[bytes, bytes] = {}
+
+    def merged(word: bytes) -> bytes:
+        nonlocal room
+        id_bytes = array("I", merge(word, ranks)).tobytes()
+        if (size := _BYTES_PER_MEMO_ENTRY + len(word) + len(id_bytes)) <= room:
+            known[word], room = id_bytes, room - size
+        return id_bytes
+
     for batch in batches:
         sizes, ids = [], []
         for parcel in batch["words"]:
             words = unpack_words(parcel.as_py()).to_numpy(zero_copy_only=False)
-            for word in words:
-                if word not in known:
-                    known[word] = array("I", merge(word, ranks)).tobytes()
-            data, bounds = concatenated(pa.array([known[word] for word in words]))
+            encoded = [known.get(word) or merged(word) for word in words]
+            data, bounds = concatenated(pa.array(encoded))
             sizes.append(pack_numbers(np.diff(bounds) // _ID.itemsize))
             ids.append(pack_numbers(data.view(np.uint32)))
         columns = {"block": batch["block"], "bucket": batch["bucket"], "sizes": sizes, "ids": ids}

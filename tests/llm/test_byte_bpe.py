@@ -78,6 +78,15 @@ def test_each_distinct_word_is_merged_once_in_the_whole_job(spark, ranks, monkey
     assert calls.value == len({"a", " a", " b", " c", " d"})
 
 
+def test_words_beyond_the_memo_are_merged_again_to_the_same_ids(spark, ranks, monkeypatch):
+    calls, merge = spark.sparkContext.accumulator(0), byte_bpe.merge
+    monkeypatch.setattr(byte_bpe, "merge", lambda word, ranks: calls.add(1) or merge(word, ranks))
+    text = prose(1, 300)
+    encoded = byte_bpe.encode(documents(spark, [text] * 3), ranks, block_bytes=100, memo_bytes=500)
+    assert [row.ids for row in encoded.collect()] == [library(ranks).encode_ordinary(text)] * 3
+    assert 1 < calls.value / len(set(regex.findall(SPLIT_PATTERN, text))) < 3
+
+
 def test_rows_that_span_batches_and_unknown_ids_are_decoded(spark, ranks):
     a, b = ranks[b"a"], ranks[b"b"]
     rows = [(0, [a, b] * 4), (1, None), (2, []), (3, [a, 999_999, None, b]), (4, [b])]

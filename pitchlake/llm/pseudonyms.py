@@ -8,9 +8,10 @@ values is kept or shuffled, and whoever holds the key can restore the originals.
 
 import re
 from collections.abc import Callable, Collection, Iterator, Sequence
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
-from string import ascii_lowercase, ascii_uppercase, digits
+from ipaddress import IPv6Address
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,6 +25,8 @@ FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 _MONTHS = (
     "January February March April May June July August September October November December".split()
 )
+_SHORT_MONTHS = [month[:3] for month in _MONTHS]
+_ORDINAL_ENDINGS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
 _OCTETS_BY_LENGTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 
 # Hexadecimal letters are alphabets of their own, so that a hexadecimal secret stays one.
@@ -46,6 +49,12 @@ def _bare(value: str) -> str:
     return "".join(filter(str.isalnum, value))
 
 
+def _in_case_of(model: str, text: str) -> str:
+    if model.isupper():
+        return text.upper()
+    return text.lower() if model.islower() else text
+
+
 def _luhn_digit(body: str) -> str:
     terms = (int(digit) * (2 - place % 2) for place, digit in enumerate(reversed(body)))
     return str(-sum(term // 10 + term % 10 for term in terms) % 10)
@@ -103,23 +112,65 @@ def _ip_address(match: re.Match, cipher: Feistel) -> str | None:
     return ".".join(str(allowed[place]) for allowed, place in zip(ranges, moved))
 
 
+def _ipv6_address(match: re.Match, cipher: Feistel) -> str | None:
+    """Keeps the first group, which tells the kind of address, and all leading zeros."""
+    try:
+        IPv6Address(match["value"])
+    except ValueError:
+        return None
+    first, *parts = match["value"].split(":")
+    filled = {no: part.lstrip("0") for no, part in enumerate(parts) if part.strip("0")}
+    floors = [16 ** (len(part) - 1) for part in filled.values()]
+    places = [int(part, 16) - floor for part, floor in zip(filled.values(), floors)]
+    moved = cipher.digits(places, [15 * floor for floor in floors], "ipv6_address")
+    for no, floor, place in zip(filled, floors, moved):
+        parts[no] = f"{floor + place:x}".zfill(len(parts[no]))
+    return _in_case_of(match["value"], ":".join([first, *parts]))
+
+
+def _mac_address(match: re.Match, cipher: Feistel) -> str:
+    moved = cipher.number(int(_bare(match["value"]), 16), 1 << 48, "mac_address")
+    return _in_case_of(match["value"], _refilled(match["value"], f"{moved:012x}"))
+
+
 def _date(match: re.Match, cipher: Feistel) -> str | None:
     """A day has one pseudonym, whichever way it is written."""
-    is_named = match["month"] in _MONTHS
-    month = _MONTHS.index(match["month"]) + 1 if is_named else int(match["month"])
+    written = match["month"]
+    month = int(written) if written.isdigit() else _SHORT_MONTHS.index(written[:3].title()) + 1
     try:
-        day = date(int(match["year"]), month, int(match["day"]))
+        day = date(int(match["year"]), month, int(match["day"].rstrip(ascii_letters)))
     except ValueError:
         return None
     if not FIRST_DAY <= day <= LAST_DAY:
         return None
-    days = cipher.number((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, "date")
-    day = FIRST_DAY + timedelta(days)
-    parts = {"year": day.year, "month": f"{day.month:02}", "day": f"{day.day:02}"}
-    if is_named:
-        parts |= {"month": _MONTHS[day.month - 1], "day": day.day}
+    parts = _spelt_like(match, _other_day(day, cipher))
     in_order = iter(sorted(parts, key=match.start))
-    return re.sub("[0-9A-Za-z]+", lambda _: str(parts[next(in_order)]), match["value"])
+    return re.sub("[0-9A-Za-z]+", lambda _: parts[next(in_order)], match["value"])
+
+
+def _other_day(day: date, cipher: Feistel) -> date:
+    """Keeps whether the day is past the 12th, since only that tells it from a month in 25/12."""
+    first, size, other = FIRST_DAY.toordinal(), (LAST_DAY - FIRST_DAY).days + 1, day
+    while True:
+        other = date.fromordinal(first + cipher.number(other.toordinal() - first, size, "date"))
+        if (other.day > 12) == (day.day > 12):
+            return other
+
+
+def _spelt_like(match: re.Match, day: date) -> dict[str, str]:
+    """The year, month and day, with the padding, abbreviation, ending and case of the match."""
+    old_month, old_day = match["month"], match["day"]
+    if old_month.isdigit():
+        width = min(len(old_month), len(old_day))
+        month = f"{day.month:0{width}}"
+    else:
+        width = 2 if old_day.startswith("0") else 1
+        # May is its own abbreviation, and is taken for one in 9-May-1984 or May. 9, 1984.
+        is_short_may = old_month.title() == "May" and re.search("[-/.]", match["value"])
+        names = _SHORT_MONTHS if is_short_may or old_month.title() not in _MONTHS else _MONTHS
+        month = _in_case_of(old_month, names[day.month - 1])
+    ending = "" if old_day.isdigit() else _in_case_of(old_day, _ORDINAL_ENDINGS.get(day.day, "th"))
+    return {"year": str(day.year), "month": month, "day": f"{day.day:0{width}}{ending}"}
 
 
 def _email(match: re.Match, cipher: Feistel) -> str:
@@ -144,17 +195,21 @@ def _number(pattern: str, then: str = r"(?!\w|[.-]\d)") -> str:
     return rf"(?<!\w)(?<!\d[.-]){pattern}{then}"
 
 
-_YEAR, _MONTH, _DAY = r"(?P<year>\d{4})", r"(?P<month>\d\d)", r"(?P<day>\d\d)"
-_NAMED_MONTH, _BARE_DAY = f"(?P<month>{'|'.join(_MONTHS)})", r"(?P<day>[1-9]\d?)"
+_YEAR, _MONTH, _DAY = r"(?P<year>\d{4})", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
+_NAMED_MONTH = rf"(?P<month>(?i:{'|'.join([*_MONTHS, 'Sept', *_SHORT_MONTHS])}))\.?"
+_ORDINAL_DAY = r"(?P<day>\d\d?(?i:st|nd|rd|th)?)"
 _DATE_LAYOUTS = (
     f"{_YEAR}(?P<gap>[-/]){_MONTH}(?P=gap){_DAY}",
-    rf"{_DAY}\.{_MONTH}\.{_YEAR}",
-    f"{_MONTH}/{_DAY}/{_YEAR}",
-    f"{_BARE_DAY} {_NAMED_MONTH} {_YEAR}",
-    f"{_NAMED_MONTH} {_BARE_DAY}, {_YEAR}",
+    f"{_MONTH}(?P<gap>[-/]){_DAY}(?P=gap){_YEAR}",
+    f"{_DAY}(?P<gap>[-/.]){_MONTH}(?P=gap){_YEAR}",
+    f"{_ORDINAL_DAY}(?P<gap>[-/ ]){_NAMED_MONTH},?(?P=gap){_YEAR}",
+    f"{_NAMED_MONTH} {_ORDINAL_DAY},? {_YEAR}",
 )
+# Global, link-local and private addresses of at least three groups, so that x[2000::2] is none.
+_IPV6 = r"(?i:(?:[23][\da-f]{3}|fe80|f[cd][\da-f]{2})(?:::?[\da-f]{1,4}){2,7}(?:::)?)"
+_MAC = r"(?<!\b[\dA-Fa-f]{2}:)[\dA-Fa-f]{2}(?::[\dA-Fa-f]{2}){5}"
 _CARD_GROUPS = r"\d{9,15}|(?P<gap>[ -])(?:\d{4}(?P=gap)\d{4}(?P=gap)\d{4}|\d{6}(?P=gap)\d{4,5})"
-_NORTH_AMERICAN = r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}"
+_NORTH_AMERICAN = r"(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}"
 _ADDRESS = r"[\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}"
 _SECRET_NAME = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
 
@@ -166,6 +221,8 @@ _RULES: Sequence[tuple[str, str, Callable[[re.Match, Feistel], str | None]]] = (
     ("phone", _number(rf"(?:\+?1[ .-]?)?(?P<value>{_NORTH_AMERICAN})"), _phone),
     ("phone", _number(r"\+(?:1|[2-9][ .-]?\d)(?P<value>(?:[ .()-]{0,2}\d){6,13})"), _phone),
     ("ip_address", _number(r"(?P<value>\d{1,3}(?:\.\d{1,3}){3})"), _ip_address),
+    ("ip_address", _number(f"(?P<value>{_IPV6})", r"(?!:?\w|\.\d)"), _ipv6_address),
+    ("mac_address", _number(f"(?P<value>{_MAC})", r"(?!:?\w)"), _mac_address),
     *(("date", _number(f"(?P<value>{each})", r"(?![.-]?\d)"), _date) for each in _DATE_LAYOUTS),
     ("email", rf"(?<![\w%+-])(?P<value>{_ADDRESS})\b", _email),
     ("secret", r"\b(?:AKIA|ASIA|gh[opsu]_)(?P<value>[A-Z\d]{16}|[A-Za-z\d]{36})\b", _secret),
@@ -174,7 +231,7 @@ _RULES: Sequence[tuple[str, str, Callable[[re.Match, Feistel], str | None]]] = (
 KINDS = frozenset(kind for kind, _, _ in _RULES)
 
 # Every rule needs one of these, so text without them is not searched further.
-_HINT = "[0-9@]|AKIA|ASIA|gh[opsu]_"
+_HINT = "[0-9@]|:[A-Fa-f]{0,4}:|AKIA|ASIA|gh[opsu]_"
 _FINDINGS = "text string, spans array<struct<kind: string, start: bigint, stop: bigint>>"
 
 
@@ -182,14 +239,20 @@ def pseudonymise(docs: DataFrame, key: bytes, kinds: Collection[str] = KINDS) ->
     """Replace the values of these `KINDS` in `text`, and add the `spans` that now hold pseudonyms.
 
     A span has a `kind`, and `start` and `stop` in code points of the new text, from 0. Look-alikes
-    that fail validation stay. Of overlapping values the one that starts first wins. Null and
-    empty texts stay as they are, without spans, and repeated rows get equal results.
+    that fail validation stay. Of overlapping values the one that starts first wins, and a date such
+    as 02/09/1984 is read month first. Null and empty texts stay as they are, without spans, and
+    repeated rows get equal results.
     """
     return _permute(docs, Feistel(key), kinds)
 
 
 def restore(docs: DataFrame, key: bytes, kinds: Collection[str] = KINDS) -> DataFrame:
-    """Undo `pseudonymise`, given the same key and kinds."""
+    """Undo `pseudonymise`, given the same key and kinds.
+
+    A value comes back in its usual spelling where its pseudonym could not show another: 2/9/1984 by
+    way of 11/12/2001 is padded, 9 Feb by way of 3 May is written out, and hexadecimal letters by
+    way of digits are in lower case.
+    """
     return _permute(docs, Feistel(key, inverse=True), kinds)
 
 

@@ -4,7 +4,7 @@ All numbers, addresses, secrets and keys here are made up for the test.
 """
 
 import re
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from ipaddress import ip_address
 
 import pytest
@@ -32,6 +32,9 @@ VALUES = [
     ("email", "Sam.Doe7@mail.example.com"),
     ("secret", 'token = "0123456789abcdef0123"'),
     ("secret", "AKIA" + "EXAMPLE7" * 2),
+    ("date", "29/02/1984"),
+    ("date", "29-02-1984"),
+    ("phone", "(202) 555 0143"),
 ]
 LOOK_ALIKES = [
     "4111111111111112",
@@ -41,6 +44,8 @@ LOOK_ALIKES = [
     "1983-02-29 1492-10-12",
     "Version 2.0, page 12345, pi is 3.4111111111111111",
     "the secret: patience",
+    "13/13/1984, 30 Feb 1984, Mayor 3, 1984",
+    "x[2000::2] at 12:30:45, 2001:db8:1, 2001::db8::1, 01:02:03:04:05:06:07",
 ]
 
 
@@ -89,6 +94,46 @@ def test_a_value_stays_linked_across_documents_but_not_across_keys(spark):
     assert replaced(spark, texts, KEY[::-1])[-1].text != named
 
 
+def test_every_spelling_of_a_day_gets_the_same_other_day(spark):
+    layouts = ["%Y-%m-%d", "%m/%d/%Y", "%d.%m.%Y", "%d-%b-%Y", "%b. %d %Y", "%d %B, %Y", "%d/%m/%Y"]
+    days = [date(1984, 1, 1) + timedelta(7 * step) for step in range(60)]
+    # Where the day comes first, only one past the 12th shows it.
+    cases = [(day, each) for day in days for each in (layouts if day.day > 12 else layouts[:-1])]
+    hidden = pseudonymise(documents(spark, [format(*case) for case in cases]), KEY)
+
+    def read(rows):
+        texts = (row.text for row in by_id(rows))
+        return [datetime.strptime(text, layout).date() for text, (_, layout) in zip(texts, cases)]
+
+    originals, others = [day for day, _ in cases], read(hidden)
+    assert len(set(zip(originals, others))) == len(set(others)) == len(days)
+    assert all(day != other for day, other in zip(originals, others))
+    assert read(restore(hidden, KEY)) == originals
+
+
+def test_dates_keep_their_case_their_endings_and_their_lack_of_padding(spark):
+    texts = ["1984-02-03", "2/3/1984", "3RD FEBRUARY 1984", "feb 3rd, 1984"]
+    iso, *others = (row.text for row in replaced(spark, texts))
+    day = date.fromisoformat(iso)
+    nth = f"{day.day}{({1: 'st', 2: 'nd', 3: 'rd'}).get(day.day, 'th')}"
+    assert others == [
+        f"{day.month}/{day.day}/{day.year}",
+        f"{nth} {day:%B %Y}".upper(),
+        f"{day:%b} {nth}, {day.year}".lower(),
+    ]
+
+
+def test_hexadecimal_addresses_stay_valid_and_linked_however_they_are_written(spark):
+    address = ip_address("2001:db8::8a2e:370:7334")
+    texts = [str(address), address.exploded.upper(), "00:00:5e:00:53:af", "00:00:5E:00:53:AF"]
+    texts += ["aa:bb:cc:dd:ee:ff", "fe80::1ff:fe23:4567", "2001:db8:85a3::"]
+    hidden = pseudonymise(documents(spark, texts), KEY)
+    short, full, lower, upper, *_ = new = [row.text for row in by_id(hidden)]
+    assert ip_address(short) == ip_address(full) and lower.upper() == upper != lower
+    assert all(old != text and len(old) == len(text) for old, text in zip(texts, new))
+    assert [row.text for row in by_id(restore(hidden, KEY))] == texts
+
+
 def test_look_alikes_and_odd_texts_stay(spark):
     texts = [*LOOK_ALIKES, *ODD_TEXTS, "1" * 100_000, "a." * 50_000 + "@"]
     assert [(row.text, row.spans) for row in replaced(spark, texts)] == [(t, []) for t in texts]

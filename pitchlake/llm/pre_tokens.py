@@ -29,7 +29,7 @@ _CLASSES = {r"\s+": _WHITE_SPACE, r"\p{L}+": 2, r"\p{N}+": 3}
 def splitter(pattern: str = SPLIT_PATTERN) -> Splitter:
     """A splitter into the matches of a pattern. The usual one needs no regular expression."""
     if pattern != SPLIT_PATTERN:
-        return partial(_split_by_matching, regex.compile(pattern))
+        return partial(_split_by_matching, pattern)
     code_points = np.arange(sys.maxunicode + 1, dtype="<u4")
     everything = code_points.tobytes().decode("utf-32-le", "surrogatepass")
     classes = np.zeros(len(everything), np.uint8)
@@ -39,8 +39,9 @@ def splitter(pattern: str = SPLIT_PATTERN) -> Splitter:
     return partial(_split_by_classes, classes)
 
 
-def _split_by_matching(pattern: regex.Pattern, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    found = [[match[0] for match in pattern.finditer(text or "")] for text in texts.to_pylist()]
+def _split_by_matching(pattern: str, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    matches = regex.compile(pattern).finditer
+    found = [[match[0] for match in matches(text or "")] for text in texts.to_pylist()]
     return pa.array(found, pa.list_(pa.large_binary())).values, bounds_of(list(map(len, found)))
 
 

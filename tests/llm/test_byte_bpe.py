@@ -39,6 +39,12 @@ def test_odd_and_long_texts_make_the_round_trip(spark, ranks, block_bytes):
     assert [row.decoded.decode() for row in rows] == [text or "" for text in texts]
 
 
+def test_another_split_pattern_reaches_the_tasks(spark, ranks):
+    pattern, texts = r"\d{1,3}|\D", ["12345 and so on", ""]
+    encoded = by_id(byte_bpe.encode(documents(spark, texts), ranks, pattern))
+    assert [row.ids for row in encoded] == library(ranks, pattern).encode_ordinary_batch(texts)
+
+
 def test_texts_without_any_word_have_no_ids(spark, ranks):
     encoded = byte_bpe.encode(documents(spark, [None, ""]), ranks)
     assert [row.ids for row in encoded.collect()] == [[], []]

@@ -1,13 +1,18 @@
-"""Exact token counts for a SentencePiece model, without merging what is known to be one token.
+"""Exact token counts, without merging what is known to be one token.
 
-A pre-token is a run of spaces with the other characters that follow it. Before any text is read,
-the vocabulary is checked to prove that no token reaches across pre-tokens, and every vocabulary
-string is encoded alone to see which come out as one token. Tasks count such pre-tokens by a set
-lookup. Only the rest go through the model's merges, each distinct one once per chunk.
+Before any text is read, every vocabulary string is encoded alone to see which come out as one
+token. Tasks count such pre-tokens by a set lookup. Only the rest go through the model's merges,
+each distinct one once per chunk.
+
+For a SentencePiece model, a pre-token is a run of spaces with the other characters that follow it,
+and the vocabulary is checked to prove that no token reaches across two. For byte-level ranks it is
+a match of the split pattern.
 """
 
 import sys
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 from typing import Self
 
@@ -18,6 +23,8 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from pitchlake.llm.batches import chunks, concatenated, cut, run_sums, with_text_columns
+from pitchlake.llm.byte_bpe import merge, read_ranks
+from pitchlake.llm.pre_tokens import SPLIT_PATTERN, Splitter, splitter
 from pitchlake.llm.words import SPACE
 
 # How SentencePiece writes a space.
@@ -50,24 +57,36 @@ class TokenCounter:
 
     def count(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """The numbers of tokens, pre-tokens and whole-token pre-tokens in each text."""
-        pre_tokens, per_text = _pre_tokens(texts)
-        encoded = pre_tokens.dictionary_encode()
-        kinds = encoded.indices.to_numpy()
-        is_whole = pc.is_in(encoded.dictionary, self.whole_tokens).to_numpy(zero_copy_only=False)
-        sizes = np.ones(len(is_whole), np.int64)
-        unknown = np.flatnonzero(~is_whole)
-        rest = encoded.dictionary.take(unknown).cast(pa.large_string())
-        for chunk in chunks(rest):
-            words = rest[chunk].to_numpy(zero_copy_only=False)
-            sizes[unknown[chunk]] = _merged_sizes(self.model, words)
-        return {
-            "n_tokens": run_sums(sizes[kinds], per_text),
-            "n_pre_tokens": np.diff(per_text),
-            "n_whole_tokens": run_sums(is_whole[kinds], per_text),
-        }
-
-
-def count_tokens(docs: DataFrame, counter: TokenCounter) -> DataFrame:
+        return _counts(*_pre_tokens(texts), self.whole_tokens, partial(_merged_sizes, self.model))
+
+
+@dataclass(frozen=True)
+class ByteTokenCounter:
+    """Byte-level ranks with the pre-tokens that are proven to encode as a single token."""
+
+    ranks: dict[bytes, int]
+    split: Splitter
+    whole_tokens: pa.Array
+
+    @classmethod
+    def prove(cls, ranks_file: str | Path, pattern: str = SPLIT_PATTERN) -> Self:
+        """Load a `.tiktoken` file, and find the tokens that the pattern leaves in one piece."""
+        ranks, split = read_ranks(ranks_file), splitter(pattern)
+        readable = [token for token in ranks if token.decode(errors="ignore").encode() == token]
+        pieces, per_token = split(pa.array(readable, pa.large_string()))
+        alone = pieces.take(per_token[:-1][np.diff(per_token) == 1]).to_pylist()
+        whole = [piece for piece in alone if len(merge(piece, ranks)) == 1]
+        return cls(ranks, split, pa.array(whole, pa.large_binary()))
+
+    def count(self, texts: pa.Array) -> dict[str, np.ndarray]:
+        """The numbers of tokens, pre-tokens and whole-token pre-tokens in each text."""
+        return _counts(*self.split(texts), self.whole_tokens, self._merged_sizes)
+
+    def _merged_sizes(self, pre_tokens: Sequence[str]) -> list[int]:
+        return [len(merge(pre_token.encode(), self.ranks)) for pre_token in pre_tokens]
+
+
+def count_tokens(docs: DataFrame, counter: TokenCounter | ByteTokenCounter) -> DataFrame:
     """Add `n_tokens`, `n_pre_tokens` and `n_whole_tokens`, the pre-tokens that needed no merging.
 
     No begin or end token is counted, and strings such as `<s>` are ordinary text. A null or empty
@@ -77,6 +96,27 @@ def count_tokens(docs: DataFrame, counter: TokenCounter) -> DataFrame:
     return with_text_columns(docs, schema, counter.count, chunk_bytes=_CHUNK_BYTES)
 
 
+def _counts(
+    pre_tokens: pa.Array,
+    per_text: np.ndarray,
+    whole_tokens: pa.Array,
+    merged_sizes: Callable[[Sequence[str]], list[int]],
+) -> dict[str, np.ndarray]:
+    encoded = pre_tokens.dictionary_encode()
+    kinds = encoded.indices.to_numpy()
+    is_whole = pc.is_in(encoded.dictionary, whole_tokens).to_numpy(zero_copy_only=False)
+    sizes = np.ones(len(is_whole), np.int64)
+    unknown = np.flatnonzero(~is_whole)
+    rest = encoded.dictionary.take(unknown).cast(pa.large_string())
+    for chunk in chunks(rest):
+        sizes[unknown[chunk]] = merged_sizes(rest[chunk].to_numpy(zero_copy_only=False))
+    return {
+        "n_tokens": run_sums(sizes[kinds], per_text),
+        "n_pre_tokens": np.diff(per_text),
+        "n_whole_tokens": run_sums(is_whole[kinds], per_text),
+    }
+
+
 def _leaves_text_unchanged(model: SentencePieceProcessor) -> bool:
     """Whether the model only puts a space in front of a text, tried on all of Unicode."""
     code_points = np.delete(np.arange(sys.maxunicode + 1, dtype="<u4"), _SURROGATES)

@@ -2,11 +2,13 @@
 
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pitchlake.llm import jobs
-from pitchlake.llm.token_counts import TokenCounter, count_tokens
+from pitchlake.llm.pre_tokens import SPLIT_PATTERN
+from pitchlake.llm.token_counts import ByteTokenCounter, TokenCounter, count_tokens
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored
 
 
@@ -28,6 +30,18 @@ def test_any_texts_are_counted_exactly(counter, texts):
     assert counted.tolist() == [len(counter.model.encode(text)) for text in texts]
 
 
+@pytest.mark.parametrize("name", [jobs.BYTE_RANKS, "byte_bpe_multi_50k.tiktoken"])
+def test_byte_level_ranks_are_counted_exactly(spark, name):
+    counter = ByteTokenCounter.prove(jobs.vocabulary_file(name))
+    library = tiktoken.Encoding(
+        name, pat_str=SPLIT_PATTERN, mergeable_ranks=counter.ranks, special_tokens={}
+    )
+    texts = ["the qzx of qzx", *ODD_TEXTS, prose(1, 50_000)]
+    counted = by_id(count_tokens(documents(spark, texts), counter))
+    assert [row.n_tokens for row in counted] == [len(library.encode(t or "")) for t in texts]
+    assert (counted[0].n_pre_tokens, counted[0].n_whole_tokens) == (4, 2)
+
+
 def test_only_what_is_no_whole_token_is_merged_and_only_once(counter):
     merged = []
 

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from pitchlake import scratch
 from pitchlake.session import STARTUP_SETTINGS
 from pitchlake.sources.lake import Lake
 from tests import samples
@@ -64,6 +65,13 @@ def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def steps(tmp_path, monkeypatch):
+    """The folder of this test's intermediate tables, which no other Spark session writes to."""
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(tmp_path))
+    return tmp_path / "pitchlake"
+
+
 @pytest.fixture
 def small_groups_are_hot(spark):
     with small_groups_treated_as_hot(spark):

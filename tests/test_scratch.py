@@ -67,9 +67,7 @@ def test_only_a_materialized_frame_itself_can_be_released(spark, tmp_path):
     assert not first_file(copy).exists()
 
 
-def test_a_loop_leaves_only_its_result_behind(spark):
-    steps = Path(urlparse(shared_folder(spark)).path) / "pitchlake"
-    earlier = set(steps.glob("*"))
+def test_a_loop_leaves_only_its_result_behind(spark, steps):
     ring = spark.range(12).selectExpr("id AS source", "(id + 1) % 12 AS target", "1 AS weight")
     result = first_file(modularity_communities(ring)).parent
-    assert set(steps.glob("*")) - earlier == {result}
+    assert set(steps.glob("*")) == {result}

@@ -12,8 +12,6 @@ from pitchlake.llm import decontamination, jobs
 from pitchlake.llm.decontamination import Matcher, find_contamination
 from pitchlake.llm.words import Words
 from pitchlake.operators.rows import literal_rows
-from pitchlake.scratch import shared_folder
-from pitchlake.sources import files
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support import assert_rows, physical_plan, query
 
@@ -84,13 +82,11 @@ def test_windows_with_equal_digests_are_told_apart(monkeypatch):
     assert list(matcher.find(Words.of(pa.array(["a b x a b e"])))) == [(3, 6, {"2"})]
 
 
-def test_several_passes_leave_one_copy_of_the_corpus(spark):
+def test_several_passes_leave_one_copy_of_the_corpus(spark, steps):
     items = benchmark(spark, [(no, prose(no, 20)) for no in range(4)])
-    folder = f"{shared_folder(spark)}/pitchlake"
-    before = files.list_names(spark, folder)
     found = find_contamination(documents(spark, [prose(3, 20)]), items, max_text_bytes=120)
     assert found.first().item_ids == ["3"]
-    assert len(files.list_names(spark, folder)) == len(before) + 1
+    assert len(list(steps.iterdir())) == 1
 
 
 def test_spans_of_questions_and_answers_are_in_the_original_characters(spark):

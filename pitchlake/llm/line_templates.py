@@ -7,9 +7,12 @@ Lines are parsed like log messages, with the fixed-depth tree of Drain (He et al
 2. The number of tokens and the first few of them lead to a leaf of the tree.
 3. Within its leaf, a line keeps the tokens that most other lines have in the same place, and its
    other tokens become fields too. That is its template.
+4. A rare variant of a line that recurs word for word takes that line's template instead. Each of
+   its tokens votes for the commonest such line that has it in the same place, so no two lines are
+   ever compared.
 
 Drain refines the templates of a leaf line by line, so its result depends on their order and a leaf
-has to fit one machine. Step 3 uses counts instead, which add up the same way on any cluster.
+has to fit one machine. Steps 3 and 4 use counts instead, which add up the same way on any cluster.
 """
 
 from fractions import Fraction
@@ -56,7 +59,8 @@ def drop_recurring_lines(
     """Remove from `text` the lines whose template occurs in at least `min_documents` documents.
 
     Adds `n_lines` and `dropped_lines`, the numbers from 0 of the lines removed. A template keeps at
-    least the share `similarity` of the tokens that are not fields from the outset.
+    least the share `similarity` of the tokens that are not fields from the outset, and a variant
+    needs the votes of as many.
 
     Exact copies and repeated rows count as one document and get the same result. So that a text
     with many near copies is not lost altogether, a document that would lose over half its
@@ -149,19 +153,32 @@ def _templates(lines: DataFrame, min_documents: int, similarity: Fraction) -> Da
         .selectExpr("form", "holders", "place", "xxhash64(leaf, place, token) AS cell")
     )
     supports = tokens.groupBy("cell").agg(*exprs(support="sum(holders)"))
-    common = (
-        lookup(tokens.drop("holders"), supports.where(f"support >= {min_documents}"), ["cell"])
-        .groupBy("form")
-        .agg(*exprs(common="sort_array(collect_list(struct(support, place)), false)"))
+    votes = (
+        tokens.where(f"holders >= {min_documents}")
+        .groupBy("cell")
+        .agg(*exprs(vote="hex(max(struct(holders, form)).form)"))
     )
+    cells = supports.where(f"support >= {min_documents}").join(votes, "cell", "left")
+    tallies = exprs(
+        common="sort_array(collect_list(struct(support, place)), false)",
+        votes="collect_list(vote)",
+        elected="mode(vote, true)",
+    )
+    common = lookup(tokens.drop("holders"), cells, ["cell"]).groupBy("form").agg(*tallies)
+    agreeing = "size(votes) - size(array_remove(votes, elected))"
+    original = f"if(holders < {min_documents} AND {agreeing} >= needed, unhex(elected), form)"
+    candidates = forms.join(common, "form").where("size(common) >= needed")
+    own = materialize(_generalised(candidates.withColumn("original", F.expr(original))))
+    originals = own.selectExpr("form AS original", "template")
+    return lookup(own.drop("template"), originals, ["original"]).drop("original")
+
+
+def _generalised(forms: DataFrame) -> DataFrame:
+    """Each form's own `template`: its `needed` commonest tokens, ties included, among fields."""
     fixed = "filter(common, token -> token.support >= common[needed - 1].support).place"
     fields = "array_except(sequence(0, size(tokens) - 1), fixed)"
     in_order = f"""sort_array(concat(
         transform(fixed, place -> named_struct('place', place, 'token', tokens[place])),
         transform({fields}, place -> named_struct('place', place, 'token', '{FIELD}'))))"""
-    return (
-        forms.join(common, "form")
-        .where("size(common) >= needed")
-        .selectExpr("form", f"{fixed} AS fixed", "split(masked, ' ') AS tokens")
-        .selectExpr("form", f"array_join({in_order}.token, ' ') AS template")
-    )
+    parts = forms.select("form", "original", *exprs(fixed=fixed, tokens="split(masked, ' ')"))
+    return parts.selectExpr("form", "original", f"array_join({in_order}.token, ' ') AS template")

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter, defaultdict
+from hashlib import md5
 
 import pytest
 
@@ -31,9 +32,24 @@ def brute_force(texts):
         if token != FIELD
     )
 
+    spread = Counter(line for lines in parsed.values() for line in set(lines))
+    recurring = [line for line, count in spread.items() if count >= 5]
+    recurring.sort(key=lambda line: (spread[line], md5(" ".join(line[1]).encode()).digest()))
+    commonest = {
+        (leaf, place, token): no
+        for no, (leaf, tokens) in enumerate(recurring)
+        for place, token in enumerate(tokens)
+        if token != FIELD
+    }
+
     def template(leaf, tokens):
-        supports = [support[leaf, place, token] for place, token in enumerate(tokens)]
+        cells = [(leaf, place, token) for place, token in enumerate(tokens)]
         needed = -(-7 * sum(token != FIELD for token in tokens) // 10)
+        votes = Counter(commonest[cell] for cell in cells if cell in commonest)
+        for no, count in votes.items():
+            if spread[leaf, tokens] < 5 and count >= needed:
+                return template(*recurring[no])
+        supports = [support[cell] for cell in cells]
         least = sorted(supports)[-needed] if needed else 0
         return needed and tuple(t if n >= least else FIELD for t, n in zip(tokens, supports))
 
@@ -70,6 +86,24 @@ def test_fields_are_generalised_with_and_without_digits(spark):
     assert [row[1:] for row in rows] == [(f"{body}\n", 4, [0, 3]) for body in bodies]
 
 
+def test_variants_go_with_the_recurring_line_wherever_they_differ(spark):
+    notice = "Sign up for our letter and get the news every day".split()
+    variants = [[*notice[:no], name, *notice[no + 1 :]] for no, name in enumerate(NAMES, 2)]
+    unlike = [*notice[:7], *NAMES[:4]]
+    lines = [" ".join(tokens) for tokens in [notice] * 5 + variants + [unlike]]
+    bodies = [prose(seed, 60) for seed in range(len(lines))]
+    texts = [f"{body}\n{line}" for body, line in zip(bodies, lines)]
+    assert cleaned_texts(spark, texts) == [*bodies[:-1], texts[-1]]
+
+
+def test_near_copies_with_replaced_words_leave_no_fragments(spark):
+    words = prose(1, 40).split()
+    edited = [[*words[:place], "Changed", *words[place + 1 :]] for place in range(2, 40)]
+    own = [prose(seed, 9) for seed in range(100, 143)]
+    texts = [f"{' '.join(body)}\n{line}" for body, line in zip([words] * 5 + edited, own)]
+    assert cleaned_texts(spark, texts) == [texts[0], *own[1:]]
+
+
 def test_lines_that_only_share_a_leaf_or_a_shape_stay(spark):
     texts = [f"It was {prose(seed, 8)}\n{seed} {seed * 7} {seed + 1}" for seed in range(12)]
     assert cleaned_texts(spark, texts) == texts

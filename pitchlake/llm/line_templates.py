@@ -38,6 +38,9 @@ _TOKEN = literal(r"\S+")
 _VARIABLE_TOKEN = literal(r"(?<!\S)(?=\S*?(?:[0-9@]|://))\S+")
 _LETTER = literal(r"\p{L}")
 
+# All white space within a line, other than single spaces.
+_ODD_GAPS = ("  ", "\t", "\v", "\f", "\r")
+
 
 def recurring_templates(
     docs: DataFrame,
@@ -115,11 +118,18 @@ def _single_spaced(text: str) -> str:
     return f"array_join(regexp_extract_all({text}, {_TOKEN}, 0), ' ')"
 
 
+def _token_count(line: str) -> str:
+    """Most lines have single spaces between tokens, which are much cheaper to count than these."""
+    is_odd = " OR ".join(f"contains({line}, {literal(gap)})" for gap in _ODD_GAPS)
+    spaces = f"octet_length(trim({line})) - octet_length(replace({line}, ' '))"
+    return f"if({is_odd}, regexp_count({line}, {_TOKEN}), {spaces} + 1)"
+
+
 def _lines_of_busy_leaves(docs: DataFrame, min_documents: int, leading_tokens: int) -> DataFrame:
     """Route all lines to leaves, and mask those in leaves that are full enough to matter."""
     leading = literal(rf"^(?:\s*+\S++){{0,{leading_tokens}}}")
     head = f"regexp_extract(line, {leading}, 0)"
-    leaf = f"xxhash64(regexp_count(line, {_TOKEN}), {_single_spaced(_masked(head))})"
+    leaf = f"xxhash64({_token_count('line')}, {_single_spaced(_masked(head))})"
     lines = (
         docs.select("doc_id", "text", text_key().alias("key"))
         .select("doc_id", "key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))

@@ -104,6 +104,13 @@ def test_near_copies_with_replaced_words_leave_no_fragments(spark):
     assert cleaned_texts(spark, texts) == [texts[0], *own[1:]]
 
 
+def test_white_space_does_not_tell_lines_apart(spark):
+    gaps = [" ", "  ", "\t", "\v", "\f", " \r"]
+    lines = [f"Share{gap}this page" for gap in gaps] + [" Share this page", "Share this page "]
+    bodies = [prose(seed, 60) for seed in range(len(lines))]
+    assert cleaned_texts(spark, [f"{body}\n{line}" for body, line in zip(bodies, lines)]) == bodies
+
+
 def test_lines_that_only_share_a_leaf_or_a_shape_stay(spark):
     texts = [f"It was {prose(seed, 8)}\n{seed} {seed * 7} {seed + 1}" for seed in range(12)]
     assert cleaned_texts(spark, texts) == texts

@@ -1,25 +1,13 @@
 """Tasks that die half-way and are run again leave no trace in rows, numbers or counts."""
 
 import pytest
-from pyspark import TaskContext
 
 from pitchlake.entities import GAME_EVENTS, GAMES, PLAYER_VALUATIONS, PLAYERS, TRANSFERS
 from pitchlake.plans import analytics, export
 from pitchlake.plans.stage import publish_stage
 from pitchlake.reports import clubs, valuations
 from pitchlake.sources.raw import read_raw, read_staged
-from tests.support import assert_as_defined
-
-
-def unreliable(rows):
-    """The same rows, from tasks whose first attempt fails after it has handed them on."""
-
-    def fail_once(chunks):
-        yield from chunks
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("this task is lost")
-
-    return rows.repartition(3).mapInArrow(fail_once, rows.schema)
+from tests.support import assert_as_defined, unreliable
 
 
 def transfer_history(transfers, players):

@@ -1,4 +1,4 @@
-"""Every operator takes nulls, repeated rows, clashing column names and empty tables."""
+"""Every operator takes nulls, repeated rows, clashing column names, empty tables and retries."""
 
 from collections import Counter
 
@@ -16,6 +16,7 @@ from pitchlake.llm.sharding import assign_shards
 from pitchlake.llm.simhash import near_duplicate_groups
 from pitchlake.llm.token_counts import TokenCounter, count_tokens
 from tests.llm.corpus import CLASHING, awkward_documents
+from tests.support import unreliable
 
 
 def labels_of(docs):
@@ -62,3 +63,10 @@ def test_an_empty_table_gives_an_empty_table(spark, tmp_path, output):
     awkward_documents(spark).limit(0).write.parquet(str(tmp_path / "empty"))
     result = OPERATORS[output](spark.read.parquet(str(tmp_path / "empty")))
     assert output in result.columns and result.collect() == []
+
+
+@pytest.mark.parametrize("output", OPERATORS)
+def test_tasks_that_are_lost_and_run_again_change_nothing(spark, output):
+    docs = awkward_documents(spark).where("NOT doc_id <=> 6").drop(*CLASHING)
+    undisturbed, retried = (OPERATORS[output](rows).collect() for rows in (docs, unreliable(docs)))
+    assert sorted(map(repr, retried)) == sorted(map(repr, undisturbed))

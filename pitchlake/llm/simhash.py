@@ -19,7 +19,7 @@ from pitchlake.llm.gray_index import BLOCK_SIZE, linked_groups
 from pitchlake.llm.words import Words, word_rule
 from pitchlake.operators.connectivity import connected_components
 from pitchlake.operators.joins import lookup, with_group_totals
-from pitchlake.scratch import materialize
+from pitchlake.scratch import materialize, materialize_measuring
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -72,15 +72,28 @@ def drop_near_duplicates(
     keyed = docs.select("doc_id", "text", document_key().alias("key"))
     prints = with_fingerprints(keyed, shingle_words).drop("text")
     key, turn = spare_name(docs, "_key"), spare_name(docs, "_turn")
-    first = {key: "min(struct(doc_id IS NULL, doc_id, key)).key"}
     grouped = _with_components(prints, max_distance, block_size)
-    kept = grouped.groupBy("component").agg(*exprs(**first)).select(key)
-
-    others = F.to_json(F.struct(*(quoted(name) for name in docs.columns if name != "text")))
-    repeats = Window.partitionBy(key).orderBy(others, F.isnull("text"))
-    numbered = docs.withColumn(key, document_key()).withColumn(turn, F.row_number().over(repeats))
-    distinct = numbered.where(F.col(turn) == 1)
-    return distinct.join(kept.hint("shuffle_hash"), key, "left_semi").drop(key, turn)
+    kept, measured = materialize_measuring(
+        grouped.groupBy("component", "doc_id", "key")
+        .count()
+        .groupBy("component")
+        .agg(*exprs(first="min(struct(doc_id IS NULL, doc_id, key, count))"))
+        .selectExpr(f"first.key AS {key}", "first.count > 1 AS is_repeated"),
+        repeated="count_if(is_repeated)",
+    )
+
+    def rows_of(keys: DataFrame) -> DataFrame:
+        wanted = keys.select(key).hint("shuffle_hash")
+        return lookup(docs.withColumn(key, document_key()), wanted, [key], "left_semi")
+
+    # Only the rows that repeat both id and text have to be sorted to choose among them.
+    rows = rows_of(kept.where("NOT is_repeated"))
+    if measured["repeated"]:
+        others = F.to_json(F.struct(*(quoted(name) for name in docs.columns if name != "text")))
+        place = F.row_number().over(Window.partitionBy(key).orderBy(others, F.isnull("text")))
+        repeats = rows_of(kept.where("is_repeated")).withColumn(turn, place)
+        rows = rows.union(repeats.where(F.col(turn) == 1).drop(turn))
+    return rows.drop(key)
 
 
 def _with_components(prints: DataFrame, max_distance: int, block_size: int) -> DataFrame:

@@ -140,10 +140,14 @@ def token_round_trips(
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the shard and slot of each document, in shards whose counts are at most one apart."""
-    return assign_shards(read_table(spark, data_dir, "documents"), SHARDS).selectExpr(
+    # Measured before they meet their shards, the texts themselves are never shuffled.
+    text = "coalesce(text, '')"
+    measures = exprs(size=f"octet_length({text}) + 1L", text_crc32=f"crc32({text})")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", *measures)
+    return assign_shards(docs, SHARDS).selectExpr(
         "doc_id",
-        "octet_length(coalesce(text, '')) + 1L AS size",
-        "crc32(coalesce(text, '')) AS text_crc32",
+        "size",
+        "text_crc32",
         "'rows' AS law",
         "shard",
         "slot",

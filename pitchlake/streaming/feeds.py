@@ -4,7 +4,9 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pitchlake.scratch import tidying_up
@@ -19,14 +21,33 @@ BATCH_BYTES = 8 << 30
 # A feed that would fit into fewer batches is spread over about this many.
 MIN_BATCHES = 3
 
+# A task packs this much of its input at a time, into packs of at most this many rows.
+BLOCK_BYTES, MAX_PACK_SIZE = 16 << 20, 10_000
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # No feed has a latest arrival time, so stream state only grows; RocksDB keeps it off the heap.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE: _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_JOIN_STATE_SETTINGS = {
+    # One store per partition instead of four, and none reserves disk in advance.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # Counting the rows in state costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # An executor's stores share their memory. A snapshot after each batch frees a store's part;
+    # without it, idle stores would hold all write buffers and stall the busy ones.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.minDeltasForSnapshot": "1",
+    # State is on disk three times: in the executor's store, in its snapshots and in its change log.
+    "spark.sql.streaming.stateStore.rocksdb.compression": "zstd",
+    "spark.sql.streaming.stateStore.compression.codec": "zstd",
+}
+
 
 def open_feed(lake: Lake, path: str, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A stream of the Parquet files at a path, whose backlog comes in batches of bounded size.
@@ -55,6 +76,12 @@ def _cut_into_pieces(lake: Lake, path: str, schema: str, piece_bytes: int) -> st
     return pieces.compact()
 
 
+def prepare_join_state(spark: SparkSession) -> None:
+    """Set RocksDB up for a join that keeps both its streams, where the session has not chosen."""
+    if spark.conf.get(_STATE_STORE) == _ROCKSDB:
+        set_where_open(spark, _JOIN_STATE_SETTINGS)
+
+
 def distinct_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch where it first comes.
 
@@ -79,6 +106,43 @@ def combine_in_tasks(stream: DataFrame, key: Sequence[str], **how: str) -> DataF
     return stream.mapInArrow(combine, stream.schema)
 
 
+def pack_by_key(stream: DataFrame, key: str, full_size: int) -> DataFrame:
+    """A batch's rows as a few packs per key, whose other columns are arrays of equal length.
+
+    Each task packs its own rows and thins out their copies, and a shuffle merges the packs of a
+    key. Those of more than `full_size` rows are dealt out instead, so that a hot key does not end
+    up in one task. This has no state, so unlike an aggregation it may come before a stream's join.
+    """
+    others = [column for column in stream.columns if column != key]
+    schema = stream.select(key, *(F.array(column).alias(column) for column in others)).schema
+
+    def in_blocks(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+        held, size = [], 0
+        for chunk in chunks:
+            held.append(chunk)
+            size += chunk.nbytes
+            if size >= BLOCK_BYTES:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+        if held:
+            yield pa.Table.from_batches(held)
+
+    def pack(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(chunks):
+            distinct = block.group_by(schema.names, use_threads=False).aggregate([])
+            # In a full order, the same rows make the same pack and are dealt to the same task.
+            ordered = distinct.combine_chunks().sort_by([(c, "ascending") for c in schema.names])
+            for rows in ordered.to_batches(MAX_PACK_SIZE):
+                runs = pc.run_end_encode(rows[key])
+                borders = [0, *runs.run_ends.to_pylist()]
+                arrays = [pa.ListArray.from_arrays(borders, rows[column]) for column in others]
+                yield pa.record_batch([runs.values, *arrays], schema.names)
+
+    spread = F.when(F.size(others[0]) > full_size, F.hash(*others))
+    gathered = stream.mapInArrow(pack, schema).repartition(key, spread)
+    return gathered.select(key, F.inline(F.arrays_zip(*others))).mapInArrow(pack, schema)
+
+
 def for_each_batch(
     stream: DataFrame,
     lake: Lake,

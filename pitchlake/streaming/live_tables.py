@@ -18,6 +18,8 @@ from pitchlake.streaming.feeds import (
     combine_in_tasks,
     distinct_arrivals,
     for_each_batch,
+    pack_by_key,
+    prepare_join_state,
     store_updates,
 )
 
@@ -27,8 +29,13 @@ WEEKLY_EVENTS = "weekly_club_events"
 SCORER_ROLES = "scorer_roles"
 SEASON_TOTALS = "player_season_totals"
 
+# A goal searches a sheet of up to this many listings; a longer one is looked up by player.
+MAX_SHEET_SIZE = 128
+
 _SCORER = ["game_id", "player_id"]
+_SCOPE = ["game_id", "by_player", "by_club"]
 _ROLE = {"lineup_type": "type", "lineup_position": "position"}
+_LISTING = {"club": "club_id", **_ROLE, "player": "player_id"}
 
 
 def latest_valuations(lake: Lake, valuations: DataFrame) -> DataStreamWriter:
@@ -107,30 +114,52 @@ def weekly_club_events(lake: Lake, events: DataFrame) -> DataStreamWriter:
 def scorer_roles(lake: Lake, events: DataFrame, lineups: DataFrame) -> DataStreamWriter:
     """Every goal with the role and position in which its scorer was listed, whichever came first.
 
-    Both sides wait in Spark's keyed state, so a batch looks up only its own scorers. A goal is
-    matched in two scopes: with the listings for its own club, and as an own goal with those for any
-    club. There the least and the greatest club tell whether one differs from the goal's, so the
-    clubs that list a placeholder scorer are merged before they meet its goals.
+    Both sides wait in Spark's keyed state, so a batch looks up only its own games. State costs by
+    the row and few listed players score, so a game's listings wait together, as a sheet. Sheets too
+    long to search, like those of a placeholder game, are split into narrower scopes. A goal waits
+    in every scope: its game, its scorer in that game, and its scorer for its own club.
     """
-    scope = [*_SCORER, "own_goal", "scope"]
-    in_both_scopes = ["*", "stack(2, false, club_id, true, 0L) AS (own_goal, scope)"]
+    prepare_join_state(lake.spark)
     goals = complete_rows(events, GAME_EVENTS).where("event_type = 'goal'")
     goals = distinct_arrivals(goals.select("game_event_id", *_SCORER, "club_id"))
-    listings = (
-        fill_defaults(complete_rows(lineups, GAME_LINEUPS), GAME_LINEUPS)
-        .selectExpr(*in_both_scopes)
-        .select(*scope, *exprs(**_ROLE, least_club="club_id", greatest_club="club_id"))
-    )
-    roles = combine_in_tasks(listings, [*scope, *_ROLE], least_club="min", greatest_club="max")
+    listings = fill_defaults(complete_rows(lineups, GAME_LINEUPS), GAME_LINEUPS)
+    sheets = pack_by_key(listings.select("game_id", *exprs(**_LISTING)), "game_id", MAX_SHEET_SIZE)
+    is_long = F.size("player") > MAX_SHEET_SIZE
+    # Zero stands for "any". A real id of zero only adds candidates, and all of them are checked.
+    whole = sheets.where(~is_long).select("*", *exprs(by_player="0L", by_club="0L"))
+    in_all_scopes = "stack(3, 0L, 0L, player_id, 0L, player_id, club_id) AS (by_player, by_club)"
+    role = {name: f"{name}[place]" for name in _ROLE}
     matches = (
-        goals.selectExpr(*in_both_scopes)
-        .join(roles.dropDuplicates(), scope)
-        .where("NOT own_goal OR club_id != least_club OR club_id != greatest_club")
-        .select("game_event_id", *_SCORER, *_ROLE, "own_goal")
+        goals.selectExpr("*", in_all_scopes)
+        .join(_split_by_player(sheets.where(is_long)).unionByName(whole), _SCOPE)
+        .selectExpr("*", "posexplode(player) AS (place, listed_player)")
+        .where("listed_player = player_id")
+        .select("game_event_id", *_SCORER, *exprs(**role, own_goal="club[place] != club_id"))
     )
     return store_updates(matches.dropDuplicates(), lake, lake.analytics(SCORER_ROLES))
 
 
+def _split_by_player(sheets: DataFrame) -> DataFrame:
+    """A short sheet for each role of a player, in two scopes: for one club, and for any club.
+
+    In the second, the least and the greatest club tell whether one differs from a goal's, so the
+    clubs that list a placeholder scorer are merged before they meet its goals.
+    """
+    # The flag keeps a club whose id is zero from being merged with the others.
+    key = [*_SCOPE, "any_club", *_ROLE]
+    listings = (
+        sheets.select("game_id", F.inline(F.arrays_zip(*_LISTING)))
+        .selectExpr("*", "stack(2, false, club, true, 0L) AS (any_club, by_club)")
+        .select("*", *exprs(by_player="player", least_club="club", greatest_club="club"))
+    )
+    roles = combine_in_tasks(listings, key, least_club="min", greatest_club="max")
+    return roles.dropDuplicates().select(
+        *_SCOPE,
+        *exprs(player="array_repeat(by_player, 2)", club="array(least_club, greatest_club)"),
+        *exprs(**{name: f"array_repeat({name}, 2)" for name in _ROLE}),
+    )
+
+
 def season_totals(lake: Lake, appearances: DataFrame) -> DataStreamWriter:
     """Each player's matches, goals, assists and minutes per season, every appearance once.
 

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pitchlake.entities import GAME_EVENTS, GAME_LINEUPS, GAMES
 from pitchlake.registry import JOBS
 from pitchlake.sources.tables import Table
-from pitchlake.streaming import jobs
+from pitchlake.streaming import feeds, jobs
 from pitchlake.streaming.feeds import MIN_BATCHES
 from pitchlake.streaming.ingest import STREAMED_NULL_KEYS
 from tests.samples import write_table
@@ -84,6 +84,59 @@ def test_a_scorer_listed_for_every_club_is_not_paired_with_each_of_them(spark, t
     assert_rows(roles.groupBy("own_goal").count(), [(False, len(clubs)), (True, len(clubs))])
 
 
+def deliver_rows(feed_dir, entity, name, rows):
+    """Add a file to an entity's feed, from tuples of leading values."""
+    folder = feed_dir / f"{entity.name}_raw.parquet"
+    folder.mkdir(exist_ok=True)
+    padded = [(*row, *[None] * (len(entity.columns) - len(row))) for row in rows]
+    write_table(folder / f"{name}.parquet", entity.columns, padded)
+
+
+def test_players_who_do_not_score_cost_no_state_rows_of_their_own(spark, tmp_path, monkeypatch):
+    games, players = range(50), range(1, 41)
+    goals = [(str(game), game, 1, 7, "goal") for game in games]
+    listings = [("id", game, player % 2, player, "bench") for player in players for game in games]
+    deliver_rows(tmp_path, GAME_EVENTS, "all", goals)
+    deliver_rows(tmp_path, GAME_LINEUPS, "all", listings)
+    progress = []
+
+    def catch_up(writer):
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        progress.extend(query.recentProgress)
+
+    monkeypatch.setattr(jobs, "catch_up", catch_up)
+    roles = jobs.stream_goals_with_lineups(spark, str(tmp_path))
+    assert_rows(roles, [(str(game), game, 7, "bench", "Unknown", False) for game in games])
+    written = sum(state.numRowsUpdated for batch in progress for state in batch.stateOperators)
+    assert len(goals) <= written <= 6 * len(goals)
+
+
+def test_goals_meet_short_and_long_sheets_whichever_came_first(spark, lake, tmp_path):
+    for run, (role, players) in enumerate([("bench", 3), ("starter", 300), (None, 3)]):
+        listings = [("id", 1, player % 3, player, role, "Striker") for player in range(players)]
+        listings += [("id", 1, club, 1, role, "Goalkeeper") for club in (-1, 0, 1)]
+        goals = [(f"{run}-{c}", 1, c, p, "goal") for c in (0, 1, 5) for p in (0, 1, 2, 299, 300)]
+        deliver_rows(tmp_path, GAME_EVENTS, run, goals)
+        deliver_rows(tmp_path, GAME_LINEUPS, run, listings * 2)
+        roles = jobs.stream_goals_with_lineups(spark, str(tmp_path), lake.root)
+        assert_as_defined(roles, tmp_path, "stream_goals_with_lineups")
+
+
+def test_packs_gather_a_rare_key_and_deal_out_a_hot_one(spark, monkeypatch):
+    monkeypatch.setattr(feeds, "BLOCK_BYTES", 200_000)
+    rows = spark.range(0, 120_000, 1, 4).selectExpr("id % 10000 > 0 AS hot", "id", "-id AS negated")
+    keyed = rows.withColumn("hot", rows.hot.cast("long"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        packed = feeds.pack_by_key(keyed, "hot", 100)
+        packs = packed.selectExpr("*", "spark_partition_id() AS task").collect()
+    unpacked = [(pack.hot, *row) for pack in packs for row in zip(pack.id, pack.negated)]
+    assert_rows(keyed, unpacked)
+    assert max(len(pack.id) for pack in packs) <= feeds.MAX_PACK_SIZE
+    assert len({pack.task for pack in packs if not pack.hot}) == 1
+    assert len({pack.task for pack in packs if pack.hot}) >= 4
+
+
 def test_a_replaced_single_file_is_refused_instead_of_ignored(spark, lake, messy_data, empty_data):
     jobs.stream_latest_valuation(spark, empty_data, lake.root)
     with pytest.raises(ValueError, match="replaced"):

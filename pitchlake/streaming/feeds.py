@@ -1,6 +1,7 @@
 """Parquet tables as streams, and running streams into the lake exactly once."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from math import ceil
 
 import pyarrow as pa
@@ -24,6 +25,10 @@ MIN_BATCHES = 3
 # A task packs this much of its input at a time, into packs of at most this many rows.
 BLOCK_BYTES, MAX_PACK_SIZE = 16 << 20, 10_000
 
+# Packs reach Python in chunks of about this size, which is that of 10,000 single rows.
+CHUNK_BYTES = 512 << 10
+
+_ARROW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -112,6 +117,9 @@ def pack_by_key(stream: DataFrame, key: str, full_size: int) -> DataFrame:
     Each task packs its own rows and thins out their copies, and a shuffle merges the packs of a
     key. Those of more than `full_size` rows are dealt out instead, so that a hot key does not end
     up in one task. This has no state, so unlike an aggregation it may come before a stream's join.
+
+    Handing data to Python costs by the row, so packs go there whole, and only those that share
+    their key are opened. Start the query within `small_chunks` to keep few of them in transit.
     """
     others = [column for column in stream.columns if column != key]
     schema = stream.select(key, *(F.array(column).alias(column) for column in others)).schema
@@ -127,20 +135,50 @@ def pack_by_key(stream: DataFrame, key: str, full_size: int) -> DataFrame:
         if held:
             yield pa.Table.from_batches(held)
 
+    def packs_of(block: pa.Table) -> Iterator[pa.RecordBatch]:
+        distinct = block.group_by(schema.names, use_threads=False).aggregate([]).combine_chunks()
+        # In a full order, the same rows make the same pack and are dealt to the same task.
+        ordered = distinct.sort_by([(c, "ascending") for c in schema.names])
+        for rows in ordered.to_batches(MAX_PACK_SIZE):
+            runs = pc.run_end_encode(rows[key])
+            borders = [0, *runs.run_ends.to_pylist()]
+            arrays = [pa.ListArray.from_arrays(borders, rows[column]) for column in others]
+            yield pa.record_batch([runs.values, *arrays], schema.names)
+
     def pack(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(chunks):
-            distinct = block.group_by(schema.names, use_threads=False).aggregate([])
-            # In a full order, the same rows make the same pack and are dealt to the same task.
-            ordered = distinct.combine_chunks().sort_by([(c, "ascending") for c in schema.names])
-            for rows in ordered.to_batches(MAX_PACK_SIZE):
-                runs = pc.run_end_encode(rows[key])
-                borders = [0, *runs.run_ends.to_pylist()]
-                arrays = [pa.ListArray.from_arrays(borders, rows[column]) for column in others]
-                yield pa.record_batch([runs.values, *arrays], schema.names)
+            yield from packs_of(block)
+
+    def merge(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for packs in in_blocks(chunks):
+            keys, counts = pc.value_counts(packs[key]).flatten()
+            is_alone = pc.is_in(packs[key], keys.filter(pc.equal(counts, 1)))
+            yield from packs.filter(is_alone).to_batches()
+            if len(keys) < len(packs):
+                merged = packs_of(_unpacked(packs.filter(pc.invert(is_alone))))
+                yield from (chunk.cast(packs.schema) for chunk in merged)
 
     spread = F.when(F.size(others[0]) > full_size, F.hash(*others))
-    gathered = stream.mapInArrow(pack, schema).repartition(key, spread)
-    return gathered.select(key, F.inline(F.arrays_zip(*others))).mapInArrow(pack, schema)
+    return stream.mapInArrow(pack, schema).repartition(key, spread).mapInArrow(merge, schema)
+
+
+def _unpacked(packs: pa.Table) -> pa.Table:
+    """The rows in packs whose first column is the key."""
+    keys, *arrays = packs.columns
+    columns = [keys.take(pc.list_parent_indices(arrays[0])), *map(pc.list_flatten, arrays)]
+    return pa.table(columns, packs.column_names)
+
+
+@contextmanager
+def small_chunks(spark: SparkSession) -> Iterator[None]:
+    """Within the block, hand Python `CHUNK_BYTES` at a time, unless the session has chosen."""
+    is_open = spark.conf.get(_ARROW_BYTES, None) is None
+    set_where_open(spark, {_ARROW_BYTES: str(CHUNK_BYTES)})
+    try:
+        yield
+    finally:
+        if is_open:
+            spark.conf.unset(_ARROW_BYTES)
 
 
 def for_each_batch(

@@ -15,7 +15,7 @@ from pitchlake.sources.csv_records import RECORD_SCHEMA, records_path
 from pitchlake.sources.lake import Lake
 from pitchlake.sources.raw import raw_path
 from pitchlake.streaming import ingest, live_tables
-from pitchlake.streaming.feeds import BATCH_BYTES, catch_up, open_feed
+from pitchlake.streaming.feeds import BATCH_BYTES, catch_up, open_feed, small_chunks
 
 
 def _feed(lake: Lake, data_dir: str, entity: Entity, batch_bytes: int) -> DataFrame:
@@ -80,7 +80,8 @@ def stream_goals_with_lineups(
     """Match arriving goals with arriving team sheets."""
     lake = Lake(spark, output_dir)
     feeds = [partial(_feed, lake, data_dir, e, batch_bytes) for e in (GAME_EVENTS, GAME_LINEUPS)]
-    catch_up(live_tables.scorer_roles(lake, *concurrently(spark, feeds)))
+    with small_chunks(spark):
+        catch_up(live_tables.scorer_roles(lake, *concurrently(spark, feeds)))
     return lake.analytics(live_tables.SCORER_ROLES).read()
 
 

@@ -2,18 +2,20 @@
 
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from pitchlake.entities import GAME_EVENTS, GAME_LINEUPS, GAMES
+from pitchlake.operators.rows import literal_rows, union_all
 from pitchlake.registry import JOBS
 from pitchlake.sources.tables import Table
 from pitchlake.streaming import feeds, jobs
 from pitchlake.streaming.feeds import MIN_BATCHES
 from pitchlake.streaming.ingest import STREAMED_NULL_KEYS
 from tests.samples import write_table
-from tests.support import assert_as_defined, assert_rows, settings
+from tests.support import assert_as_defined, assert_rows, physical_plan, settings
 
 STREAMS = [name for name, job in JOBS.items() if job.__module__ == jobs.__name__]
 
@@ -137,6 +139,37 @@ def test_packs_gather_a_rare_key_and_deal_out_a_hot_one(spark, monkeypatch):
     assert len({pack.task for pack in packs if pack.hot}) >= 4
 
 
+def test_packs_reach_the_merge_without_being_taken_apart(spark):
+    packed = feeds.pack_by_key(spark.range(10).selectExpr("id % 3 AS k", "id"), "k", 100)
+    assert "Generate" not in physical_plan(packed)
+
+
+def test_merged_packs_keep_nulls_and_hold_each_row_once(spark):
+    one = [(None, 1, "a"), (1, None, None), (1, 2, ""), (2, 5, "alone"), (2, 5, "alone")]
+    other = [(None, 1, "a"), (None, 2, None), (1, None, None), (3, None, "alone")]
+    schema = "k long, n long, text string"
+    rows = union_all(literal_rows(spark, part, schema).coalesce(1) for part in (one, other))
+    with settings(spark, {"spark.sql.unionOutputPartitioning": "false"}):
+        assert rows.rdd.getNumPartitions() == 2
+        packs = feeds.pack_by_key(rows, "k", 100)
+        assert_rows(packs.select("k"), [(None,), (1,), (2,), (3,)])
+        assert_rows(packs.selectExpr("k", "inline(arrays_zip(n, text))"), {*one, *other})
+        assert feeds.pack_by_key(rows.where("n > 9"), "k", 100).isEmpty()
+
+
+def test_wide_rows_come_in_small_chunks_only_within_the_block(spark):
+    def sizes(chunks):
+        yield pa.record_batch({"size": [chunk.nbytes for chunk in chunks]})
+
+    def largest_chunk():
+        rows = spark.range(0, 500, 1, 1).selectExpr("array_repeat(id, 1000)")
+        return max(row.size for row in rows.mapInArrow(sizes, "size long").collect())
+
+    with feeds.small_chunks(spark):
+        assert largest_chunk() < 2 * feeds.CHUNK_BYTES
+    assert largest_chunk() > 2 * feeds.CHUNK_BYTES
+
+
 def test_a_replaced_single_file_is_refused_instead_of_ignored(spark, lake, messy_data, empty_data):
     jobs.stream_latest_valuation(spark, empty_data, lake.root)
     with pytest.raises(ValueError, match="replaced"):

stream_weekly_club_events: send an event's listings to one task

Symptom: The stream shuffled about four times the bytes that it read.
Evidence: An event is listed under two counters, and the two rows went to different tasks, so each carried the id in full and made its own partial count. For 15 MB of input, 41 MB went to dropping repeats and 15 MB to counting.
Fix: The counter no longer decides the task, so the two rows compress together and give one partial count; a hot club or week is still spread by event id. That widens the state's keys, so the stream now uses the bounded, compressed state settings of the goals stream. Results are unchanged, but earlier checkpoints of this stream cannot be resumed: start it in a new output folder.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1092 -> 1131 s, shuffle 0.70 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2975 -> 2547 s, shuffle 4.10 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 1 GB of input CPU 1049 -> 1215 s, shuffle 0.67 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -38,9 +38,11 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_JOIN_STATE_SETTINGS = {
-    # One store per partition instead of four, and none reserves disk in advance.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
+# One store per partition instead of four.
+_JOIN_STATE_SETTINGS = {"spark.sql.streaming.join.stateFormatVersion": "3"}
+
+_LARGE_STATE_SETTINGS = {
+    # No store reserves disk in advance.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     # Counting the rows in state costs a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
@@ -81,19 +83,33 @@ def _cut_into_pieces(lake: Lake, path: str, schema: str, piece_bytes: int) -> st
     return pieces.compact()
 
 
+def prepare_large_state(spark: SparkSession) -> None:
+    """Set RocksDB up for state that grows with every row, where the session has not chosen."""
+    if spark.conf.get(_STATE_STORE) == _ROCKSDB:
+        set_where_open(spark, _LARGE_STATE_SETTINGS)
+
+
 def prepare_join_state(spark: SparkSession) -> None:
     """Set RocksDB up for a join that keeps both its streams, where the session has not chosen."""
+    prepare_large_state(spark)
     if spark.conf.get(_STATE_STORE) == _ROCKSDB:
         set_where_open(spark, _JOIN_STATE_SETTINGS)
 
 
-def distinct_arrivals(stream: DataFrame) -> DataFrame:
+def distinct_arrivals(stream: DataFrame, tag: str | None = None) -> DataFrame:
     """Each distinct row of a stream once, in the batch where it first comes.
 
     `dropDuplicates` alone would send all copies of a row to one task, so each task thins out its
-    own copies before the shuffle.
+    own copies before the shuffle. Rows that differ only in the column `tag`, which holds small
+    positive integers, go to the same task.
     """
-    return combine_in_tasks(stream, stream.columns).dropDuplicates()
+    thinned = combine_in_tasks(stream, stream.columns)
+    if tag is None:
+        return thinned.dropDuplicates()
+    # Spark deals state out by the hash of its whole key, whatever the rows were partitioned by.
+    # Hashing skips nulls, so as that many nulls the tag tells rows apart without scattering them.
+    as_nulls = F.array_repeat(F.lit(None).cast("boolean"), F.col(tag))
+    return thinned.withColumn(tag, as_nulls).dropDuplicates().withColumn(tag, F.array_size(tag))
 
 
 def combine_in_tasks(stream: DataFrame, key: Sequence[str], **how: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pitchlake.streaming.feeds import (
     for_each_batch,
     pack_by_key,
     prepare_join_state,
+    prepare_large_state,
     store_updates,
 )
 
@@ -85,13 +86,16 @@ def weekly_club_events(lake: Lake, events: DataFrame) -> DataStreamWriter:
     """Each club's events, goals, cards and substitutions per calendar week, every id once.
 
     Streams have no `count(DISTINCT)`, so an event is listed under each counter that it adds to, and
-    repeats are dropped from that list.
+    repeats are dropped from that list. An event's listings go to the same task for that, so they
+    compress well on the way and leave it as one partial count.
     """
-    own_counter = """
+    prepare_large_state(lake.spark)
+    counters = {"events": 1, "goals": 2, "cards": 3, "substitutions": 4}
+    own_counter = f"""
         CASE
-            WHEN event_type = 'goal' THEN 'goals'
-            WHEN event_type IN ('yellow', 'red') THEN 'cards'
-            WHEN event_type = 'substitution' THEN 'substitutions'
+            WHEN event_type = 'goal' THEN {counters["goals"]}
+            WHEN event_type IN ('yellow', 'red') THEN {counters["cards"]}
+            WHEN event_type = 'substitution' THEN {counters["substitutions"]}
         END"""
     listed = (
         complete_rows(events, GAME_EVENTS)
@@ -100,14 +104,13 @@ def weekly_club_events(lake: Lake, events: DataFrame) -> DataStreamWriter:
             "club_id",
             "date_sub(date, weekday(date)) AS week_start",
             "game_event_id",
-            f"explode(array('events', {own_counter})) AS counter",
+            f"explode(array({counters['events']}, {own_counter})) AS counter",
         )
         .where("counter IS NOT NULL")
     )
     club_week = ["club_id", "week_start"]
-    counters = ("events", "goals", "cards", "substitutions")
-    counts = {name: f"count_if(counter = '{name}')" for name in counters}
-    weeks = distinct_arrivals(listed).groupBy(*club_week).agg(*exprs(**counts))
+    counts = {name: f"count_if(counter = {number})" for name, number in counters.items()}
+    weeks = distinct_arrivals(listed, tag="counter").groupBy(*club_week).agg(*exprs(**counts))
     return store_updates(weeks, lake, lake.analytics(WEEKLY_EVENTS), club_week)
 
 

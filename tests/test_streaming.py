@@ -1,5 +1,6 @@
 """Streams that are stopped, fail and are restarted still end with the defined tables."""
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow as pa
@@ -94,6 +95,44 @@ def deliver_rows(feed_dir, entity, name, rows):
     write_table(folder / f"{name}.parquet", entity.columns, padded)
 
 
+def deliver_events(feed_dir, name, events):
+    """Add a file to the event feed, from tuples of id, club, type and date."""
+    rows = [(event, 1, club, 7, kind, *[None] * 4, day) for event, club, kind, day in events]
+    deliver_rows(feed_dir, GAME_EVENTS, name, rows)
+
+
+def test_an_event_is_shuffled_as_one_partial_count(spark, tmp_path, monkeypatch):
+    kinds = ["goal", "yellow", "red", "substitution"] * 50
+    deliver_events(tmp_path, "all", [("id", n, k, date(2011, 8, 1)) for n, k in enumerate(kinds)])
+    shuffled = []
+
+    def catch_up(writer):
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        node = query._jsq.streamingQuery().lastExecution().executedPlan()
+        while node.nodeName() != "Exchange":
+            node = node.children().head()
+        shuffled.append(node.metrics().apply("shuffleRecordsWritten").value())
+
+    monkeypatch.setattr(jobs, "catch_up", catch_up)
+    jobs.stream_weekly_club_events(spark, str(tmp_path))
+    assert shuffled == [len(kinds)]
+
+
+def test_an_id_counts_once_per_club_week_and_counter_in_whichever_batch(spark, lake, tmp_path):
+    monday, sunday, next_monday = date(2011, 8, 1), date(2011, 8, 7), date(2011, 8, 8)
+    first = [("a", 1, "goal", monday), ("b", 1, "yellow", monday), ("", 1, None, sunday)]
+    resent = [("a", 1, "substitution", sunday), ("b", 1, "red", sunday), ("", 1, "Goal", monday)]
+    moved = [("a", 2, "goal", monday), ("a", 1, "shootout", next_monday)]
+    ignored = [(None, 1, "goal", monday), ("c", None, "goal", monday), ("c", 1, "goal", None)]
+    for run, events in enumerate([first * 2, [], first + resent + moved + ignored]):
+        deliver_events(tmp_path, run, events)
+        weeks = jobs.stream_weekly_club_events(spark, str(tmp_path), lake.root)
+    assert_rows(
+        weeks, [(1, monday, 3, 1, 1, 1), (2, monday, 1, 1, 0, 0), (1, next_monday, 1, 0, 0, 0)]
+    )
+
+
 def test_players_who_do_not_score_cost_no_state_rows_of_their_own(spark, tmp_path, monkeypatch):
     games, players = range(50), range(1, 41)
     goals = [(str(game), game, 1, 7, "goal") for game in games]

@@ -18,6 +18,7 @@ from pitchlake.plans import load
 from pitchlake.plans.analytics import ANALYTICS_TABLES, AnalyticsTable
 from pitchlake.plans.stage import publish_stage
 from pitchlake.scratch import materialize
+from pitchlake.session import preferring
 from pitchlake.sources import files
 from pitchlake.sources.csv_headers import file_layouts, read_in_any_layout, read_in_declared_layout
 from pitchlake.sources.csv_records import read_records
@@ -29,6 +30,12 @@ REPORT_SCHEMA = (
     "unfit_rows bigint, attempt bigint"
 )
 
+# Only Spark's second Parquet source answers a count from the footers, without making any rows.
+_COUNT_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "avro,csv,json,kafka,orc,text",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 log = logging.getLogger(__name__)
 
 
@@ -174,13 +181,18 @@ class Refresh:
 
     def report(self, steps: Sequence[Step]) -> DataFrame:
         """One row per finished step: its table's size as read back, its rejects and its attempt."""
-        tables = concurrently(self.spark, [step.table.read for step in steps])
-        marked = (t.select(F.lit(s.name).alias("step")) for s, t in zip(steps, tables, strict=True))
-        sizes = dict(union_all(marked).groupBy("step").count().collect())
+        with preferring(self.spark, _COUNT_FROM_FOOTERS):
+            tables = concurrently(self.spark, [step.table.read for step in steps])
+            counts = (
+                table.select(F.lit(step.name).alias("step"), F.count("*").alias("rows"))
+                for step, table in zip(steps, tables, strict=True)
+            )
+            sizes = dict(union_all(counts).collect())
         lines = []
         for step, table in zip(steps, tables, strict=True):
             record = json.loads(files.read_text(self.spark, self._record(step)))
-            size = sizes.get(step.name, 0), sum(kind == "string" for _, kind in table.dtypes)
+            # The footers of an empty table add up to null.
+            size = sizes[step.name] or 0, sum(kind == "string" for _, kind in table.dtypes)
             outcome = record["rejected_rows"], record.get("unfit_rows", 0), record["attempt"]
             lines.append((step.layer, step.table_name, *size, *outcome))
         return literal_rows(self.spark, lines, REPORT_SCHEMA)

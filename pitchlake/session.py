@@ -1,5 +1,8 @@
 """The Spark session of the command line. Library functions work in any session they are given."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # A refresh compiles more than the 100 classes that Spark keeps, and would compile them again.
@@ -18,3 +21,15 @@ def set_where_open(spark: SparkSession, settings: dict[str, str]) -> None:
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """`set_where_open`, for the length of a block."""
+    unchosen = [name for name in settings if spark.conf.get(name, None) is None]
+    set_where_open(spark, settings)
+    try:
+        yield
+    finally:
+        for name in unchosen:
+            spark.conf.unset(name)

@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 
 from pitchlake.entities import CLUBS, ENTITIES, GAME_EVENTS, GAMES, Entity
 from pitchlake.operators.cleaning import clean
+from pitchlake.operators.rows import literal_rows, union_all
 from pitchlake.plans import analytics, jobs, refresh, user_sql
 from pitchlake.plans.stage import (
     DUPLICATES,
@@ -22,7 +23,14 @@ from pitchlake.plans.stage import (
 from pitchlake.sources.lake import Lake
 from pitchlake.sources.raw import read_raw
 from tests.samples import write_table
-from tests.support import assert_as_defined, assert_rows, defined_rows, raw_rows, rows_of
+from tests.support import (
+    assert_as_defined,
+    assert_rows,
+    defined_rows,
+    physical_plan,
+    raw_rows,
+    rows_of,
+)
 
 DAY = date(2011, 8, 1)
 ANALYTICS_DEFINITIONS = {
@@ -138,6 +146,47 @@ def test_a_failure_stops_only_its_dependants_and_a_resumed_refresh_does_only_the
     assert_as_defined(lake.analytics("clubs_stats").read(), small_data, "club_season_stats")
 
 
+def finished_refresh(lake, writes):
+    """A refresh that has run one step for each named write, and those steps."""
+
+    def run(name):
+        writes[name](lake.analytics(name))
+        return refresh.Rejections()
+
+    steps = [refresh.Step("analytics", n, lake.analytics(n), partial(run, n)) for n in writes]
+    finished = refresh.Refresh(lake)
+    finished.attempt(steps)
+    return finished, steps
+
+
+def test_the_report_counts_replaced_tables_without_scanning_their_rows(spark, lake, monkeypatch):
+    finished, steps = finished_refresh(lake, {"ids": lambda table: table.replace(spark.range(500))})
+    unions = []
+
+    def noting(frames):
+        unions.append(union_all(frames))
+        return unions[-1]
+
+    monkeypatch.setattr(refresh, "union_all", noting)
+    settings_before = spark.conf.getAll
+    assert_rows(finished.report(steps).select("row_count"), [(500,)])
+    assert "PushedAggregation: [COUNT(*)]" in physical_plan(unions[0])
+    assert spark.conf.getAll == settings_before
+
+
+def test_the_report_counts_empty_odd_and_since_changed_tables_as_read_back(spark, lake):
+    rows = literal_rows(spark, [(None, None), (1, ""), (1, ""), (2, None)], "k long, text string")
+    writes = dict.fromkeys(["odd", "appended", "upserted"], lambda table: table.replace(rows))
+    writes["empty"] = lambda table: table.replace(rows.limit(0))
+    finished, steps = finished_refresh(lake, writes)
+    lake.analytics("appended").append(rows)
+    lake.analytics("upserted").upsert(rows.distinct(), ["k"])
+    assert_rows(
+        finished.report(steps).select("table_name", "row_count", "text_columns"),
+        [("odd", 4, 1), ("appended", 8, 1), ("upserted", 3, 1), ("empty", 0, 1)],
+    )
+
+
 def test_users_define_tables_in_sql_and_read_them_through_the_catalog(spark, lake, small_data):
     statement = "SELECT club_id, upper(name) AS shout FROM clubs_stage"
     expected = defined_rows(small_data, "stage_clubs", "club_id, upper(name)")
